@@ -1,0 +1,5 @@
+-- Every calendar day with its revenue.
+-- uses: calendar_days, all_facts
+SELECT c.*, count(*) FILTER (revenue_kind = 'room') AS checkins, coalesce(sum(room_amount), 0) AS room,
+       coalesce(sum(facility_amount), 0) AS facility, coalesce(sum(amount), 0) AS total
+FROM calendar_days c LEFT JOIN all_facts ON day = full_date GROUP BY ALL
