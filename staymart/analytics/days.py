@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import growth_percent, money_sum, or_zero, ratio
 from staymart.plans.star import Star, open_star
 
@@ -17,6 +18,13 @@ def daily_revenue(star: Star) -> DataFrame:
     return days.withColumns({name: or_zero(name) for name in totals.columns[1:]})
 
 
+@job
+def calendar_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension with each day's facts and revenue, for slicing by any calendar attribute."""
+    return daily_revenue(open_star(spark, folder))
+
+
+@job
 def festival_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue on each festival day against the mean of the ordinary days of its month."""
     month = Window.partitionBy("year", "month")
@@ -35,6 +43,7 @@ def festival_uplift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def weekly_day_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per calendar week, split into holidays, weekends and working days."""
     day_type = (

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.plans.star import open_star
 from staymart.reports.quarterly import is_prepaid, stays_with_lead_time
 from staymart.sources.extract import Extract
@@ -20,6 +21,7 @@ QUANTILE_ACCURACY = 2000
 LEAD_TIME_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
+@job
 def approx_distinct_guests(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct guests by hotel and year (``total_level`` 0), hotel (1), year (2) and overall (3).
 
@@ -38,6 +40,7 @@ def approx_distinct_guests(spark: SparkSession, folder: str) -> DataFrame:
     return levels.select("total_level", "hotel_id", "year", "facts", "guests_estimate")
 
 
+@job
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and tail of the days from payment to check-in, per quarter, over prepaid stays."""
     quantiles = F.percentile_approx("lead_days", list(LEAD_TIME_QUANTILES.values()), QUANTILE_ACCURACY)
@@ -49,6 +52,7 @@ def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def approx_heavy_guests(spark: SparkSession, source_dir: str, share: float = 0.002) -> DataFrame:
     """The accounts that dominate each year's raw facility feed, such as walk-in or house accounts.
 

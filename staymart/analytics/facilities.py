@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money, money_sum, or_zero
 from staymart.functions.text import UNKNOWN, or_label
 from staymart.operators.cooccurrence import item_pairs
@@ -13,6 +14,7 @@ from staymart.plans.star import Star, open_star
 BLOCK_DAYS = 16
 
 
+@job
 def facility_price_variance(spark: SparkSession, folder: str) -> DataFrame:
     """What facilities charged against quantity times list price, per hotel, year and facility type."""
     charged, listed = F.col("amount"), F.col("listed")
@@ -66,6 +68,7 @@ def stays_with_facility_spend(star: Star) -> DataFrame:
     return stays.withColumns({name: or_zero(name) for name in ("facility_uses", "facility_amount")})
 
 
+@job
 def stay_facility_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each stay's room revenue beside the facility spend that happened during it. No use counts twice."""
     return stays_with_facility_spend(open_star(spark, folder)).select(
@@ -79,6 +82,7 @@ def stay_facility_attribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def facility_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of facility names that share guests. A ``lift`` above 1 marks a candidate for a package."""
     used = open_star(spark, folder).facility_facts.where("facility_name IS NOT NULL")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import or_zero
 from staymart.operators.pagerank import page_rank
 from staymart.plans.star import open_star
@@ -27,6 +28,7 @@ def hotel_moves(room_facts: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
+@job
 def hotel_flow_rank(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
     """Score every hotel by how strongly it draws guests from the others: PageRank over guests' moves."""
     star = open_star(spark, folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money_sum, or_zero, percent
 from staymart.functions.text import NOT_AVAILABLE, or_label
 from staymart.operators.ranking import with_ranks
@@ -18,6 +19,7 @@ from staymart.plans.dimensions import cleanse_guests
 from staymart.plans.star import open_star
 
 
+@job
 def guest_origin_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Guests and revenue by cleansed geography: region (depth 3), state, country and the grand total (depth 0)."""
     star = open_star(spark, folder)
@@ -37,6 +39,7 @@ def guest_origin_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rolled_up.select("depth", *levels, "guests", "room_revenue", "facility_revenue")
 
 
+@job
 def top_guests_per_hotel(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """Each hotel's highest-spending guests per year, ties included, with their share of its revenue."""
     hotel_year = ["hotel_id", "year"]
@@ -48,6 +51,7 @@ def top_guests_per_hotel(spark: SparkSession, folder: str, top: int = 3) -> Data
     return leaders.join(totals, hotel_year).withColumn("share_pct", percent("spend", "total")).drop("total")
 
 
+@job
 def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every guest's lifetime profile, ranked by revenue, with the share of revenue from guests worth as much or more."""
     star = open_star(spark, folder)
@@ -74,6 +78,7 @@ def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def guest_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each year's first-time guests through the later years: how many stay again and what they bring."""
     star = open_star(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import month_number, month_start
 from staymart.functions.measures import growth_percent, money, money_sum, or_zero, percent, ratio, year_before
 from staymart.functions.text import UNKNOWN, or_label
@@ -14,6 +15,7 @@ from staymart.plans.star import open_star
 from staymart.sources.extract import Extract
 
 
+@job
 def hotel_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Split each hotel's yearly change in room revenue into the effects of nights sold and of the average rate."""
     by_year = Window.partitionBy("hotel_id").orderBy("year")
@@ -40,6 +42,7 @@ def hotel_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def hotel_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's monthly revenue without gaps, with trailing twelve-month totals and their growth."""
     monthly = (
@@ -104,6 +107,7 @@ def monthly_occupancy(room_facts: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+@job
 def hotel_monthly_occupancy(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Occupancy, average rate and revenue per available room by hotel and month.
 
@@ -113,6 +117,7 @@ def hotel_monthly_occupancy(spark: SparkSession, source_dir: str, warehouse_dir:
     return monthly_occupancy(star.room_facts, Extract.current(spark, source_dir)["room"])
 
 
+@job
 def room_type_revenue_as_was(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue by the type that a room had at check-in, according to the snapshots, and the type it has now."""
     versions = backdated_room_versions(Extract.current(spark, source_dir)["room_snapshot"]).selectExpr(

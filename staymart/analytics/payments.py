@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import quarter_start
 from staymart.functions.measures import money_sum, percent, year_before
 from staymart.functions.text import UNKNOWN, or_label
@@ -14,6 +15,7 @@ from staymart.plans.star import open_star
 from staymart.reports.quarterly import is_prepaid, stays_with_lead_time
 
 
+@job
 def prepayment_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Room revenue per year and payment method, split into prepaid and other, with the median lead time.
 
@@ -37,6 +39,7 @@ def prepayment_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def booking_pace(spark: SparkSession, folder: str, days_before: Sequence[int] = (0, 7, 30, 90, 180)) -> DataFrame:
     """How much of each quarter's room revenue was already paid at set points before it began, against last year."""
     days_ahead = F.col("days_ahead")

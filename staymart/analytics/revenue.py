@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money, money_sum
 from staymart.functions.text import UNKNOWN, or_label, unicode_upper
 from staymart.operators.sets import union_all
 from staymart.plans.star import open_star
 
 
+@job
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Facts, revenue and exact distinct guests for every combination of year, hotel country and revenue kind.
 
@@ -34,6 +36,7 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.select("total_level", *axes, "facts", "revenue", "guests")
 
 
+@job
 def revenue_change_contributors(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The hotels, guest countries, room types and facility types whose revenue moved most in each year."""
     star = open_star(spark, folder)

@@ -14,6 +14,7 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money_sum, or_zero
 from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
@@ -78,6 +79,7 @@ def forecast_months(room_facts: DataFrame, year: int) -> DataFrame:
     )
 
 
+@job
 def hotel_revenue_forecast(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Forecast each hotel's monthly room revenue for ``year`` from earlier years alone; by default a back-test."""
     return forecast_months(open_star(spark, folder).room_facts, year)

@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed_with
@@ -65,6 +66,7 @@ def return_probabilities(room_facts: DataFrame, year: int) -> DataFrame:
     )
 
 
+@job
 def guest_return_model(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Predict which past guests stay again in ``year``, beside whether they did; by default a back-test."""
     return return_probabilities(open_star(spark, folder).room_facts, year)

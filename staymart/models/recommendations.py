@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import month_number
 from staymart.operators.ranking import with_ranks
 from staymart.periods import LAST_FULL_YEAR
@@ -42,6 +43,7 @@ def recommend_services(facility_facts: DataFrame, picks: int) -> DataFrame:
     )
 
 
+@job
 def facility_recommendations(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR, picks: int = 5) -> DataFrame:
     """Recommend new services to each guest, learned from facility use before ``year``."""
     return recommend_services(open_star(spark, folder).facility_facts.where(F.col("year") < year), picks)
@@ -51,10 +53,14 @@ def _popularity_lists(used: DataFrame) -> DataFrame:
     """Each service's ``rank`` and ``share`` by distinct guests, in its hotel's list and in the chain's."""
     # Less than one guest, drawn from the id, keeps equally popular services from sharing one place.
     tie_break = F.pmod(F.xxhash64("service_id"), F.lit(1 << 40)) / (1 << 41)
-    services = used.groupBy("hotel_id", "service_id").agg((F.count("*") + tie_break).alias("popularity"))
-    entries = services.selectExpr("stack(2, false, hotel_id, true, 0L) AS (is_chain, hotel_id)", "service_id", "popularity")
-    share = F.col("popularity") / F.col("group_total")
-    return with_ranks(entries, "popularity", within=_LIST).select(*_LIST, "rank", "service_id", share.alias("share"))
+    entries = (
+        used.groupBy("hotel_id", "service_id")
+        .count()
+        .selectExpr("stack(2, false, hotel_id, true, 0L) AS (is_chain, hotel_id)", "service_id", "count AS guests")
+        .withColumn("popularity", F.col("guests") + tie_break)
+    )
+    ranked = with_ranks(entries, "popularity", within=_LIST, summed="guests")
+    return ranked.selectExpr(*_LIST, "rank", "service_id", "guests / group_total AS share")
 
 
 def _places_to_look_at(uses: DataFrame, picks: int) -> DataFrame:

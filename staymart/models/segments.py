@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money_sum, ratio
 from staymart.plans.star import open_star
 from staymart.reports.ancillary import CATEGORY_COLUMNS, category_totals
@@ -37,6 +38,7 @@ def with_clusters(
     return model.transform(points).drop("features")
 
 
+@job
 def hotel_spend_mix_clusters(spark: SparkSession, folder: str, clusters: int = 4) -> DataFrame:
     """Group hotels by their shares of dining, business, recreation and wellness revenue over all years.
 
@@ -53,6 +55,7 @@ def hotel_spend_mix_clusters(spark: SparkSession, folder: str, clusters: int = 4
     return with_clusters(mixes, [F.col(f"{name}_share") for name in CATEGORY_COLUMNS], clusters, "cluster_id")
 
 
+@job
 def guest_value_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
     """Segment guests by recency at the calendar's end, active days and revenue.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.analytics.facilities import stays_with_facility_spend
+from staymart.catalog import job
 from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed_with
@@ -46,6 +47,7 @@ def predict_spend(stays: DataFrame, year: int) -> DataFrame:
     return predicted.select("booking_id", "room_id", "facility_amount", "predicted_amount")
 
 
+@job
 def stay_spend_model(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Predict the facility spend of each stay of ``year``, beside what it turned out to be."""
     return predict_spend(stays_with_facility_spend(open_star(spark, folder)), year)

@@ -12,11 +12,13 @@ from staymart.storage.scratch import checkpointed
 BANDS_PER_DOUBLING = 4096
 
 
-def with_ranks(rows: DataFrame, value: str, *, within: Sequence[str] = (), descending: bool = True) -> DataFrame:
+def with_ranks(
+    rows: DataFrame, value: str, *, within: Sequence[str] = (), descending: bool = True, summed: str | None = None
+) -> DataFrame:
     """Rank ``rows`` by a number that is never null, overall or ``within`` groups (nulls form a group).
 
     Adds ``rank`` (ties share one and leave a gap), ``group_size``, ``running_total`` (the sum of
-    ``value`` over all rows that rank at least as well) and ``group_total``.
+    ``summed``, by default ``value`` itself, over all rows that rank at least as well) and ``group_total``.
 
     A window would sort a whole group in one task. Here tied rows are first reduced to one, and the
     distinct values are cut into bands about 0.02% wide. Each band is ranked on its own and shifted by
@@ -27,7 +29,7 @@ def with_ranks(rows: DataFrame, value: str, *, within: Sequence[str] = (), desce
     ordered = F.desc if descending else F.asc
     levels = (
         rows.groupBy("_group", value)
-        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+        .agg(F.count("*").alias("_rows"), F.sum(summed or value).alias("_sum"))
         .withColumn("_band", _band(F.col(value)))
     )
 

@@ -17,6 +17,15 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read a range in the form that it prints in: '2010-01-01/2025-12-31'."""
+        first, last = text.split("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,12 +79,12 @@ def stored_span(warehouse: Snapshot) -> DateRange:
     """The days that a warehouse's calendar covers."""
     if "calendar" not in warehouse.state:
         raise NotLoadedError(f"{warehouse.store.folder.location} holds no warehouse; run an initial load first")
-    return DateRange(*map(date.fromisoformat, warehouse.state["calendar"]))
+    return DateRange.parse(warehouse.state["calendar"])
 
 
 def load_calendar(draft: Draft, span: DateRange) -> Written:
     """Replace the stored calendar by the days of ``span``."""
-    _record_span(draft, span)
+    draft.state["calendar"] = str(span)
     return draft.replace(DIM_DATE, calendar_days(draft.store.spark, span))
 
 
@@ -94,14 +92,10 @@ def widen_calendar(draft: Draft, span: DateRange) -> Written:
     """Append the days that the stored calendar needs to cover ``span`` too, without a gap."""
     covered = stored_span(draft)
     wanted = DateRange(min(covered.first, span.first), max(covered.last, span.last))
-    _record_span(draft, wanted)
+    draft.state["calendar"] = str(wanted)
     days = calendar_days(draft.store.spark, wanted)
     return draft.append(DIM_DATE, days.where(~F.col("full_date").between(covered.first, covered.last)))
 
 
-def _record_span(draft: Draft, span: DateRange) -> None:
-    draft.state["calendar"] = [span.first.isoformat(), span.last.isoformat()]
-
-
 def _flag(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.text import NOT_AVAILABLE, full_name, or_label, unicode_upper
 from staymart.operators.keys import require_unique, with_dense_keys
 from staymart.operators.merge import (
@@ -165,47 +166,56 @@ def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_da
     return written
 
 
+@job
 def cleansed_guest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Guests with their geography scrubbed, as the guest merge sees them."""
     guests = cleanse_guests(Extract.current(spark, source_dir)["guest"])
     return guests.select("guest_id", "first_name", "last_name", "state", "country", "region")
 
 
+@job
 def dim_guest_initial(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First load of the guest dimension: an uncleansed copy with full names and surrogate keys."""
     return _load_alone(GUESTS, Extract.current(spark, source_dir), TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_hotel_initial(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First load of the hotel dimension: address, rating and contacts with surrogate keys."""
     return _load_alone(HOTELS, Extract.current(spark, source_dir), TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_room_initial(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First load of the room dimension: one open version per room."""
     return _load_alone(ROOMS, Extract.current(spark, source_dir), TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_facility_initial(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First load of the facility dimension from the hotels' services."""
     return _load_alone(FACILITIES, Extract.current(spark, source_dir), TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_guest_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert cleansed guests, overwriting only those that really changed, and show each row's action."""
     return _merge_alone(GUESTS, source_dir, TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_hotel_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert hotels, refreshing only the rating and contacts of known ones, and show each row's action."""
     return _merge_alone(HOTELS, source_dir, TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_facility_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert facilities, overwriting changed names and types, and show each row's action."""
     return _merge_alone(FACILITIES, source_dir, TableStore(spark, warehouse_dir))
 
 
+@job
 def dim_room_scd2(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.periods import BASELINE_DATE, RUN_DATE
 from staymart.plans.facts import FACILITY_FACT, ROOM_FACT, Fact
 from staymart.plans.loads import run_fact_load, run_subsequent_load
@@ -15,17 +16,20 @@ from staymart.sources.extract import Extract
 from staymart.storage.store import Snapshot, TableStore
 
 
+@job
 def fact_booking_room(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full load of the room fact: each booking line resolved to its dimensions and priced."""
     facts = _reloaded(ROOM_FACT, source_dir, TableStore(spark, warehouse_dir))
     return facts.drop("payment_date", "payment_method", "loaded_on", "year")
 
 
+@job
 def fact_facility_booking(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full load of the facility fact: one row per guest, service and day, resolved to its dimensions."""
     return _reloaded(FACILITY_FACT, source_dir, TableStore(spark, warehouse_dir)).drop("loaded_on", "year")
 
 
+@job
 def fact_booking_room_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -47,6 +51,7 @@ def fact_booking_room_append(
     )
 
 
+@job
 def fact_facility_booking_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.catalog import job
 from staymart.plans.loads import run_initial_load
 from staymart.plans.script_load import loaded_extract, run_script_load
 from staymart.plans.star import StoredStar
 from staymart.quality.verification import VERIFICATION, verification_checks
 from staymart.reports.annual import annual_revenue
-from staymart.sources.script import read_script_table
+from staymart.sources.script import read_script
 from staymart.storage.store import TableStore
 
 
@@ -23,6 +24,7 @@ def run_life_cycle(lines: DataFrame, store: TableStore) -> DataFrame:
     return annual_revenue(StoredStar(store.latest()))
 
 
+@job
 def script_to_annual_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Facts, revenue and growth per year of the booking database that the source's INSERT script fills."""
-    return run_life_cycle(read_script_table(spark, source_dir), TableStore(spark, warehouse_dir))
+    return run_life_cycle(read_script(spark, source_dir), TableStore(spark, warehouse_dir))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money, money_sum
 from staymart.operators.merge import EXPIRE, INSERT, UPDATE
 from staymart.operators.sets import union_all
@@ -119,6 +120,7 @@ def table_totals(warehouse: Snapshot, tables: Sequence[Table]) -> DataFrame:
     )
 
 
+@job
 def initial_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, span: DateRange = CALENDAR
 ) -> DataFrame:
@@ -128,6 +130,7 @@ def initial_load(
     return table_totals(store.latest(), STAR_TABLES)
 
 
+@job
 def subsequent_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -142,6 +145,7 @@ def subsequent_load(
     return steps.drop("table_name")
 
 
+@job
 def load_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The rows that each step of each published load affected, from the warehouse's own records.
 

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import during
 from staymart.functions.measures import money_sum
 from staymart.operators.sets import union_all
@@ -38,6 +39,7 @@ class DrillStop(Exception):
     """The deliberate stop of a restart drill."""
 
 
+@job
 def subsequent_load_restart(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rehearse the recovery of a subsequent load that stops between its two stages.
 
@@ -83,6 +85,7 @@ def replay_history(source_dir: str, store: TableStore, span: DateRange = CALENDA
             run_subsequent_load(extract, store, day, hook=hook)
 
 
+@job
 def load_history_replay(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Catch a warehouse up over all source snapshots, and measure each table as each run left it."""
     store = TableStore(spark, warehouse_dir)
@@ -119,6 +122,7 @@ def extend_calendar(extract: Extract, store: TableStore, run_date: date = RUN_DA
         record(draft, [days, *append_validated_facts(draft, Extract(store.spark, skipped_rows), FACTS, run_date)])
 
 
+@job
 def calendar_extension_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Extend the calendar over all source activity, and report the days and facts that each new year brought."""
     store = loaded_warehouse(spark, source_dir, warehouse_dir)
@@ -133,6 +137,7 @@ def calendar_extension_backfill(spark: SparkSession, source_dir: str, warehouse_
     return union_all(added).groupBy("year").agg(*measures)
 
 
+@job
 def reload_key_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show that a full reload reuses no surrogate key.
 

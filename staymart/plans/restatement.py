@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import day_of_key, quarter_end
 from staymart.functions.measures import money_sum
 from staymart.operators.sets import union_all
@@ -70,6 +71,7 @@ def refresh_quarterly_revenue(store: TableStore) -> DataFrame:
         return draft.replace(QUARTERLY_REVENUE, totals).read()
 
 
+@job
 def late_fact_restatement(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

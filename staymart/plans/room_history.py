@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.operators.keys import with_dense_keys
 from staymart.operators.merge import OPEN_ENDED
 from staymart.plans.dimensions import HISTORY_START, ROOM_VERSION_COLUMNS, next_key, spend_keys
@@ -52,6 +53,7 @@ def backdated_room_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dim_room_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the room dimension with every version that the source's snapshots show.
 

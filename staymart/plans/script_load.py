@@ -22,6 +22,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.operators.sets import union_all
 from staymart.plans.steps import LogEntry, StepHook, record, run_steps
 from staymart.sources.extract import Extract
@@ -33,7 +34,7 @@ from staymart.sources.script import (
     kind_of,
     literal_content,
     literal_kind,
-    read_script_table,
+    read_script,
     split_statements,
 )
 from staymart.storage.scratch import checkpointed, staged
@@ -83,10 +84,11 @@ def line_outcomes(source: Snapshot) -> DataFrame:
     return union_all([*loaded, source.read(REJECTED_LINES).drop("line_text")])
 
 
+@job
 def source_script_load(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Load the source's INSERT script into ``tables_dir`` and account for every statement."""
     store = TableStore(spark, tables_dir)
-    run_script_load(read_script_table(spark, source_dir), store)
+    run_script_load(read_script(spark, source_dir), store)
     return line_outcomes(store.latest())
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money, money_sum, or_zero
 from staymart.operators.intervals import with_overlaps
 from staymart.plans.facts import distinct_lines
 from staymart.sources.extract import Extract
 
 
+@job
 def booking_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each booking's billed total beside what its lines are worth at room prices, with a verdict."""
     extract = Extract.current(spark, source_dir)
@@ -41,6 +43,7 @@ def booking_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+@job
 def room_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that share a night in their room with other lines: with how many, and on how many nights."""
     lines = distinct_lines(Extract.current(spark, source_dir)["booking_detail"].where("duration_days > 0"))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money_sum, or_zero
 from staymart.operators.merge import overwrite_changed
 from staymart.operators.sets import union_all
@@ -22,6 +23,7 @@ _NOW = date.max
 """Sorts the current tables after all snapshots."""
 
 
+@job
 def source_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many master rows appear, vanish or change from each snapshot to the next, and from the last to now.
 
@@ -70,6 +72,7 @@ def stale_attributes(dimension: Dimension, stored: DataFrame, source: DataFrame)
     )
 
 
+@job
 def stale_dimension_attributes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Where dimensions still disagree with the source, because merges ignore addresses and changes to or from null.
 
@@ -108,6 +111,7 @@ def revenue_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+@job
 def incremental_revenue_drift(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Explain the gap in room revenue between an incrementally loaded warehouse and a full rebuild.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import or_zero
 from staymart.functions.text import unicode_lower
 from staymart.operators.components import connected_components
@@ -36,6 +37,7 @@ def duplicate_clusters(guests: DataFrame) -> DataFrame:
     )
 
 
+@job
 def guest_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the source's guest records that are chained by shared e-mail addresses or phone numbers."""
     return duplicate_clusters(Extract.current(spark, source_dir)["guest"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import during
 from staymart.periods import CALENDAR, DateRange
 from staymart.sources.extract import Extract
@@ -44,6 +45,7 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
     )
 
 
+@job
 def fact_load_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that a full load skips, to explain the counts that fail verification."""
     with TableStore(spark, warehouse_dir).publishing() as draft:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import status
 from staymart.operators.integrity import ForeignKey, key_profile, orphan_counts
 from staymart.operators.sets import union_all
@@ -12,6 +13,7 @@ from staymart.sources.extract import Extract
 from staymart.sources.schema import EXTRACTED_TABLES, GUEST_SERVICE, Field, SourceTable
 
 
+@job
 def check_required_and_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and oversize values of every declared column. Each table is read once."""
     extract = Extract.current(spark, source_dir)
@@ -20,6 +22,7 @@ def check_required_and_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return columns.withColumn("status", status(is_complete & (F.col("oversize_rows") == 0)))
 
 
+@job
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each primary key repeats, and the coarser key of the facility fact: guest, service and day."""
     extract = Extract.current(spark, source_dir)
@@ -31,6 +34,7 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.select("key_name", "row_count", "distinct_keys", "repeated_keys", "max_copies", verdict)
 
 
+@job
 def check_unique_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     """The e-mail addresses that several guests, or several hotels, hold. Case and spaces count."""
     extract = Extract.current(spark, source_dir)
@@ -45,6 +49,7 @@ def check_unique_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orphan rows of each foreign key. A parent that is an orphan itself still counts as present."""
     extract = Extract.current(spark, source_dir)
@@ -61,6 +66,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_counts(foreign_keys).withColumn("status", status(F.col("orphan_rows") == 0))
 
 
+@job
 def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values outside their column's domain, with how many rows hold each and the first of them."""
     extract = Extract.current(spark, source_dir)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import money, money_sum, status
 from staymart.operators.integrity import ForeignKey, any_null, key_profile, orphan_counts
 from staymart.operators.sets import union_all
@@ -97,18 +98,21 @@ def constraint_violations(extract: Extract, warehouse: Snapshot) -> DataFrame:
     return union_all(counts).withColumn("status", status(F.col("violations") == 0))
 
 
+@job
 def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verify a warehouse, by default a freshly loaded one, against the current source."""
     warehouse = loaded_warehouse(spark, source_dir, warehouse_dir).latest()
     return verification_checks(Extract.current(spark, source_dir), warehouse)
 
 
+@job
 def check_star_constraints(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Re-validate a warehouse's keys, flags and foreign keys; by default after one subsequent load."""
     warehouse = refreshed_warehouse(spark, source_dir, warehouse_dir).latest()
     return constraint_violations(Extract.current(spark, source_dir), warehouse)
 
 
+@job
 def verify_samples(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """A few rows of the guest and room dimensions and of both facts, for a spot check by eye.
 

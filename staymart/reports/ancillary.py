@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.formats import dollar_text, rounded_ratio
 from staymart.functions.measures import money, money_sum, ratio, year_before
 from staymart.functions.text import or_label
@@ -63,6 +64,7 @@ def peer_ranking(star: Star, year: int | None = None) -> DataFrame:
     return rank_among_peers(totals.where(F.col("year") == year), hotels).withColumn("peer_rank_text", place)
 
 
+@job
 def report_ancillary(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Hotels ranked by facility spend per room night among their rating peers, by default for the latest year."""
     return peer_ranking(open_star(spark, folder), year).select(
@@ -79,6 +81,7 @@ def report_ancillary(spark: SparkSession, folder: str, year: int | None = None)
     )
 
 
+@job
 def report_ancillary_display(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """The peer ranking for print: unrated hotels first, then by falling rating and spend per night."""
     ranking = peer_ranking(open_star(spark, folder), year)
@@ -100,6 +103,7 @@ def report_ancillary_display(spark: SparkSession, folder: str, year: int | None
     )
 
 
+@job
 def ancillary_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's peer rank in every year, and the places that it gained on the calendar year before."""
     star = open_star(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.formats import dollar_text, growth_text
 from staymart.functions.measures import growth_percent, or_zero
 from staymart.plans.star import Star, open_star
@@ -20,11 +21,13 @@ def annual_revenue(star: Star) -> DataFrame:
     )
 
 
+@job
 def report_annual(spark: SparkSession, folder: str) -> DataFrame:
     """Room, facility and total revenue per year with year-over-year growth."""
     return annual_revenue(open_star(spark, folder)).drop("room_facts", "facility_facts")
 
 
+@job
 def report_annual_display(spark: SparkSession, folder: str) -> DataFrame:
     """The annual report for print: whole dollars and growth with two decimals, by ascending year."""
     amounts = ("room_revenue", "facility_revenue", "total_revenue", "previous_revenue")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.dates import date_key, quarter_end
 from staymart.functions.formats import growth_text
 from staymart.functions.measures import growth_percent, money_sum, or_zero, percent, ratio, year_before
@@ -20,6 +21,7 @@ from staymart.reports.quarterly import compare_quarters, quarterly_metrics
 MILLION = 1_000_000
 
 
+@job
 def chart_annual_growth(spark: SparkSession, folder: str, cut_off: date = RUN_DATE) -> DataFrame:
     """Stacked annual revenue in millions with growth markers, up to ``cut_off``.
 
@@ -47,6 +49,7 @@ def chart_annual_growth(spark: SparkSession, folder: str, cut_off: date = RUN_DA
     ).withColumn("growth_sign", F.when(growth >= 0, "positive").when(growth < 0, "negative"))
 
 
+@job
 def chart_ytd_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Year-to-date revenue for every year and closing month, against the same months of the year before."""
     to_date = (
@@ -62,6 +65,7 @@ def chart_ytd_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def chart_quarter_heatmap(spark: SparkSession, folder: str, cut_off: date = RUN_DATE) -> DataFrame:
     """A year by quarter grid of prepaid revenue growth with cell labels, without quarters unfinished at ``cut_off``."""
     finished = quarterly_metrics(open_star(spark, folder)).where(quarter_end("year", "quarter") <= cut_off)
@@ -79,6 +83,7 @@ def chart_quarter_heatmap(spark: SparkSession, folder: str, cut_off: date = RUN_
     )
 
 
+@job
 def chart_spend_mix(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Each hotel's spend mix as a stacked bar: a row per category with its share and where its segment starts.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.formats import dollar_text, growth_text, number_text, rounded_ratio
 from staymart.functions.measures import growth_percent, money_sum, or_zero, ratio
 from staymart.plans.star import Star, open_star
@@ -65,17 +66,20 @@ def compare_quarters(metrics: DataFrame, *by: str) -> DataFrame:
     )
 
 
+@job
 def report_quarterly(spark: SparkSession, folder: str) -> DataFrame:
     """Prepaid room revenue, volume and lead time per quarter, against a year before and ranked in the year."""
     return compare_quarters(quarterly_metrics(open_star(spark, folder))).select("year", "quarter", *_REPORTED)
 
 
+@job
 def hotel_quarterly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly deep dive for every hotel at once, naming the year that each quarter is compared with."""
     quarters = compare_quarters(quarterly_metrics(open_star(spark, folder), "hotel_id"), "hotel_id")
     return quarters.select("hotel_id", "year", "quarter", "previous_year", *_REPORTED)
 
 
+@job
 def report_quarterly_display(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly deep dive for print, by ascending year and quarter."""
     lead_change = number_text(rounded_ratio(*_lead_change_fraction(), 1), 1, signed=True)

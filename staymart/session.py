@@ -22,7 +22,10 @@ STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A load runs many short queries. Without per-session class loaders and with a larger cache, they
+    # compile their generated code once; without call-site recording, their plans are built faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,14 +9,22 @@ a time, so it runs inside the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
+from staymart.operators.sets import union_all
 from staymart.session import apply_runtime_defaults
-from staymart.sources.schema import Field, SourceTable
+from staymart.sources.extract import Extract
+from staymart.sources.schema import EXTRACTED_TABLES, Field, SourceTable
+from staymart.storage.files import Folder
 
 NULL, NUMBER, TEXT, DATE = "null", "number", "text", "date"
 
+_SCRIPT_TABLE = "insert_script.parquet"
+
 # Every repetition is possessive: matching takes linear time and no stack, however long a text is.
 _GAP = r"[ \t]*+"
 _NAME = r"[A-Za-z0-9_]++"
@@ -38,20 +46,22 @@ _HEAD = rf"(?i)^{_GAP}INSERT[ \t]++INTO[ \t]++({_NAME}){_bracketed_list(_NAME)}"
 _STATEMENT = rf"{_HEAD}VALUES{_bracketed_list(_LITERAL)};{_GAP}\z"
 
 
-def read_script_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The script that an extract folder holds as ``insert_script``: ``line_id`` and ``line_text``."""
-    apply_runtime_defaults(spark)
-    return spark.read.schema("line_id bigint, line_text string").parquet(f"{source_dir}/insert_script.parquet")
+def read_script(spark: SparkSession, path: str) -> DataFrame:
+    """A script's lines as ``line_id`` and ``line_text``.
 
+    ``path`` is an extract folder with the table ``insert_script``, a text file, or a folder of text files
+    that follow each other in name order.
+    """
+    apply_runtime_defaults(spark)
+    if Folder(spark, path).exists(_SCRIPT_TABLE):
+        return spark.read.schema("line_id bigint, line_text string").parquet(f"{path}/{_SCRIPT_TABLE}")
+    return _numbered_lines(spark.read.text(path))
 
-def read_script_file(spark: SparkSession, path: str) -> DataFrame:
-    """A script file, or a folder of them in name order, as ``line_id`` (from 1) and ``line_text``.
 
-    Large files are read in splits. Lines are numbered within each split and shifted by the line counts
-    of the splits before it.
-    """
+def _numbered_lines(text_files: DataFrame) -> DataFrame:
+    """Number lines within each file split, and shift them by the line counts of the splits before it."""
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
+    lines = text_files.select(
         *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("position"), "value"
     )
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
@@ -134,6 +144,28 @@ def insert_statement(table: SourceTable) -> Column:
     return F.concat(F.lit(head), F.concat_ws(", ", *map(literal, table.fields)), F.lit(");"))
 
 
+def insert_statements(extract: Extract, tables: Sequence[SourceTable]) -> DataFrame:
+    """Every row of ``tables`` as a statement: ``table_name`` and ``line_text``."""
+    return union_all(
+        extract[table.name].select(F.lit(table.name).alias("table_name"), insert_statement(table).alias("line_text"))
+        for table in tables
+    )
+
+
+def write_script(extract: Extract, tables: Sequence[SourceTable], folder: str) -> None:
+    """Write ``tables`` as a script to a new folder of text files. Text with a line break is refused."""
+    text = F.col("line_text")
+    refusal = F.raise_error(F.concat(F.lit("a script line cannot hold a line break: "), text))
+    insert_statements(extract, tables).select(F.when(text.rlike(r"[\r\n]"), refusal).otherwise(text)).write.text(folder)
+
+
+@job
+def insert_script_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current source tables as INSERT statements, for seeding another copy of the booking database."""
+    return insert_statements(Extract.current(spark, source_dir), EXTRACTED_TABLES)
+
+
+@job
 def script_parse_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The column values in the source's INSERT script, whatever their quoting, spacing or order."""
-    return statement_values(read_script_table(spark, source_dir))
+    return statement_values(read_script(spark, source_dir))

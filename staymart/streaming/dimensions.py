@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.operators.keys import with_dense_keys
 from staymart.operators.sets import union_all
 from staymart.plans.dimensions import GUESTS, ROOM_VERSION_COLUMNS, next_key, spend_keys
@@ -83,11 +84,13 @@ ROOM_VERSIONS = StreamJob(
 )
 
 
+@job
 def stream_guest_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each guest's latest cleansed attributes under a key that never changes; older rows overwrite nothing."""
     return GUEST_UPSERT.catch_up(source_dir, TableStore(spark, store_dir)).read(LIVE_GUESTS)
 
 
+@job
 def stream_room_versions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep every room's versions in snapshot order, whatever the order in which the snapshots arrive."""
     return ROOM_VERSIONS.catch_up(source_dir, TableStore(spark, store_dir)).read(LIVE_ROOM_VERSIONS)

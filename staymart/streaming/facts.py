@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.plans.schema import BY_FACT_YEAR, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.plans.star import SourceStar
 from staymart.sources.extract import Extract
@@ -54,11 +55,13 @@ FACILITY_FACTS = StreamJob(
 )
 
 
+@job
 def stream_room_facts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load each booking line as a room fact exactly once, however often and however late it is delivered."""
     return ROOM_FACTS.catch_up(source_dir, TableStore(spark, store_dir)).read(LIVE_ROOM_FACTS)
 
 
+@job
 def stream_facility_facts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep one facility fact per guest, service and day; an earlier use replaces a later one that came first."""
     facts = FACILITY_FACTS.catch_up(source_dir, TableStore(spark, store_dir)).read(LIVE_FACILITY_FACTS)

@@ -47,7 +47,7 @@ class StreamJob:
         )
         location = store.folder.location
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self._publish(batch, source_dir, location))
+            stream.writeStream.foreachBatch(lambda batch, _: self.publish_batch(batch, source_dir, location))
             .option("checkpointLocation", f"{location}/_progress/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -58,7 +58,8 @@ class StreamJob:
         self.start(source_dir, store, files_per_batch=files_per_batch).awaitTermination()
         return store.latest()
 
-    def _publish(self, batch: DataFrame, source_dir: str, location: str) -> None:
+    def publish_batch(self, batch: DataFrame, source_dir: str, location: str) -> None:
+        """Merge one micro-batch into the store at ``location``."""
         spark = batch.sparkSession
         static = Extract.current(spark, source_dir)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING, BOOKING_DETAIL
 from staymart.storage.store import Draft, TableStore
@@ -61,6 +62,7 @@ BOOKING_LINE_MATCH = StreamJob(
 )
 
 
+@job
 def stream_booking_line_match(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every booking line, with its guest and lead time if its header was entered within 24 hours of it."""
     matches = BOOKING_LINE_MATCH.catch_up(source_dir, TableStore(spark, store_dir)).read(LINE_MATCHES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import MONEY, or_zero
 from staymart.operators.sets import union_all
 from staymart.session import run_together
@@ -77,6 +78,7 @@ DAILY_HOTEL_REVENUE = StreamJob(
 )
 
 
+@job
 def stream_daily_hotel_revenue(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check-ins, uses and their revenue per hotel and day. Late rows correct past days; repeats count once."""
     return DAILY_HOTEL_REVENUE.catch_up(source_dir, TableStore(spark, store_dir)).read(DAILY_TAKINGS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.catalog import job
 from staymart.functions.measures import MONEY, money_sum
 from staymart.operators.intervals import merge_nearby
 from staymart.sources.extract import Extract
@@ -73,6 +74,7 @@ GUEST_VISITS = StreamJob(
 )
 
 
+@job
 def stream_guest_visits(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per visit: a run of a guest's uses at one hotel with no pause longer than 48 hours."""
     return GUEST_VISITS.catch_up(source_dir, TableStore(spark, store_dir)).read(VISITS)
