@@ -9,6 +9,7 @@ from staymart.catalog import job
 from staymart.functions.dates import month_number, month_start
 from staymart.functions.measures import growth_percent, money, money_sum, or_zero, percent, ratio, year_before
 from staymart.functions.text import UNKNOWN, or_label
+from staymart.operators.joins import splittable
 from staymart.operators.series import fill_gaps
 from staymart.plans.room_history import backdated_room_versions
 from staymart.plans.star import open_star
@@ -126,7 +127,7 @@ def room_type_revenue_as_was(spark: SparkSession, source_dir: str, warehouse_dir
     held_at_checkin = F.expr("room_id = version_of AND day BETWEEN effective_date AND expiry_date")
     return (
         open_star(spark, warehouse_dir or source_dir)
-        .room_facts.join(versions, held_at_checkin, "left")
+        .room_facts.join(splittable(versions, ["version_of"]), held_at_checkin, "left")
         .groupBy("year", or_label("type_then", UNKNOWN).alias("type_then"), or_label("room_type", UNKNOWN).alias("type_now"))
         .agg(
             F.count("*").alias("stays"),

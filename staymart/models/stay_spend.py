@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staymart.analytics.facilities import stays_with_facility_spend
 from staymart.catalog import job
+from staymart.operators.joins import lookup
 from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed_with
@@ -43,7 +44,7 @@ def predict_spend(stays: DataFrame, year: int) -> DataFrame:
         factor = F.try_divide(F.sum(spend) + prior, F.sum("usual") + prior)
         factors = stays.where(is_training).groupBy(key).agg(factor.alias("factor"))
         adjusted = F.col("predicted_amount") * F.coalesce("factor", F.lit(1.0))
-        predicted = predicted.join(factors, key, "left").withColumn("predicted_amount", adjusted).drop("factor")
+        predicted = lookup(predicted, factors, [key], "left").withColumn("predicted_amount", adjusted).drop("factor")
     return predicted.select("booking_id", "room_id", "facility_amount", "predicted_amount")
 
 

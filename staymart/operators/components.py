@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.joins import lookup
 from staymart.operators.sets import union_all
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
@@ -32,28 +33,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         busy, counted = checkpointed_with(_busy_roots(links), roots=F.count("*"))
         if not counted["roots"]:
             return union_all([links, *finished])
-        finished.append(links.join(busy, "root", "left_anti"))
-        links = _small_star(_large_star(links.join(busy, "root", "left_semi")))
+        finished.append(lookup(links, busy, ["root"], "left_anti"))
+        links = _small_star(_large_star(lookup(links, busy, ["root"], "left_semi")))
 
 
 def _busy_roots(links: DataFrame) -> DataFrame:
     """The roots of stars that are not yet whole components: those that touch a node of another star."""
     roles = links.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
     shared = roles.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("roles"))
-    touching = links.join(shared.where("is_leaf AND roles > 1"), "node", "left_semi")
+    touching = lookup(links, shared.where("is_leaf AND roles > 1"), ["node"], "left_semi")
     return touching.select(F.explode(F.array("node", "root")).alias("root")).distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return lookup(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return lookup(links, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _contract_partitions(links: DataFrame) -> DataFrame:

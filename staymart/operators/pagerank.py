@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import or_zero
+from staymart.operators.joins import lookup
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
 
@@ -19,12 +20,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = checkpointed(edges.join(outgoing, "source").select(F.col("source").alias("id"), "target", share))
+    links = checkpointed(lookup(edges, outgoing, ["source"]).select(F.col("source").alias("id"), "target", share))
 
     inflows = nodes.select("id", F.lit(0.0).alias("inflow")).limit(0)
     score = F.lit(1 / node_count)
     for _ in range(iterations):
-        sent = links.join(inflows, "id", "left").groupBy("target").agg(F.sum(score * F.col("share")))
+        sent = lookup(links, inflows, ["id"], "left").groupBy("target").agg(F.sum(score * F.col("share")))
         inflows, measured = checkpointed_with(sent.toDF("id", "inflow"), total=or_zero(F.sum("inflow")))
         score = or_zero("inflow") + (1 - measured["total"]) / node_count
     return nodes.join(inflows, "id", "left").select(*nodes.columns, score.alias("score"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import date_key, during
 from staymart.functions.measures import money
 from staymart.operators.integrity import ForeignKey, orphan_counts
+from staymart.operators.joins import lookup
 from staymart.periods import DateRange
 from staymart.plans.calendar import stored_span
 from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension
@@ -61,15 +62,16 @@ def dated_uses(guest_service: DataFrame, span: DateRange) -> DataFrame:
 def price_lines(lines: DataFrame, bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Room facts: the lines of these ``bookings`` and ``rooms``, worth their nights at the room's price."""
     return (
-        lines.join(bookings, "booking_id")
-        .join(rooms.withColumnRenamed("price", "room_price_per_night"), "room_id")
-        .withColumn("amount", money(F.col("duration_days") * F.col("room_price_per_night")))
+        lookup(lines.join(bookings, "booking_id"), rooms, ["room_id"])
+        .withColumn("amount", money(F.col("duration_days") * F.col("price")))
+        .withColumnRenamed("price", "room_price_per_night")
     )
 
 
 def price_uses(uses: DataFrame, guests: DataFrame, services: DataFrame) -> DataFrame:
     """Facility facts: the uses of these ``guests`` and ``services``, worth what was charged for them."""
-    return uses.join(guests, "guest_id").join(services.withColumnRenamed("service_price", "unit_price"), "service_id")
+    facts = lookup(uses.join(guests, "guest_id"), services, ["service_id"])
+    return facts.withColumnRenamed("service_price", "unit_price")
 
 
 def _new_room_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:

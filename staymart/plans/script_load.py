@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.operators.joins import lookup
 from staymart.operators.sets import union_all
 from staymart.plans.steps import LogEntry, StepHook, record, run_steps
 from staymart.sources.extract import Extract
@@ -174,7 +175,7 @@ def _reject_repeats(rows: DataFrame, columns: Sequence[str], outcome: str) -> Da
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
-    marked = _reject(rows.join(repeated, list(columns), "left"), "line_id > first_line", outcome)
+    marked = _reject(lookup(rows, repeated, columns, "left"), "line_id > first_line", outcome)
     return marked.drop("first_line", "lines")
 
 

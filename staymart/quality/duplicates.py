@@ -9,6 +9,7 @@ from staymart.catalog import job
 from staymart.functions.measures import or_zero
 from staymart.functions.text import unicode_lower
 from staymart.operators.components import connected_components
+from staymart.operators.joins import lookup
 from staymart.sources.extract import Extract
 
 
@@ -27,14 +28,12 @@ def duplicate_clusters(guests: DataFrame) -> DataFrame:
         .agg(F.min("guest_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = contacts.join(shared, ["kind", "contact"]).select("guest_id", "first_holder")
+    links = lookup(contacts, shared, ["kind", "contact"]).select("guest_id", "first_holder")
     masters = connected_components(links).selectExpr("node AS guest_id", "root AS master_guest_id")
-    return (
-        guests.join(masters, "guest_id", "left")
-        .withColumn("master_guest_id", F.coalesce("master_guest_id", "guest_id"))
-        .join(masters.groupBy("master_guest_id").count(), "master_guest_id", "left")
-        .select("guest_id", "master_guest_id", (or_zero("count") + 1).alias("cluster_size"))
-    )
+    master = F.coalesce("master_guest_id", "guest_id").alias("master_guest_id")
+    members = guests.join(masters, "guest_id", "left").select("guest_id", master)
+    sized = lookup(members, masters.groupBy("master_guest_id").count(), ["master_guest_id"], "left")
+    return sized.select("guest_id", "master_guest_id", (or_zero("count") + 1).alias("cluster_size"))
 
 
 @job

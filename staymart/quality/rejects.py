@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.dates import during
+from staymart.operators.joins import lookup
 from staymart.periods import CALENDAR, DateRange
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE, SourceTable
@@ -38,7 +39,7 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
     grain = ["guest_id", "service_id", "day"]
     # Few days have a second use. Joining only those keeps this side small, and a busy day splittable.
     busy_days = uses.groupBy(*grain).agg(F.min("event_at").alias("first_use"), F.count("*").alias("uses"))
-    uses = uses.join(busy_days.where("uses > 1"), grain, "left")
+    uses = lookup(uses, busy_days.where("uses > 1"), grain, "left")
     same_day_use = F.when(F.col("event_at") > F.col("first_use"), "same_day_use")
     return _explained(lines, BOOKING_DETAIL, extract, ("booking", "room", "guest", "hotel"), span).union(
         _explained(uses, GUEST_SERVICE, extract, ("service", "guest", "hotel"), span, same_day_use)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staymart.catalog import job
 from staymart.functions.measures import money, money_sum, status
 from staymart.operators.integrity import ForeignKey, any_null, key_profile, orphan_counts
+from staymart.operators.joins import lookup
 from staymart.operators.sets import union_all
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.facts import FACTS, Fact, distinct_lines
@@ -153,5 +154,5 @@ def _unresolved(warehouse: Snapshot, fact: Fact) -> DataFrame:
     rows = warehouse.read(fact.table)
     for table in fact.dimension_tables:
         keys = warehouse.read(table).select(*table.key).distinct().withColumn(table.name, F.lit(True))
-        rows = rows.join(keys, list(table.key), "left")
+        rows = lookup(rows, keys, table.key, "left")
     return rows.where(any_null([table.name for table in fact.dimension_tables]))
