@@ -10,6 +10,7 @@ from staymart.functions.measures import money, money_sum, or_zero
 from staymart.functions.text import UNKNOWN, or_label
 from staymart.operators.cooccurrence import item_pairs
 from staymart.plans.star import Star, open_star
+from staymart.storage.scratch import checkpointed
 
 BLOCK_DAYS = 16
 
@@ -47,6 +48,8 @@ def stays_with_facility_spend(star: Star) -> DataFrame:
         return F.floor(F.unix_date(day) / BLOCK_DAYS)
 
     visit = ["guest_id", "hotel_id"]
+    stays = star.room_facts.select("booking_id", "room_id", *visit, "day", "year", "duration_days", "amount")
+    stays = checkpointed(stays)
     use_days = (
         star.facility_facts.groupBy(*visit, F.col("day").alias("use_day"))
         .agg(F.count("*").alias("uses"), money_sum("amount").alias("spend"))
@@ -55,7 +58,7 @@ def stays_with_facility_spend(star: Star) -> DataFrame:
     departure = F.date_add("day", "duration_days")
     preference = F.struct(F.datediff("use_day", "day"), "booking_id", "room_id")
     given = (
-        star.room_facts.where("duration_days >= 0")
+        stays.where("duration_days >= 0")
         .withColumn("block", F.explode(F.sequence(block(F.col("day")), block(departure))))
         .join(use_days, [*visit, "block"])
         .where(F.col("use_day").between(F.col("day"), departure))
@@ -64,7 +67,7 @@ def stays_with_facility_spend(star: Star) -> DataFrame:
         .groupBy("stay.booking_id", "stay.room_id")
         .agg(F.sum("uses").alias("facility_uses"), money_sum("spend").alias("facility_amount"))
     )
-    stays = star.room_facts.join(given, ["booking_id", "room_id"], "left")
+    stays = stays.join(given, ["booking_id", "room_id"], "left")
     return stays.withColumns({name: or_zero(name) for name in ("facility_uses", "facility_amount")})
 
 

@@ -19,7 +19,7 @@ def hotel_moves(room_facts: DataFrame) -> DataFrame:
     account, moves are found in two parts: within each of a guest's days, and from the last stop of one day
     to the first of the next, which takes one row per day.
     """
-    stops = room_facts.select("guest_id", "day", "hotel_id").distinct()
+    stops = room_facts.select("guest_id", "day", "hotel_id").distinct().repartition("guest_id", "day")
     same_day = Window.partitionBy("guest_id", "day").orderBy("hotel_id")
     within_days = stops.select(F.lag("hotel_id").over(same_day).alias("source"), F.col("hotel_id").alias("target"))
     days = stops.groupBy("guest_id", "day").agg(F.min("hotel_id").alias("first"), F.max("hotel_id").alias("last"))
@@ -41,5 +41,6 @@ def hotel_flow_rank(spark: SparkSession, folder: str, iterations: int = 20) -> D
     return (
         page_rank(star.hotels.selectExpr("hotel_id AS id"), moves, iterations)
         .join(counts, "id", "left")
-        .select(F.col("id").alias("hotel_id"), *(or_zero(name).alias(name) for name in ("moves_in", "moves_out")), "score")
+        .fillna(0, ["moves_in", "moves_out"])
+        .select(F.col("id").alias("hotel_id"), "moves_in", "moves_out", "score")
     )

@@ -53,7 +53,7 @@ def top_guests_per_hotel(spark: SparkSession, folder: str, top: int = 3) -> Data
 
 @job
 def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Every guest's lifetime profile, ranked by revenue, with the share of revenue from guests worth as much or more."""
+    """Every guest's lifetime profile and revenue rank, with the share of revenue from guests worth as much or more."""
     star = open_star(spark, folder)
     shared = ("guest_id", "hotel_id", "day", "amount")
     activity = union_all(

@@ -128,7 +128,8 @@ def room_type_revenue_as_was(spark: SparkSession, source_dir: str, warehouse_dir
     return (
         open_star(spark, warehouse_dir or source_dir)
         .room_facts.join(splittable(versions, ["version_of"]), held_at_checkin, "left")
-        .groupBy("year", or_label("type_then", UNKNOWN).alias("type_then"), or_label("room_type", UNKNOWN).alias("type_now"))
+        .withColumns({"type_then": or_label("type_then", UNKNOWN), "type_now": or_label("room_type", UNKNOWN)})
+        .groupBy("year", "type_then", "type_now")
         .agg(
             F.count("*").alias("stays"),
             F.sum("duration_days").alias("room_nights"),

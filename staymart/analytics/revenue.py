@@ -9,7 +9,7 @@ from staymart.catalog import job
 from staymart.functions.measures import money, money_sum
 from staymart.functions.text import UNKNOWN, or_label, unicode_upper
 from staymart.operators.sets import union_all
-from staymart.plans.star import open_star
+from staymart.plans.star import FACILITY, ROOM, open_star
 
 
 @job
@@ -20,20 +20,27 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     tells a total from a missing country.
     """
     star = open_star(spark, folder)
-    axes = ("year", "country", "revenue_kind")
-    # The cube copies its input eight times, so it gets one row per guest and cell instead of one per fact.
+    measures = ("room_facts", "room_revenue", "facility_facts", "facility_revenue", "total_revenue")
+    levels = [("guest_id", "year", "country"), ("guest_id", "year"), ("guest_id", "country"), ("guest_id",)]
+    # One row per guest and cell makes the distinct count a plain one. The kinds stay side by side until those rows
+    # are shuffled, so the input is copied four times instead of eight.
     guest_cells = (
-        star.facts.join(star.hotels, "hotel_id")
-        .groupBy(*axes, "guest_id")
-        .agg(F.count("*").alias("facts"), money_sum("amount").alias("revenue"))
+        star.revenue_by("guest_id", "hotel_id", "year")
+        .join(star.hotels, "hotel_id")
+        .groupingSets(levels, *levels[0])
+        .agg((F.grouping_id() * 2).cast("int").alias("level"), *(F.sum(name).alias(name) for name in measures))
     )
-    cube = guest_cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.sum("facts").alias("facts"),
-        money_sum("revenue").alias("revenue"),
-        F.count_distinct("guest_id").alias("guests"),
+    kinds = f"""stack(3,
+        level, '{ROOM}', room_facts, room_revenue,
+        level, '{FACILITY}', facility_facts, facility_revenue,
+        level + 1, NULL, room_facts + facility_facts, total_revenue
+    ) AS (total_level, revenue_kind, facts, revenue)"""
+    return (
+        guest_cells.selectExpr("year", "country", kinds)
+        .where("facts > 0")
+        .groupBy("total_level", "year", "country", "revenue_kind")
+        .agg(F.sum("facts").alias("facts"), money_sum("revenue").alias("revenue"), F.count("*").alias("guests"))
     )
-    return cube.select("total_level", *axes, "facts", "revenue", "guests")
 
 
 @job

@@ -82,7 +82,7 @@ def forecast_months(room_facts: DataFrame, year: int) -> DataFrame:
 @job
 def hotel_revenue_forecast(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Forecast each hotel's monthly room revenue for ``year`` from earlier years alone; by default a back-test."""
-    return forecast_months(open_star(spark, folder).room_facts, year)
+    return forecast_months(open_star(spark, folder).up_to_year(year).room_facts, year)
 
 
 def _weighted_chain_since_opening(totals: Mapping[int, float], year: int) -> Column:

@@ -69,4 +69,4 @@ def return_probabilities(room_facts: DataFrame, year: int) -> DataFrame:
 @job
 def guest_return_model(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """Predict which past guests stay again in ``year``, beside whether they did; by default a back-test."""
-    return return_probabilities(open_star(spark, folder).room_facts, year)
+    return return_probabilities(open_star(spark, folder).up_to_year(year).room_facts, year)

@@ -46,7 +46,7 @@ def recommend_services(facility_facts: DataFrame, picks: int) -> DataFrame:
 @job
 def facility_recommendations(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR, picks: int = 5) -> DataFrame:
     """Recommend new services to each guest, learned from facility use before ``year``."""
-    return recommend_services(open_star(spark, folder).facility_facts.where(F.col("year") < year), picks)
+    return recommend_services(open_star(spark, folder).up_to_year(year - 1).facility_facts, picks)
 
 
 def _popularity_lists(used: DataFrame) -> DataFrame:

@@ -30,10 +30,8 @@ def predict_spend(stays: DataFrame, year: int) -> DataFrame:
     is_training = F.col("year") < year
     spend = F.greatest(F.col("facility_amount").cast("double"), F.lit(0.0))
     length = F.greatest(F.least("duration_days", F.lit(LONG_STAY)), F.lit(0)).alias("length")
-    stays, overall = checkpointed_with(
-        stays.where(F.col("year") <= year).select("booking_id", "room_id", *PRIOR_STAYS, "year", "facility_amount", length),
-        mean=F.avg(F.when(is_training, spend)),
-    )
+    stays = stays.select("booking_id", "room_id", *PRIOR_STAYS, "year", "facility_amount", length)
+    stays, overall = checkpointed_with(stays.where(F.col("year") <= year), mean=F.avg(F.when(is_training, spend)))
     mean = overall["mean"] or 0.0
     by_length = stays.where(is_training).groupBy("length").agg(F.avg(spend).alias("usual"))
     stays = stays.join(F.broadcast(by_length), "length", "left").fillna({"usual": mean})

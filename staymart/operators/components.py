@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import lookup
+from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.operators.sets import union_all
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
@@ -33,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         busy, counted = checkpointed_with(_busy_roots(links), roots=F.count("*"))
         if not counted["roots"]:
             return union_all([links, *finished])
+        busy = broadcast_if_few(busy, counted["roots"])
         finished.append(lookup(links, busy, ["root"], "left_anti"))
         links = _small_star(_large_star(lookup(links, busy, ["root"], "left_semi")))
 

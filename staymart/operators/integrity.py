@@ -72,6 +72,17 @@ def orphan_counts(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     return labels.join(F.broadcast(totals), "number", "left").select(*label_names, *measures)
 
 
+def with_all_parents(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """The rows of the one child of all ``foreign_keys`` that break none of them.
+
+    This reads the child once, and shuffles it only for parents that are too large to be broadcast.
+    """
+    rows = foreign_keys[0].child
+    for foreign_key in foreign_keys:
+        rows = rows.join(foreign_key.parent, list(foreign_key.columns), "left_semi")
+    return rows
+
+
 def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row on how well ``key`` identifies ``rows``.
 

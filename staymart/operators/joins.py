@@ -7,6 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.storage.scratch import checkpointed_with
+
+BROADCAST_ROWS = 500_000
+"""So many rows of a few short columns take some tens of megabytes on every executor."""
+
+
+def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark ``table``, which has short rows and at most ``most_rows`` of them, for broadcast if that bound allows.
+
+    Spark overestimates derived tables, and learns their size only once the other side is already being shuffled.
+    Beyond the bound, or where the session has turned broadcasts off, the choice of join stays with Spark.
+    """
+    is_allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(table) if is_allowed and most_rows <= BROADCAST_ROWS else table
+
+
+def counted(table: DataFrame) -> DataFrame:
+    """Compute a table of short rows that is usually small, and mark it for broadcast if it turns out to be."""
+    table, found = checkpointed_with(table, row_count=F.count("*"))
+    return broadcast_if_few(table, found["row_count"])
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a derived ``table`` that has few rows per key."""

@@ -37,7 +37,6 @@ def with_dense_keys(
 
 def require_unique(rows: DataFrame, key: str, table_name: str) -> None:
     """Raise :class:`DuplicateKeyError` if two of ``rows`` have the same ``key``."""
-    repeated = rows.groupBy(key).count().where("count > 1")
-    keys, example = repeated.agg(F.count("*"), F.min(key)).first()
-    if keys:
-        raise DuplicateKeyError(f"{table_name} repeats {keys} value(s) of {key}, such as {example}")
+    repeated = rows.groupBy(key).count().where("count > 1").orderBy(key).first()
+    if repeated:
+        raise DuplicateKeyError(f"{table_name} repeats values of {key}, such as {repeated[key]}")

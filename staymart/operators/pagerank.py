@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import or_zero
-from staymart.operators.joins import lookup
+from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
 
@@ -25,7 +25,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     inflows = nodes.select("id", F.lit(0.0).alias("inflow")).limit(0)
     score = F.lit(1 / node_count)
     for _ in range(iterations):
-        sent = lookup(links, inflows, ["id"], "left").groupBy("target").agg(F.sum(score * F.col("share")))
+        scored = lookup(links, broadcast_if_few(inflows, most_rows=node_count), ["id"], "left")
+        sent = scored.groupBy("target").agg(F.sum(score * F.col("share")))
         inflows, measured = checkpointed_with(sent.toDF("id", "inflow"), total=or_zero(F.sum("inflow")))
         score = or_zero("inflow") + (1 - measured["total"]) / node_count
     return nodes.join(inflows, "id", "left").select(*nodes.columns, score.alias("score"))

@@ -26,6 +26,11 @@ class DateRange:
         first, last = text.split("/")
         return cls(date.fromisoformat(first), date.fromisoformat(last))
 
+    @classmethod
+    def of_years(cls, first: int, last: int) -> DateRange:
+        """The whole years from ``first`` to ``last``."""
+        return cls(date(first, 1, 1), date(last, 12, 31))
+
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1

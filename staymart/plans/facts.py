@@ -2,9 +2,9 @@
 
 Transactions are reduced to their grain by aggregation before any join, so repeated deliveries
 collapse inside the task that reads them. Lookups are resolved on the smaller side first (booking
-with guest, room with hotel), which leaves two joins on the transactions themselves. No join has a
-broadcast hint: every table grows with the business, so Spark decides from the sizes it measures,
-and splits the partitions of hot keys such as the walk-in account.
+with guest, room with hotel), which leaves two joins on the transactions themselves. Every table
+grows with the business, so none is broadcast unless its size is known to be small. Otherwise Spark
+shuffles both sides and splits the partitions of hot keys such as the walk-in account.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import date_key, during
+from staymart.functions.dates import date_key, day_of_key, during
 from staymart.functions.measures import money
-from staymart.operators.integrity import ForeignKey, orphan_counts
-from staymart.operators.joins import lookup
+from staymart.operators.integrity import ForeignKey, orphan_counts, with_all_parents
+from staymart.operators.joins import broadcast_if_few, lookup
+from staymart.operators.sets import union_all
 from staymart.periods import DateRange
 from staymart.plans.calendar import stored_span
-from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension
+from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension, next_key
 from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING_DETAIL, SERVICE, SourceTable
@@ -75,17 +76,18 @@ def price_uses(uses: DataFrame, guests: DataFrame, services: DataFrame) -> DataF
 
 
 def _new_room_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    """Loaded lines are dropped first, in the partitions that removed their copies; only new ones are looked up."""
     lines = dated_lines(extract["booking_detail"], stored_span(warehouse))
+    new = lines.join(warehouse.read(FACT_BOOKING_ROOM), list(BOOKING_DETAIL.key), "left_anti")
     bookings = extract["booking"].join(_keys(warehouse, GUESTS), "guest_id")
-    rooms = extract["room"].join(_keys(warehouse, HOTELS), "hotel_id").join(_keys(warehouse, ROOMS), "room_id")
-    return price_lines(_not_loaded(lines, warehouse, FACT_BOOKING_ROOM), bookings, rooms)
+    return price_lines(new, bookings, _keyed_with_hotel(warehouse, extract, ROOMS))
 
 
 def _new_facility_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
     uses = dated_uses(extract["guest_service"], stored_span(warehouse))
-    facilities = _keys(warehouse, FACILITIES).withColumnRenamed("facility_id", "service_id")
-    services = extract["service"].join(_keys(warehouse, HOTELS), "hotel_id").join(facilities, "service_id")
-    return price_uses(_not_loaded(uses, warehouse, FACT_FACILITY_BOOKING), _keys(warehouse, GUESTS), services)
+    loaded = warehouse.read(FACT_FACILITY_BOOKING).withColumn("day", day_of_key("date_key"))
+    new = uses.join(loaded, ["guest_id", "service_id", "day"], "left_anti")
+    return price_uses(new, _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, FACILITIES))
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,18 @@ class Fact:
     def dimension_tables(self) -> tuple[Table, ...]:
         return (DIM_DATE, *(dimension.table for dimension in self.dimensions))
 
+    def keys_to_dimensions(self, rows: DataFrame, warehouse: Snapshot) -> list[ForeignKey]:
+        """The foreign keys from ``rows`` of this fact to the stored calendar and dimensions."""
+        return [self._foreign_key(rows, table, warehouse.read(table)) for table in self.dimension_tables]
+
+    def key_to_origin(self, rows: DataFrame, extract: Extract) -> ForeignKey:
+        """The foreign key from ``rows`` of this fact back to the source, where transactions may be repeated."""
+        origins = extract[self.origin.name].select(*self.origin.key)
+        return self._foreign_key(rows, self.origin, origins.distinct() if self.origin.is_transactional else origins)
+
+    def _foreign_key(self, rows: DataFrame, parent: Table | SourceTable, parent_rows: DataFrame) -> ForeignKey:
+        return ForeignKey(rows, parent_rows, parent.key, {"child": self.table.name, "parent": parent.name})
+
 
 ROOM_FACT = Fact("room", FACT_BOOKING_ROOM, (GUESTS, HOTELS, ROOMS), BOOKING_DETAIL, _new_room_facts)
 FACILITY_FACT = Fact("facility", FACT_FACILITY_BOOKING, (GUESTS, HOTELS, FACILITIES), SERVICE, _new_facility_facts)
@@ -116,16 +130,19 @@ def append_facts(draft: Draft, fact: Fact, extract: Extract, run_date: date) ->
     return draft.append(fact.table, fact.find_new(draft, extract).withColumn("loaded_on", F.lit(run_date)))
 
 
-def require_foreign_keys(warehouse: Snapshot, extract: Extract, added: Sequence[tuple[Fact, DataFrame]]) -> None:
-    """Raise :class:`BrokenForeignKeyError` unless all ``added`` facts find their dimensions and origin."""
-    foreign_keys = []
-    for fact, rows in added:
-        parents = [(table, warehouse.read(table)) for table in fact.dimension_tables]
-        for parent, parent_rows in (*parents, (fact.origin, extract[fact.origin.name])):
-            labels = {"child": fact.table.name, "parent": parent.name}
-            foreign_keys.append(ForeignKey(rows, parent_rows, parent.key, labels))
-    broken = [row for row in orphan_counts(foreign_keys).collect() if row.orphan_rows] if foreign_keys else []
-    if broken:
+def require_foreign_keys(warehouse: Snapshot, extract: Extract, added: Sequence[tuple[Fact, Written]]) -> None:
+    """Raise :class:`BrokenForeignKeyError` unless all ``added`` facts find their dimensions and origin.
+
+    One pass counts the facts that do. Only if some are missing is each foreign key examined on its own.
+    """
+    foreign_keys, intact = [], []
+    for fact, written in added:
+        rows = written.read()
+        own = [*fact.keys_to_dimensions(rows, warehouse), fact.key_to_origin(rows, extract)]
+        foreign_keys += own
+        intact.append(with_all_parents(own).select())
+    if added and union_all(intact).count() != sum(written.row_count for _, written in added):
+        broken = orphan_counts(foreign_keys).where("orphan_rows > 0").collect()
         raise BrokenForeignKeyError(
             "; ".join(f"{row.orphan_rows} row(s) of {row.child} match no {row.parent}" for row in broken)
         )
@@ -135,9 +152,12 @@ def _with_calendar_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"date_key": date_key("day"), "year": F.year("day")})
 
 
-def _not_loaded(rows: DataFrame, warehouse: Snapshot, table: Table) -> DataFrame:
-    """Drop loaded rows first, so that only the new ones go through the lookups."""
-    return rows.join(warehouse.read(table), list(table.key), "left_anti")
+def _keyed_with_hotel(warehouse: Snapshot, extract: Extract, dimension: Dimension) -> DataFrame:
+    """The source's rooms or services with their own surrogate key and their hotel's."""
+    source_id = f"{dimension.source}_id"
+    own_keys = _keys(warehouse, dimension).withColumnRenamed(dimension.rule.natural_key, source_id)
+    keyed = extract[dimension.source].join(_keys(warehouse, HOTELS), "hotel_id").join(own_keys, source_id)
+    return broadcast_if_few(keyed, most_rows=next_key(warehouse, dimension.table))
 
 
 def _keys(warehouse: Snapshot, dimension: Dimension) -> DataFrame:

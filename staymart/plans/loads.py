@@ -37,7 +37,7 @@ def run_initial_load(
 ) -> list[LogEntry]:
     """Replace all seven star tables from ``extract``. They are published together, or not at all."""
     with store.publishing() as draft:
-        entries = _load_dimensions(draft, extract, DIMENSIONS, span, hook)
+        entries = load_dimensions(draft, extract, DIMENSIONS, span, hook)
         entries += _reload_facts(draft, extract, FACTS, run_date, hook)
         draft.state["completed_runs"] = {run_date.isoformat(): draft.version}
         return record(draft, entries)
@@ -47,7 +47,7 @@ def run_fact_load(extract: Extract, store: TableStore, fact: Fact, run_date: dat
     """Replace one fact table. Those of its dimensions that were never loaded are loaded first."""
     with store.publishing() as draft:
         missing = [dimension for dimension in fact.dimensions if not draft.was_written(dimension.table)]
-        entries = _load_dimensions(draft, extract, missing, None if draft.was_written(DIM_DATE) else CALENDAR)
+        entries = load_dimensions(draft, extract, missing, None if draft.was_written(DIM_DATE) else CALENDAR)
         return record(draft, entries + _reload_facts(draft, extract, [fact], run_date))
 
 
@@ -75,13 +75,26 @@ def run_subsequent_load(
     return entries
 
 
+def load_dimensions(
+    draft: Draft,
+    extract: Extract,
+    dimensions: Sequence[Dimension],
+    span: DateRange | None = None,
+    hook: StepHook | None = None,
+) -> list[LogEntry]:
+    """Replace ``dimensions`` in a draft, side by side, and the calendar too if its ``span`` is given."""
+    steps = {"calendar_load": partial(load_calendar, draft, span)} if span else {}
+    steps |= {f"{each.name}_load": partial(load_dimension, draft, each, extract) for each in dimensions}
+    return _insert_entries(run_steps(extract.spark, steps, hook))
+
+
 def append_validated_facts(
     draft: Draft, extract: Extract, facts: Sequence[Fact], run_date: date, hook: StepHook | None = None
 ) -> list[LogEntry]:
     """Append the missing rows of ``facts`` to a draft and check the foreign keys of what was written."""
     appends = {f"{fact.name}_fact_append": partial(append_facts, draft, fact, extract, run_date) for fact in facts}
     written = run_steps(extract.spark, appends, hook)
-    added = [(fact, rows.read()) for fact, rows in zip(facts, written.values()) if rows.row_count]
+    added = [(fact, rows) for fact, rows in zip(facts, written.values()) if rows.row_count]
     run_steps(extract.spark, {"fact_validation": partial(require_foreign_keys, draft, extract, added)}, hook)
     return _insert_entries(written)
 
@@ -169,18 +182,6 @@ def refreshed_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str
     return store
 
 
-def _load_dimensions(
-    draft: Draft,
-    extract: Extract,
-    dimensions: Sequence[Dimension],
-    span: DateRange | None,
-    hook: StepHook | None = None,
-) -> list[LogEntry]:
-    steps = {"calendar_load": partial(load_calendar, draft, span)} if span else {}
-    steps |= {f"{each.name}_load": partial(load_dimension, draft, each, extract) for each in dimensions}
-    return _insert_entries(run_steps(extract.spark, steps, hook))
-
-
 def _reload_facts(
     draft: Draft, extract: Extract, facts: Sequence[Fact], run_date: date, hook: StepHook | None = None
 ) -> list[LogEntry]:

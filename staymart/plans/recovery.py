@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,25 +14,24 @@ from staymart.functions.measures import money_sum
 from staymart.operators.sets import union_all
 from staymart.periods import BASELINE_DATE, CALENDAR, RUN_DATE, DateRange
 from staymart.plans.calendar import stored_span, widen_calendar
-from staymart.plans.dimensions import DIMENSIONS, load_dimension, next_key
+from staymart.plans.dimensions import DIMENSIONS, next_key
 from staymart.plans.facts import FACTS
 from staymart.plans.loads import (
     append_validated_facts,
     baseline_warehouse,
     completed_runs,
+    load_dimensions,
     loaded_warehouse,
     run_initial_load,
     run_subsequent_load,
     table_totals,
 )
 from staymart.plans.schema import DIM_DATE, REFRESHED_TABLES
-from staymart.plans.steps import LoadError, LogEntry, StepHook, record, run_steps
+from staymart.plans.steps import LoadError, LogEntry, StepHook, record
 from staymart.sources.extract import Extract, snapshot_dates
+from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE
 from staymart.storage.store import TableStore
 
-# The timestamp that dates the rows of each transaction table behind a fact.
-_EVENT_TIMES = {"booking_detail": "checkin_date", "guest_service": "usage_date"}
-
 
 class DrillStop(Exception):
     """The deliberate stop of a restart drill."""
@@ -75,7 +73,9 @@ def subsequent_load_restart(spark: SparkSession, source_dir: str, run_date: date
     )
 
 
-def replay_history(source_dir: str, store: TableStore, span: DateRange = CALENDAR, hook: StepHook | None = None) -> None:
+def replay_history(
+    source_dir: str, store: TableStore, span: DateRange = CALENDAR, hook: StepHook | None = None
+) -> None:
     """Load every source snapshot that is later than the warehouse's last completed run, oldest first."""
     for day in snapshot_dates(Extract.current(store.spark, source_dir)):
         extract, done = Extract.as_of(store.spark, source_dir, day), completed_runs(store.latest())
@@ -103,23 +103,22 @@ def load_history_replay(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def activity_span(extract: Extract) -> DateRange | None:
     """The whole years from the source's first check-in or service use to its last; None if it has neither."""
-    years = union_all(extract[name].select(F.year(moment).alias("year")) for name, moment in _EVENT_TIMES.items())
+    years = union_all(
+        extract[table.name].select(F.year(table.dated_by).alias("year")) for table in (BOOKING_DETAIL, GUEST_SERVICE)
+    )
     first, last = years.agg(F.min("year"), F.max("year")).first()
-    return None if first is None else DateRange(date(first, 1, 1), date(last, 12, 31))
+    return None if first is None else DateRange.of_years(first, last)
 
 
 def extend_calendar(extract: Extract, store: TableStore, run_date: date = RUN_DATE) -> None:
     """Add the years that the source has reached, together with the facts that were skipped for lack of them."""
     covered, needed = stored_span(store.latest()), activity_span(extract)
-    if needed is None or covered.first <= needed.first and needed.last <= covered.last:
+    if needed is None or (covered.first <= needed.first and needed.last <= covered.last):
         return
-
-    def skipped_rows(name: str) -> DataFrame:
-        return extract[name].where(~during(_EVENT_TIMES[name], covered)) if name in _EVENT_TIMES else extract[name]
-
+    skipped = extract.where_dated(lambda moment: ~during(moment, covered))
     with store.publishing() as draft:
         days = LogEntry("calendar_extension", DIM_DATE.name, widen_calendar(draft, needed).row_count)
-        record(draft, [days, *append_validated_facts(draft, Extract(store.spark, skipped_rows), FACTS, run_date)])
+        record(draft, [days, *append_validated_facts(draft, skipped, FACTS, run_date)])
 
 
 @job
@@ -146,10 +145,11 @@ def reload_key_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store = TableStore(spark)
     keys = []
-    for load_no, extract in enumerate([Extract.as_of(spark, source_dir, BASELINE_DATE), Extract.current(spark, source_dir)], 1):
+    extracts = (Extract.as_of(spark, source_dir, BASELINE_DATE), Extract.current(spark, source_dir))
+    for load_no, extract in enumerate(extracts, 1):
         before = store.latest()
         with store.publishing() as draft:
-            run_steps(spark, {f"{each.name}_load": partial(load_dimension, draft, each, extract) for each in DIMENSIONS})
+            record(draft, load_dimensions(draft, extract, DIMENSIONS))
         after = store.latest()
         keys += [
             after.read(dimension.table).select(

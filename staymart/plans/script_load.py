@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.operators.joins import lookup
+from staymart.operators.joins import counted, lookup
 from staymart.operators.sets import union_all
 from staymart.plans.steps import LogEntry, StepHook, record, run_steps
 from staymart.sources.extract import Extract
@@ -37,6 +37,7 @@ from staymart.sources.script import (
     literal_kind,
     read_script,
     split_statements,
+    target_table,
 )
 from staymart.storage.scratch import checkpointed, staged
 from staymart.storage.store import Draft, Snapshot, TableStore, Written
@@ -57,7 +58,7 @@ REJECTED_LINES = Table(
 def run_script_load(lines: DataFrame, store: TableStore, hook: StepHook | None = None) -> None:
     """Replace the ten source tables and the quarantine from a script. They are published together."""
     statements = staged(_routed_statements(lines), partition_by="target")
-    rejected = [statements.where(F.col("target").isNull()).select("line_id", "table_name", "outcome")]
+    rejected = [statements.where(F.col("target").isNull()).select("line_id", "outcome")]
     with store.publishing() as draft:
         entries = []
         for tier in LOAD_ORDER:
@@ -65,7 +66,7 @@ def run_script_load(lines: DataFrame, store: TableStore, hook: StepHook | None =
             for step, (written, rejects) in run_steps(store.spark, steps, hook).items():
                 entries.append(LogEntry(step, written.table.name, written.row_count))
                 rejected.append(rejects)
-        quarantined = draft.replace(REJECTED_LINES, union_all(rejected).join(lines, "line_id"))
+        quarantined = draft.replace(REJECTED_LINES, _with_text(union_all(rejected), lines))
         record(draft, [*entries, LogEntry("quarantine", REJECTED_LINES.name, quarantined.row_count)])
 
 
@@ -102,18 +103,15 @@ def _routed_statements(lines: DataFrame) -> DataFrame:
     known_names = F.array_intersect("names", F.try_element_at(declared_names, F.col("table_name")))
     names_are_declared = F.array_size(known_names).eqNullSafe(F.array_size("names"))
     outcome = F.when(~F.col("is_well_formed"), "malformed").when(~names_are_declared, "unknown_name")
-    return (
-        split_statements(lines)
-        .withColumn("outcome", outcome)
-        .select(
-            "line_id",
-            F.when(F.col("is_well_formed"), F.col("table_name")).alias("table_name"),
-            "names",
-            "literals",
-            "outcome",
-            F.when(F.col("outcome").isNull(), F.col("table_name")).alias("target"),
-        )
-    )
+    target = F.when(F.col("outcome").isNull(), F.col("table_name")).alias("target")
+    statements = split_statements(lines).withColumn("outcome", outcome)
+    return statements.select("line_id", "names", "literals", "outcome", target)
+
+
+def _with_text(rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch the rejected lines from the script again, so that no text has to travel through the checks."""
+    table_name = F.when(F.col("outcome") != "malformed", target_table("line_text"))
+    return lines.join(counted(rejected), "line_id").withColumn("table_name", table_name)
 
 
 def _load_table(draft: Draft, table: SourceTable, statements: DataFrame) -> tuple[Written, DataFrame]:
@@ -126,10 +124,8 @@ def _load_table(draft: Draft, table: SourceTable, statements: DataFrame) -> tupl
     for field in table.fields:
         if field.unique:
             rows = _reject_repeats(rows, [field.name], "duplicate_unique")
-    rows = checkpointed(rows)
     written = draft.replace(LOADED_TABLES[table.name], rows.where("outcome IS NULL"))
-    rejects = rows.where("outcome IS NOT NULL").select("line_id", "outcome")
-    return written, rejects.withColumn("table_name", F.lit(table.script_name))
+    return written, rows.where("outcome IS NOT NULL").select("line_id", "outcome")
 
 
 def _typed_rows(statements: DataFrame, table: SourceTable) -> DataFrame:
@@ -175,7 +171,7 @@ def _reject_repeats(rows: DataFrame, columns: Sequence[str], outcome: str) -> Da
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
-    marked = _reject(lookup(rows, repeated, columns, "left"), "line_id > first_line", outcome)
+    marked = _reject(lookup(rows, counted(repeated), columns, "left"), "line_id > first_line", outcome)
     return marked.drop("first_line", "lines")
 
 

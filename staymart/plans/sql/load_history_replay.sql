@@ -19,7 +19,8 @@ added AS (
     FROM guest_service JOIN service_snapshot USING (service_id)
     JOIN guests g USING (guest_id) JOIN hotels h USING (hotel_id)
     WHERE greatest(entered_at::DATE, g.since, h.since) <= snapshot_date AND year(usage_date) BETWEEN 2010 AND 2025
-    QUALIFY row_number() OVER (PARTITION BY guest_id, service_id, usage_date::DATE ORDER BY snapshot_date, usage_date) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY guest_id, service_id, usage_date::DATE ORDER BY snapshot_date, usage_date) = 1
 ), runs AS (
     SELECT snapshot_date AS run_date,
            unnest(['dim_guest', 'dim_hotel', 'dim_room', 'dim_facility', 'fact_booking_room', 'fact_facility_booking'])

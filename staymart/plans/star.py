@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import day_of_key
+from staymart.functions.dates import day_of_key, during
 from staymart.functions.measures import money, money_sum
 from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import calendar_days, stored_span
@@ -17,6 +19,7 @@ from staymart.plans.facts import dated_lines, dated_uses, price_lines, price_use
 from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.sources.extract import Extract
 from staymart.storage.store import Snapshot, TableStore
+from staymart.storage.table import Table
 
 ROOM, FACILITY = "room", "facility"
 
@@ -48,6 +51,19 @@ class Star(ABC):
     def members(self, dimension: Dimension) -> DataFrame:
         """One row per member of a dimension, with its present attributes."""
 
+    @abstractmethod
+    def within(self, period: DateRange) -> Star:
+        """The same star with only the facts of ``period``. The others are left out before any shuffle."""
+
+    def in_year(self, year: int) -> Star:
+        return self.within(DateRange.of_years(year, year))
+
+    def up_to(self, last_day: date) -> Star:
+        return self.within(DateRange(min(self.span.first, last_day), last_day))
+
+    def up_to_year(self, year: int) -> Star:
+        return self.up_to(date(year, 12, 31))
+
     @property
     def guests(self) -> DataFrame:
         return self.members(GUESTS)
@@ -117,6 +133,9 @@ class SourceStar(Star):
     def members(self, dimension: Dimension) -> DataFrame:
         return dimension.members(self.extract)
 
+    def within(self, period: DateRange) -> SourceStar:
+        return SourceStar(self.extract.where_dated(lambda moment: during(moment, period)), self.span)
+
     def _of_known_hotels(self, table: str) -> DataFrame:
         return self.extract[table].join(self.extract["hotel"], "hotel_id", "left_semi")
 
@@ -128,20 +147,21 @@ class StoredStar(Star):
     distinct, so it drops those joins from every report that does not use the attributes.
     """
 
-    def __init__(self, warehouse: Snapshot) -> None:
+    def __init__(self, warehouse: Snapshot, periods: Sequence[DateRange] = ()) -> None:
+        """Only the facts that lie in all of ``periods`` are read."""
         self.warehouse = warehouse
         self.span = stored_span(warehouse)
+        self._periods = periods
 
     @cached_property
     def room_facts(self) -> DataFrame:
         types = self.rooms.select("room_id", "room_type").dropDuplicates(["room_id"])
-        facts = self.warehouse.read(FACT_BOOKING_ROOM).withColumn("day", day_of_key("date_key"))
-        return facts.join(types, "room_id", "left")
+        return self._read(FACT_BOOKING_ROOM).join(types, "room_id", "left")
 
     @cached_property
     def facility_facts(self) -> DataFrame:
-        facts = self.warehouse.read(FACT_FACILITY_BOOKING).withColumn("day", day_of_key("date_key"))
-        return facts.join(self.facilities.dropDuplicates(["facility_key"]), "facility_key", "left")
+        facilities = self.facilities.dropDuplicates(["facility_key"])
+        return self._read(FACT_FACILITY_BOOKING).join(facilities, "facility_key", "left")
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -150,6 +170,16 @@ class StoredStar(Star):
     def members(self, dimension: Dimension) -> DataFrame:
         return dimension.current_members(self.warehouse)
 
+    def within(self, period: DateRange) -> StoredStar:
+        return StoredStar(self.warehouse, [*self._periods, period])
+
+    def _read(self, fact_table: Table) -> DataFrame:
+        facts = self.warehouse.read(fact_table).withColumn("day", day_of_key("date_key"))
+        for period in self._periods:
+            in_folders = F.col("year").between(period.first.year, period.last.year)
+            facts = facts.where(in_folders & F.col("day").between(period.first, period.last))
+        return facts
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star in ``folder``: its latest version if it is a warehouse, else the one its extracts imply."""

@@ -52,5 +52,6 @@ def room_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         with_overlaps(stays, "room_id")
         .where("overlaps > 0")
-        .selectExpr("booking_id", "room_id", "day AS checkin_day", "overlaps AS clashing_lines", "shared AS shared_nights")
+        .withColumnsRenamed({"day": "checkin_day", "overlaps": "clashing_lines", "shared": "shared_nights"})
+        .select("booking_id", "room_id", "checkin_day", "clashing_lines", "shared_nights")
     )

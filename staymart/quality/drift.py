@@ -87,7 +87,10 @@ def stale_dimension_attributes(spark: SparkSession, source_dir: str, warehouse_d
             return star.members(dimension)
         return overwrite_changed(dimension.members(baseline), dimension.members(current), dimension.rule)
 
-    return union_all(stale_attributes(each, stored(each), each.members(current)) for each in (HOTELS, FACILITIES, ROOMS))
+    return union_all(
+        stale_attributes(dimension, stored(dimension), dimension.members(current))
+        for dimension in (HOTELS, FACILITIES, ROOMS)
+    )
 
 
 def revenue_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

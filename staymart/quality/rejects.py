@@ -33,16 +33,21 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
     The reasons are a missing booking, room or service, guest or hotel, in that order; then
     'outside_calendar'; then 'same_day_use'. With the facts, these rows add up to the source.
     """
-    lines = extract["booking_detail"].selectExpr("booking_id", "room_id", "checkin_date AS event_at").distinct()
-    uses = extract["guest_service"].selectExpr("guest_id", "service_id", "usage_date AS event_at").distinct()
-    uses = uses.withColumn("day", F.to_date("event_at"))
-    grain = ["guest_id", "service_id", "day"]
-    # Few days have a second use. Joining only those keeps this side small, and a busy day splittable.
-    busy_days = uses.groupBy(*grain).agg(F.min("event_at").alias("first_use"), F.count("*").alias("uses"))
-    uses = lookup(uses, busy_days.where("uses > 1"), grain, "left")
+    lines = (
+        extract["booking_detail"]
+        .selectExpr("booking_id", "room_id", "checkin_date AS event_at")
+        .distinct()
+        .join(_present(extract, "booking", parent="guest"), "booking_id", "left")
+        .join(_present(extract, "room", parent="hotel"), "room_id", "left")
+    )
+    uses = (
+        _with_first_daily_use(extract["guest_service"])
+        .join(_present(extract, "guest"), "guest_id", "left")
+        .join(_present(extract, "service", parent="hotel"), "service_id", "left")
+    )
     same_day_use = F.when(F.col("event_at") > F.col("first_use"), "same_day_use")
-    return _explained(lines, BOOKING_DETAIL, extract, ("booking", "room", "guest", "hotel"), span).union(
-        _explained(uses, GUEST_SERVICE, extract, ("service", "guest", "hotel"), span, same_day_use)
+    return _explained(lines, BOOKING_DETAIL, ("booking", "room", "guest", "hotel"), span).union(
+        _explained(uses, GUEST_SERVICE, ("service", "guest", "hotel"), span, same_day_use)
     )
 
 
@@ -53,12 +58,28 @@ def fact_load_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str |
         return draft.replace(FACT_REJECTS, rejected_rows(Extract.current(spark, source_dir))).read()
 
 
+def _present(extract: Extract, table: str, parent: str | None = None) -> DataFrame:
+    """The ids of ``table`` with the flag ``has_TABLE``, and with ``has_PARENT`` where their own parent exists."""
+    rows = extract[table].withColumn(f"has_{table}", F.lit(True))
+    if parent is None:
+        return rows.select(f"{table}_id", f"has_{table}")
+    rows = rows.join(_present(extract, parent), f"{parent}_id", "left")
+    return rows.select(f"{table}_id", f"has_{table}", f"has_{parent}")
+
+
+def _with_first_daily_use(guest_service: DataFrame) -> DataFrame:
+    """The distinct uses, with the time of the ``first_use`` where guest, service and day have several."""
+    uses = guest_service.selectExpr("guest_id", "service_id", "usage_date AS event_at").distinct()
+    uses = uses.withColumn("day", F.to_date("event_at"))
+    grain = ["guest_id", "service_id", "day"]
+    # Few days have a second use. Joining only those keeps this side small, and a busy day splittable.
+    busy_days = uses.groupBy(*grain).agg(F.min("event_at").alias("first_use"), F.count("*").alias("uses"))
+    return lookup(uses, busy_days.where("uses > 1"), grain, "left")
+
+
 def _explained(
-    rows: DataFrame, table: SourceTable, extract: Extract, parents: tuple[str, ...], span: DateRange, *others: Column
+    rows: DataFrame, table: SourceTable, parents: tuple[str, ...], span: DateRange, *others: Column
 ) -> DataFrame:
-    for parent in parents:
-        ids = [name for name in extract[parent].columns if name.endswith("_id")]
-        rows = rows.join(extract[parent].select(*ids, F.lit(True).alias(f"has_{parent}")), f"{parent}_id", "left")
     reason = F.coalesce(
         *(F.when(F.col(f"has_{parent}").isNull(), f"no_{parent}") for parent in parents),
         F.when(~during("event_at", span), "outside_calendar"),

@@ -4,7 +4,8 @@ SELECT * FROM (
                 WHEN guest_id NOT IN (SELECT guest_id FROM guest) THEN 'no_guest'
                 WHEN hotel_id NOT IN (SELECT hotel_id FROM hotel) THEN 'no_hotel'
                 WHEN year(checkin_date) NOT BETWEEN 2010 AND 2025 THEN 'outside_calendar' END AS reason
-    FROM (SELECT DISTINCT * FROM booking_detail) d LEFT JOIN booking b USING (booking_id) LEFT JOIN room r USING (room_id)
+    FROM (SELECT DISTINCT * FROM booking_detail) d
+    LEFT JOIN booking b USING (booking_id) LEFT JOIN room r USING (room_id)
     UNION ALL
     SELECT 'guest_service', guest_id, u.service_id, usage_date,
            CASE WHEN s.service_id IS NULL THEN 'no_service'

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.functions.measures import money, money_sum, status
-from staymart.operators.integrity import ForeignKey, any_null, key_profile, orphan_counts
-from staymart.operators.joins import lookup
+from staymart.functions.measures import money, money_sum, or_zero, status
+from staymart.operators.integrity import ForeignKey, any_null, key_profile, orphan_counts, with_all_parents
 from staymart.operators.sets import union_all
 from staymart.plans.dimensions import DIMENSIONS
-from staymart.plans.facts import FACTS, Fact, distinct_lines
+from staymart.plans.facts import FACTS, distinct_lines
 from staymart.plans.loads import loaded_warehouse, refreshed_warehouse
 from staymart.plans.schema import DIM_DATE, DIM_GUEST, DIM_ROOM, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING, STAR_TABLES
 from staymart.plans.star import open_star
@@ -85,7 +84,11 @@ def constraint_violations(extract: Extract, warehouse: Snapshot) -> DataFrame:
     for table, flags in _FLAGS:
         all_valid = reduce(operator.and_, (F.col(flag).isin("Y", "N") for flag in flags))
         counts.append(_violations(warehouse.read(table), table, "flags", F.count("*") - F.count_if(all_valid)))
-    counts += [_violations(_unresolved(warehouse, fact), fact.table, "dimensions", F.count("*")) for fact in FACTS]
+    for fact in FACTS:
+        rows = warehouse.read(fact.table)
+        intact = with_all_parents(fact.keys_to_dimensions(rows, warehouse))
+        signed = rows.selectExpr("1L AS sign").union(intact.selectExpr("-1L"))
+        counts.append(_violations(signed, fact.table, "dimensions", or_zero(F.sum("sign"))))
 
     origins = [(each.table, each.members(extract), [each.rule.natural_key]) for each in DIMENSIONS]
     origins += [(fact.table, extract[fact.origin.name], fact.origin.key) for fact in FACTS]
@@ -147,12 +150,3 @@ def _measure(rows: DataFrame, side: str, checks: dict[str, Column]) -> DataFrame
 
 def _violations(rows: DataFrame, table: Table, rule: str, count: Column) -> DataFrame:
     return rows.select(F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule_name"), count.alias("violations"))
-
-
-def _unresolved(warehouse: Snapshot, fact: Fact) -> DataFrame:
-    """The facts with at least one key that matches no row of its dimension."""
-    rows = warehouse.read(fact.table)
-    for table in fact.dimension_tables:
-        keys = warehouse.read(table).select(*table.key).distinct().withColumn(table.name, F.lit(True))
-        rows = lookup(rows, keys, table.key, "left")
-    return rows.where(any_null([table.name for table in fact.dimension_tables]))

@@ -50,18 +50,28 @@ def rank_among_peers(totals: DataFrame, hotels: DataFrame) -> DataFrame:
     return ranked.withColumns({"peer_rank": F.col("rank").cast("int"), "peer_count": F.col("group_size")})
 
 
+def latest_hotel_years(star: Star) -> DataFrame:
+    """The :func:`hotel_years` of the latest year with a facility fact.
+
+    That is nearly always the calendar's last year, so the other years are read only if it has none.
+    """
+    totals, found = checkpointed_with(hotel_years(star.in_year(star.span.last.year)), uses=F.sum("facility_facts"))
+    if found["uses"]:
+        return totals
+    (year,) = star.facility_facts.agg(F.max("year")).first()
+    return totals.limit(0) if year is None else hotel_years(star.in_year(year))
+
+
 def peer_ranking(star: Star, year: int | None = None) -> DataFrame:
     """One year's peer ranking, with each hotel's place as ``peer_rank_text``: '4.0 Star: 2 of 13'.
 
     The year defaults to the latest with a facility fact.
     """
-    totals = hotel_years(star)
-    if year is None:
-        totals, found = checkpointed_with(totals, year=F.max(F.when(F.col("facility_facts") > 0, F.col("year"))))
-        year = found["year"]
+    totals = latest_hotel_years(star) if year is None else hotel_years(star.in_year(year))
     hotels = star.hotels.select("hotel_id", "city", "country", "rating")
-    place = F.format_string("%s Star: %s of %s", or_label(F.col("rating").cast("string"), ""), "peer_rank", "peer_count")
-    return rank_among_peers(totals.where(F.col("year") == year), hotels).withColumn("peer_rank_text", place)
+    rating = or_label(F.col("rating").cast("string"), "")
+    place = F.format_string("%s Star: %s of %s", rating, "peer_rank", "peer_count")
+    return rank_among_peers(totals, hotels).withColumn("peer_rank_text", place)
 
 
 @job

@@ -30,8 +30,8 @@ def chart_annual_growth(spark: SparkSession, folder: str, cut_off: date = RUN_DA
     to_date = date_key("day") % 10000 <= cut_off.month * 100 + cut_off.day
     years = (
         open_star(spark, folder)
-        .facts.where((F.col("year") <= cut_off.year) & (F.col("day") <= cut_off))
-        .groupBy("year")
+        .up_to(cut_off)
+        .facts.groupBy("year")
         .agg(
             *(money_sum("amount", F.col("revenue_kind") == kind).alias(kind) for kind in (ROOM, FACILITY)),
             money_sum("amount", to_date).alias("to_date"),

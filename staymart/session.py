@@ -15,6 +15,8 @@ T = TypeVar("T")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so its partition looks far less oversized than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 STARTUP_DEFAULTS = {

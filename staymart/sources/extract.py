@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import by_end_of
@@ -51,6 +51,15 @@ class Extract:
 
         return cls(spark, open_table)
 
+    def where_dated(self, condition: Callable[[str], Column]) -> Extract:
+        """The same tables with only the lines and uses whose check-in or usage time satisfies ``condition``."""
+
+        def open_table(name: str) -> DataFrame:
+            moment = TABLES[name.removesuffix(_SNAPSHOT)].dated_by
+            return self[name].where(condition(moment)) if moment else self[name]
+
+        return Extract(self.spark, open_table)
+
 
 def snapshot_dates(extract: Extract) -> list[date]:
     """The days on which any master table was copied, in ascending order."""

@@ -60,12 +60,14 @@ class SourceTable:
 
     Extracts of a transaction table carry ``entered_at``, the time at which a row became visible.
     The other tables are master data, whose earlier states are kept as dated snapshots.
+    In the two tables that facts are made from, ``dated_by`` names the time that puts a row in the calendar.
     """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     is_transactional: bool = False
+    dated_by: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -205,6 +207,7 @@ BOOKING_DETAIL = SourceTable(
         Field("num_of_guest", "int", 2),
     ),
     is_transactional=True,
+    dated_by="checkin_date",
 )
 
 GUEST_SERVICE = SourceTable(
@@ -219,6 +222,7 @@ GUEST_SERVICE = SourceTable(
         _money("total_amount"),
     ),
     is_transactional=True,
+    dated_by="usage_date",
 )
 
 LOAD_ORDER = (

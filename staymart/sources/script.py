@@ -20,6 +20,7 @@ from staymart.session import apply_runtime_defaults
 from staymart.sources.extract import Extract
 from staymart.sources.schema import EXTRACTED_TABLES, Field, SourceTable
 from staymart.storage.files import Folder
+from staymart.storage.scratch import checkpointed
 
 NULL, NUMBER, TEXT, DATE = "null", "number", "text", "date"
 
@@ -42,7 +43,8 @@ def _bracketed_list(item: str) -> str:
 
 
 _INSERT_LINE = rf"(?i)^{_GAP}INSERT(?![A-Za-z0-9_])"
-_HEAD = rf"(?i)^{_GAP}INSERT[ \t]++INTO[ \t]++({_NAME}){_bracketed_list(_NAME)}"
+_TARGET = rf"(?i)^{_GAP}INSERT[ \t]++INTO[ \t]++({_NAME})"
+_HEAD = rf"{_TARGET}{_bracketed_list(_NAME)}"
 _STATEMENT = rf"{_HEAD}VALUES{_bracketed_list(_LITERAL)};{_GAP}\z"
 
 
@@ -59,11 +61,13 @@ def read_script(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered_lines(text_files: DataFrame) -> DataFrame:
-    """Number lines within each file split, and shift them by the line counts of the splits before it."""
+    """Number lines within each file split, and shift them by the line counts of the splits before it.
+
+    The files are read only once: a second scan could split them elsewhere if executors had come or gone.
+    """
     split = ["file_path", "file_block_start"]
-    lines = text_files.select(
-        *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("position"), "value"
-    )
+    position = F.monotonically_increasing_id().alias("position")
+    lines = checkpointed(text_files.select(*(f"_metadata.{name}" for name in split), position, "value"))
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     shifts = (
         lines.groupBy(*split)
@@ -75,6 +79,11 @@ def _numbered_lines(text_files: DataFrame) -> DataFrame:
     )
 
 
+def target_table(text: Column | str) -> Column:
+    """The name of the table that a well-formed statement fills, in lower case."""
+    return F.lower(F.regexp_extract(text, _TARGET, 1))
+
+
 def split_statements(lines: DataFrame) -> DataFrame:
     """The INSERT lines with their ``table_name``, ``names`` and ``literals``.
 
@@ -84,7 +93,7 @@ def split_statements(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     parts = lines.where(text.rlike(_INSERT_LINE)).withColumns(
         {
-            "table_name": F.lower(F.regexp_extract(text, _HEAD, 1)),
+            "table_name": target_table(text),
             "names": F.regexp_extract_all(F.lower(F.regexp_extract(text, _HEAD, 2)), F.lit(_NAME), 0),
             "literals": F.regexp_extract_all(F.regexp_extract(text, _STATEMENT, 3), F.lit(_LITERAL), 0),
         }
@@ -95,7 +104,9 @@ def split_statements(lines: DataFrame) -> DataFrame:
 def literal_kind(literal: Column) -> Column:
     """'null', 'number', 'text' or 'date'. The first character tells."""
     first = F.substring(literal, 1, 1)
-    return F.when(first == "'", TEXT).when(first.isin("N", "n"), NULL).when(first.isin("T", "t"), DATE).otherwise(NUMBER)
+    return (
+        F.when(first == "'", TEXT).when(first.isin("N", "n"), NULL).when(first.isin("T", "t"), DATE).otherwise(NUMBER)
+    )
 
 
 def literal_content(literal: Column, kind: str) -> Column:

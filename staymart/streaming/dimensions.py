@@ -40,8 +40,8 @@ LIVE_ROOM_VERSIONS = Table(
 
 
 def _upsert_guests(draft: Draft, arrived: Extract) -> None:
-    day = F.col("snapshot_date")
-    guests = GUESTS.cleanse(GUESTS.describe(arrived["guest_snapshot"])).withColumns({"first_seen": day, "last_seen": day})
+    guests = GUESTS.cleanse(GUESTS.describe(arrived["guest_snapshot"]))
+    guests = guests.withColumns({"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")})
     known = draft.read_near(LIVE_GUESTS, guests).join(guests, "guest_id", "left_semi")
     latest = (
         union_all([known, guests])

@@ -22,7 +22,7 @@ LIVE_ROOM_FACTS = Table(
 
 LIVE_FACILITY_FACTS = Table(
     "live_facility_facts",
-    FACT_FACILITY_BOOKING.types_of("guest_id", "service_id", "date_key", "hotel_id", "quantity", "unit_price", "amount"),
+    FACT_FACILITY_BOOKING.types_of(*FACT_FACILITY_BOOKING.key, "hotel_id", "quantity", "unit_price", "amount"),
     key=FACT_FACILITY_BOOKING.key,
     partition=BY_FACT_YEAR,
 ).with_columns(usage_date="timestamp_ntz")

@@ -116,7 +116,10 @@ EXPECTED_OUTCOMES = [
     (job(1, "'Cook'"), "loaded"),
     (job(2, "'Cook'"), "duplicate_unique"),
     (job(3, "'Cook '"), "loaded"),
-    (" \tINSERT\tINTO  Department ( department_id , department_name , hotel_id )\tVALUES ( 1 , 'Desk' , 1 ) ; ", "loaded"),
+    (
+        " \tINSERT\tINTO  Department ( department_id , department_name , hotel_id )\tVALUES ( 1 , 'Desk' , 1 ) ; ",
+        "loaded",
+    ),
     (employee(1, "'e@inn.example'", job_id=2), "orphan"),
     (employee(1, "'e@inn.example'"), "loaded"),
     (employee(2, "'e@inn.example'"), "duplicate_unique"),

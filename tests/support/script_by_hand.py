@@ -101,7 +101,8 @@ def _convert(field, kind, content):
     _require(kind == "number")
     digits, scale = map(int, re.findall(r"\d+", field.type) or (field.size, 0))
     number = Context(prec=999, rounding=ROUND_HALF_UP).quantize(Decimal(content), Decimal(1).scaleb(-scale))
-    _require(abs(number) < 10 ** (digits - scale) and (not field.bounds or field.bounds[0] <= number <= field.bounds[1]))
+    _require(abs(number) < 10 ** (digits - scale))
+    _require(not field.bounds or field.bounds[0] <= number <= field.bounds[1])
     return number if scale else int(number)
 
 

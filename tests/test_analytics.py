@@ -34,10 +34,11 @@ def test_flow_rank_equals_a_plain_power_iteration(spark, source_dir):
             received[target] += scores[source] / moves_out[source]
         scores = {hotel: 0.15 / len(hotels) + 0.85 * received[hotel] for hotel in hotels}
     assert math.isclose(sum(scores.values()), 1)
-    assert_same_rows(
-        rows_of(hotel_flow_rank(spark, source_dir)),
-        [{"hotel_id": key, "moves_in": moves_in[key], "moves_out": moves_out[key], "score": scores[key]} for key in hotels],
-    )
+    expected = [
+        {"hotel_id": key, "moves_in": moves_in[key], "moves_out": moves_out[key], "score": scores[key]}
+        for key in hotels
+    ]
+    assert_same_rows(rows_of(hotel_flow_rank(spark, source_dir)), expected)
 
 
 def test_distinct_guest_estimates_are_close(spark, folder):

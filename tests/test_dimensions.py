@@ -43,7 +43,12 @@ def test_a_merge_keeps_keys_continues_them_and_can_be_repeated(spark, odd_dir, d
     ("dimension", "old", "new", "action"),
     [
         (GUESTS, {"state": " ", "country": ""}, {"state": "", "country": " "}, "keep"),
-        (GUESTS, {"state": "S", "country": "C", "region": None}, {"state": "s", "country": "c", "region": ""}, "update"),
+        (
+            GUESTS,
+            {"state": "S", "country": "C", "region": None},
+            {"state": "s", "country": "c", "region": ""},
+            "update",
+        ),
         (HOTELS, {"email": None, "city": "Balby"}, {"email": "desk", "city": "Modru"}, "keep"),
         (HOTELS, {"rating": None}, {}, "update"),
         (FACILITIES, {"service_type": "Dining"}, {"service_type": ""}, "keep"),

@@ -186,5 +186,6 @@ def test_removing_the_held_out_years_changes_no_prediction(spark, odd_dir, tmp_p
     tables = odd_tables()
     for name, moment in (("booking_detail", "checkin_date"), ("guest_service", "usage_date")):
         tables[name] = [row for row in tables[name] if row[moment].year < YEAR]
-    with_future, without = (model(spark, folder).drop(outcome) for folder in (odd_dir, write_source(tmp_path, **tables)))
+    past_only = write_source(tmp_path, **tables)
+    with_future, without = (model(spark, folder).drop(outcome) for folder in (odd_dir, past_only))
     assert_same_rows(rows_of(with_future), rows_of(without))

@@ -110,7 +110,8 @@ def test_quarterly_display(spark, source_dir):
 
 
 def test_quarter_heatmap(spark, source_dir):
-    blank = {f"q{quarter}_{name}": value for quarter in range(1, 5) for name, value in (("pct", None), ("label", "N/A"))}
+    empty_cell = {"pct": None, "label": "N/A"}
+    blank = {f"q{quarter}_{name}": value for quarter in range(1, 5) for name, value in empty_cell.items()}
     grid = {}
     for (year, quarter), ((revenue, *_), (previous, *_)) in prepaid_quarters(source_dir).items():
         if (year, quarter) <= (2025, 2):

@@ -111,7 +111,8 @@ def test_synthetic_source_keeps_every_rule_and_survives_a_round_trip(spark, tmp_
     volumes = Volumes(hotels=2, guests=3, bookings=4, lines=400, uses=500)
     source = synthetic_extract(spark, volumes)
     write_script(source, list(TABLES.values()), str(tmp_path / "script"))
-    assert {row.outcome for row in source_script_load(spark, str(tmp_path / "script"), store_dir).collect()} == {"loaded"}
+    lines = source_script_load(spark, str(tmp_path / "script"), store_dir).collect()
+    assert {row.outcome for row in lines} == {"loaded"}
     loaded = loaded_extract(TableStore(spark, store_dir).latest())
     for name, table in TABLES.items():
         assert_same_rows(rows_of(loaded[name]), rows_of(source[name].select(*table.columns)))
