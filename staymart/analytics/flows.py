@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.functions.measures import or_zero
 from staymart.operators.pagerank import page_rank
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed

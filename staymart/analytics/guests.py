@@ -63,14 +63,24 @@ def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
             star.guests.select("guest_id"),
         ]
     )
-    profiles = activity.groupBy("guest_id").agg(
-        F.count_distinct("booking_id").alias("bookings"),
-        or_zero(F.sum("duration_days")).alias("room_nights"),
-        F.count_distinct("hotel_id").alias("hotels"),
-        money_sum("amount").alias("revenue"),
+    # One pass gives a row per guest and hotel and one per guest and booking, so that both can simply be counted.
+    parts = activity.groupingSets(
+        [("guest_id", "hotel_id"), ("guest_id", "booking_id")], "guest_id", "hotel_id", "booking_id"
+    ).agg(
+        F.sum("duration_days").alias("nights"),
+        money_sum("amount").alias("amount"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+    is_hotel = F.col("hotel_id").isNotNull()
+    profiles = parts.groupBy("guest_id").agg(
+        F.count("booking_id").alias("bookings"),
+        or_zero(F.sum(F.when(is_hotel, F.col("nights")))).alias("room_nights"),
+        F.count("hotel_id").alias("hotels"),
+        money_sum("amount", is_hotel).alias("revenue"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
     return with_ranks(profiles, "revenue").select(
         *profiles.columns,
         F.col("rank").alias("revenue_rank"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.dates import month_number
+from staymart.operators.joins import counted, lookup
 from staymart.operators.ranking import with_ranks
 from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
@@ -33,8 +34,7 @@ def recommend_services(facility_facts: DataFrame, picks: int) -> DataFrame:
     score = F.when(F.col("is_chain"), F.col("share") - 1).otherwise(F.col("share") * F.col("months"))
     best_first = Window.partitionBy("guest_id").orderBy(F.desc("score"), "service_id")
     return (
-        _places_to_look_at(uses, picks)
-        .join(_popularity_lists(used), [*_LIST, "rank"])
+        lookup(_places_to_look_at(uses, picks), counted(_popularity_lists(used)), [*_LIST, "rank"])
         .groupBy("guest_id", "service_id")
         .agg(F.max(score).alias("score"))
         .join(used, ["guest_id", "service_id"], "left_anti")
@@ -65,9 +65,8 @@ def _popularity_lists(used: DataFrame) -> DataFrame:
 
 def _places_to_look_at(uses: DataFrame, picks: int) -> DataFrame:
     """One row per guest, list and ``rank`` that could hold one of the guest's picks."""
-    at_hotels = uses.groupBy("guest_id", "hotel_id").agg(
-        F.count_distinct("service_id").alias("used"), F.count_distinct("month").alias("months")
-    )
+    habits = (F.count_distinct("service_id").alias("used"), F.count_distinct("month").alias("months"))
+    at_hotels = checkpointed(uses.groupBy("guest_id", "hotel_id").agg(*habits))
     in_chain = at_hotels.groupBy("guest_id").agg(F.lit(0), F.sum("used"), F.sum("months"), F.lit(True))
     depth, first = F.col("used") + picks, F.col("first")
     return (

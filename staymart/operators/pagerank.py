@@ -1,32 +1,52 @@
-"""Weighted PageRank."""
+"""Weighted PageRank as a chain of joins and aggregations.
+
+Whatever part of a node's score does not travel along an edge is shared equally by all nodes. Adding those parts
+up would take a Spark action in every iteration. Instead one extra node, the pool, holds their sum: its links are
+weighted to receive just what the other nodes are about to share. An iteration is then one join and one
+aggregation, and several iterations run as one query that shuffles the links only once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.measures import or_zero
 from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
+ITERATIONS_PER_CHECKPOINT = 5
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Add a ``score`` to ``nodes`` (with an ``id``), given ``edges`` of ``source``, ``target`` and ``weight``.
+    """The ``id`` and ``score`` of all ``nodes``, given ``edges`` of ``source``, ``target`` and ``weight``.
 
-    Scores start equal and sum to 1. In each iteration a node splits its score over its edges by weight, or
-    over all nodes if it has none. Whatever does not travel along an edge is thus shared equally, so a score
-    is the node's inflow plus one number for all nodes, which is measured while the inflows are stored.
+    Scores start equal and sum to 1. In each iteration a node splits the share ``damping`` of its score over its
+    edges by weight, and the rest over all nodes. A node without edges splits all of it over all nodes.
     """
-    node_count = max(nodes.count(), 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    outgoing = edges.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("total"))
+    nodes, found = checkpointed_with(nodes.select("id").join(outgoing, "id", "left"), count=F.count("*"))
+    links = checkpointed(_links_with_pool(nodes, max(found["count"], 1), edges, damping))
+    scores = links.where("source IS NULL").selectExpr("target AS id", "share AS score")
+    for done in range(iterations):
+        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+        scores = (
+            links.join(broadcast_if_few(scores, found["count"] + 1), F.expr("source <=> id"))
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.expr("sum(score * share) AS score"))
+        )
+    return scores.where("id IS NOT NULL")
+
+
+def _links_with_pool(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target``. The pool's id is null."""
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = checkpointed(lookup(edges, outgoing, ["source"]).select(F.col("source").alias("id"), "target", share))
-
-    inflows = nodes.select("id", F.lit(0.0).alias("inflow")).limit(0)
-    score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        scored = lookup(links, broadcast_if_few(inflows, most_rows=node_count), ["id"], "left")
-        sent = scored.groupBy("target").agg(F.sum(score * F.col("share")))
-        inflows, measured = checkpointed_with(sent.toDF("id", "inflow"), total=or_zero(F.sum("inflow")))
-        score = or_zero("inflow") + (1 - measured["total"]) / node_count
-    return nodes.join(inflows, "id", "left").select(*nodes.columns, score.alias("score"))
+    along_edges = lookup(edges, nodes.withColumnRenamed("id", "source"), ["source"]).select("source", "target", share)
+    to_nodes = along_edges.union(nodes.select(F.lit(None), "id", F.lit(1 / node_count)))
+    pooled = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    to_pool = (
+        lookup(to_nodes, nodes.withColumnRenamed("id", "target"), ["target"])
+        .groupBy("source")
+        .agg(F.lit(None), F.sum(F.col("share") * pooled))
+    )
+    return to_nodes.union(to_pool)
