@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalog import Job, all_jobs
 from staymart.periods import DateRange
+from staymart.plans.star import register_views
 from staymart.session import build_session
 from staymart.sources.schema import TABLES
 from staymart.sources.script import write_script
@@ -34,11 +35,23 @@ def _run_job(spark: SparkSession, job: Job, output: str | None, rows: int, stric
     result = job(spark, **parameters)
     if strict:
         result = checkpointed(result)
+    _deliver(result, output, rows)
+    return CHECKS_FAILED if strict and _has_failed_checks(result) else 0
+
+
+def _run_sql(
+    spark: SparkSession, warehouse_dir: str, statement: str, version: int | None, output: str | None, rows: int
+) -> int:
+    register_views(spark, warehouse_dir, version)
+    _deliver(spark.sql(statement), output, rows)
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show(rows, truncate=False)
-    return CHECKS_FAILED if strict and _has_failed_checks(result) else 0
 
 
 def _has_failed_checks(result: DataFrame) -> bool:
@@ -63,6 +76,12 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--scale", type=float, default=1.0, help="1 gives 20 hotels and 70,000 bookings")
     generate.add_argument("--script", action="store_true", help="write an INSERT script instead of Parquet tables")
     generate.set_defaults(command=_generate)
+    sql = commands.add_parser("sql", help="Run a Spark SQL statement on the star tables of a warehouse.")
+    sql.add_argument("warehouse_dir")
+    sql.add_argument("statement")
+    sql.add_argument("--version", type=int, help="an earlier version of the warehouse; load_audit lists them")
+    _add_output_arguments(sql)
+    sql.set_defaults(command=_run_sql)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -78,12 +97,16 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         parse = _PARSERS[get_type_hints(job)[parameter.name]]
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
-    command.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    command.add_argument("--rows", type=int, default=100, help="rows to print without --output")
+    _add_output_arguments(command)
     command.add_argument("--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if any status is FAIL")
     command.set_defaults(command=_run_job, job=job)
 
 
+def _add_output_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    command.add_argument("--rows", type=int, default=100, help="rows to print without --output")
+
+
 def _numbers(text: str) -> list[int]:
     return [int(number) for number in text.split(",")]
 

@@ -6,122 +6,128 @@ so most reports need no join at all. Facts are stored by year; a report on one y
 
 from __future__ import annotations
 
+from staymart.fields import Field, flag, identifier, price, text
 from staymart.storage.table import Partition, Table
 
 BY_FACT_YEAR = Partition("year", "int(date_key div 10000)")
 
-DIM_DATE = Table(
+DIM_DATE = Table.declared(
     "dim_date",
-    {
-        "date_key": "bigint",
-        "full_date": "date",
-        "year": "int",
-        "quarter": "int",
-        "month": "int",
-        "month_name": "string",
-        "day_of_month": "int",
-        "day_of_year": "int",
-        "day_of_week": "int",
-        "day_name": "string",
-        "is_weekend": "string",
-        "is_holiday": "string",
-        "week_of_year": "int",
-        "last_day_of_month": "date",
-        "festival_event": "string",
-    },
     key=("date_key",),
+    fields=(
+        identifier("date_key"),
+        Field("full_date", "date"),
+        Field("year", "int", 4),
+        Field("quarter", "int", 1),
+        Field("month", "int", 2),
+        text("month_name", 20),
+        Field("day_of_month", "int", 2),
+        Field("day_of_year", "int", 3),
+        Field("day_of_week", "int", 1),
+        text("day_name", 20),
+        flag("is_weekend"),
+        flag("is_holiday"),
+        Field("week_of_year", "int", 2),
+        Field("last_day_of_month", "date"),
+        text("festival_event", 100, required=False),
+    ),
 )
 
-DIM_GUEST = Table(
+DIM_GUEST = Table.declared(
     "dim_guest",
-    {
-        "guest_key": "bigint",
-        "guest_id": "bigint",
-        "guest_full_name": "string",
-        "state": "string",
-        "country": "string",
-        "region": "string",
-    },
     key=("guest_key",),
+    fields=(
+        identifier("guest_key"),
+        identifier("guest_id"),
+        text("guest_full_name", 101),
+        text("state", 100, required=False),
+        text("country", 100, required=False),
+        text("region", 100, required=False),
+    ),
 )
 
-DIM_HOTEL = Table(
+DIM_HOTEL = Table.declared(
     "dim_hotel",
-    {
-        "hotel_key": "bigint",
-        "hotel_id": "bigint",
-        "city": "string",
-        "region": "string",
-        "state": "string",
-        "country": "string",
-        "postal_code": "string",
-        "rating": "decimal(2,1)",
-        "email": "string",
-        "phone": "string",
-    },
     key=("hotel_key",),
+    fields=(
+        identifier("hotel_key"),
+        identifier("hotel_id"),
+        text("city", 100, required=False),
+        text("region", 100, required=False),
+        text("state", 100, required=False),
+        text("country", 100, required=False),
+        text("postal_code", 20, required=False),
+        Field("rating", "decimal(2,1)", required=False),
+        text("email", 100, required=False),
+        text("phone", 25, required=False),
+    ),
 )
 
-DIM_ROOM = Table(
+DIM_ROOM = Table.declared(
     "dim_room",
-    {
-        "room_key": "bigint",
-        "room_id": "bigint",
-        "room_type": "string",
-        "bed_count": "int",
-        "effective_date": "date",
-        "expiry_date": "date",
-        "current_flag": "string",
-    },
     key=("room_key",),
+    fields=(
+        identifier("room_key"),
+        identifier("room_id"),
+        text("room_type", 50, required=False),
+        Field("bed_count", "int", 2, required=False),
+        Field("effective_date", "date"),
+        Field("expiry_date", "date", required=False),
+        flag("current_flag"),
+    ),
 )
 
-DIM_FACILITY = Table(
+DIM_FACILITY = Table.declared(
     "dim_facility",
-    {"facility_key": "bigint", "facility_id": "bigint", "facility_name": "string", "facility_type": "string"},
     key=("facility_key",),
+    fields=(
+        identifier("facility_key"),
+        identifier("facility_id"),
+        text("facility_name", 100),
+        text("facility_type", 100),
+    ),
 )
 
-FACT_BOOKING_ROOM = Table(
+FACT_BOOKING_ROOM = Table.declared(
     "fact_booking_room",
-    {
-        "booking_id": "bigint",
-        "room_id": "bigint",
-        "guest_id": "bigint",
-        "hotel_id": "bigint",
-        "guest_key": "bigint",
-        "hotel_key": "bigint",
-        "room_key": "bigint",
-        "date_key": "bigint",
-        "duration_days": "int",
-        "room_price_per_night": "decimal(10,2)",
-        "amount": "decimal(12,2)",
-        "payment_date": "date",
-        "payment_method": "string",
-        "loaded_on": "date",
-        "year": "int",
-    },
     key=("booking_id", "room_id"),
+    fields=(
+        identifier("booking_id"),
+        identifier("room_id"),
+        identifier("guest_id"),
+        identifier("hotel_id"),
+        identifier("guest_key"),
+        identifier("hotel_key"),
+        identifier("room_key"),
+        identifier("date_key"),
+        Field("duration_days", "int", 3),
+        price("room_price_per_night"),
+        Field("amount", "decimal(12,2)"),
+        Field("payment_date", "date"),
+        text("payment_method", 50, required=False),
+        Field("loaded_on", "date"),
+        Field("year", "int", 4),
+    ),
     partition=BY_FACT_YEAR,
 )
 
-FACT_FACILITY_BOOKING = Table(
+FACT_FACILITY_BOOKING = Table.declared(
     "fact_facility_booking",
-    {
-        "guest_id": "bigint",
-        "service_id": "bigint",
-        "date_key": "bigint",
-        "hotel_id": "bigint",
-        "guest_key": "bigint",
-        "facility_key": "bigint",
-        "hotel_key": "bigint",
-        "quantity": "int",
-        "unit_price": "decimal(10,2)",
-        "amount": "decimal(12,2)",
-        "loaded_on": "date",
-        "year": "int",
-    },
     key=("guest_id", "service_id", "date_key"),
+    fields=(
+        identifier("guest_id"),
+        identifier("service_id"),
+        identifier("date_key"),
+        identifier("hotel_id"),
+        identifier("guest_key"),
+        identifier("facility_key"),
+        identifier("hotel_key"),
+        Field("quantity", "int", 3),
+        price("unit_price"),
+        Field("amount", "decimal(12,2)"),
+        Field("loaded_on", "date"),
+        Field("year", "int", 4),
+    ),
     partition=BY_FACT_YEAR,
 )
 

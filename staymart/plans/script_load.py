@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.fields import Field
 from staymart.operators.joins import counted, lookup
 from staymart.operators.sets import union_all
 from staymart.plans.steps import LogEntry, StepHook, record, run_steps
 from staymart.sources.extract import Extract
-from staymart.sources.schema import LOAD_ORDER, TABLES, Field, SourceTable
+from staymart.sources.schema import LOAD_ORDER, TABLES, SourceTable
 from staymart.sources.script import (
     DATE,
     NULL,

@@ -16,7 +16,7 @@ from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import calendar_days, stored_span
 from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension
 from staymart.plans.facts import dated_lines, dated_uses, price_lines, price_uses
-from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
+from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING, STAR_TABLES
 from staymart.sources.extract import Extract
 from staymart.storage.store import Snapshot, TableStore
 from staymart.storage.table import Table
@@ -185,3 +185,11 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     """The star in ``folder``: its latest version if it is a warehouse, else the one its extracts imply."""
     warehouse = TableStore(spark, folder).latest()
     return StoredStar(warehouse) if warehouse.version else SourceStar(Extract.current(spark, folder))
+
+
+def register_views(spark: SparkSession, warehouse_dir: str, version: int | None = None) -> None:
+    """Offer the seven star tables to ``spark.sql`` under their names, all as of one version: by default the latest."""
+    store = TableStore(spark, warehouse_dir)
+    star = StoredStar(store.latest() if version is None else store.at(version))
+    for table in STAR_TABLES:
+        star.warehouse.read(table).createOrReplaceTempView(table.name)

@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.fields import Field
 from staymart.functions.measures import status
 from staymart.operators.integrity import ForeignKey, key_profile, orphan_counts
 from staymart.operators.sets import union_all
 from staymart.sources.extract import Extract
-from staymart.sources.schema import EXTRACTED_TABLES, GUEST_SERVICE, Field, SourceTable
+from staymart.sources.schema import EXTRACTED_TABLES, GUEST_SERVICE, SourceTable
+
+
+def column_checks(rows: DataFrame, table_name: str, fields: Sequence[Field]) -> DataFrame:
+    """One row per field with its missing and oversize values and a verdict, from one pass over ``rows``."""
+    counts = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.required).alias("is_required"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(field.name).isNull()).alias("missing_rows"),
+            F.count_if(field.is_oversize()).alias("oversize_rows"),
+        )
+        for field in fields
+    ]
+    is_complete = ~F.col("is_required") | (F.col("missing_rows") == 0)
+    return (
+        rows.agg(F.array(*counts).alias("counts"))
+        .select(F.inline("counts"))
+        .withColumn("status", status(is_complete & (F.col("oversize_rows") == 0)))
+    )
 
 
 @job
 def check_required_and_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and oversize values of every declared column. Each table is read once."""
     extract = Extract.current(spark, source_dir)
-    columns = union_all(_column_counts(extract[table.name], table) for table in EXTRACTED_TABLES)
-    is_complete = ~F.col("is_required") | (F.col("missing_rows") == 0)
-    return columns.withColumn("status", status(is_complete & (F.col("oversize_rows") == 0)))
+    return union_all(column_checks(extract[table.name], table.name, table.fields) for table in EXTRACTED_TABLES)
 
 
 @job
@@ -80,21 +102,6 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _column_counts(rows: DataFrame, table: SourceTable) -> DataFrame:
-    counts = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.required).alias("is_required"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(field.name).isNull()).alias("missing_rows"),
-            F.count_if(field.is_oversize()).alias("oversize_rows"),
-        )
-        for field in table.fields
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
 def _values(extract: Extract, table: SourceTable, field: Field) -> DataFrame:
     """One column of a table as text, beside each row's id."""
     return extract[table.name].select(

@@ -1,21 +1,19 @@
-"""Verify a loaded warehouse: against its source, against its own constraints, and by eye."""
+"""Verify a loaded warehouse against its source, and by eye."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.functions.measures import money, money_sum, or_zero, status
-from staymart.operators.integrity import ForeignKey, any_null, key_profile, orphan_counts, with_all_parents
+from staymart.functions.formats import number_text
+from staymart.functions.measures import money, money_sum, status
+from staymart.operators.integrity import any_null
 from staymart.operators.sets import union_all
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.facts import FACTS, distinct_lines
-from staymart.plans.loads import loaded_warehouse, refreshed_warehouse
-from staymart.plans.schema import DIM_DATE, DIM_GUEST, DIM_ROOM, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING, STAR_TABLES
+from staymart.plans.loads import loaded_warehouse
+from staymart.plans.schema import DIM_GUEST, DIM_ROOM, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.plans.star import open_star
 from staymart.sources.extract import Extract
 from staymart.sources.schema import GUEST_SERVICE
@@ -34,8 +32,6 @@ VERIFICATION = Table(
     key=("check_name",),
 )
 
-_FLAGS = ((DIM_DATE, ("is_weekend", "is_holiday")), (DIM_ROOM, ("current_flag",)))
-
 
 def verification_checks(extract: Extract, warehouse: Snapshot) -> DataFrame:
     """Row counts, null keys and revenue of a warehouse beside what its source leads one to expect.
@@ -71,37 +67,6 @@ def verification_checks(extract: Extract, warehouse: Snapshot) -> DataFrame:
     )
 
 
-def constraint_violations(extract: Extract, warehouse: Snapshot) -> DataFrame:
-    """The rows of each star table that break each of its rules.
-
-    'primary_key', 'flags' and 'dimensions' hold after any correct load. 'source' counts the rows whose
-    origin has since left ``extract``; loads never delete those.
-    """
-    counts = [
-        _violations(key_profile(warehouse.read(table), table.key), table, "primary_key", F.col("offending_rows"))
-        for table in STAR_TABLES
-    ]
-    for table, flags in _FLAGS:
-        all_valid = reduce(operator.and_, (F.col(flag).isin("Y", "N") for flag in flags))
-        counts.append(_violations(warehouse.read(table), table, "flags", F.count("*") - F.count_if(all_valid)))
-    for fact in FACTS:
-        rows = warehouse.read(fact.table)
-        intact = with_all_parents(fact.keys_to_dimensions(rows, warehouse))
-        signed = rows.selectExpr("1L AS sign").union(intact.selectExpr("-1L"))
-        counts.append(_violations(signed, fact.table, "dimensions", or_zero(F.sum("sign"))))
-
-    origins = [(each.table, each.members(extract), [each.rule.natural_key]) for each in DIMENSIONS]
-    origins += [(fact.table, extract[fact.origin.name], fact.origin.key) for fact in FACTS]
-    orphans = orphan_counts(
-        [
-            ForeignKey(warehouse.read(table), parent, key, {"table_name": table.name, "rule_name": "source"})
-            for table, parent, key in origins
-        ]
-    )
-    counts.append(orphans.selectExpr("table_name", "rule_name", "orphan_rows AS violations"))
-    return union_all(counts).withColumn("status", status(F.col("violations") == 0))
-
-
 @job
 def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verify a warehouse, by default a freshly loaded one, against the current source."""
@@ -110,10 +75,15 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 @job
-def check_star_constraints(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Re-validate a warehouse's keys, flags and foreign keys; by default after one subsequent load."""
-    warehouse = refreshed_warehouse(spark, source_dir, warehouse_dir).latest()
-    return constraint_violations(Extract.current(spark, source_dir), warehouse)
+def verify_warehouse_display(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The verification for print, failed checks first: counts as whole numbers and revenue with cents."""
+    is_revenue = F.col("check_name").endswith("_revenue")
+    figures = {
+        name: F.when(is_revenue, number_text(name, 2)).otherwise(number_text(name))
+        for name in ("source_value", "warehouse_value", "difference")
+    }
+    checks = verify_warehouse(spark, source_dir, warehouse_dir)
+    return checks.withColumns(figures).orderBy(F.col("status") == "OK", "check_name")
 
 
 @job
@@ -146,7 +116,3 @@ def _measure(rows: DataFrame, side: str, checks: dict[str, Column]) -> DataFrame
     """One row per check, with its aggregate over ``rows`` in the column ``side``."""
     values = F.create_map(*(part for name, value in checks.items() for part in (F.lit(name), money(value))))
     return rows.agg(values.alias("values")).select(F.explode("values").alias("check_name", side))
-
-
-def _violations(rows: DataFrame, table: Table, rule: str, count: Column) -> DataFrame:
-    return rows.select(F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule_name"), count.alias("violations"))

@@ -7,10 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ID_DIGITS = 10
+from staymart.fields import Field, identifier, price, text
 
 # The values that the booking database allows in its coded columns.
 PAYMENT_METHODS = ("Credit Card", "Debit Card", "Cash", "Bank Transfer")
@@ -18,42 +15,6 @@ ROOM_TYPES = ("Single", "Double", "Suite", "Deluxe", "Family")
 SERVICE_TYPES = ("Recreation", "Business", "Dining", "Wellness", "Transport", "Convenience")
 
 
-@dataclass(frozen=True)
-class Field:
-    """A declared column. ``size`` limits the characters of a text or the digits of a whole number."""
-
-    name: str
-    type: str
-    size: int | None = None
-    required: bool = True
-    unique: bool = False
-    allowed: tuple[str, ...] = ()
-    bounds: tuple[int, int] | None = None
-    parent: str | None = None
-
-    @property
-    def has_domain(self) -> bool:
-        return bool(self.allowed or self.bounds)
-
-    def is_oversize(self) -> Column:
-        """Whether the column's value is longer than declared. A missing value is not."""
-        value = F.col(self.name)
-        if self.size is None:
-            return F.lit(False)
-        if self.type == "string":
-            return value.isNotNull() & (F.length(value) > self.size)
-        largest = 10**self.size - 1
-        return value.isNotNull() & ~value.between(-largest, largest)
-
-    def is_outside_domain(self) -> Column:
-        """Whether the column's value is not among those allowed. A missing value passes."""
-        value = F.col(self.name)
-        if not self.has_domain:
-            return F.lit(False)
-        inside = value.between(*self.bounds) if self.bounds else value.isin(*self.allowed)
-        return value.isNotNull() & ~inside
-
-
 @dataclass(frozen=True)
 class SourceTable:
     """A declared table.
@@ -83,35 +44,23 @@ class SourceTable:
         return tuple(field for field in self.fields if field.parent)
 
 
-def _id(name: str) -> Field:
-    return Field(name, "bigint", ID_DIGITS)
-
-
 def _link(parent: str) -> Field:
-    return Field(f"{parent}_id", "bigint", ID_DIGITS, parent=parent)
-
-
-def _text(name: str, size: int, **rules) -> Field:
-    return Field(name, "string", size, **rules)
-
-
-def _money(name: str) -> Field:
-    return Field(name, "decimal(10,2)")
+    return identifier(f"{parent}_id", parent=parent)
 
 
 HOTEL = SourceTable(
     "hotel",
     key=("hotel_id",),
     fields=(
-        _id("hotel_id"),
-        _text("email", 100, required=False, unique=True),
-        _text("phone", 25),
+        identifier("hotel_id"),
+        text("email", 100, required=False, unique=True),
+        text("phone", 25),
         Field("rating", "decimal(2,1)", required=False, bounds=(1, 5)),
-        _text("city", 100),
-        _text("region", 100, required=False),
-        _text("state", 100),
-        _text("country", 100),
-        _text("postal_code", 20),
+        text("city", 100),
+        text("region", 100, required=False),
+        text("state", 100),
+        text("country", 100),
+        text("postal_code", 20),
     ),
 )
 
@@ -119,39 +68,39 @@ GUEST = SourceTable(
     "guest",
     key=("guest_id",),
     fields=(
-        _id("guest_id"),
-        _text("first_name", 50),
-        _text("last_name", 50),
-        _text("email", 100, required=False, unique=True),
-        _text("phone", 25),
-        _text("city", 100),
-        _text("region", 100, required=False),
-        _text("state", 100),
-        _text("country", 100),
-        _text("postal_code", 20, required=False),
+        identifier("guest_id"),
+        text("first_name", 50),
+        text("last_name", 50),
+        text("email", 100, required=False, unique=True),
+        text("phone", 25),
+        text("city", 100),
+        text("region", 100, required=False),
+        text("state", 100),
+        text("country", 100),
+        text("postal_code", 20, required=False),
     ),
 )
 
 JOBS = SourceTable(
     "jobs",
     key=("job_id",),
-    fields=(_id("job_id"), _text("job_title", 100, unique=True), _money("min_salary"), _money("max_salary")),
+    fields=(identifier("job_id"), text("job_title", 100, unique=True), price("min_salary"), price("max_salary")),
 )
 
 DEPARTMENT = SourceTable(
     "department",
     key=("department_id",),
-    fields=(_id("department_id"), _text("department_name", 100), _link("hotel")),
+    fields=(identifier("department_id"), text("department_name", 100), _link("hotel")),
 )
 
 ROOM = SourceTable(
     "room",
     key=("room_id",),
     fields=(
-        _id("room_id"),
-        _text("room_type", 50, allowed=ROOM_TYPES),
+        identifier("room_id"),
+        text("room_type", 50, allowed=ROOM_TYPES),
         Field("bed_count", "int", 2),
-        _money("price"),
+        price("price"),
         _link("hotel"),
     ),
 )
@@ -160,11 +109,11 @@ SERVICE = SourceTable(
     "service",
     key=("service_id",),
     fields=(
-        _id("service_id"),
-        _text("description", 255, required=False),
-        _text("service_name", 100),
-        _money("service_price"),
-        _text("service_type", 100, allowed=SERVICE_TYPES),
+        identifier("service_id"),
+        text("description", 255, required=False),
+        text("service_name", 100),
+        price("service_price"),
+        text("service_type", 100, allowed=SERVICE_TYPES),
         _link("hotel"),
     ),
 )
@@ -173,9 +122,9 @@ BOOKING = SourceTable(
     "booking",
     key=("booking_id",),
     fields=(
-        _id("booking_id"),
-        _money("total_price"),
-        _text("payment_method", 50, allowed=PAYMENT_METHODS),
+        identifier("booking_id"),
+        price("total_price"),
+        text("payment_method", 50, allowed=PAYMENT_METHODS),
         Field("payment_date", "date"),
         _link("guest"),
     ),
@@ -186,11 +135,11 @@ EMPLOYEE = SourceTable(
     "employee",
     key=("employee_id",),
     fields=(
-        _id("employee_id"),
-        _text("first_name", 50),
-        _text("last_name", 50),
-        _text("email", 100, unique=True),
-        Field("job_id", "bigint", ID_DIGITS, parent="jobs"),
+        identifier("employee_id"),
+        text("first_name", 50),
+        text("last_name", 50),
+        text("email", 100, unique=True),
+        identifier("job_id", parent="jobs"),
         _link("department"),
     ),
 )
@@ -219,7 +168,7 @@ GUEST_SERVICE = SourceTable(
         Field("booking_date", "date"),
         Field("usage_date", "timestamp_ntz"),
         Field("quantity", "int", 3),
-        _money("total_amount"),
+        price("total_amount"),
     ),
     is_transactional=True,
     dated_by="usage_date",

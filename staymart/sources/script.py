@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.fields import Field
 from staymart.operators.sets import union_all
 from staymart.session import apply_runtime_defaults
 from staymart.sources.extract import Extract
-from staymart.sources.schema import EXTRACTED_TABLES, Field, SourceTable
+from staymart.sources.schema import EXTRACTED_TABLES, SourceTable
 from staymart.storage.files import Folder
 from staymart.storage.scratch import checkpointed
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staymart.fields import Field
+
 IDS_PER_RUN = 1 << 20
 SHARDS = 256
 
@@ -40,12 +42,23 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its columns with their types, the columns that identify a row, and its layout."""
+    """A stored table: its columns with their types, the columns that identify a row, and its layout.
+
+    ``fields`` holds the columns' rules where the table declares any.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partition: Partition | None = None
+    fields: tuple[Field, ...] = ()
+
+    @classmethod
+    def declared(
+        cls, name: str, key: tuple[str, ...], fields: tuple[Field, ...], partition: Partition | None = None
+    ) -> Table:
+        """The table whose columns are ``fields``."""
+        return cls(name, {field.name: field.type for field in fields}, key, partition, fields)
 
     def with_columns(self, **columns: str) -> Table:
         """The same table with further columns in its files, which readers of the original do not see."""

@@ -1,7 +1,12 @@
+import shutil
+
 import pytest
 
 from staymart.catalog import all_jobs
 from staymart.cli import CHECKS_FAILED, main
+from staymart.plans.schema import FACT_BOOKING_ROOM
+from staymart.storage.store import TableStore
+from tests.support.compare import defined_rows
 
 
 def test_help_lists_every_job(capsys):
@@ -23,3 +28,14 @@ def test_generate_load_verify_and_report(spark, tmp_path, capsys):
 def test_strict_mode_reports_failed_checks(spark, odd_dir):
     assert main(["check_foreign_keys", odd_dir]) == 0
     assert main(["check_foreign_keys", odd_dir, "--strict"]) == CHECKS_FAILED
+
+
+def test_sql_sees_the_tables_of_one_version(spark, odd_dir, odd_warehouse, store_dir, tmp_path):
+    with TableStore(spark, shutil.copytree(odd_warehouse, store_dir)).publishing() as draft:
+        draft.clear(FACT_BOOKING_ROOM)
+    statement = "SELECT sum(amount) AS revenue FROM fact_booking_room JOIN dim_hotel USING (hotel_key)"
+    first, latest = str(tmp_path / "first"), str(tmp_path / "latest")
+    assert main(["sql", store_dir, statement, "--version", "1", "--output", first]) == 0
+    assert main(["sql", store_dir, statement, "--output", latest]) == 0
+    revenue = sum(fact["amount"] for fact in defined_rows("room_facts", odd_dir))
+    assert [spark.read.parquet(folder).first().revenue for folder in (first, latest)] == [revenue, None]

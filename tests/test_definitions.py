@@ -11,6 +11,12 @@ from tests.support.compare import assert_matches_definition
 JOBS = all_jobs()
 DEFINED = sorted(set(JOBS) & set(definition_names()))
 STAR_JOBS = [name for name in DEFINED if "folder" in inspect.signature(JOBS[name]).parameters]
+FIXED_ROW_COUNTS = {
+    "check_required_and_size": 47,
+    "check_star_columns": 69,
+    "load_audit": 14,
+    "verify_warehouse_display": 10,
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -29,4 +35,4 @@ def test_job_copes_with_an_empty_source(spark, empty_dir, name):
     if name in DEFINED:
         assert_matches_definition(result, name, empty_dir)
     else:
-        assert len(result.collect()) == {"check_required_and_size": 47, "load_audit": 14}.get(name, 0)
+        assert len(result.collect()) == FIXED_ROW_COUNTS.get(name, 0)

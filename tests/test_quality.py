@@ -5,29 +5,51 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from staymart.plans.schema import DIM_DATE, DIM_HOTEL, DIM_ROOM, FACT_BOOKING_ROOM
+from staymart.plans.schema import DIM_DATE, DIM_HOTEL, DIM_ROOM, FACT_BOOKING_ROOM, STAR_TABLES
 from staymart.quality.rejects import fact_load_rejects
 from staymart.quality.source_rules import check_required_and_size
-from staymart.quality.verification import check_star_constraints, verify_samples, verify_warehouse
+from staymart.quality.star_rules import check_star_columns, check_star_constraints
+from staymart.quality.verification import verify_samples, verify_warehouse, verify_warehouse_display
 from staymart.sources.schema import EXTRACTED_TABLES
 from staymart.storage.store import TableStore
 from tests.support.compare import defined_rows, rows_of
 from tests.support.source import read_table, write_source
 
 
+def column_checks_by_hand(table, rows):
+    for field in table.fields:
+        values = [row[field.name] for row in rows if row[field.name] not in (None, "")]
+        sizes = [len(str(abs(value) if isinstance(value, int) else value)) for value in values if field.size]
+        missing, oversize = len(rows) - len(values), sum(size > field.size for size in sizes)
+        status = "FAIL" if oversize or (missing and field.required) else "OK"
+        yield table.name, field.name, field.required, len(rows), missing, oversize, status
+
+
 def test_required_and_size_counts_match_a_row_by_row_count(spark, source_dir):
-    expected = []
-    for table in EXTRACTED_TABLES:
-        rows = read_table(source_dir, table.name)
-        for field in table.fields:
-            values = [row[field.name] for row in rows if row[field.name] not in (None, "")]
-            sizes = [len(str(abs(value) if isinstance(value, int) else value)) for value in values if field.size]
-            missing, oversize = len(rows) - len(values), sum(size > field.size for size in sizes)
-            status = "FAIL" if oversize or (missing and field.required) else "OK"
-            expected.append((table.name, field.name, field.required, len(rows), missing, oversize, status))
+    tables = [(table, read_table(source_dir, table.name)) for table in EXTRACTED_TABLES]
+    expected = [check for table in tables for check in column_checks_by_hand(*table)]
     assert sorted(map(tuple, check_required_and_size(spark, source_dir).collect())) == sorted(expected)
 
 
+def test_star_column_counts_match_a_row_by_row_count(spark, odd_dir, odd_warehouse):
+    warehouse = TableStore(spark, odd_warehouse).latest()
+    tables = [(table, rows_of(warehouse.read(table))) for table in STAR_TABLES]
+    checks = check_star_columns(spark, odd_dir, odd_warehouse).collect()
+    assert sorted(map(tuple, checks)) == sorted(check for table in tables for check in column_checks_by_hand(*table))
+    failed = {row[:2] for row in checks if row.status == "FAIL"}
+    assert {("dim_facility", "facility_name"), ("dim_hotel", "city"), ("dim_room", "bed_count")} < failed
+    assert not any(table == "dim_date" or column.endswith("_key") for table, column in failed)
+
+
+def test_printed_verification_starts_with_the_failures(spark, odd_dir, odd_warehouse):
+    def printed(check):
+        name, *figures, status = check.values()
+        return name, *(f"{figure:,.{2 if name.endswith('_revenue') else 0}f}" for figure in figures), status
+
+    checks = sorted(map(printed, defined_rows("verify_warehouse", odd_dir)), key=lambda row: (row[-1] == "OK", row))
+    assert list(map(tuple, verify_warehouse_display(spark, odd_dir, odd_warehouse).collect())) == checks
+
+
 def test_a_clean_source_passes_verification(spark, tmp_path):
     source_dir = write_source(tmp_path, **{table.name: [{}] for table in EXTRACTED_TABLES})
     assert [row.status for row in verify_warehouse(spark, source_dir).collect()] == ["OK"] * 10

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
@@ -14,6 +14,7 @@ from staymart.reports.charts import chart_annual_growth, chart_quarter_heatmap
 from staymart.reports.quarterly import report_quarterly_display
 from staymart.session import literal_frame
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
+from tests.support.source import write_source
 
 
 def text(value, places=0, unit="", plus="", commas=","):
@@ -151,6 +152,18 @@ def test_ancillary_report_takes_a_year(spark, odd_dir):
     assert_same_rows(rows_of(report), [{name: row[name] for name in report.columns} for row in hotels])
 
 
+def test_the_latest_facility_year_ignores_uses_that_yield_no_fact(spark, tmp_path):
+    days = [datetime(year, 5, 1) for year in (2019, 2021, 2025)]
+    source_dir = write_source(
+        tmp_path,
+        **{name: [{}] for name in ("hotel", "guest", "room", "service")},
+        booking=[{"booking_id": day.year} for day in days],
+        booking_detail=[{"booking_id": day.year, "checkin_date": day} for day in days],
+        guest_service=[{"usage_date": day, "guest_id": 9999 if day.year == 2025 else 1} for day in days],
+    )
+    assert [row.year for row in report_ancillary(spark, source_dir).collect()] == [2021]
+
+
 def test_annual_chart_compares_a_cut_off_year_with_the_same_days_before(spark, sample_dir):
     def total(first, last):
         return sum(fact["amount"] for fact in defined_rows("all_facts", sample_dir) if first <= fact["day"] <= last)
