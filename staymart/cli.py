@@ -19,6 +19,7 @@ from staymart.sources.schema import TABLES
 from staymart.sources.script import write_script
 from staymart.sources.synthetic import Volumes, synthetic_extract
 from staymart.storage.scratch import checkpointed
+from staymart.storage.store import TableStore
 
 CHECKS_FAILED = 3
 
@@ -58,6 +59,12 @@ def _has_failed_checks(result: DataFrame) -> bool:
     return "status" in result.columns and not result.where("status LIKE 'FAIL%'").isEmpty()
 
 
+def _list_unused(spark: SparkSession, folder: str, keep_versions: int) -> int:
+    for path in TableStore(spark, folder).unused_folders(keep_versions):
+        print(path)
+    return 0
+
+
 def _generate(spark: SparkSession, folder: str, scale: float, script: bool) -> int:
     extract = synthetic_extract(spark, Volumes().times(scale))
     if script:
@@ -82,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--version", type=int, help="an earlier version of the warehouse; load_audit lists them")
     _add_output_arguments(sql)
     sql.set_defaults(command=_run_sql)
+    unused = commands.add_parser("unused", help="List the data folders that a warehouse no longer needs.")
+    unused.add_argument("folder")
+    unused.add_argument("--keep-versions", type=int, default=10, help="default: %(default)s")
+    unused.set_defaults(command=_list_unused)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")

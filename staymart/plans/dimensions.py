@@ -23,7 +23,7 @@ from staymart.operators.merge import (
     open_versions,
 )
 from staymart.periods import BASELINE_DATE, RUN_DATE
-from staymart.plans.schema import DIM_FACILITY, DIM_GUEST, DIM_HOTEL, DIM_ROOM
+from staymart.plans.schema import DIM_FACILITY, DIM_GUEST, DIM_HOTEL, DIM_ROOM, FACT_TABLES
 from staymart.sources.extract import Extract
 from staymart.storage.store import Draft, Snapshot, TableStore, Written
 from staymart.storage.table import Table
@@ -34,6 +34,10 @@ HISTORY_START = date(2000, 1, 1)
 ROOM_VERSION_COLUMNS = ("room_id", "effective_date", "room_type", "bed_count", "expiry_date", "current_flag")
 
 
+class KeysInUseError(ValueError):
+    """Replacing a dimension would leave stored facts pointing at keys that no longer exist."""
+
+
 def cleanse_guests(guests: DataFrame) -> DataFrame:
     """Put state and country in upper case and mark a missing region as 'N/A'. Nothing is trimmed."""
     return guests.withColumns(
@@ -134,17 +138,30 @@ def spend_keys(draft: Draft, table: Table, count: int) -> None:
     draft.state.setdefault("next_key", {})[table.name] = next_key(draft, table) + count
 
 
+def replace_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> Written:
+    """Replace a dimension by ``rows`` under new surrogate keys, which rise with each member's versions.
+
+    This is refused while the draft holds facts that point at the old keys.
+    """
+    table, rule = dimension.table, dimension.rule
+    for fact_table in FACT_TABLES:
+        if rule.surrogate_key in fact_table.columns and draft.has_rows(fact_table):
+            raise KeysInUseError(f"the facts in {fact_table.name} point at {table.name}; run an initial load instead")
+    then_by = ["expiry_date"] if dimension.keeps_history else []
+    first_key = next_key(draft, table)
+    keyed = with_dense_keys(rows, rule.surrogate_key, rule.natural_key, first_key=first_key, then_by=then_by)
+    written = draft.replace(table, keyed)
+    spend_keys(draft, table, written.row_count)
+    return written
+
+
 def load_dimension(draft: Draft, dimension: Dimension, extract: Extract) -> Written:
-    """Replace a dimension by the source's members, each with a new surrogate key."""
-    rule, members = dimension.rule, dimension.members(extract)
-    require_unique(members, rule.natural_key, dimension.source)
+    """Replace a dimension by the source's members. A source that holds a natural key twice is refused."""
+    members = dimension.members(extract)
+    require_unique(members, dimension.rule.natural_key, dimension.source)
     if dimension.keeps_history:
         members = open_versions(members, HISTORY_START)
-    first_key = next_key(draft, dimension.table)
-    keyed = with_dense_keys(members, rule.surrogate_key, rule.natural_key, first_key=first_key)
-    written = draft.replace(dimension.table, keyed)
-    spend_keys(draft, dimension.table, written.row_count)
-    return written
+    return replace_dimension(draft, dimension, members)
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_date: date) -> Written:

@@ -37,8 +37,10 @@ def run_initial_load(
 ) -> list[LogEntry]:
     """Replace all seven star tables from ``extract``. They are published together, or not at all."""
     with store.publishing() as draft:
+        for table in FACT_TABLES:
+            draft.clear(table)
         entries = load_dimensions(draft, extract, DIMENSIONS, span, hook)
-        entries += _reload_facts(draft, extract, FACTS, run_date, hook)
+        entries += append_validated_facts(draft, extract, FACTS, run_date, hook)
         draft.state["completed_runs"] = {run_date.isoformat(): draft.version}
         return record(draft, entries)
 
@@ -48,7 +50,8 @@ def run_fact_load(extract: Extract, store: TableStore, fact: Fact, run_date: dat
     with store.publishing() as draft:
         missing = [dimension for dimension in fact.dimensions if not draft.was_written(dimension.table)]
         entries = load_dimensions(draft, extract, missing, None if draft.was_written(DIM_DATE) else CALENDAR)
-        return record(draft, entries + _reload_facts(draft, extract, [fact], run_date))
+        draft.clear(fact.table)
+        return record(draft, entries + append_validated_facts(draft, extract, [fact], run_date))
 
 
 def run_subsequent_load(
@@ -121,6 +124,15 @@ def baseline_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str
     return store
 
 
+def refreshed_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
+    """The warehouse in ``warehouse_dir``. If there is none yet, the baseline is built and refreshed once."""
+    store = TableStore(spark, warehouse_dir)
+    if not store.latest().was_written(DIM_DATE):
+        store = baseline_warehouse(spark, source_dir, store.folder.location)
+        run_subsequent_load(Extract.current(spark, source_dir), store)
+    return store
+
+
 def table_totals(warehouse: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """Per stored table its ``row_count`` and, for facts, their summed ``amount``."""
     return union_all(
@@ -135,11 +147,15 @@ def table_totals(warehouse: Snapshot, tables: Sequence[Table]) -> DataFrame:
 
 @job
 def initial_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, span: DateRange = CALENDAR
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    span: DateRange = CALENDAR,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Build the whole warehouse from the current source, and measure each table that was published."""
     store = TableStore(spark, warehouse_dir)
-    run_initial_load(Extract.current(spark, source_dir), store, span)
+    run_initial_load(Extract.current(spark, source_dir), store, span, run_date)
     return table_totals(store.latest(), STAR_TABLES)
 
 
@@ -173,23 +189,6 @@ def load_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     return literal_frame(spark, {"version": "bigint", **_LOG_COLUMNS}, rows)
 
 
-def refreshed_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
-    """The warehouse in ``warehouse_dir``. If there is none yet, the baseline is built and refreshed once."""
-    store = TableStore(spark, warehouse_dir)
-    if not store.latest().was_written(DIM_DATE):
-        store = baseline_warehouse(spark, source_dir, store.folder.location)
-        run_subsequent_load(Extract.current(spark, source_dir), store)
-    return store
-
-
-def _reload_facts(
-    draft: Draft, extract: Extract, facts: Sequence[Fact], run_date: date, hook: StepHook | None = None
-) -> list[LogEntry]:
-    for fact in facts:
-        draft.clear(fact.table)
-    return append_validated_facts(draft, extract, facts, run_date, hook)
-
-
 def _require_loaded_before(warehouse: Snapshot, run_date: date) -> None:
     stored_span(warehouse)
     last_run = max(completed_runs(warehouse), default=run_date)

@@ -122,11 +122,13 @@ def extend_calendar(extract: Extract, store: TableStore, run_date: date = RUN_DA
 
 
 @job
-def calendar_extension_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def calendar_extension_backfill(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Extend the calendar over all source activity, and report the days and facts that each new year brought."""
     store = loaded_warehouse(spark, source_dir, warehouse_dir)
     before = store.latest()
-    extend_calendar(Extract.current(spark, source_dir), store)
+    extend_calendar(Extract.current(spark, source_dir), store, run_date)
     after = store.latest()
     added = [after.changes_since(before, DIM_DATE).select("year", "full_date")]
     measures = [F.count("full_date").cast("int").alias("days_added")]

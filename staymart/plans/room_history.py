@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.operators.keys import with_dense_keys
 from staymart.operators.merge import OPEN_ENDED
-from staymart.plans.dimensions import HISTORY_START, ROOM_VERSION_COLUMNS, next_key, spend_keys
-from staymart.plans.schema import DIM_ROOM, FACT_BOOKING_ROOM
+from staymart.plans.dimensions import HISTORY_START, ROOM_VERSION_COLUMNS, ROOMS, replace_dimension
 from staymart.sources.extract import Extract
 from staymart.storage.store import TableStore
 
@@ -61,10 +59,5 @@ def dim_room_history(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """
     versions = backdated_room_versions(Extract.current(spark, source_dir)["room_snapshot"])
     with TableStore(spark, warehouse_dir).publishing() as draft:
-        if draft.has_rows(FACT_BOOKING_ROOM):
-            raise ValueError("stored room facts point at the room versions that a backfill would replace")
-        first_key = next_key(draft, DIM_ROOM)
-        keyed = with_dense_keys(versions, "room_key", "room_id", first_key=first_key, then_by=["expiry_date"])
-        written = draft.replace(DIM_ROOM, keyed)
-        spend_keys(draft, DIM_ROOM, written.row_count)
+        written = replace_dimension(draft, ROOMS, versions)
     return written.read().select("room_key", *ROOM_VERSION_COLUMNS)

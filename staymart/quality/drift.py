@@ -53,7 +53,10 @@ def source_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stale_attributes(dimension: Dimension, stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The text attributes in which a dimension's ``stored`` members differ from the ``source`` members."""
+    """The text attributes in which a dimension's ``stored`` members differ from the ``source`` members.
+
+    Attributes go by their names in the source: a ``facility_name`` is reported as ``service_name``.
+    """
     key = dimension.rule.natural_key
     pairs = [
         F.struct(

@@ -53,7 +53,8 @@ def compare_quarters(metrics: DataFrame, *by: str) -> DataFrame:
     """
     same_quarter = Window.partitionBy(*by, "quarter").orderBy("year")
     same_year = Window.partitionBy(*by, "year").orderBy(F.desc("room_revenue"))
-    earlier = {f"previous_{name}": F.lag(name).over(same_quarter) for name in metrics.columns[len(by) :]}
+    compared = ("year", "room_revenue", "bookings", "lead_days")
+    earlier = {f"previous_{name}": F.lag(name).over(same_quarter) for name in compared}
     # One shuffle serves both windows: a series has four rows per year at most.
     series = metrics.repartition(*by) if by else metrics.repartition(1)
     return series.withColumns({**earlier, "quarter_rank": F.rank().over(same_year)}).withColumns(

@@ -71,6 +71,20 @@ class TableStore:
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
         return rows.selectExpr(*table.columns)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the newest versions needs: replaced content and the writes of failed jobs.
+
+        Ask only while no job is writing, because an unpublished draft's folders look the same.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        kept = [self.at(version).folders for version in range(self._latest_version(), 0, -1)[:keep_versions]]
+        needed = {f"{name}/{folder}" for tables in kept for name in tables for folder in tables[name]}
+        partly_needed = {name for tables in kept for name in tables} | {path.rpartition("/")[0] for path in needed}
+        entries = {f"{path}/{name}" for path in partly_needed - needed for name in self.folder.names_in(path)}
+        unused = [path for path in entries - needed - partly_needed if "=" in path.rpartition("/")[2]]
+        return sorted(f"{self.folder.location}/{path}" for path in unused)
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a stream's many thousands."""
         present, absent = 0, 1

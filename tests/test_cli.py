@@ -1,4 +1,6 @@
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert set(all_jobs()) <= set(re.findall(r"`(\w+)`", readme))
+
+
 def test_generate_load_verify_and_report(spark, tmp_path, capsys):
     source, warehouse, report = (str(tmp_path / name) for name in ("source", "warehouse", "report"))
     assert main(["generate", source, "--scale", "0.1"]) == 0

@@ -96,6 +96,8 @@ def test_backfilled_history_equals_merging_one_snapshot_after_another(spark, odd
     assert versions == sorted(versions, key=lambda row: (row.room_id, row.room_key))
 
 
-def test_history_is_not_backfilled_under_loaded_facts(spark, odd_dir, odd_warehouse):
-    with pytest.raises(ValueError, match="facts"):
-        dim_room_history(spark, odd_dir, odd_warehouse)
+@pytest.mark.parametrize("job", [dim_room_history, dimensions.dim_guest_initial, dimensions.dim_facility_initial])
+def test_a_dimension_is_not_replaced_under_loaded_facts(spark, odd_dir, odd_warehouse, job):
+    with pytest.raises(dimensions.KeysInUseError, match="facts"):
+        job(spark, odd_dir, odd_warehouse)
+    assert TableStore(spark, odd_warehouse).latest().version == 1

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -85,6 +86,22 @@ def test_compaction_merges_scattered_partitions_and_keeps_the_rows(store, notes)
     assert files(compacted, 1) == files(scattered, 1)
 
 
+def test_unused_folders_are_exactly_those_that_no_kept_version_reads(store, notes):
+    def files_in(folders):
+        return {path.name + path.parent.name for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+    with pytest.raises(OSError), store.publishing() as draft:
+        draft.append(NOTES, notes((3, "never published")))
+        raise OSError("stopped by the test")
+    with store.publishing() as draft:
+        draft.upsert(NOTES, notes((2, "changed")))
+    for versions in ([2], [1, 2]):
+        read = [Path(path) for version in versions for path in store.at(version).read(NOTES).inputFiles()]
+        remaining = files_in([store.folder.location]) - files_in(store.unused_folders(len(versions)))
+        assert remaining == {path.name + path.parent.name for path in read}
+    assert len(store.unused_folders()) == 2
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert TableStore(spark).folder.location.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
