@@ -19,13 +19,15 @@ from staymart.session import literal_frame
 class ForeignKey:
     """Whole-number ``columns`` of ``child`` whose values must occur in the same columns of ``parent``.
 
-    ``labels`` are the text columns that name this foreign key in a result.
+    ``labels`` are the text columns that name this foreign key in a result. ``is_coarse`` says that the child has
+    far fewer distinct values than rows.
     """
 
     child: DataFrame
     parent: DataFrame
     columns: Sequence[str]
     labels: Mapping[str, str]
+    is_coarse: bool = False
 
 
 def orphan_counts(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
@@ -72,15 +74,20 @@ def orphan_counts(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     return labels.join(F.broadcast(totals), "number", "left").select(*label_names, *measures)
 
 
-def with_all_parents(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """The rows of the one child of all ``foreign_keys`` that break none of them.
+def intact_counts(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """A column ``count`` that adds up to the number of rows that break none of ``foreign_keys``, all of one child.
 
-    This reads the child once, and shuffles it only for parents that are too large to be broadcast.
+    The child is read once. It is grouped before its coarse keys are looked up, so those lookups move few rows.
     """
-    rows = foreign_keys[0].child
-    for foreign_key in foreign_keys:
-        rows = rows.join(foreign_key.parent, list(foreign_key.columns), "left_semi")
-    return rows
+
+    def with_parent(rows: DataFrame, foreign_key: ForeignKey) -> DataFrame:
+        return rows.join(foreign_key.parent, list(foreign_key.columns), "left_semi")
+
+    fine = [foreign_key for foreign_key in foreign_keys if not foreign_key.is_coarse]
+    coarse = [foreign_key for foreign_key in foreign_keys if foreign_key.is_coarse]
+    rows = reduce(with_parent, fine, foreign_keys[0].child)
+    groups = rows.groupBy(*(name for foreign_key in coarse for name in foreign_key.columns)).count()
+    return reduce(with_parent, coarse, groups).select("count")
 
 
 def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:

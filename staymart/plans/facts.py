@@ -1,8 +1,8 @@
 """The two facts: which source rows count, what they are worth, and how they find their dimensions.
 
 Transactions are reduced to their grain by aggregation before any join, so repeated deliveries
-collapse inside the task that reads them. Lookups are resolved on the smaller side first (booking
-with guest, room with hotel), which leaves two joins on the transactions themselves. Every table
+collapse inside the task that reads them. Rooms and services find their hotel before they meet the
+transactions, and only the bookings of the lines at hand go on to find their guest. Every table
 grows with the business, so none is broadcast unless its size is known to be small. Otherwise Spark
 shuffles both sides and splits the partitions of hot keys such as the walk-in account.
 """
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from staymart.functions.dates import date_key, day_of_key, during
 from staymart.functions.measures import money
-from staymart.operators.integrity import ForeignKey, orphan_counts, with_all_parents
+from staymart.operators.integrity import ForeignKey, intact_counts, orphan_counts
 from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.operators.sets import union_all
 from staymart.periods import DateRange
 from staymart.plans.calendar import stored_span
 from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension, next_key
-from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
+from staymart.plans.schema import DIM_DATE, DIM_FACILITY, DIM_HOTEL, DIM_ROOM, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING_DETAIL, SERVICE, SourceTable
 from staymart.storage.store import Draft, Snapshot, Written
@@ -60,10 +60,10 @@ def dated_uses(guest_service: DataFrame, span: DateRange) -> DataFrame:
     return _with_calendar_keys(first_daily_uses(guest_service.where(during("usage_date", span))))
 
 
-def price_lines(lines: DataFrame, bookings: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Room facts: the lines of these ``bookings`` and ``rooms``, worth their nights at the room's price."""
+def price_lines(lines: DataFrame, bookings: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Room facts: the lines of these ``bookings``, ``guests`` and ``rooms``, worth their nights at the room's price."""
     return (
-        lookup(lines.join(bookings, "booking_id"), rooms, ["room_id"])
+        lookup(lookup(lines.join(bookings, "booking_id"), guests, ["guest_id"]), rooms, ["room_id"])
         .withColumn("amount", money(F.col("duration_days") * F.col("price")))
         .withColumnRenamed("price", "room_price_per_night")
     )
@@ -79,8 +79,7 @@ def _new_room_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
     """Loaded lines are dropped first, in the partitions that removed their copies; only new ones are looked up."""
     lines = dated_lines(extract["booking_detail"], stored_span(warehouse))
     new = lines.join(warehouse.read(FACT_BOOKING_ROOM), list(BOOKING_DETAIL.key), "left_anti")
-    bookings = extract["booking"].join(_keys(warehouse, GUESTS), "guest_id")
-    return price_lines(new, bookings, _keyed_with_hotel(warehouse, extract, ROOMS))
+    return price_lines(new, extract["booking"], _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, ROOMS))
 
 
 def _new_facility_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
@@ -114,7 +113,9 @@ class Fact:
         return self._foreign_key(rows, self.origin, origins.distinct() if self.origin.is_transactional else origins)
 
     def _foreign_key(self, rows: DataFrame, parent: Table | SourceTable, parent_rows: DataFrame) -> ForeignKey:
-        return ForeignKey(rows, parent_rows, parent.key, {"child": self.table.name, "parent": parent.name})
+        labels = {"child": self.table.name, "parent": parent.name}
+        follows_room_or_service = parent in (DIM_HOTEL, DIM_ROOM, DIM_FACILITY, SERVICE)
+        return ForeignKey(rows, parent_rows, parent.key, labels, is_coarse=follows_room_or_service)
 
 
 ROOM_FACT = Fact("room", FACT_BOOKING_ROOM, (GUESTS, HOTELS, ROOMS), BOOKING_DETAIL, _new_room_facts)
@@ -140,8 +141,8 @@ def require_foreign_keys(warehouse: Snapshot, extract: Extract, added: Sequence[
         rows = written.read()
         own = [*fact.keys_to_dimensions(rows, warehouse), fact.key_to_origin(rows, extract)]
         foreign_keys += own
-        intact.append(with_all_parents(own).select())
-    if added and union_all(intact).count() != sum(written.row_count for _, written in added):
+        intact.append(intact_counts(own))
+    if added and union_all(intact).agg(F.sum("count")).first()[0] != sum(written.row_count for _, written in added):
         broken = orphan_counts(foreign_keys).where("orphan_rows > 0").collect()
         raise BrokenForeignKeyError(
             "; ".join(f"{row.orphan_rows} row(s) of {row.child} match no {row.parent}" for row in broken)

@@ -114,9 +114,9 @@ class SourceStar(Star):
 
     @cached_property
     def room_facts(self) -> DataFrame:
-        bookings = self.extract["booking"].join(self.extract["guest"], "guest_id", "left_semi")
         lines = dated_lines(self.extract["booking_detail"], self.span)
-        return price_lines(lines, bookings, self._of_known_hotels("room"))
+        guests = self.extract["guest"].select("guest_id")
+        return price_lines(lines, self.extract["booking"], guests, self._of_known_hotels("room"))
 
     @cached_property
     def facility_facts(self) -> DataFrame:

@@ -152,11 +152,9 @@ def _next_appearances(extract: Extract, table: SourceTable) -> DataFrame:
 
 def _room_facts_after_two_runs(first: Extract, second: Extract) -> DataFrame:
     """The room facts of loading ``first`` and then ``second``, derived without storing a warehouse."""
-
-    def of_known(table: str, parent: str) -> DataFrame:
-        return second[table].join(first[parent].union(second[parent]), f"{parent}_id", "left_semi")
-
+    guests = first["guest"].union(second["guest"]).select("guest_id").distinct()
+    rooms = second["room"].join(first["hotel"].union(second["hotel"]), "hotel_id", "left_semi")
     columns = (*BOOKING_DETAIL.key, "hotel_id", "year", "amount")
     loaded = SourceStar(first).room_facts.select(*columns)
     missing = dated_lines(second["booking_detail"], CALENDAR).join(loaded, list(BOOKING_DETAIL.key), "left_anti")
-    return loaded.union(price_lines(missing, of_known("booking", "guest"), of_known("room", "hotel")).select(*columns))
+    return loaded.union(price_lines(missing, second["booking"], guests, rooms).select(*columns))

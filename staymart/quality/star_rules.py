@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.functions.measures import or_zero, status
-from staymart.operators.integrity import ForeignKey, key_profile, orphan_counts, with_all_parents
+from staymart.functions.measures import status
+from staymart.operators.integrity import ForeignKey, intact_counts, key_profile, orphan_counts
 from staymart.operators.sets import union_all
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.facts import FACTS
@@ -38,9 +38,9 @@ def constraint_violations(extract: Extract, warehouse: Snapshot) -> DataFrame:
         counts.append(_violations(warehouse.read(table), table, "flags", F.count("*") - F.count_if(all_valid)))
     for fact in FACTS:
         rows = warehouse.read(fact.table)
-        intact = with_all_parents(fact.keys_to_dimensions(rows, warehouse))
-        signed = rows.selectExpr("1L AS sign").union(intact.selectExpr("-1L"))
-        counts.append(_violations(signed, fact.table, "dimensions", or_zero(F.sum("sign"))))
+        intact = intact_counts(fact.keys_to_dimensions(rows, warehouse))
+        all_less_intact = rows.groupBy().count().union(intact.selectExpr("-count"))
+        counts.append(_violations(all_less_intact, fact.table, "dimensions", F.sum("count")))
 
     origins = [(each.table, each.members(extract), [each.rule.natural_key]) for each in DIMENSIONS]
     origins += [(fact.table, extract[fact.origin.name], fact.origin.key) for fact in FACTS]

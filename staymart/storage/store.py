@@ -18,9 +18,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.operators.joins import broadcast_if_few
 from staymart.session import apply_runtime_defaults, literal_frame
 from staymart.storage.files import Folder
-from staymart.storage.scratch import scratch_folder
+from staymart.storage.scratch import checkpointed, checkpointed_with, scratch_folder
 from staymart.storage.table import Table, schema_text
 
 
@@ -114,11 +115,20 @@ class Snapshot:
     def has_rows(self, table: Table) -> bool:
         return bool(self._folders_of(table))
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only those partitions of ``table`` that ``rows`` fall in."""
+    def read_matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows of a partitioned table that match any of ``rows`` ``on`` some columns.
+
+        By default these are the table's key; they must determine the partition. Other partitions are not read,
+        and for few ``rows`` nothing that is stored gets shuffled.
+        """
         if not self.has_rows(table):
             return self.read(table)
-        return self.store.scan(table, self._folders_of(table), _partitions_of(table, rows))
+        on = list(on or table.key)
+        keys, found = checkpointed_with(
+            rows.select(*on).distinct(), count=F.count("*"), partitions=F.collect_set(table.partition.value)
+        )
+        stored = self.store.scan(table, self._folders_of(table), found["partitions"])
+        return stored.join(broadcast_if_few(keys, found["count"]), on, "left_semi")
 
     def extends(self, earlier: Snapshot, table: Table) -> bool:
         """Whether ``table`` has only been appended to since ``earlier``."""
@@ -172,22 +182,25 @@ class Draft(Snapshot):
 
     def append_new(self, table: Table, rows: DataFrame) -> Written:
         """Add one row for each key of ``rows`` that a partitioned table does not hold yet."""
-        key = list(table.key)
-        return self.append(table, rows.dropDuplicates(key).join(self.read_near(table, rows), key, "left_anti"))
+        rows = rows.dropDuplicates(list(table.key))
+        if self.has_rows(table):
+            rows = checkpointed(rows)
+            rows = rows.join(self.read_matching(table, rows), list(table.key), "left_anti")
+        return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> Written:
-        """Add ``rows`` to a partitioned table in place of the stored rows that match them ``on`` some columns.
+        """Add ``rows`` to a partitioned table in place of the stored rows that :meth:`read_matching` finds for them.
 
-        By default these are the table's key; they must determine the partition. Only the partitions that
-        hold a replaced row are written again.
+        Only the partitions that hold a replaced row are written again.
         """
         written = self._write(table, rows)
         if written.row_count and self.has_rows(table):
-            new, on = written.read(), list(on or table.key)
-            affected = _partitions_of(table, self.read_near(table, new).join(new, on, "left_semi"))
+            new = written.read()
+            replaced = self.read_matching(table, new, on)
+            affected = [row[0] for row in replaced.select(table.partition.value).distinct().collect()]
             if affected:
                 stored = self.store.scan(table, self._folders_of(table), affected)
-                self._replace_partitions(table, affected, stored.join(new, on, "left_anti"))
+                self._replace_partitions(table, affected, stored.join(new, list(on or table.key), "left_anti"))
         self.folders[table.name] = self._folders_of(table) + written.folders
         return written
 
@@ -232,9 +245,5 @@ class Draft(Snapshot):
         return Written(self.store, table, [folder] if row_count else [], row_count, measured)
 
 
-def _partitions_of(table: Table, rows: DataFrame) -> list[int]:
-    return sorted(row[0] for row in rows.select(table.partition.value).distinct().collect())
-
-
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"

@@ -42,7 +42,7 @@ LIVE_ROOM_VERSIONS = Table(
 def _upsert_guests(draft: Draft, arrived: Extract) -> None:
     guests = GUESTS.cleanse(GUESTS.describe(arrived["guest_snapshot"]))
     guests = guests.withColumns({"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")})
-    known = draft.read_near(LIVE_GUESTS, guests).join(guests, "guest_id", "left_semi")
+    known = draft.read_matching(LIVE_GUESTS, guests)
     latest = (
         union_all([known, guests])
         .groupBy("guest_id")
@@ -65,7 +65,7 @@ def _upsert_guests(draft: Draft, arrived: Extract) -> None:
 def _revise_room_versions(draft: Draft, arrived: Extract) -> None:
     """A late snapshot can split or merge versions, so the rooms that gained one get their history anew."""
     new = draft.append_new(SEEN_ROOM_SNAPSHOTS, arrived["room_snapshot"]).read()
-    snapshots = draft.read_near(SEEN_ROOM_SNAPSHOTS, new).join(new, "room_id", "left_semi")
+    snapshots = draft.read_matching(SEEN_ROOM_SNAPSHOTS, new, on=["room_id"])
     draft.upsert(LIVE_ROOM_VERSIONS, room_versions(snapshots), on=["room_id"])
 
 

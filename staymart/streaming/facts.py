@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.functions.dates import date_key
 from staymart.plans.schema import BY_FACT_YEAR, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.plans.star import SourceStar
 from staymart.sources.extract import Extract
@@ -34,10 +35,10 @@ def _append_room_facts(draft: Draft, arrived: Extract) -> None:
 
 def _upsert_facility_facts(draft: Draft, arrived: Extract) -> None:
     key = list(LIVE_FACILITY_FACTS.key)
-    facts = SourceStar(arrived).facility_facts
-    stored = draft.read_near(LIVE_FACILITY_FACTS, facts).select(*key, F.col("usage_date").alias("stored_use"))
-    earlier = facts.join(stored, key, "left").where("stored_use IS NULL OR usage_date < stored_use")
-    draft.upsert(LIVE_FACILITY_FACTS, earlier)
+    uses = arrived["guest_service"].withColumn("date_key", date_key("usage_date"))
+    stored = draft.read_matching(LIVE_FACILITY_FACTS, uses).select(*key, F.col("usage_date").alias("stored_use"))
+    facts = SourceStar(arrived).facility_facts.join(stored, key, "left")
+    draft.upsert(LIVE_FACILITY_FACTS, facts.where("stored_use IS NULL OR usage_date < stored_use"))
 
 
 ROOM_FACTS = StreamJob(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.operators.joins import lookup
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING, BOOKING_DETAIL
 from staymart.storage.store import Draft, TableStore
@@ -37,14 +38,14 @@ def _match_lines(draft: Draft, arrived: Extract) -> None:
     key = list(LINE_MATCHES.key)
     new_headers = draft.append_new(SEEN_HEADERS, arrived["booking"]).read()
     lines = arrived["booking_detail"]
-    new_lines = lines.dropDuplicates(key).join(draft.read_near(LINE_MATCHES, lines), key, "left_anti")
-    waiting = draft.read_near(LINE_MATCHES, new_headers).where("NOT is_matched")
-    pending = new_lines.unionByName(waiting.join(new_headers, "booking_id", "left_semi").select(*_LINE))
+    new_lines = lines.dropDuplicates(key).join(draft.read_matching(LINE_MATCHES, lines), key, "left_anti")
+    waiting = draft.read_matching(LINE_MATCHES, new_headers, on=["booking_id"])
+    pending = new_lines.unionByName(waiting.select(*_LINE))
 
     bookings = lines.select("booking_id").union(new_headers.select("booking_id"))
-    headers = draft.read_near(SEEN_HEADERS, bookings).withColumnRenamed("entered_at", "header_at")
+    headers = draft.read_matching(SEEN_HEADERS, bookings).withColumnRenamed("entered_at", "header_at")
     in_time = F.expr(f"header_at BETWEEN entered_at - {TOLERANCE} AND entered_at + {TOLERANCE}")
-    matches = pending.join(headers, "booking_id", "left").withColumns(
+    matches = lookup(pending, headers, ["booking_id"], "left").withColumns(
         {
             "is_matched": in_time.eqNullSafe(True),
             "guest_id": F.when(in_time, F.col("guest_id")),

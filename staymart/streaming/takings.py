@@ -62,7 +62,7 @@ def _add_takings(draft: Draft, arrived: Extract) -> None:
             new_uses.read().selectExpr(*key, "1L AS uses", "amount AS facility_revenue"),
         ]
     )
-    stored = draft.read_near(DAILY_TAKINGS, additions).join(additions.select(*key).distinct(), key, "left_semi")
+    stored = draft.read_matching(DAILY_TAKINGS, additions)
     totals = union_all([stored, additions]).groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in _MEASURES))
     draft.upsert(DAILY_TAKINGS, totals)
 

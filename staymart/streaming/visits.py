@@ -60,7 +60,7 @@ def _extend_visits(draft: Draft, arrived: Extract) -> None:
         )
         .drop("day")
     )
-    stored = draft.read_near(VISITS, new).join(new.select(*_VISITOR).distinct(), _VISITOR, "left_semi")
+    stored = draft.read_matching(VISITS, new, on=_VISITOR)
     spans = days.unionByName(stored)
     visits = merge_nearby(spans, _VISITOR, "first_use", "last_use", F.expr(LONGEST_PAUSE), totals=["uses", "amount"])
     draft.upsert(VISITS, visits, on=_VISITOR)

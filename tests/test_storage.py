@@ -71,7 +71,9 @@ def test_an_upsert_rewrites_only_partitions_with_replaced_rows(store, notes):
 def test_appending_new_keys_skips_stored_and_repeated_ones(store, notes):
     with store.publishing() as draft:
         assert content(draft.append_new(NOTES, notes((1, "again"), (3, "d"), (3, "d"))).read()) == [(3, "d")]
-        assert content(draft.read_near(NOTES, notes((9, "")))) == [(1, "a"), (2, "b"), (3, "d")]
+        assert content(draft.read_matching(NOTES, notes((1, ""), (3, ""), (3, ""), (9, "")))) == [(1, "a"), (3, "d")]
+        assert content(draft.read_matching(NOTES, notes())) == []
+        assert content(draft.read(NOTES)) == [(1, "a"), (2, "b"), (3, "d"), (11, "c")]
 
 
 def test_compaction_merges_scattered_partitions_and_keeps_the_rows(store, notes):
