@@ -21,7 +21,7 @@ def facility_price_variance(spark: SparkSession, folder: str) -> DataFrame:
     charged, listed = F.col("amount"), F.col("listed")
     return (
         open_star(spark, folder)
-        .facility_facts.withColumn("listed", money(F.col("quantity") * F.col("unit_price")))
+        .described_facility_facts.withColumn("listed", money(F.col("quantity") * F.col("unit_price")))
         .groupBy("hotel_id", "year", or_label("facility_type", UNKNOWN).alias("facility_type"))
         .agg(
             F.count("*").alias("uses"),
@@ -88,7 +88,7 @@ def stay_facility_attribution(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def facility_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of facility names that share guests. A ``lift`` above 1 marks a candidate for a package."""
-    used = open_star(spark, folder).facility_facts.where("facility_name IS NOT NULL")
+    used = open_star(spark, folder).described_facility_facts.where("facility_name IS NOT NULL")
     return item_pairs(used, "guest_id", "facility_name").selectExpr(
         "item_a AS name_a",
         "item_b AS name_b",

@@ -127,7 +127,7 @@ def room_type_revenue_as_was(spark: SparkSession, source_dir: str, warehouse_dir
     held_at_checkin = F.expr("room_id = version_of AND day BETWEEN effective_date AND expiry_date")
     return (
         open_star(spark, warehouse_dir or source_dir)
-        .room_facts.join(splittable(versions, ["version_of"]), held_at_checkin, "left")
+        .described_room_facts.join(splittable(versions, ["version_of"]), held_at_checkin, "left")
         .withColumns({"type_then": or_label("type_then", UNKNOWN), "type_now": or_label("room_type", UNKNOWN)})
         .groupBy("year", "type_then", "type_now")
         .agg(

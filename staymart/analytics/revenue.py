@@ -50,7 +50,7 @@ def revenue_change_contributors(spark: SparkSession, folder: str, top: int = 5)
     shared = ("year", "guest_id", "hotel_id", "amount")
     facts = union_all(
         rows.select(*shared, or_label(name, UNKNOWN).alias(name))
-        for rows, name in ((star.room_facts, "room_type"), (star.facility_facts, "facility_type"))
+        for rows, name in ((star.described_room_facts, "room_type"), (star.described_facility_facts, "facility_type"))
     )
     countries = star.guests.select("guest_id", or_label("country", "").alias("country"))
     axes = ("hotel_id", "country", "room_type", "facility_type")

@@ -47,7 +47,7 @@ def hotel_spend_mix_clusters(spark: SparkSession, folder: str, clusters: int = 4
     total = reduce(operator.add, map(F.col, CATEGORY_COLUMNS))
     mixes = (
         open_star(spark, folder)
-        .facility_facts.groupBy("hotel_id")
+        .described_facility_facts.groupBy("hotel_id")
         .agg(*category_totals())
         .where((F.least(*CATEGORY_COLUMNS) >= 0) & (total > 0))
         .select("hotel_id", *(ratio(name, total).alias(f"{name}_share") for name in CATEGORY_COLUMNS))

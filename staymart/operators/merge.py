@@ -78,7 +78,10 @@ def merge_overwriting(target: DataFrame, source: DataFrame, rule: MergeRule, nex
 def merge_versioning(
     target: DataFrame, source: DataFrame, rule: MergeRule, next_key: int, run_date: date
 ) -> DataFrame:
-    """Type 2 merge: close changed members' versions the day before ``run_date`` and open new ones on it."""
+    """Type 2 merge: close changed members' versions the day before ``run_date`` and open new ones on it.
+
+    A version that is replaced on its own first day covers no day at all, but stays for the facts that point at it.
+    """
     expired = F.col("action") == EXPIRE
     known = (
         _beside_source(target, source, rule)

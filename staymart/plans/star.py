@@ -35,12 +35,22 @@ class Star(ABC):
     @property
     @abstractmethod
     def room_facts(self) -> DataFrame:
-        """One row per booking and room, with its nights, price, payment and the room's present type."""
+        """One row per booking and room, with its nights, price and payment."""
 
     @property
     @abstractmethod
     def facility_facts(self) -> DataFrame:
-        """One row per guest, service and day, with its quantity, price and the facility's name and type."""
+        """One row per guest, service and day, with its quantity and unit price."""
+
+    @property
+    @abstractmethod
+    def described_room_facts(self) -> DataFrame:
+        """The room facts with the ``room_type`` that their room has now."""
+
+    @property
+    @abstractmethod
+    def described_facility_facts(self) -> DataFrame:
+        """The facility facts with their ``facility_name`` and ``facility_type``."""
 
     @property
     @abstractmethod
@@ -126,6 +136,14 @@ class SourceStar(Star):
         uses = dated_uses(self.extract["guest_service"], self.span)
         return price_uses(uses, self.extract["guest"].select("guest_id"), services)
 
+    @property
+    def described_room_facts(self) -> DataFrame:
+        return self.room_facts
+
+    @property
+    def described_facility_facts(self) -> DataFrame:
+        return self.facility_facts
+
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar_days(self.extract.spark, self.span)
@@ -141,11 +159,7 @@ class SourceStar(Star):
 
 
 class StoredStar(Star):
-    """One published version of a warehouse.
-
-    Room and facility attributes reach the facts through left joins on keys that Spark can see to be
-    distinct, so it drops those joins from every report that does not use the attributes.
-    """
+    """One published version of a warehouse."""
 
     def __init__(self, warehouse: Snapshot, periods: Sequence[DateRange] = ()) -> None:
         """Only the facts that lie in all of ``periods`` are read."""
@@ -155,13 +169,19 @@ class StoredStar(Star):
 
     @cached_property
     def room_facts(self) -> DataFrame:
-        types = self.rooms.select("room_id", "room_type").dropDuplicates(["room_id"])
-        return self._read(FACT_BOOKING_ROOM).join(types, "room_id", "left")
+        return self._read(FACT_BOOKING_ROOM)
 
     @cached_property
     def facility_facts(self) -> DataFrame:
-        facilities = self.facilities.dropDuplicates(["facility_key"])
-        return self._read(FACT_FACILITY_BOOKING).join(facilities, "facility_key", "left")
+        return self._read(FACT_FACILITY_BOOKING)
+
+    @property
+    def described_room_facts(self) -> DataFrame:
+        return self.room_facts.join(self.rooms.select("room_id", "room_type"), "room_id", "left")
+
+    @property
+    def described_facility_facts(self) -> DataFrame:
+        return self.facility_facts.join(self.facilities, "facility_key", "left")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -30,7 +30,7 @@ def category_totals() -> list[Column]:
 def hotel_years(star: Star) -> DataFrame:
     """Per hotel and year with facts: ``room_nights``, ``facility_facts`` and the revenue of each category."""
     nights = star.room_facts.select("hotel_id", "year", "duration_days")
-    spend = star.facility_facts.select("hotel_id", "year", "facility_type", "amount")
+    spend = star.described_facility_facts.select("hotel_id", "year", "facility_type", "amount")
     return (
         union_all([nights, spend])
         .groupBy("hotel_id", "year")

@@ -1,4 +1,8 @@
-"""Keep both facts up to date while booking lines and service uses arrive."""
+"""Keep both facts up to date while booking lines and service uses arrive.
+
+A row is resolved against the other source tables as they are when it arrives. If its booking, guest, room, service
+or hotel is not there yet, it is skipped, and only a new delivery of that row makes the stream look again.
+"""
 
 from __future__ import annotations
 

@@ -10,27 +10,16 @@ from staymart.operators.joins import lookup
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING, BOOKING_DETAIL
 from staymart.storage.store import Draft, TableStore
-from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
+from staymart.streaming.ledgers import BY_BOOKING, ledger
 
 TOLERANCE = "INTERVAL 24 HOURS"
 """How long before or after a line its header may be entered."""
 
-_LINE = {"booking_id": "bigint", "room_id": "bigint", "checkin_date": "timestamp_ntz", "entered_at": "timestamp_ntz"}
+SEEN_HEADERS = ledger("seen_headers", BOOKING, BY_BOOKING, "guest_id", "payment_date", "entered_at")
 
-SEEN_HEADERS = Table(
-    "seen_headers",
-    {"booking_id": "bigint", "guest_id": "bigint", "payment_date": "date", "entered_at": "timestamp_ntz"},
-    key=BOOKING.key,
-    partition=Partition.by_id("booking_id"),
-)
-
-LINE_MATCHES = Table(
-    "line_matches",
-    {**_LINE, "is_matched": "boolean", "guest_id": "bigint", "lead_days": "int"},
-    key=BOOKING_DETAIL.key,
-    partition=Partition.by_id("booking_id"),
-)
+_LINES = ledger("line_matches", BOOKING_DETAIL, BY_BOOKING, "checkin_date", "entered_at")
+LINE_MATCHES = _LINES.with_columns(is_matched="boolean", guest_id="bigint", lead_days="int")
 
 
 def _match_lines(draft: Draft, arrived: Extract) -> None:
@@ -40,7 +29,7 @@ def _match_lines(draft: Draft, arrived: Extract) -> None:
     lines = arrived["booking_detail"]
     new_lines = lines.dropDuplicates(key).join(draft.read_matching(LINE_MATCHES, lines), key, "left_anti")
     waiting = draft.read_matching(LINE_MATCHES, new_headers, on=["booking_id"])
-    pending = new_lines.unionByName(waiting.select(*_LINE))
+    pending = new_lines.unionByName(waiting.select(*_LINES.columns))
 
     bookings = lines.select("booking_id").union(new_headers.select("booking_id"))
     headers = draft.read_matching(SEEN_HEADERS, bookings).withColumnRenamed("entered_at", "header_at")
@@ -57,7 +46,7 @@ def _match_lines(draft: Draft, arrived: Extract) -> None:
 
 BOOKING_LINE_MATCH = StreamJob(
     "booking_line_match",
-    feeds={"booking_detail": tuple(_LINE), "booking": tuple(SEEN_HEADERS.columns)},
+    feeds={"booking_detail": tuple(_LINES.columns), "booking": tuple(SEEN_HEADERS.columns)},
     tables=[SEEN_HEADERS, LINE_MATCHES],
     merge=_match_lines,
 )

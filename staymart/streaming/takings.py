@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +16,12 @@ from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE
 from staymart.storage.store import Draft, TableStore
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
+from staymart.streaming.ledgers import BY_BOOKING, BY_USAGE_YEAR, ledger
 
-_TAKING = {"hotel_id": "bigint", "business_day": "date", "amount": MONEY}
 _MEASURES = {"checkins": "bigint", "room_revenue": MONEY, "uses": "bigint", "facility_revenue": MONEY}
 
-COUNTED_LINES = Table(
-    "counted_lines",
-    {"booking_id": "bigint", "room_id": "bigint", **_TAKING},
-    key=BOOKING_DETAIL.key,
-    partition=Partition.by_id("booking_id"),
-)
-
-COUNTED_USES = Table(
-    "counted_uses",
-    {"guest_id": "bigint", "service_id": "bigint", "usage_date": "timestamp_ntz", **_TAKING},
-    key=GUEST_SERVICE.key,
-    partition=Partition.by_year("usage_date"),
-)
+COUNTED_LINES = ledger("counted_lines", BOOKING_DETAIL, BY_BOOKING, "checkin_date", "duration_days")
+COUNTED_USES = ledger("counted_uses", GUEST_SERVICE, BY_USAGE_YEAR, "total_amount")
 
 DAILY_TAKINGS = Table(
     "daily_takings",
@@ -43,25 +34,18 @@ DAILY_TAKINGS = Table(
 def _add_takings(draft: Draft, arrived: Extract) -> None:
     """Record the rows that were not counted before, and add just those to their days' stored totals."""
     key = list(DAILY_TAKINGS.key)
-    lines = (
-        arrived["booking_detail"]
-        .join(arrived["room"], "room_id")
-        .withColumns({"business_day": F.to_date("checkin_date"), "amount": F.col("duration_days") * F.col("price")})
-    )
-    uses = (
-        arrived["guest_service"]
-        .join(arrived["service"], "service_id")
-        .withColumns({"business_day": F.to_date("usage_date"), "amount": F.col("total_amount")})
-    )
-    new_lines, new_uses = run_together(
-        arrived.spark, [lambda: draft.append_new(COUNTED_LINES, lines), lambda: draft.append_new(COUNTED_USES, uses)]
+    recordings = [
+        partial(draft.append_new, COUNTED_LINES, arrived["booking_detail"]),
+        partial(draft.append_new, COUNTED_USES, arrived["guest_service"]),
+    ]
+    lines, uses = (written.read() for written in run_together(arrived.spark, recordings))
+    from_rooms = lines.join(arrived["room"], "room_id").selectExpr(
+        "hotel_id", "date(checkin_date) AS business_day", "1L AS checkins", "duration_days * price AS room_revenue"
     )
-    additions = union_all(
-        [
-            new_lines.read().selectExpr(*key, "1L AS checkins", "amount AS room_revenue"),
-            new_uses.read().selectExpr(*key, "1L AS uses", "amount AS facility_revenue"),
-        ]
+    from_facilities = uses.join(arrived["service"], "service_id").selectExpr(
+        "hotel_id", "date(usage_date) AS business_day", "1L AS uses", "total_amount AS facility_revenue"
     )
+    additions = union_all([from_rooms, from_facilities])
     stored = draft.read_matching(DAILY_TAKINGS, additions)
     totals = union_all([stored, additions]).groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in _MEASURES))
     draft.upsert(DAILY_TAKINGS, totals)
@@ -69,10 +53,7 @@ def _add_takings(draft: Draft, arrived: Extract) -> None:
 
 DAILY_HOTEL_REVENUE = StreamJob(
     "daily_hotel_revenue",
-    feeds={
-        "booking_detail": ("booking_id", "room_id", "checkin_date", "duration_days"),
-        "guest_service": ("guest_id", "service_id", "usage_date", "total_amount"),
-    },
+    feeds={"booking_detail": tuple(COUNTED_LINES.columns), "guest_service": tuple(COUNTED_USES.columns)},
     tables=[COUNTED_LINES, COUNTED_USES, DAILY_TAKINGS],
     merge=_add_takings,
 )

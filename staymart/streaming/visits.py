@@ -13,24 +13,14 @@ from staymart.sources.schema import GUEST_SERVICE
 from staymart.storage.store import Draft, TableStore
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
+from staymart.streaming.ledgers import BY_USAGE_YEAR, ledger
 
 LONGEST_PAUSE = "INTERVAL 48 HOURS"
 """A longer time between two uses ends a visit. It must be a day or more: uses of one day are merged first."""
 
 _VISITOR = ["guest_id", "hotel_id"]
 
-VISIT_USES = Table(
-    "visit_uses",
-    {
-        "guest_id": "bigint",
-        "service_id": "bigint",
-        "usage_date": "timestamp_ntz",
-        "hotel_id": "bigint",
-        "total_amount": MONEY,
-    },
-    key=GUEST_SERVICE.key,
-    partition=Partition.by_year("usage_date"),
-)
+VISIT_USES = ledger("visit_uses", GUEST_SERVICE, BY_USAGE_YEAR, "total_amount")
 
 VISITS = Table(
     "visits",
@@ -49,7 +39,7 @@ VISITS = Table(
 
 def _extend_visits(draft: Draft, arrived: Extract) -> None:
     """Merge new uses with their guests' stored visits, which a late use can lengthen or join."""
-    new = draft.append_new(VISIT_USES, arrived["guest_service"].join(arrived["service"], "service_id")).read()
+    new = draft.append_new(VISIT_USES, arrived["guest_service"]).read().join(arrived["service"], "service_id")
     days = (
         new.groupBy(*_VISITOR, F.to_date("usage_date").alias("day"))
         .agg(
@@ -68,7 +58,7 @@ def _extend_visits(draft: Draft, arrived: Extract) -> None:
 
 GUEST_VISITS = StreamJob(
     "guest_visits",
-    feeds={"guest_service": ("guest_id", "service_id", "usage_date", "total_amount")},
+    feeds={"guest_service": tuple(VISIT_USES.columns)},
     tables=[VISIT_USES, VISITS],
     merge=_extend_visits,
 )

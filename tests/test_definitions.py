@@ -30,7 +30,7 @@ def test_stored_warehouse_gives_the_same_result_as_its_source(spark, odd_dir, od
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_an_empty_source(spark, empty_dir, name):
+def test_job_copes_with_an_empty_source(spark, uncompiled, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in DEFINED:
         assert_matches_definition(result, name, empty_dir)

@@ -16,6 +16,8 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_source import SNAPSHOT_DATES
 from tests.support.source import write_source
 
+pytestmark = pytest.mark.usefixtures("uncompiled")
+
 
 @pytest.mark.parametrize("dimension", dimensions.DIMENSIONS, ids=lambda dimension: dimension.name)
 def test_a_merge_keeps_keys_continues_them_and_can_be_repeated(spark, odd_dir, dimension):

@@ -5,10 +5,12 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staymart.periods import BASELINE_DATE, CALENDAR, RUN_DATE, DateRange
 from staymart.plans.calendar import NotLoadedError, stored_span
+from staymart.plans.dimensions import DIMENSIONS, next_key
 from staymart.plans.facts import FACTS, ROOM_FACT, BrokenForeignKeyError
 from staymart.plans.loads import (
     baseline_warehouse,
@@ -24,12 +26,15 @@ from staymart.plans.restatement import refresh_quarterly_revenue
 from staymart.plans.schema import DIM_DATE, DIM_GUEST, FACT_TABLES, REFRESHED_TABLES, STAR_TABLES
 from staymart.plans.steps import LoadError
 from staymart.quality.drift import incremental_revenue_drift, stale_dimension_attributes
+from staymart.quality.star_rules import constraint_violations
 from staymart.sources.extract import Extract
 from staymart.storage.store import TableStore
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.support.odd_source import SNAPSHOT_DATES
 from tests.support.stops import stop_at
 
+pytestmark = pytest.mark.usefixtures("uncompiled")
+
 
 @pytest.fixture(scope="module")
 def baseline_dir(spark, odd_dir, tmp_path_factory):
@@ -93,6 +98,22 @@ def test_a_failed_initial_load_publishes_nothing(current, baseline, step, caplog
     assert f"{step} failed" in caplog.text
 
 
+def test_tasks_that_die_half_way_change_no_count_and_no_key(spark, odd_dir, current, baseline):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped by the test")
+
+    unreliable = Extract(spark, lambda name: current[name].mapInArrow(die_on_first_attempt, current[name].schema))
+    affected = {entry.step_name: entry.rows_affected for entry in run_subsequent_load(unreliable, baseline)}
+    assert affected == {step["step_name"]: step["rows_affected"] for step in defined_rows("subsequent_load", odd_dir)}
+    warehouse = baseline.latest()
+    assert_matches_definition(constraint_violations(current, warehouse), "check_star_constraints", odd_dir)
+    for table in (dimension.table for dimension in DIMENSIONS):
+        keys = [key for (key,) in warehouse.read(table).select(*table.key).collect()]
+        assert sorted(keys) == list(range(1, next_key(warehouse, table)))
+
+
 def test_a_failed_dimension_stage_leaves_every_table(spark, current, baseline):
     before = baseline.latest()
     doubled = Extract(spark, lambda name: current[name].union(current[name]) if name == "room" else current[name])

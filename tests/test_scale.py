@@ -7,7 +7,8 @@ from staymart.catalog import all_jobs
 from staymart.operators.joins import BROADCAST_ROWS, broadcast_if_few, counted, lookup
 from staymart.periods import RUN_DATE
 from staymart.plans.facts import FACILITY_FACT
-from staymart.plans.star import SourceStar, open_star
+from staymart.plans.loads import run_initial_load
+from staymart.plans.star import SourceStar, StoredStar, open_star
 from staymart.reports.annual import report_annual
 from staymart.reports.quarterly import report_quarterly
 from staymart.sources.extract import Extract
@@ -55,15 +56,17 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, settings):
         assert largest_task_share(lookup(rows, sizes, ["key"])) < 0.1
 
 
-@pytest.mark.parametrize(
-    ("table", "column", "facts"),
-    [("booking_detail", "room_id", "room_facts"), ("guest_service", "service_id", "facility_facts")],
-)
-def test_the_facts_of_a_hot_member_are_spread_over_tasks(spark, settings, table, column, facts):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_facts_of_a_hot_room_or_service_are_spread_over_tasks(spark, settings, is_stored):
+    even, hot = synthetic_extract(spark, Volumes()), {"booking_detail": "room_id", "guest_service": "service_id"}
+    skewed = Extract(spark, lambda name: with_hot_key(even[name], hot[name]) if name in hot else even[name])
+    store = TableStore(spark)
+    if is_stored:
+        run_initial_load(skewed, store)
     with settings(SMALL_TASKS):
-        even = synthetic_extract(spark, Volumes())
-        skewed = Extract(spark, lambda name: with_hot_key(even[name], column) if name == table else even[name])
-        assert largest_task_share(getattr(SourceStar(skewed), facts)) < 0.1
+        star = StoredStar(store.latest()) if is_stored else SourceStar(skewed)
+        assert largest_task_share(star.described_room_facts) < 0.1
+        assert largest_task_share(star.described_facility_facts) < 0.1
 
 
 def test_only_tables_within_the_bound_are_broadcast(spark, settings, plan_of):

@@ -14,6 +14,8 @@ from tests.support.compare import assert_matches_definition
 from tests.support.odd_source import odd_tables
 from tests.support.source import TABLE_NAMES, add_file, write_source
 
+pytestmark = pytest.mark.usefixtures("uncompiled")
+
 STREAMS = [
     (facts.ROOM_FACTS, facts.stream_room_facts),
     (facts.FACILITY_FACTS, facts.stream_facility_facts),
