@@ -9,7 +9,9 @@ from staymart.catalog import job
 from staymart.functions.dates import during
 from staymart.operators.joins import lookup
 from staymart.periods import CALENDAR, DateRange
-from staymart.sources.extract import Extract
+from staymart.plans.calendar import stored_span
+from staymart.plans.schema import DIM_DATE
+from staymart.sources.extract import Extract, extract_columns
 from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE, SourceTable
 from staymart.storage.store import TableStore
 from staymart.storage.table import Table
@@ -22,20 +24,20 @@ FACT_REJECTS = Table(
         "item_id": "bigint",
         "event_at": "timestamp_ntz",
         "reason": "string",
+        "source_row": "string",
     },
     key=("source_table", "parent_id", "item_id", "event_at"),
 )
 
 
 def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
-    """Each distinct line or use that yields no fact, with the first reason that applies.
+    """Each distinct line or use that yields no fact, with the first reason that applies and the whole row as JSON.
 
     The reasons are a missing booking, room or service, guest or hotel, in that order; then
     'outside_calendar'; then 'same_day_use'. With the facts, these rows add up to the source.
     """
     lines = (
         extract["booking_detail"]
-        .selectExpr("booking_id", "room_id", "checkin_date AS event_at")
         .distinct()
         .join(_present(extract, "booking", parent="guest"), "booking_id", "left")
         .join(_present(extract, "room", parent="hotel"), "room_id", "left")
@@ -45,7 +47,7 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
         .join(_present(extract, "guest"), "guest_id", "left")
         .join(_present(extract, "service", parent="hotel"), "service_id", "left")
     )
-    same_day_use = F.when(F.col("event_at") > F.col("first_use"), "same_day_use")
+    same_day_use = F.when(F.col("usage_date") > F.col("first_use"), "same_day_use")
     return _explained(lines, BOOKING_DETAIL, ("booking", "room", "guest", "hotel"), span).union(
         _explained(uses, GUEST_SERVICE, ("service", "guest", "hotel"), span, same_day_use)
     )
@@ -55,7 +57,9 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
 def fact_load_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that a full load skips, to explain the counts that fail verification."""
     with TableStore(spark, warehouse_dir).publishing() as draft:
-        return draft.replace(FACT_REJECTS, rejected_rows(Extract.current(spark, source_dir))).read()
+        span = stored_span(draft) if draft.was_written(DIM_DATE) else CALENDAR
+        quarantined = draft.replace(FACT_REJECTS, rejected_rows(Extract.current(spark, source_dir), span))
+    return quarantined.read().drop("source_row")
 
 
 def _present(extract: Extract, table: str, parent: str | None = None) -> DataFrame:
@@ -69,11 +73,10 @@ def _present(extract: Extract, table: str, parent: str | None = None) -> DataFra
 
 def _with_first_daily_use(guest_service: DataFrame) -> DataFrame:
     """The distinct uses, with the time of the ``first_use`` where guest, service and day have several."""
-    uses = guest_service.selectExpr("guest_id", "service_id", "usage_date AS event_at").distinct()
-    uses = uses.withColumn("day", F.to_date("event_at"))
+    uses = guest_service.distinct().withColumn("day", F.to_date("usage_date"))
     grain = ["guest_id", "service_id", "day"]
     # Few days have a second use. Joining only those keeps this side small, and a busy day splittable.
-    busy_days = uses.groupBy(*grain).agg(F.min("event_at").alias("first_use"), F.count("*").alias("uses"))
+    busy_days = uses.groupBy(*grain).agg(F.min("usage_date").alias("first_use"), F.count("*").alias("uses"))
     return lookup(uses, busy_days.where("uses > 1"), grain, "left")
 
 
@@ -82,8 +85,9 @@ def _explained(
 ) -> DataFrame:
     reason = F.coalesce(
         *(F.when(F.col(f"has_{parent}").isNull(), f"no_{parent}") for parent in parents),
-        F.when(~during("event_at", span), "outside_calendar"),
+        F.when(~during(table.dated_by, span), "outside_calendar"),
         *others,
     )
-    rejects = rows.select(F.lit(table.name), *table.key[:2], "event_at", reason)
+    source_row = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in extract_columns(table.name))))
+    rejects = rows.select(F.lit(table.name), *table.key[:2], table.dated_by, reason, source_row)
     return rejects.toDF(*FACT_REJECTS.columns).where("reason IS NOT NULL")

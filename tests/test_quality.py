@@ -1,12 +1,17 @@
 """The checks must find what is wrong, not just pass on what is right."""
 
+import json
 import shutil
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from staymart.periods import DateRange
+from staymart.plans.loads import initial_load
 from staymart.plans.schema import DIM_DATE, DIM_HOTEL, DIM_ROOM, FACT_BOOKING_ROOM, STAR_TABLES
-from staymart.quality.rejects import fact_load_rejects
+from staymart.quality.rejects import FACT_REJECTS, fact_load_rejects
 from staymart.quality.source_rules import check_required_and_size
 from staymart.quality.star_rules import check_star_columns, check_star_constraints
 from staymart.quality.verification import verify_samples, verify_warehouse, verify_warehouse_display
@@ -89,6 +94,16 @@ def test_rejects_and_facts_add_up_to_the_distinct_source_rows(spark, odd_dir):
         assert rejects[table] + len(defined_rows(facts, odd_dir)) == len(distinct_rows)
 
 
+def test_the_quarantine_keeps_whole_rows_and_follows_the_stored_calendar(spark, tmp_path, store_dir):
+    use = {"usage_date": datetime(2020, 6, 1, 23, 59, 59, 999999), "total_amount": Decimal("-12.50")}
+    tables = {table.name: [{}] for table in EXTRACTED_TABLES}
+    source_dir = write_source(tmp_path / "source", **{**tables, "booking_detail": [], "guest_service": [use, use]})
+    initial_load(spark, source_dir, store_dir, span=DateRange.of_years(2021, 2021))
+    assert [row.reason for row in fact_load_rejects(spark, source_dir, store_dir).collect()] == ["outside_calendar"]
+    kept = TableStore(spark, store_dir).latest().read(FACT_REJECTS).first().source_row
+    assert json.loads(kept) == {name: str(value) for name, value in read_table(source_dir, "guest_service")[0].items()}
+
+
 def test_samples_are_five_real_rows_of_each_table(spark, odd_dir, odd_warehouse):
     shown = {
         "dim_guest": ("dim_guest_initial", {"guest_id": "guest_id", "label": "guest_full_name"}),
