@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+CENT = Decimal("0.01")
 
 
 def as_column(value: Column | str) -> Column:
@@ -24,9 +27,12 @@ def or_zero(value: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str, where: Column | None = None) -> Column:
-    """The exact total of ``amount`` over the rows that satisfy ``where``; 0 if there are none."""
-    counted = as_column(amount) if where is None else F.when(where, as_column(amount))
-    return money(or_zero(F.sum(counted)))
+    """The exact total of ``amount`` over the rows that satisfy ``where``; 0 if there are none.
+
+    It adds whole cents, because Spark would keep a decimal sum in a wide type that is slow to update.
+    """
+    cents = (as_column(amount) * 100).cast("bigint")
+    return money(or_zero(F.sum(cents if where is None else F.when(where, cents))) * CENT)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

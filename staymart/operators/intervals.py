@@ -8,42 +8,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_overlaps(intervals: DataFrame, key: str) -> DataFrame:
-    """Measure how the whole-number intervals ``[start, stop)`` of each ``key`` overlap.
+def overlapping(intervals: DataFrame, key: str) -> DataFrame:
+    """Those whole-number intervals ``[start, stop)`` that overlap another of the same ``key``.
 
     Adds ``overlaps``, the number of other intervals that share a point with this one, and ``shared``, the
     number of its points that any other holds. An interval overlaps all that start before it stops, except
-    those that stop by the time it starts, so running counts at its two ends are enough. The sweep has one
-    row per key and distinct end point, however many intervals a key has.
+    those that stop by the time it starts, so running counts at its two ends are enough. Equal intervals
+    enter the sweep as one, so a key's share of it is bounded by the range of the points, not by its rows.
     """
-    ends = F.stack(F.lit(2), "start", F.lit(True), "stop", F.lit(False)).alias("point", "is_start")
-    sweep = Window.partitionBy(key).orderBy("point")
-    started, stopped = (F.sum(name).over(sweep) for name in ("starts", "stops"))
-    open_before = started - F.col("starts") - stopped + F.col("stops")
-    since_last_point = F.col("point") - F.lag("point").over(sweep)
-    points = (
-        intervals.select(key, ends)
-        .groupBy(key, "point")
-        .agg(F.count_if("is_start").alias("starts"), F.count_if(~F.col("is_start")).alias("stops"))
-        .withColumn("shared", F.when(open_before > 1, since_last_point).otherwise(0))
-        .select(
-            key,
-            "point",
-            F.struct(
-                (started - F.col("starts")).alias("started_before"),
-                stopped.alias("stopped"),
-                F.sum("shared").over(sweep).alias("shared"),
-            ).alias("counts"),
-        )
+    span = [key, "start", "stop"]
+    ends = (
+        intervals.groupBy(*span)
+        .count()
+        .repartition(key)
+        .selectExpr(*span, "stack(2, start, count, 0L, stop, 0L, count) AS (point, starts, stops)")
     )
-    measured = intervals
-    for end in ("start", "stop"):
-        measured = measured.join(points.withColumnsRenamed({"point": end, "counts": f"at_{end}"}), [key, end])
-    return measured.selectExpr(
-        *intervals.columns,
-        "at_stop.started_before - at_start.stopped - 1 AS overlaps",
-        "at_stop.shared - at_start.shared AS shared",
+    # At one point the stops come first: intervals that only touch do not overlap.
+    is_start = F.col("starts") > 0
+    sweep = Window.partitionBy(key).orderBy("point", "starts")
+    started, stopped = (F.sum(name).over(sweep) for name in ("starts", "stops"))
+    open_before = F.sum(F.col("starts") - F.col("stops")).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    newly_shared = F.when(open_before > 1, F.col("point") - F.lag("point").over(sweep)).otherwise(0)
+    clashes = (
+        ends.withColumns({"passed": F.when(is_start, -stopped).otherwise(started), "shared": newly_shared})
+        .withColumn("shared", F.sum("shared").over(sweep) * F.when(is_start, -1).otherwise(1))
+        .groupBy(*span)
+        .agg((F.sum("passed") - 1).alias("overlaps"), F.sum("shared").alias("shared"))
+        .where("overlaps > 0")
     )
+    return intervals.join(clashes, span)
 
 
 def merge_nearby(

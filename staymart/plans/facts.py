@@ -37,7 +37,7 @@ class BrokenForeignKeyError(ValueError):
 
 def distinct_lines(booking_detail: DataFrame) -> DataFrame:
     """Each booking line once, with its check-in ``day``. Rows of one booking and room are copies."""
-    lines = booking_detail.select("booking_id", "room_id", F.to_date("checkin_date").alias("day"), "duration_days")
+    lines = booking_detail.drop("entered_at").withColumn("day", F.to_date("checkin_date"))
     return lines.dropDuplicates(list(BOOKING_DETAIL.key))
 
 

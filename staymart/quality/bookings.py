@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.measures import money, money_sum, or_zero
-from staymart.operators.intervals import with_overlaps
+from staymart.operators.intervals import overlapping
 from staymart.plans.facts import distinct_lines
 from staymart.sources.extract import Extract
 
@@ -50,8 +50,7 @@ def room_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     first_night = F.unix_date("day").cast("bigint")
     stays = lines.withColumns({"start": first_night, "stop": first_night + F.col("duration_days")})
     return (
-        with_overlaps(stays, "room_id")
-        .where("overlaps > 0")
+        overlapping(stays, "room_id")
         .withColumnsRenamed({"day": "checkin_day", "overlaps": "clashing_lines", "shared": "shared_nights"})
         .select("booking_id", "room_id", "checkin_day", "clashing_lines", "shared_nights")
     )

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
+from staymart.functions.dates import by_end_of
 from staymart.functions.measures import money_sum, or_zero
 from staymart.operators.merge import overwrite_changed
 from staymart.operators.sets import union_all
 from staymart.periods import BASELINE_DATE, CALENDAR
 from staymart.plans.dimensions import FACILITIES, HOTELS, ROOMS, Dimension
-from staymart.plans.facts import dated_lines, price_lines
+from staymart.plans.facts import dated_lines
 from staymart.plans.star import SourceStar, StoredStar
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING_DETAIL, MASTER_TABLES, SourceTable
@@ -96,24 +97,20 @@ def stale_dimension_attributes(spark: SparkSession, source_dir: str, warehouse_d
     )
 
 
-def revenue_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Per hotel and year, split the gap between ``stored`` and ``rebuilt`` room facts by its two causes.
+def revenue_drift(facts: DataFrame) -> DataFrame:
+    """Per hotel and year, split the gap between room facts' stored ``amount`` and their ``rebuilt`` one by cause.
 
-    Repriced facts were loaded at a price that has changed since. Stranded facts have no rebuilt match,
+    Repriced facts were loaded at a price that has changed since. Stranded facts have no rebuilt amount,
     because their guest, room or hotel has left the source.
     """
     amount, match = F.col("amount"), F.col("rebuilt")
-    return (
-        stored.join(rebuilt.select(*BOOKING_DETAIL.key, amount.alias("rebuilt")), list(BOOKING_DETAIL.key), "left")
-        .groupBy("hotel_id", "year")
-        .agg(
-            money_sum(amount).alias("stored_amount"),
-            money_sum(match).alias("rebuilt_amount"),
-            F.count_if(amount != match).alias("repriced_facts"),
-            money_sum(amount - match).alias("repriced_gap"),
-            F.count_if(match.isNull()).alias("stranded_facts"),
-            money_sum(amount, match.isNull()).alias("stranded_amount"),
-        )
+    return facts.groupBy("hotel_id", "year").agg(
+        money_sum(amount).alias("stored_amount"),
+        money_sum(match).alias("rebuilt_amount"),
+        F.count_if(amount != match).alias("repriced_facts"),
+        money_sum(amount - match).alias("repriced_gap"),
+        F.count_if(match.isNull()).alias("stranded_facts"),
+        money_sum(amount, match.isNull()).alias("stranded_amount"),
     )
 
 
@@ -124,11 +121,11 @@ def incremental_revenue_drift(spark: SparkSession, source_dir: str, warehouse_di
     Without a warehouse, it looks at the facts that the baseline and one subsequent load would leave.
     """
     current = Extract.current(spark, source_dir)
-    if warehouse_dir:
-        star = StoredStar(TableStore(spark, warehouse_dir).latest())
-        return revenue_drift(star.room_facts, SourceStar(current, star.span).room_facts)
-    stored = _room_facts_after_two_runs(Extract.as_of(spark, source_dir, BASELINE_DATE), current)
-    return revenue_drift(stored, SourceStar(current).room_facts)
+    if not warehouse_dir:
+        return revenue_drift(_facts_after_two_runs(Extract.as_of(spark, source_dir, BASELINE_DATE), current))
+    star, key = StoredStar(TableStore(spark, warehouse_dir).latest()), list(BOOKING_DETAIL.key)
+    rebuilt = SourceStar(current, star.span).room_facts.select(*key, F.col("amount").alias("rebuilt"))
+    return revenue_drift(star.room_facts.join(rebuilt, key, "left"))
 
 
 def _next_appearances(extract: Extract, table: SourceTable) -> DataFrame:
@@ -150,11 +147,33 @@ def _next_appearances(extract: Extract, table: SourceTable) -> DataFrame:
     )
 
 
-def _room_facts_after_two_runs(first: Extract, second: Extract) -> DataFrame:
-    """The room facts of loading ``first`` and then ``second``, derived without storing a warehouse."""
-    guests = first["guest"].union(second["guest"]).select("guest_id").distinct()
-    rooms = second["room"].join(first["hotel"].union(second["hotel"]), "hotel_id", "left_semi")
-    columns = (*BOOKING_DETAIL.key, "hotel_id", "year", "amount")
-    loaded = SourceStar(first).room_facts.select(*columns)
-    missing = dated_lines(second["booking_detail"], CALENDAR).join(loaded, list(BOOKING_DETAIL.key), "left_anti")
-    return loaded.union(price_lines(missing, second["booking"], guests, rooms).select(*columns))
+def _facts_after_two_runs(baseline: Extract, current: Extract) -> DataFrame:
+    """The room facts of loading ``baseline`` and then ``current``, with their ``rebuilt`` amount.
+
+    Instead of three loads, the lines meet each guest and room once, as it was ``then`` and as it is ``now``.
+    """
+
+    def ever_known(table: str) -> DataFrame:
+        then = baseline[table].selectExpr(f"{table}_id", f"true AS {table}_then")
+        return then.join(current[table].selectExpr(f"{table}_id", f"true AS {table}_now"), f"{table}_id", "full")
+
+    def rooms(extract: Extract, state: str) -> DataFrame:
+        known = extract["room"].join(ever_known("hotel"), "hotel_id")
+        return known.selectExpr("room_id", f"struct(hotel_id, price, hotel_{state} AS has_hotel) AS room_{state}")
+
+    is_early = by_end_of("entered_at", BASELINE_DATE)
+    in_first_run = F.expr("line_then AND booking_then AND guest_then AND room_then.has_hotel")
+    return (
+        dated_lines(current["booking_detail"].withColumn("line_then", is_early), CALENDAR)
+        .join(current["booking"].withColumn("booking_then", is_early), "booking_id")
+        .join(ever_known("guest"), "guest_id")
+        .join(rooms(baseline, "then").join(rooms(current, "now"), "room_id", "full"), "room_id")
+        .withColumn("loaded", F.when(in_first_run, F.col("room_then")).otherwise(F.col("room_now")))
+        .where("loaded IS NOT NULL")
+        .selectExpr(
+            "loaded.hotel_id",
+            "year",
+            "duration_days * loaded.price AS amount",
+            "if(guest_now AND room_now.has_hotel, duration_days * room_now.price, NULL) AS rebuilt",
+        )
+    )

@@ -45,8 +45,7 @@ def _bracketed_list(item: str) -> str:
 
 _INSERT_LINE = rf"(?i)^{_GAP}INSERT(?![A-Za-z0-9_])"
 _TARGET = rf"(?i)^{_GAP}INSERT[ \t]++INTO[ \t]++({_NAME})"
-_HEAD = rf"{_TARGET}{_bracketed_list(_NAME)}"
-_STATEMENT = rf"{_HEAD}VALUES{_bracketed_list(_LITERAL)};{_GAP}\z"
+_STATEMENT = rf"{_TARGET}{_bracketed_list(_NAME)}VALUES{_bracketed_list(_LITERAL)};{_GAP}\z"
 
 
 def read_script(spark: SparkSession, path: str) -> DataFrame:
@@ -92,10 +91,12 @@ def split_statements(lines: DataFrame) -> DataFrame:
     grammar and has as many values as columns; if not, the other columns mean nothing.
     """
     text = F.col("line_text")
+    first_brackets = F.substring_index(F.substring_index(text, ")", 1), "(", -1)
+    without_blanks = F.replace(F.replace(first_brackets, F.lit(" ")), F.lit("\t"))
     parts = lines.where(text.rlike(_INSERT_LINE)).withColumns(
         {
             "table_name": target_table(text),
-            "names": F.regexp_extract_all(F.lower(F.regexp_extract(text, _HEAD, 2)), F.lit(_NAME), 0),
+            "names": F.split(F.lower(without_blanks), ","),
             "literals": F.regexp_extract_all(F.regexp_extract(text, _STATEMENT, 3), F.lit(_LITERAL), 0),
         }
     )

@@ -18,10 +18,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import broadcast_if_few
+from staymart.operators.joins import can_broadcast
 from staymart.session import apply_runtime_defaults, literal_frame
 from staymart.storage.files import Folder
-from staymart.storage.scratch import checkpointed, checkpointed_with, scratch_folder
+from staymart.storage.scratch import scratch_folder
 from staymart.storage.table import Table, schema_text
 
 
@@ -115,20 +115,21 @@ class Snapshot:
     def has_rows(self, table: Table) -> bool:
         return bool(self._folders_of(table))
 
-    def read_matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def read_matching(self, table: Table, rows: DataFrame, on: Sequence[str] = (), *, only: bool = True) -> DataFrame:
         """The stored rows of a partitioned table that match any of ``rows`` ``on`` some columns.
 
         By default these are the table's key; they must determine the partition. Other partitions are not read,
-        and for few ``rows`` nothing that is stored gets shuffled.
+        and for few ``rows`` nothing that is stored gets shuffled. A caller that joins the result anyway can pass
+        ``only=False`` to accept further rows wherever removing them would take a shuffle.
         """
         if not self.has_rows(table):
             return self.read(table)
-        on = list(on or table.key)
-        keys, found = checkpointed_with(
-            rows.select(*on).distinct(), count=F.count("*"), partitions=F.collect_set(table.partition.value)
-        )
-        stored = self.store.scan(table, self._folders_of(table), found["partitions"])
-        return stored.join(broadcast_if_few(keys, found["count"]), on, "left_semi")
+        keys = rows.select(*(on or table.key))
+        key_count, partitions = keys.agg(F.count("*"), F.collect_set(table.partition.value)).first()
+        stored = self.store.scan(table, self._folders_of(table), partitions)
+        if can_broadcast(self.store.spark, key_count):
+            return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        return stored.join(keys.distinct(), keys.columns, "left_semi") if only else stored
 
     def extends(self, earlier: Snapshot, table: Table) -> bool:
         """Whether ``table`` has only been appended to since ``earlier``."""
@@ -182,11 +183,8 @@ class Draft(Snapshot):
 
     def append_new(self, table: Table, rows: DataFrame) -> Written:
         """Add one row for each key of ``rows`` that a partitioned table does not hold yet."""
-        rows = rows.dropDuplicates(list(table.key))
-        if self.has_rows(table):
-            rows = checkpointed(rows)
-            rows = rows.join(self.read_matching(table, rows), list(table.key), "left_anti")
-        return self.append(table, rows)
+        key, stored = list(table.key), self.read_matching(table, rows, only=False)
+        return self.append(table, rows.dropDuplicates(key).join(stored, key, "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> Written:
         """Add ``rows`` to a partitioned table in place of the stored rows that :meth:`read_matching` finds for them.

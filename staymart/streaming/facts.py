@@ -7,7 +7,6 @@ or hotel is not there yet, it is skipped, and only a new delivery of that row ma
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.dates import date_key
@@ -34,13 +33,14 @@ LIVE_FACILITY_FACTS = Table(
 
 
 def _append_room_facts(draft: Draft, arrived: Extract) -> None:
-    draft.append_new(LIVE_ROOM_FACTS, SourceStar(arrived).room_facts)
+    stored = draft.read_matching(LIVE_ROOM_FACTS, arrived["booking_detail"], only=False)
+    draft.append(LIVE_ROOM_FACTS, SourceStar(arrived).room_facts.join(stored, list(LIVE_ROOM_FACTS.key), "left_anti"))
 
 
 def _upsert_facility_facts(draft: Draft, arrived: Extract) -> None:
     key = list(LIVE_FACILITY_FACTS.key)
     uses = arrived["guest_service"].withColumn("date_key", date_key("usage_date"))
-    stored = draft.read_matching(LIVE_FACILITY_FACTS, uses).select(*key, F.col("usage_date").alias("stored_use"))
+    stored = draft.read_matching(LIVE_FACILITY_FACTS, uses, only=False).selectExpr(*key, "usage_date AS stored_use")
     facts = SourceStar(arrived).facility_facts.join(stored, key, "left")
     draft.upsert(LIVE_FACILITY_FACTS, facts.where("stored_use IS NULL OR usage_date < stored_use"))
 

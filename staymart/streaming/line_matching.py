@@ -27,12 +27,12 @@ def _match_lines(draft: Draft, arrived: Extract) -> None:
     key = list(LINE_MATCHES.key)
     new_headers = draft.append_new(SEEN_HEADERS, arrived["booking"]).read()
     lines = arrived["booking_detail"]
-    new_lines = lines.dropDuplicates(key).join(draft.read_matching(LINE_MATCHES, lines), key, "left_anti")
+    new_lines = lines.dropDuplicates(key).join(draft.read_matching(LINE_MATCHES, lines, only=False), key, "left_anti")
     waiting = draft.read_matching(LINE_MATCHES, new_headers, on=["booking_id"])
     pending = new_lines.unionByName(waiting.select(*_LINES.columns))
 
     bookings = lines.select("booking_id").union(new_headers.select("booking_id"))
-    headers = draft.read_matching(SEEN_HEADERS, bookings).withColumnRenamed("entered_at", "header_at")
+    headers = draft.read_matching(SEEN_HEADERS, bookings, only=False).withColumnRenamed("entered_at", "header_at")
     in_time = F.expr(f"header_at BETWEEN entered_at - {TOLERANCE} AND entered_at + {TOLERANCE}")
     matches = lookup(pending, headers, ["booking_id"], "left").withColumns(
         {

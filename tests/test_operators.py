@@ -12,7 +12,7 @@ import pytest
 from staymart.operators.components import connected_components
 from staymart.operators.cooccurrence import item_pairs
 from staymart.operators.integrity import ForeignKey, orphan_counts
-from staymart.operators.intervals import with_overlaps
+from staymart.operators.intervals import overlapping
 from staymart.operators.keys import with_dense_keys
 from staymart.operators.ranking import with_ranks
 
@@ -59,12 +59,15 @@ def test_ranks_and_running_totals(frame, rng, descending):
 def test_overlaps(frame, rng):
     starts = [(rng.choice([1, 1, 2, 3]), rng.randrange(-50, 150)) for _ in range(150)]
     rows = [(n, key, start, start + rng.choice([1, 1, 2, 5, 40])) for n, (key, start) in enumerate(starts)]
-    measured = with_overlaps(frame("n key start stop", rows), "key").collect()
-    assert len(measured) == len(rows)
-    for row in measured:
-        own = set(range(row.start, row.stop))
-        common = [own & set(range(start, stop)) for n, key, start, stop in rows if key == row.key and n != row.n]
-        assert (row.overlaps, row.shared) == (sum(map(bool, common)), len(set().union(*common)))
+    rows += [(150, *rows[0][1:]), (151, 4, 0, 2), (152, 4, 2, 3), (153, 5, 0, 1), (154, 5, 0, 1)]
+    expected = []
+    for number, own_key, *ends in rows:
+        own = set(range(*ends))
+        common = [own & set(range(start, stop)) for n, key, start, stop in rows if key == own_key and n != number]
+        if any(common):
+            expected.append((number, sum(map(bool, common)), len(set().union(*common))))
+    found = overlapping(frame("n key start stop", rows), "key").select("n", "overlaps", "shared")
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_components_of_long_chains_hubs_and_random_edges(frame, rng):

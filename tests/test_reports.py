@@ -7,7 +7,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 from staymart.functions.formats import dollar_text, growth_text, number_text, rounded_ratio
-from staymart.functions.measures import ratio
+from staymart.functions.measures import MONEY, money_sum, ratio
 from staymart.reports.ancillary import CATEGORY_COLUMNS, report_ancillary, report_ancillary_display
 from staymart.reports.annual import report_annual_display
 from staymart.reports.charts import chart_annual_growth, chart_quarter_heatmap
@@ -82,6 +82,13 @@ def test_equal_fractions_give_equal_doubles(spark):
     assert {row[0] for row in spending.select(ratio("spend", "nights")).collect()} == {0.1}
 
 
+def test_money_sums_keep_every_cent_of_the_largest_totals(spark):
+    amounts = [Decimal(text) for text in ("9999999999999999.97", "0.01", "-0.29", "0.30")]
+    rows = literal_frame(spark, {"amount": MONEY}, [(amount,) for amount in amounts])
+    totals = rows.agg(money_sum("amount"), money_sum("amount", rows.amount < 0), money_sum("amount", rows.amount == 0))
+    assert tuple(totals.first()) == (sum(amounts), Decimal("-0.29"), 0)
+
+
 def test_annual_display(spark, source_dir):
     amounts = ("room_revenue", "facility_revenue", "total_revenue", "previous_revenue")
     expected = [

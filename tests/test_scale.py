@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.catalog import all_jobs
+from staymart.operators.intervals import overlapping
 from staymart.operators.joins import BROADCAST_ROWS, broadcast_if_few, counted, lookup
 from staymart.periods import RUN_DATE
 from staymart.plans.facts import FACILITY_FACT
@@ -69,6 +70,13 @@ def test_the_facts_of_a_hot_room_or_service_are_spread_over_tasks(spark, setting
         assert largest_task_share(star.described_facility_facts) < 0.1
 
 
+def test_equal_intervals_are_spread_over_tasks(spark, settings):
+    with settings(SMALL_TASKS):
+        rows = spark.range(90_000).selectExpr("id % 5000 AS key", "xxhash64(id) AS payload")
+        intervals = with_hot_key(rows, "key").selectExpr("*", "key % 7 AS start", "key % 5 + 7 AS stop")
+        assert largest_task_share(overlapping(intervals, "key")) < 0.1
+
+
 def test_only_tables_within_the_bound_are_broadcast(spark, settings, plan_of):
     rows = spark.range(10**9)
 

@@ -68,8 +68,9 @@ def test_an_upsert_rewrites_only_partitions_with_replaced_rows(store, notes):
     assert not after.extends(before, NOTES)
 
 
-def test_appending_new_keys_skips_stored_and_repeated_ones(store, notes):
-    with store.publishing() as draft:
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_appending_new_keys_skips_stored_and_repeated_ones(store, notes, settings, broadcast_limit):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), store.publishing() as draft:
         assert content(draft.append_new(NOTES, notes((1, "again"), (3, "d"), (3, "d"))).read()) == [(3, "d")]
         assert content(draft.read_matching(NOTES, notes((1, ""), (3, ""), (3, ""), (9, "")))) == [(1, "a"), (3, "d")]
         assert content(draft.read_matching(NOTES, notes())) == []

@@ -49,13 +49,16 @@ def deliveries(folder, feeds, parts):
 
 
 @pytest.mark.parametrize(("stream", "run"), STREAMS, ids=[stream.name for stream, _ in STREAMS])
-def test_shuffled_batches_with_a_replay_give_the_defined_result(spark, odd_dir, tmp_path, store_dir, stream, run):
+def test_shuffled_batches_with_a_replay_give_the_defined_result(
+    spark, settings, odd_dir, tmp_path, store_dir, stream, run
+):
     source_dir, store = str(tmp_path / "source"), TableStore(spark, store_dir)
     arrivals = deliveries(source_dir, stream.feeds, parts=3)
     next(arrivals)
     stream.catch_up(source_dir, store)
     next(arrivals)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+    as_a_large_batch = settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with as_a_large_batch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         StopsAfterPublishing(**vars(stream)).catch_up(source_dir, store)
     next(arrivals)
     assert_matches_definition(run(spark, source_dir, store_dir), run.__name__, odd_dir)
