@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 8192
-
 
 class DuplicateKeyError(ValueError):
     """A table holds a key more than once where it must identify a row."""
 
 
 def with_dense_keys(
-    rows: DataFrame, name: str, natural_key: str, *, first_key: int = 1, then_by: Sequence[str] = ()
+    rows: DataFrame, name: str, natural_key: str, *, most_rows: int, first_key: int = 1, then_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the column ``name``, which numbers the rows from ``first_key`` without gaps or repeats.
 
-    Rows are hashed by ``natural_key`` into a fixed number of buckets and numbered inside each; the
-    running total of the bucket sizes shifts every bucket into place. Nothing is sorted globally,
-    however the ids are distributed, and the keys depend on the values alone, so a task that is run
-    again hands out the same ones. Rows that share a natural key get keys that rise with ``then_by``.
+    Rows are hashed by ``natural_key`` into buckets and numbered inside each; the running total of the
+    bucket sizes shifts every bucket into place. The keys depend on the values alone, so a task that is
+    run again hands out the same ones. Rows that share a natural key get keys that rise with ``then_by``.
+
+    ``most_rows`` only sizes the work: both a bucket and the broadcast list of buckets hold about its
+    square root, which is a million entries for a trillion rows.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(natural_key), F.lit(KEY_BUCKETS)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(natural_key), F.lit(math.isqrt(most_rows) + 1)))
     rows_before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy("_bucket").count().select("_bucket", rows_before.alias("_offset"))
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key, *then_by))
@@ -35,8 +36,11 @@ def with_dense_keys(
     )
 
 
-def require_unique(rows: DataFrame, key: str, table_name: str) -> None:
-    """Raise :class:`DuplicateKeyError` if two of ``rows`` have the same ``key``."""
-    repeated = rows.groupBy(key).count().where("count > 1").orderBy(key).first()
+def count_unique(rows: DataFrame, key: str, table_name: str) -> int:
+    """The number of ``rows``. Raises :class:`DuplicateKeyError` if two of them have the same ``key``."""
+    is_repeated = F.col("count") > 1
+    measures = (F.count("*"), F.count_if(is_repeated), F.min(F.when(is_repeated, F.col(key))))
+    keys, repeated, example = rows.groupBy(key).count().agg(*measures).first()
     if repeated:
-        raise DuplicateKeyError(f"{table_name} repeats values of {key}, such as {repeated[key]}")
+        raise DuplicateKeyError(f"{table_name} repeats {repeated} value(s) of {key}, such as {example}")
+    return keys

@@ -1,6 +1,6 @@
 """Merge a source into a slowly changing dimension, by overwriting (type 1) or versioning (type 2).
 
-Each merge returns the dimension's whole new content with an ``action`` per row. None deletes:
+Each merge returns the known rows with an ``action`` each, and the rows to insert. None deletes:
 members that have left the source stay, because loaded facts still point at them. Both sides hold
 a natural key at most once, so the joins cannot be skewed.
 """
@@ -12,12 +12,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.keys import with_dense_keys
-
 KEEP, UPDATE, EXPIRE, INSERT = "keep", "update", "expire", "insert"
 
 OPEN_ENDED = date(9999, 12, 31)
@@ -45,6 +44,13 @@ class MergeRule:
         return F.col("_source").isNotNull() & any_differs
 
 
+class Merged(NamedTuple):
+    """The outcome of a merge. The ``new`` rows still need surrogate keys."""
+
+    known: DataFrame
+    new: DataFrame
+
+
 def is_current() -> Column:
     """Whether a version is its member's open one."""
     return F.col("current_flag") == "Y"
@@ -69,15 +75,12 @@ def overwrite_changed(target: DataFrame, source: DataFrame, rule: MergeRule) ->
     )
 
 
-def merge_overwriting(target: DataFrame, source: DataFrame, rule: MergeRule, next_key: int) -> DataFrame:
-    """Type 1 merge: overwrite changed members in place and key new ones from ``next_key``."""
-    new = source.join(target, rule.natural_key, "left_anti")
-    return overwrite_changed(target, source, rule).unionByName(_inserted(new, rule, next_key))
+def merge_overwriting(target: DataFrame, source: DataFrame, rule: MergeRule) -> Merged:
+    """Type 1 merge: overwrite changed members in place and insert new ones."""
+    return Merged(overwrite_changed(target, source, rule), source.join(target, rule.natural_key, "left_anti"))
 
 
-def merge_versioning(
-    target: DataFrame, source: DataFrame, rule: MergeRule, next_key: int, run_date: date
-) -> DataFrame:
+def merge_versioning(target: DataFrame, source: DataFrame, rule: MergeRule, run_date: date) -> Merged:
     """Type 2 merge: close changed members' versions the day before ``run_date`` and open new ones on it.
 
     A version that is replaced on its own first day covers no day at all, but stays for the facts that point at it.
@@ -95,14 +98,9 @@ def merge_versioning(
         .select(*target.columns, "action")
     )
     without_version = source.join(known.where(is_current()), rule.natural_key, "left_anti")
-    return known.unionByName(_inserted(open_versions(without_version, run_date), rule, next_key))
+    return Merged(known, open_versions(without_version, run_date))
 
 
 def _beside_source(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     incoming = source.select(rule.natural_key, F.struct(*rule.tracked).alias("_source"))
     return target.join(incoming, rule.natural_key, "left")
-
-
-def _inserted(members: DataFrame, rule: MergeRule, next_key: int) -> DataFrame:
-    keyed = with_dense_keys(members, rule.surrogate_key, rule.natural_key, first_key=next_key)
-    return keyed.withColumn("action", F.lit(INSERT))

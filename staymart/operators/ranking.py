@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.storage.scratch import checkpointed
+from staymart.storage.scratch import checkpointed_with
 
-BANDS_PER_DOUBLING = 4096
+USUAL_DOUBLINGS = 8
+"""Most values of a business measure lie within this many doublings of each other."""
 
 
 def with_ranks(
@@ -21,16 +23,17 @@ def with_ranks(
     ``summed``, by default ``value`` itself, over all rows that rank at least as well) and ``group_total``.
 
     A window would sort a whole group in one task. Here tied rows are first reduced to one, and the
-    distinct values are cut into bands about 0.02% wide. Each band is ranked on its own and shifted by
-    the totals of the bands before it, of which a group has a few hundred thousand at the very most.
+    distinct values are cut into bands of equal relative width. Each band is ranked on its own and shifted
+    by the totals of the bands before it. The number of bands grows with the square root of the rows.
     """
     # A struct is never null itself, so joining on it matches null group values too.
-    rows = checkpointed(rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *within)))
+    rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *within))
+    rows, found = checkpointed_with(rows, count=F.count("*"))
     ordered = F.desc if descending else F.asc
     levels = (
         rows.groupBy("_group", value)
         .agg(F.count("*").alias("_rows"), F.sum(summed or value).alias("_sum"))
-        .withColumn("_band", _band(F.col(value)))
+        .withColumn("_band", _band(F.col(value), math.isqrt(found["count"]) // USUAL_DOUBLINGS + 1))
     )
 
     group = Window.partitionBy("_group")
@@ -62,6 +65,6 @@ def with_ranks(
     return rows.join(standings, ["_group", value]).drop("_group")
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, bands_per_doubling: int) -> Column:
     """A whole number that never falls as ``value`` rises."""
-    return F.floor(F.signum(value) * F.log2(F.abs(value).cast("double") + 1) * BANDS_PER_DOUBLING)
+    return F.floor(F.signum(value) * F.log2(F.abs(value).cast("double") + 1) * bands_per_doubling)

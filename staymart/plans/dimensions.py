@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.text import NOT_AVAILABLE, full_name, or_label, unicode_upper
-from staymart.operators.keys import require_unique, with_dense_keys
+from staymart.operators.keys import count_unique, with_dense_keys
 from staymart.operators.merge import (
     EXPIRE,
     INSERT,
@@ -138,8 +138,8 @@ def spend_keys(draft: Draft, table: Table, count: int) -> None:
     draft.state.setdefault("next_key", {})[table.name] = next_key(draft, table) + count
 
 
-def replace_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> Written:
-    """Replace a dimension by ``rows`` under new surrogate keys, which rise with each member's versions.
+def replace_dimension(draft: Draft, dimension: Dimension, rows: DataFrame, most_rows: int) -> Written:
+    """Replace a dimension by ``rows``, of which there are up to ``most_rows``, under new surrogate keys.
 
     This is refused while the draft holds facts that point at the old keys.
     """
@@ -147,10 +147,7 @@ def replace_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> Wr
     for fact_table in FACT_TABLES:
         if rule.surrogate_key in fact_table.columns and draft.has_rows(fact_table):
             raise KeysInUseError(f"the facts in {fact_table.name} point at {table.name}; run an initial load instead")
-    then_by = ["expiry_date"] if dimension.keeps_history else []
-    first_key = next_key(draft, table)
-    keyed = with_dense_keys(rows, rule.surrogate_key, rule.natural_key, first_key=first_key, then_by=then_by)
-    written = draft.replace(table, keyed)
+    written = draft.replace(table, _with_next_keys(draft, dimension, rows, most_rows))
     spend_keys(draft, table, written.row_count)
     return written
 
@@ -158,10 +155,10 @@ def replace_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> Wr
 def load_dimension(draft: Draft, dimension: Dimension, extract: Extract) -> Written:
     """Replace a dimension by the source's members. A source that holds a natural key twice is refused."""
     members = dimension.members(extract)
-    require_unique(members, dimension.rule.natural_key, dimension.source)
+    member_count = count_unique(members, dimension.rule.natural_key, dimension.source)
     if dimension.keeps_history:
         members = open_versions(members, HISTORY_START)
-    return replace_dimension(draft, dimension, members)
+    return replace_dimension(draft, dimension, members, member_count)
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_date: date) -> Written:
@@ -172,11 +169,12 @@ def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_da
     """
     table, rule = dimension.table, dimension.rule
     source = dimension.cleanse(dimension.members(extract))
-    require_unique(source, rule.natural_key, dimension.source)
+    member_count = count_unique(source, rule.natural_key, dimension.source)
     if dimension.keeps_history:
-        merged = merge_versioning(draft.read(table), source, rule, next_key(draft, table), run_date)
+        known, new = merge_versioning(draft.read(table), source, rule, run_date)
     else:
-        merged = merge_overwriting(draft.read(table), source, rule, next_key(draft, table))
+        known, new = merge_overwriting(draft.read(table), source, rule)
+    merged = known.unionByName(_with_next_keys(draft, dimension, new, member_count).withColumn("action", F.lit(INSERT)))
     counts = {action: F.count_if(F.col("action") == action) for action in (INSERT, UPDATE, EXPIRE)}
     written = draft.replace(table.with_columns(action="string"), merged, **counts)
     spend_keys(draft, table, written.measured[INSERT])
@@ -241,6 +239,18 @@ def dim_room_scd2(
     return versions.select("room_key", *ROOM_VERSION_COLUMNS)
 
 
+def _with_next_keys(warehouse: Snapshot, dimension: Dimension, rows: DataFrame, most_rows: int) -> DataFrame:
+    """``rows`` under keys that the dimension has never used. They rise with each member's versions."""
+    return with_dense_keys(
+        rows,
+        dimension.rule.surrogate_key,
+        dimension.rule.natural_key,
+        most_rows=most_rows,
+        first_key=next_key(warehouse, dimension.table),
+        then_by=["expiry_date"] if dimension.keeps_history else [],
+    )
+
+
 def _load_alone(dimension: Dimension, extract: Extract, store: TableStore) -> DataFrame:
     with store.publishing() as draft:
         return load_dimension(draft, dimension, extract).read()

@@ -57,7 +57,7 @@ def dim_room_history(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     All versions get new keys, so this has to happen before room facts are loaded.
     """
-    versions = backdated_room_versions(Extract.current(spark, source_dir)["room_snapshot"])
+    snapshots = Extract.current(spark, source_dir)["room_snapshot"]
     with TableStore(spark, warehouse_dir).publishing() as draft:
-        written = replace_dimension(draft, ROOMS, versions)
+        written = replace_dimension(draft, ROOMS, backdated_room_versions(snapshots), most_rows=snapshots.count())
     return written.read().select("room_key", *ROOM_VERSION_COLUMNS)

@@ -56,8 +56,8 @@ def _upsert_guests(draft: Draft, arrived: Extract) -> None:
     )
     is_new = F.col("guest_key").isNull()
     latest, counted = checkpointed_with(latest, new=F.count_if(is_new))
-    first_key = next_key(draft, LIVE_GUESTS)
-    new = with_dense_keys(latest.where(is_new).drop("guest_key"), "guest_key", "guest_id", first_key=first_key)
+    new, first_key = latest.where(is_new).drop("guest_key"), next_key(draft, LIVE_GUESTS)
+    new = with_dense_keys(new, "guest_key", "guest_id", most_rows=counted["new"], first_key=first_key)
     draft.upsert(LIVE_GUESTS, latest.where(~is_new).unionByName(new))
     spend_keys(draft, LIVE_GUESTS, counted["new"])
 

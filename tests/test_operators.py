@@ -36,7 +36,8 @@ def rng():
 def test_dense_keys_have_no_gaps_and_ignore_partitioning(frame, rng):
     ids = frame("id", [(value,) for value in {-(2**63), 2**63 - 1, *(rng.getrandbits(40) for _ in range(20_000))}])
     first, second = (
-        dict(with_dense_keys(rows, "key", "id", first_key=2**33).collect()) for rows in (ids, ids.repartition(5))
+        dict(with_dense_keys(rows, "key", "id", most_rows=20_002, first_key=2**33).collect())
+        for rows in (ids, ids.repartition(5))
     )
     assert sorted(first) == list(range(2**33, 2**33 + ids.count()))
     assert first == second
