@@ -33,6 +33,7 @@ def predict_spend(stays: DataFrame, year: int) -> DataFrame:
     stays = stays.select("booking_id", "room_id", *PRIOR_STAYS, "year", "facility_amount", length)
     stays, overall = checkpointed_with(stays.where(F.col("year") <= year), mean=F.avg(F.when(is_training, spend)))
     mean = overall["mean"] or 0.0
+    # There are at most LONG_STAY + 1 lengths.
     by_length = stays.where(is_training).groupBy("length").agg(F.avg(spend).alias("usual"))
     stays = stays.join(F.broadcast(by_length), "length", "left").fillna({"usual": mean})
 

@@ -3,7 +3,7 @@
 Edges are rewired until every component is a star around its lowest node, by the alternating large-star
 and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). These need
 a number of passes that grows with the logarithm of the longest chain. Between passes each task also
-contracts the edges that it happens to hold, and finished stars leave the loop.
+merges the edges that it happens to hold, and finished stars leave the loop.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.where("node != root")
     finished = []
     while True:
-        links = checkpointed(_contract_partitions(links))
+        links = checkpointed(_merge_within_partitions(links))
         busy, counted = checkpointed_with(_busy_roots(links), roots=F.count("*"))
         if not counted["roots"]:
             return union_all([links, *finished])
@@ -58,16 +58,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup(links, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
+def _merge_within_partitions(links: DataFrame) -> DataFrame:
     """Replace the edges in each partition by stars. Any cut into partitions is valid, so Spark may size them."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not pairs:
             return
+        # Nodes are numbered by ascending id, and each starts as its own root.
         ids, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
         ends, roots = ends.reshape(2, -1), np.arange(len(ids))
         while ends.size:
+            # Hang each root under its lowest neighbour, flatten the trees, and keep the edges between trees.
             np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(roots, jumped := roots[roots]):
                 roots = jumped
@@ -76,4 +78,4 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         is_leaf = ids != ids[roots]
         yield pa.record_batch({"node": ids[is_leaf], "root": ids[roots][is_leaf]})
 
-    return links.hint("rebalance", "node").mapInArrow(contract, "node bigint, root bigint")
+    return links.hint("rebalance", "node").mapInArrow(stars, "node bigint, root bigint")

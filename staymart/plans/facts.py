@@ -62,8 +62,9 @@ def dated_uses(guest_service: DataFrame, span: DateRange) -> DataFrame:
 
 def price_lines(lines: DataFrame, bookings: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
     """Room facts: the lines of these ``bookings``, ``guests`` and ``rooms``, worth their nights at the room's price."""
+    booked = lookup(lines.join(bookings, "booking_id"), guests, ["guest_id"])
     return (
-        lookup(lookup(lines.join(bookings, "booking_id"), guests, ["guest_id"]), rooms, ["room_id"])
+        lookup(booked, rooms, ["room_id"])
         .withColumn("amount", money(F.col("duration_days") * F.col("price")))
         .withColumnRenamed("price", "room_price_per_night")
     )
@@ -136,13 +137,16 @@ def require_foreign_keys(warehouse: Snapshot, extract: Extract, added: Sequence[
 
     One pass counts the facts that do. Only if some are missing is each foreign key examined on its own.
     """
+    if not added:
+        return
     foreign_keys, intact = [], []
     for fact, written in added:
         rows = written.read()
         own = [*fact.keys_to_dimensions(rows, warehouse), fact.key_to_origin(rows, extract)]
         foreign_keys += own
         intact.append(intact_counts(own))
-    if added and union_all(intact).agg(F.sum("count")).first()[0] != sum(written.row_count for _, written in added):
+    (intact_rows,) = union_all(intact).agg(F.sum("count")).first()
+    if intact_rows != sum(written.row_count for _, written in added):
         broken = orphan_counts(foreign_keys).where("orphan_rows > 0").collect()
         raise BrokenForeignKeyError(
             "; ".join(f"{row.orphan_rows} row(s) of {row.child} match no {row.parent}" for row in broken)

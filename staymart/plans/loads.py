@@ -168,6 +168,7 @@ def subsequent_load(
     before = store.latest()
     entries = run_subsequent_load(Extract.current(spark, source_dir), store, run_date)
     steps = literal_frame(spark, _LOG_COLUMNS, ((number, *astuple(entry)) for number, entry in enumerate(entries, 1)))
+    # Both sides of these joins have one row per step or table.
     for name, warehouse in (("rows_before", before), ("rows_after", store.latest())):
         sizes = table_totals(warehouse, REFRESHED_TABLES).select("table_name", F.col("row_count").alias(name))
         steps = steps.join(F.broadcast(sizes), "table_name")

@@ -13,6 +13,7 @@ from staymart.plans.star import Star, open_star
 
 def annual_revenue(star: Star) -> DataFrame:
     """Facts and revenue of both kinds per year, against the nearest earlier year that has any."""
+    # The window needs no partitions: it sees one row per calendar year.
     previous = or_zero(F.lag("total_revenue").over(Window.orderBy("year")))
     return (
         star.revenue_by("year")

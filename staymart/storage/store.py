@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -37,6 +38,8 @@ class TableStore:
         apply_runtime_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, location or scratch_folder(spark, "store"))
+        # A written folder never changes, so its files need to be listed only once.
+        self._open = lru_cache(maxsize=64)(self._open_folders)
 
     def latest(self) -> Snapshot:
         """What a reader sees now. Version 0 has nothing but empty tables."""
@@ -65,9 +68,7 @@ class TableStore:
         """The rows in some folders of ``table``, optionally only those of some partitions."""
         if not folders:
             return literal_frame(self.spark, table.columns)
-        home = f"{self.folder.location}/{table.name}"
-        reader = self.spark.read.schema(schema_text({**table.columns, "write": "string"}))
-        rows = reader.option("basePath", home).parquet(*(f"{home}/{folder}" for folder in folders))
+        rows = self._open(table.name, schema_text({**table.columns, "write": "string"}), tuple(folders))
         if partitions is not None:
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
         return rows.selectExpr(*table.columns)
@@ -86,6 +87,11 @@ class TableStore:
         unused = [path for path in entries - needed - partly_needed if "=" in path.rpartition("/")[2]]
         return sorted(f"{self.folder.location}/{path}" for path in unused)
 
+    def _open_folders(self, table_name: str, schema: str, folders: Sequence[str]) -> DataFrame:
+        home = f"{self.folder.location}/{table_name}"
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders))
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a stream's many thousands."""
         present, absent = 0, 1

@@ -113,7 +113,8 @@ def test_reports_on_a_stored_warehouse_need_no_join(spark, odd_warehouse, plan_o
 
 def test_reports_on_the_source_read_only_the_columns_they_need(spark, odd_dir, plan_of):
     plan = plan_of(report_annual(spark, odd_dir))
-    assert not any(column in plan for column in ("email", "description", "payment_method", "entered_at"))
+    unused = ("email", "description", "payment_method", "checkout_date", "entered_at")
+    assert not any(column in plan for column in unused)
 
 
 def test_one_year_of_a_stored_warehouse_is_one_folder(spark, odd_warehouse, plan_of):
