@@ -47,16 +47,20 @@ class Field:
 
 
 def identifier(name: str, **rules) -> Field:
+    """A source id or a key."""
     return Field(name, "bigint", ID_DIGITS, **rules)
 
 
 def text(name: str, size: int, **rules) -> Field:
+    """A text of up to ``size`` characters."""
     return Field(name, "string", size, **rules)
 
 
 def price(name: str) -> Field:
+    """A single amount of money."""
     return Field(name, "decimal(10,2)")
 
 
 def flag(name: str) -> Field:
+    """A yes or no, as one letter."""
     return text(name, 1, allowed=("Y", "N"))

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from staymart.periods import DateRange
 
 
+def day_literal(day: date) -> Column:
+    """``day`` as a column. Plain ``lit`` fails before the year 1000, where one mistyped source date can lead."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def day_in(day: str, span: DateRange) -> Column:
+    """Whether a date is one of the days of ``span``."""
+    return F.col(day).between(day_literal(span.first), day_literal(span.last))
+
+
 def date_key(day: Column | str) -> Column:
     """The calendar's key for a day: the number YYYYMMDD."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
@@ -22,12 +32,12 @@ def day_of_key(key: str) -> Column:
 
 def by_end_of(moment: str, day: date) -> Column:
     """Whether a timestamp lies before the midnight that ends ``day``."""
-    return F.col(moment) < F.date_add(F.lit(day), 1).cast("timestamp_ntz")
+    return F.col(moment) < F.date_add(day_literal(day), 1).cast("timestamp_ntz")
 
 
 def during(moment: str, span: DateRange) -> Column:
     """Whether a timestamp falls on a day of ``span``. It compares the bare column, so a scan can apply it."""
-    return (F.col(moment) >= F.lit(span.first).cast("timestamp_ntz")) & by_end_of(moment, span.last)
+    return (F.col(moment) >= day_literal(span.first).cast("timestamp_ntz")) & by_end_of(moment, span.last)
 
 
 def quarter_start(year: str, quarter: str) -> Column:

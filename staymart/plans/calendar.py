@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import date_key
+from staymart.functions.dates import date_key, day_in, day_literal
 from staymart.periods import DateRange
 from staymart.plans.schema import DIM_DATE
 from staymart.storage.store import Draft, Snapshot, Written
@@ -54,7 +54,7 @@ def calendar_days(spark: SparkSession, span: DateRange) -> DataFrame:
     festival_names = F.create_map(*(F.lit(text) for festival in FESTIVALS for text in festival[:2]))
     holidays = [when for when, _, is_holiday in FESTIVALS if is_holiday]
     days = spark.range(0, span.days, 1, 1).select(
-        F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("full_date")
+        F.date_add(day_literal(span.first), F.col("id").cast("int")).alias("full_date")
     )
     return days.select(
         date_key(day).alias("date_key"),
@@ -94,7 +94,7 @@ def widen_calendar(draft: Draft, span: DateRange) -> Written:
     wanted = DateRange(min(covered.first, span.first), max(covered.last, span.last))
     draft.state["calendar"] = str(wanted)
     days = calendar_days(draft.store.spark, wanted)
-    return draft.append(DIM_DATE, days.where(~F.col("full_date").between(covered.first, covered.last)))
+    return draft.append(DIM_DATE, days.where(~day_in("full_date", covered)))
 
 
 def _flag(condition: Column) -> Column:

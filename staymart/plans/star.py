@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import day_of_key, during
+from staymart.functions.dates import day_in, day_of_key, during
 from staymart.functions.measures import money, money_sum
 from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import calendar_days, stored_span
@@ -66,12 +66,15 @@ class Star(ABC):
         """The same star with only the facts of ``period``. The others are left out before any shuffle."""
 
     def in_year(self, year: int) -> Star:
+        """Only the facts of ``year``."""
         return self.within(DateRange.of_years(year, year))
 
     def up_to(self, last_day: date) -> Star:
+        """Only the facts of ``last_day`` and before."""
         return self.within(DateRange(min(self.span.first, last_day), last_day))
 
     def up_to_year(self, year: int) -> Star:
+        """Only the facts of ``year`` and before."""
         return self.up_to(date(year, 12, 31))
 
     @property
@@ -197,7 +200,7 @@ class StoredStar(Star):
         facts = self.warehouse.read(fact_table).withColumn("day", day_of_key("date_key"))
         for period in self._periods:
             in_folders = F.col("year").between(period.first.year, period.last.year)
-            facts = facts.where(in_folders & F.col("day").between(period.first, period.last))
+            facts = facts.where(in_folders & day_in("day", period))
         return facts
 
 

@@ -31,6 +31,8 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class LogEntry:
+    """How many rows of which table a step inserted or changed."""
+
     step_name: str
     table_name: str
     rows_affected: int

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.dates import during
-from staymart.operators.joins import lookup
+from staymart.operators.joins import counted, lookup
 from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import stored_span
 from staymart.plans.schema import DIM_DATE
@@ -73,11 +73,11 @@ def _present(extract: Extract, table: str, parent: str | None = None) -> DataFra
 
 def _with_first_daily_use(guest_service: DataFrame) -> DataFrame:
     """The distinct uses, with the time of the ``first_use`` where guest, service and day have several."""
-    uses = guest_service.distinct().withColumn("day", F.to_date("usage_date"))
+    uses = guest_service.withColumn("day", F.to_date("usage_date"))
     grain = ["guest_id", "service_id", "day"]
+    days = uses.groupBy(*grain).agg(F.min("usage_date").alias("first_use"), F.max("usage_date").alias("last_use"))
     # Few days have a second use. Joining only those keeps this side small, and a busy day splittable.
-    busy_days = uses.groupBy(*grain).agg(F.min("usage_date").alias("first_use"), F.count("*").alias("uses"))
-    return lookup(uses, busy_days.where("uses > 1"), grain, "left")
+    return lookup(uses.distinct(), counted(days.where("first_use < last_use").drop("last_use")), grain, "left")
 
 
 def _explained(

@@ -67,12 +67,13 @@ def snapshot_dates(extract: Extract) -> list[date]:
     return sorted(row.snapshot_date for row in days.distinct().collect())
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream: files that appear in its folder are new rows."""
+def read_feed(spark: SparkSession, source_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """A table as a stream: files that appear in its folder are new rows.
+
+    A micro-batch takes files of up to ``batch_bytes`` in total, but at least one; the rest wait for the next.
+    """
     columns = extract_columns(name)
-    reader = spark.readStream.schema(schema_text(columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_text(columns)).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must name a folder; a pattern also matches a table that is a single file.
     return _empty_text_as_null(reader.parquet(f"{source_dir}/{{{name}.parquet}}"), columns)
 

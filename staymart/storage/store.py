@@ -113,9 +113,11 @@ class Snapshot:
     state: dict[str, Any]
 
     def read(self, table: Table) -> DataFrame:
+        """All rows of ``table`` in this version."""
         return self.store.scan(table, self._folders_of(table))
 
     def was_written(self, table: Table) -> bool:
+        """Whether any job has written ``table``, even without rows."""
         return table.name in self.folders
 
     def has_rows(self, table: Table) -> bool:

@@ -20,7 +20,11 @@ from staymart.sources.extract import Extract, read_feed
 from staymart.storage.store import Draft, Snapshot, TableStore
 from staymart.storage.table import Table
 
+BATCH_BYTES = 1 << 40
+"""A backlog is loaded a terabyte per feed at a time, so that a stop loses no more work than that."""
+
 MAX_FOLDERS_PER_PARTITION = 16
+"""A partition that batches have spread over more folders than this is written again as one."""
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,11 @@ class StreamJob:
     merge: Callable[[Draft, Extract], None]
 
     def start(
-        self, source_dir: str, store: TableStore, *, every: str | None = None, files_per_batch: int | None = None
+        self, source_dir: str, store: TableStore, *, every: str | None = None, batch_bytes: int = BATCH_BYTES
     ) -> StreamingQuery:
         """Resume from the store's progress. Poll at the interval ``every``, or stop once the feeds are drained."""
         stream = union_all(
-            read_feed(store.spark, source_dir, feed, files_per_batch).select(F.lit(feed).alias("feed"), *columns)
+            read_feed(store.spark, source_dir, feed, batch_bytes).select(F.lit(feed).alias("feed"), *columns)
             for feed, columns in self.feeds.items()
         )
         location = store.folder.location
@@ -53,9 +57,9 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, source_dir: str, store: TableStore, files_per_batch: int | None = None) -> Snapshot:
+    def catch_up(self, source_dir: str, store: TableStore, batch_bytes: int = BATCH_BYTES) -> Snapshot:
         """Load everything that has arrived and return the version that holds it."""
-        self.start(source_dir, store, files_per_batch=files_per_batch).awaitTermination()
+        self.start(source_dir, store, batch_bytes=batch_bytes).awaitTermination()
         return store.latest()
 
     def publish_batch(self, batch: DataFrame, source_dir: str, location: str) -> None:

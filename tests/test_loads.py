@@ -2,7 +2,7 @@
 
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark import TaskContext
@@ -31,6 +31,7 @@ from staymart.sources.extract import Extract
 from staymart.storage.store import TableStore
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.support.odd_source import SNAPSHOT_DATES
+from tests.support.source import write_source
 from tests.support.stops import stop_at
 
 pytestmark = pytest.mark.usefixtures("uncompiled")
@@ -187,6 +188,15 @@ def test_calendar_extension_only_appends_and_only_once(spark, odd_dir, loaded, s
     assert loaded.latest() == after
 
 
+def test_calendar_extension_reaches_a_mistyped_year(spark, tmp_path):
+    use = {"usage_date": datetime(999, 12, 31)}
+    source_dir = write_source(tmp_path, hotel=[{}], guest=[{}], service=[{}], guest_service=[use])
+    years = calendar_extension_backfill(spark, source_dir).orderBy("year").collect()
+    assert [row.year for row in years] == list(range(999, CALENDAR.first.year))
+    assert sum(row.days_added for row in years) == (CALENDAR.first - date(999, 1, 1)).days
+    assert years[0].facility_facts == 1
+
+
 def test_quarterly_totals_count_each_fact_once_across_refreshes_and_reloads(odd_dir, current, baseline):
     def refreshed_total():
         return sum(row.amount_after for row in refresh_quarterly_revenue(baseline).collect())

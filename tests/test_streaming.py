@@ -65,6 +65,14 @@ def test_shuffled_batches_with_a_replay_give_the_defined_result(
     assert store.latest().version == 4
 
 
+def test_a_backlog_larger_than_a_batch_is_loaded_whole(spark, odd_dir, tmp_path, store_dir):
+    stream, source_dir = takings.DAILY_HOTEL_REVENUE, str(tmp_path / "source")
+    parts = list(deliveries(source_dir, stream.feeds, parts=3))
+    loaded = stream.catch_up(source_dir, TableStore(spark, store_dir), batch_bytes=1)
+    assert loaded.version == len(parts)
+    assert_matches_definition(loaded.read(takings.DAILY_TAKINGS), "stream_daily_hotel_revenue", odd_dir)
+
+
 def test_a_batch_that_fails_half_way_publishes_nothing_and_is_not_lost(spark, odd_dir, store_dir):
     stream, store = takings.DAILY_HOTEL_REVENUE, TableStore(spark, store_dir)
 
