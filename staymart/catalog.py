@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import staymart
+JOB_PACKAGES = ("sources", "plans", "quality", "reports", "analytics", "models", "streaming")
 
 Job = Callable[..., DataFrame]
 J = TypeVar("J", bound=Job)
@@ -27,8 +27,9 @@ def job(function: J) -> J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library by name."""
-    for module in pkgutil.walk_packages(staymart.__path__, "staymart."):
-        if not module.name.endswith("__main__"):
+    """Every warehouse job by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"staymart.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

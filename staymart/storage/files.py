@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its file system spelled out."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toString()
+
     def names_in(self, path: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         folder = self._resolve(path)
@@ -32,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
         pending, target = self._resolve(f"{path}.{uuid4().hex}.pending"), self._resolve(path)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):

@@ -60,7 +60,7 @@ class TableStore:
         yield draft
         listing = json.dumps({"folders": draft.folders, "state": draft.state}, indent=1, sort_keys=True)
         try:
-            self.folder.create_text(_version_file(draft.version), listing)
+            self.folder.create(_version_file(draft.version), listing.encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has published {error}") from error
 
