@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,14 @@ class Tally(NamedTuple):
     counts: np.ndarray
     first_ids: np.ndarray | None
 
+    def places_of(self, keys: np.ndarray) -> np.ndarray:
+        """Where each of ``keys`` stands in this tally, or -1."""
+        return pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each of ``keys``; 1 for those that are not listed."""
+        return np.append(self.counts, 1)[self.places_of(keys)]
+
     def take(self, places: np.ndarray) -> Tally:
         return Tally(*(None if column is None else column[places] for column in self))
 

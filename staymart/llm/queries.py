@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.corpus import read_table
+from staymart.llm.decontamination import benchmark_copies
+from staymart.llm.html_extraction import extract_articles
 from staymart.llm.line_dedup import remove_repeated_lines
+from staymart.llm.mixing import Recipe, plan_mix, weights_in_turn
+from staymart.llm.near_dedup import near_duplicate_classes
 from staymart.llm.quality_classifier import fit_quality_model, with_statistics
 from staymart.llm.quality_rules import BASE_RULES, with_rule_verdicts
 from staymart.llm.substring_dedup import remove_repeated_passages
 from staymart.llm.token_counts import with_token_counts
-from staymart.storage.scratch import checkpointed
+from staymart.llm.warc import page_chunks, read_archives, record_index, write_archives
+from staymart.storage.scratch import checkpointed, scratch_folder
 
 QUALITY_THRESHOLD = 0.3
 FOLDS = 5
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+RECIPE = Recipe(weights_in_turn([5, 2, 1]), scale=1.5, max_epochs=2)
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -25,6 +31,17 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return edited.select("doc_id", "text", "n_removed_lines", F.size("removed_runs").alias("n_removed_runs"))
 
 
+def article_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(read_table(spark, corpus_dir, "pages"))
+
+
+def archived_records(spark: SparkSession, corpus_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write every page to WARC archives, by default in the shared scratch folder, and list what is read back."""
+    chunks = page_chunks(read_table(spark, corpus_dir, "pages"))
+    return record_index(read_archives(write_archives(chunks, archive_dir or scratch_folder(spark, "archives"))))
+
+
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's probability of being good. The labels of one fold are held out, for judging the model."""
     measured = checkpointed(with_statistics(_texts(spark, corpus_dir)).drop("text"))
@@ -38,6 +55,11 @@ def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return read_table(spark, corpus_dir, "labels").where(~_is_held_out())
 
 
+def leaked_items(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, verbatim or edited."""
+    return benchmark_copies(_texts(spark, corpus_dir), read_table(spark, corpus_dir, "benchmark"))
+
+
 def repeated_passage_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, and a digest of the words it keeps."""
     trimmed = remove_repeated_passages(_texts(spark, corpus_dir), window=13)
@@ -45,6 +67,11 @@ def repeated_passage_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def mix_usage(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words the mix by :data:`RECIPE` takes from every document."""
+    return plan_mix(read_table(spark, corpus_dir, "documents"), RECIPE).usage()
+
+
 def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's counts, whether it is too short or repetitive, and whether it keeps all rules for prose."""
     return with_rule_verdicts(_texts(spark, corpus_dir)).select(
@@ -60,6 +87,11 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document with its class of exact and near copies."""
+    return near_duplicate_classes(_texts(spark, corpus_dir))
+
+
 def token_lengths(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's length in bytes and tokens, and whether it exceeds the model's context."""
     counted = with_token_counts(_texts(spark, corpus_dir), TOKENIZER_FILE)

@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +42,7 @@ class _Level:
     def find(self, words: Words, answers: pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
         """The words at which a shared window starts and, at the judged level, the first document with each."""
         shared = self.census.shared(answers)
-        keys = self.census.keys(words.window_hashes(self.length))
-        places = pc.index_in(keys, pa.array(shared.keys)).fill_null(-1).to_numpy()
+        places = shared.places_of(self.census.keys(words.window_hashes(self.length)))
         starts = np.flatnonzero((places >= 0) & words.window_fits(self.length))
         return starts, shared.take(places[starts]).first_ids
 
