@@ -52,8 +52,8 @@ def fold(terms: Iterable[Term]) -> Pattern:
 
 @lru_cache(maxsize=1024)
 def generalize(one: Pattern, other: Pattern) -> Pattern:
-    """A pattern that matches all that either does. Groups are spelled out twice, so that folding finds them again."""
-    left, right = ([term for group in pattern for term in group * min(len(group), 2)] for pattern in (one, other))
+    """A pattern that matches all that either does."""
+    left, right = _spelled_out(one, other), _spelled_out(other, one)
     alignment = SequenceMatcher(None, [term.kind for term in left], [term.kind for term in right], autojunk=False)
     merged: list[Term] = []
     for outcome, left_start, left_end, right_start, right_end in alignment.get_opcodes():
@@ -65,6 +65,18 @@ def generalize(one: Pattern, other: Pattern) -> Pattern:
     return fold(merged)
 
 
+def _spelled_out(pattern: Pattern, other: Pattern) -> list[Term]:
+    """The terms of ``pattern`` with each group twice, so that folding finds it again.
+
+    Single terms that ``other`` has in a group count as one round of that group.
+    """
+    their_groups = {term.kind: group for group in other if group[1:] for term in group}
+    terms: list[Term] = []
+    for as_group, run in groupby(pattern, lambda group: group if group[1:] else their_groups.get(group[0].kind)):
+        terms += [term for group in run for term in group] * (2 if as_group else 1)
+    return terms
+
+
 def _repeated_group(terms: Sequence[Term]) -> tuple[Term, ...]:
     """One round of the group that ``terms`` go through. A kind that some round lacks is optional."""
     by_kind: dict[str, list[Term]] = {}
