@@ -58,6 +58,12 @@ def keyed(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(document_key(*also).alias("key"), F.struct("*").alias("doc"))
 
 
+def doc_columns(docs: DataFrame, *results: str) -> list[Column]:
+    """The columns of ``docs`` out of the struct ``doc``, and the columns ``results``, which replace their namesakes."""
+    carried = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
+    return list((carried | {name: F.col(name) for name in results}).values())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

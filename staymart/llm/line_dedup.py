@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.corpus import WHITE_SPACE, document_key, keyed, let
+from staymart.llm.corpus import WHITE_SPACE, doc_columns, document_key, keyed, let
 from staymart.operators.joins import lookup
 from staymart.storage.scratch import checkpointed
 
@@ -36,8 +36,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     runs = _repeated_runs(marks, min_lines).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     text = F.col("doc.text")
     deleted = F.when(F.isnull("runs"), F.array()).otherwise(_lines_in(text, F.col("runs")))
-    edited = let(deleted, lambda lines: _without_lines(F.col("doc"), text, lines))
-    return keyed(docs).join(runs, "key", "left").select(F.inline(F.array(edited)))
+    edit = let(deleted, lambda lines: _without_lines(text, lines))
+    edited = keyed(docs).join(runs, "key", "left").select("doc", F.inline(F.array(edit)))
+    return edited.select(doc_columns(docs, "text", "n_removed_lines", "removed_runs"))
 
 
 def _trimmed_lines(text: Column) -> Column:
@@ -67,8 +68,8 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
 
 def _repeated_runs(marks: DataFrame, window: int) -> DataFrame:
     """Overlapping pieces of all later runs: ``key``, and ``first`` and ``last`` among its lines that are not blank."""
-    earliest = marks.groupBy("fingerprint").agg(F.min(F.struct("place", "around")).alias("origin"), F.count("*"))
-    shared = earliest.where(F.col("count(1)") > 1).select("fingerprint", "origin")
+    origin = F.min(F.struct("place", "around")).alias("origin")
+    shared = marks.groupBy("fingerprint").agg(origin, F.count("*").alias("places")).where("places > 1")
     matches = lookup(marks, shared, ["fingerprint"]).select(
         "place",
         "around",
@@ -119,7 +120,7 @@ def _lines_in(text: Column, runs: Column) -> Column:
     return let(F.array_compact(numbers_if_filled), covered)
 
 
-def _without_lines(doc: Column, text: Column, deleted: Column) -> Column:
+def _without_lines(text: Column, deleted: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
@@ -127,8 +128,8 @@ def _without_lines(doc: Column, text: Column, deleted: Column) -> Column:
     firsts = F.array_except(deleted, F.transform(deleted, lambda number: number + 1))
     lasts = F.array_except(deleted, F.transform(deleted, lambda number: number - 1))
     runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first_line"), last.alias("last_line")))
-    return (
-        doc.withField("text", F.when(F.size(deleted) > 0, let(F.split(text, "\n"), rejoined)).otherwise(text))
-        .withField("n_removed_lines", F.size(deleted).cast("bigint"))
-        .withField("removed_runs", runs)
+    return F.struct(
+        F.when(F.size(deleted) > 0, let(F.split(text, "\n"), rejoined)).otherwise(text).alias("text"),
+        F.size(deleted).cast("bigint").alias("n_removed_lines"),
+        runs.alias("removed_runs"),
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.corpus import WHITE_SPACE, let, or_empty, words_of
+from staymart.llm.corpus import WHITE_SPACE, doc_columns, let, or_empty, words_of
 
 COUNTS = (
     "n_words",
@@ -86,13 +86,14 @@ def with_rule_verdicts(
     def verdict(counts: Column) -> Column:
         names = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules)).cast("array<string>")
         broken = F.array_compact(names)
-        return counts.withField("broken_rules", broken).withField("kept", F.size(broken) == 0)
+        measured = (counts[name].alias(name) for name in COUNTS)
+        return F.struct(*measured, broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
 
     text = or_empty("text")
     judged = let(let(words_of(text), lambda words: _counts(text, words, stop_words)), verdict)
     # Unlike selecting the fields one by one, inline evaluates the struct once, also under a later filter.
-    carried = F.struct("*").dropFields(*COUNTS, "broken_rules", "kept").alias("_carried")
-    return docs.select(carried, F.inline(F.array(judged))).select("_carried.*", *COUNTS, "broken_rules", "kept")
+    verdicts = docs.select(F.struct("*").alias("doc"), F.inline(F.array(judged)))
+    return verdicts.select(doc_columns(docs, *COUNTS, "broken_rules", "kept"))
 
 
 def _counts(text: Column, words: Column, stop_words: Collection[str]) -> Column:
