@@ -103,7 +103,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     shares = split_among_shards(sources, found["count"], shards, recipe.seed)
     sources = broadcast_if_few(sources, found["count"])
     documents = sized.join(sources, "source")
-    drawn = _drawn_blocks(shares.join(sources, "source_no"), recipe.seed)
+    # The tree grows from one row, so Spark would take its draws for small enough to broadcast.
+    drawn = _drawn_blocks(shares.hint("merge").join(sources, "source_no"), recipe.seed).hint("merge")
     lot = F.xxhash64("order", "shard").alias("lot")
     placed = _streams(documents, recipe).join(drawn, ["source_no", "block"])
     return Mix(documents, placed.select("key", "twin", "shard", lot))
