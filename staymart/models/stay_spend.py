@@ -18,8 +18,8 @@ from staymart.periods import LAST_FULL_YEAR
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed_with
 
-LONG_STAY = 15
-"""Stays of this many nights or more are rare and share one usual spend."""
+BANDS_PER_DOUBLING = 3
+"""Stays share a usual spend per day in bands of length, which widen as long stays get rarer but never end."""
 
 PRIOR_STAYS = {"hotel_id": 20, "guest_id": 10}
 """After this many average stays, a hotel's or guest's own record counts as much as the prior factor of 1."""
@@ -29,13 +29,19 @@ def predict_spend(stays: DataFrame, year: int) -> DataFrame:
     """The ``stays`` of ``year`` with a ``predicted_amount``, learned from the ``facility_amount`` of earlier ones."""
     is_training = F.col("year") < year
     spend = F.greatest(F.col("facility_amount").cast("double"), F.lit(0.0))
-    length = F.greatest(F.least("duration_days", F.lit(LONG_STAY)), F.lit(0)).alias("length")
-    stays = stays.select("booking_id", "room_id", *PRIOR_STAYS, "year", "facility_amount", length)
-    stays, overall = checkpointed_with(stays.where(F.col("year") <= year), mean=F.avg(F.when(is_training, spend)))
-    mean = overall["mean"] or 0.0
-    # There are at most LONG_STAY + 1 lengths.
-    by_length = stays.where(is_training).groupBy("length").agg(F.avg(spend).alias("usual"))
-    stays = stays.join(F.broadcast(by_length), "length", "left").fillna({"usual": mean})
+    days = (F.greatest("duration_days", F.lit(0)) + 1.0).alias("days")
+    band = F.floor(F.log2(days) * BANDS_PER_DOUBLING).alias("band")
+    stays = stays.select("booking_id", "room_id", *PRIOR_STAYS, "year", "facility_amount", days, band)
+    stays, overall = checkpointed_with(
+        stays.where(F.col("year") <= year),
+        spend=F.avg(F.when(is_training, spend)),
+        days=F.avg(F.when(is_training, F.col("days"))),
+    )
+    mean = overall["spend"] or 0.0
+    # Even the longest stay that an integer can state leaves fewer than a hundred bands.
+    by_band = stays.where(is_training).groupBy("band").agg((F.sum(spend) / F.sum("days")).alias("per_day"))
+    usual = F.col("days") * F.coalesce("per_day", F.lit(mean / (overall["days"] or 1)))
+    stays = stays.join(F.broadcast(by_band), "band", "left").withColumn("usual", usual)
 
     predicted = stays.where(~is_training).withColumn("predicted_amount", F.col("usual"))
     for key, prior_stays in PRIOR_STAYS.items():

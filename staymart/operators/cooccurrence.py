@@ -21,20 +21,16 @@ def item_pairs(holdings: DataFrame, owner: str, item: str, items_per_shelf: int
     """
     held, seen = checkpointed_with(holdings.select(owner, item).distinct(), items=F.approx_count_distinct(item))
     shelves = max(1, math.ceil(seen["items"] / items_per_shelf))
-    sets = held.groupBy(owner, F.pmod(F.xxhash64(item), F.lit(shelves))).agg(
-        F.sort_array(F.collect_list(item)).alias("set_a")
-    )
-    if shelves == 1:
-        set_pairs = sets.withColumn("set_b", F.col("set_a"))
-    else:
-        set_pairs = sets.join(sets.select(owner, F.col("set_a").alias("set_b")), owner)
+    sets = held.groupBy(owner, F.pmod(F.xxhash64(item), F.lit(shelves))).agg(F.sort_array(F.collect_list(item)))
+    set_pairs = sets.toDF(owner, "shelf_a", "set_a").join(sets.toDF(owner, "shelf_b", "set_b"), owner)
     together = (
-        set_pairs.groupBy("set_a", "set_b")
+        set_pairs.where("shelf_a <= shelf_b")
+        .groupBy("set_a", "set_b", F.expr("shelf_a < shelf_b AS are_apart"))
         .count()
-        .select(F.explode("set_a").alias("item_a"), "set_b", "count")
-        .select("item_a", F.explode("set_b").alias("item_b"), "count")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        .withColumn("one", F.explode("set_a"))
+        .withColumn("other", F.explode("set_b"))
+        .where("are_apart OR one < other")
+        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
         .agg(F.sum("count").alias("owners_both"))
     )
     owners = held.groupBy(item).count()

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -178,6 +180,31 @@ def test_recommendations_equal_scoring_every_service(spark, source_dir):
         assert [scores[pick["service_id"]] for pick in picks[guest]] == pytest.approx(best)
 
 
+def test_the_spend_of_held_out_stays_changes_no_prediction_and_no_length_is_capped(spark, tmp_path):
+    stays = [(YEAR - 1, 2), (YEAR - 1, 20), (YEAR, 2), (YEAR, 20), (YEAR, 180)]
+    checkins = [datetime(year, number, 1) for number, (year, _) in enumerate(stays, 1)]
+
+    def predictions(later_spend):
+        source_dir = write_source(
+            tmp_path / str(later_spend),
+            **{name: [{}] for name in ("hotel", "guest", "room", "service")},
+            booking=[{"booking_id": number} for number in range(len(stays))],
+            booking_detail=[
+                {"booking_id": number, "checkin_date": checkins[number], "duration_days": nights}
+                for number, (_, nights) in enumerate(stays)
+            ],
+            guest_service=[
+                {"usage_date": day, "total_amount": Decimal(later_spend if day.year == YEAR else 42)}
+                for day in checkins
+            ],
+        )
+        rows = stay_spend_model(spark, source_dir).orderBy("booking_id").collect()
+        assert {row.facility_amount for row in rows} == {later_spend}
+        return [row.predicted_amount for row in rows]
+
+    assert predictions(1) == predictions(9000) == pytest.approx([42, 42, 181 * 84 / 24])
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [(hotel_revenue_forecast, "actual_revenue"), (guest_return_model, "returned"), (facility_recommendations, "")],
