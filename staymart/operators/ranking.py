@@ -21,19 +21,36 @@ def with_ranks(
 
     Adds ``rank`` (ties share one and leave a gap), ``group_size``, ``running_total`` (the sum of
     ``summed``, by default ``value`` itself, over all rows that rank at least as well) and ``group_total``.
+    """
+    rows, found = checkpointed_with(rows, count=F.count("*"))
+    return with_standings(rows, standings(rows, found["count"], value, within, descending, summed), value, within)
+
+
+def with_standings(rows: DataFrame, ranked: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add to each row what :func:`standings` has ``ranked`` for its group and value."""
+    return _with_group(rows, within).join(ranked, ["_group", value]).drop("_group")
+
+
+def standings(
+    rows: DataFrame,
+    most_rows: int,
+    value: str,
+    within: Sequence[str] = (),
+    descending: bool = True,
+    summed: str | None = None,
+) -> DataFrame:
+    """The columns of :func:`with_ranks` for each distinct value of up to ``most_rows`` rows that are cheap to read.
 
     A window would sort a whole group in one task. Here tied rows are first reduced to one, and the
     distinct values are cut into bands of equal relative width. Each band is ranked on its own and shifted
     by the totals of the bands before it. The number of bands grows with the square root of the rows.
     """
-    # A struct is never null itself, so joining on it matches null group values too.
-    rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *within))
-    rows, found = checkpointed_with(rows, count=F.count("*"))
     ordered = F.desc if descending else F.asc
     levels = (
-        rows.groupBy("_group", value)
+        _with_group(rows, within)
+        .groupBy("_group", value)
         .agg(F.count("*").alias("_rows"), F.sum(summed or value).alias("_sum"))
-        .withColumn("_band", _band(F.col(value), math.isqrt(found["count"]) // USUAL_DOUBLINGS + 1))
+        .withColumn("_band", _band(F.col(value), math.isqrt(most_rows) // USUAL_DOUBLINGS + 1))
     )
 
     group = Window.partitionBy("_group")
@@ -50,7 +67,7 @@ def with_ranks(
 
     up_to_value = Window.partitionBy("_group", "_band").orderBy(ordered(value))
     rows_ahead = F.sum("_rows").over(up_to_value) - F.col("_rows")
-    standings = (
+    return (
         levels.withColumns({"_rows": rows_ahead, "_sum": F.sum("_sum").over(up_to_value)})
         .join(shifts, ["_group", "_band"])
         .select(
@@ -62,7 +79,11 @@ def with_ranks(
             "group_total",
         )
     )
-    return rows.join(standings, ["_group", value]).drop("_group")
+
+
+def _with_group(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A struct is never null itself, so joining on it matches null group values too."""
+    return rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *within))
 
 
 def _band(value: Column, bands_per_doubling: int) -> Column:

@@ -9,7 +9,7 @@ from staymart.catalog import job
 from staymart.functions.formats import dollar_text, rounded_ratio
 from staymart.functions.measures import money, money_sum, ratio, year_before
 from staymart.functions.text import or_label
-from staymart.operators.ranking import with_ranks
+from staymart.operators.ranking import standings, with_standings
 from staymart.operators.sets import union_all
 from staymart.plans.star import Star, open_star
 from staymart.storage.scratch import checkpointed_with
@@ -38,46 +38,49 @@ def hotel_years(star: Star) -> DataFrame:
     )
 
 
-def rank_among_peers(totals: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Rank the :func:`hotel_years` that sold nights by ``spend_per_night``, within year and rating."""
+def rated_hotel_years(star: Star) -> tuple[DataFrame, dict[str, int]]:
+    """The :func:`hotel_years` with their hotel and ``spend_per_night``, computed once; their ``count`` and ``uses``."""
     rated = (
-        totals.where("room_nights > 0")
+        hotel_years(star)
         .withColumn("spend", money(F.expr(" + ".join(CATEGORY_COLUMNS))))
         .withColumn("spend_per_night", ratio("spend", "room_nights"))
-        .join(hotels, "hotel_id")
+        .join(star.hotels.select("hotel_id", "city", "country", "rating"), "hotel_id")
     )
-    ranked = with_ranks(rated, "spend_per_night", within=("year", "rating"))
-    return ranked.withColumns({"peer_rank": F.col("rank").cast("int"), "peer_count": F.col("group_size")})
+    return checkpointed_with(rated, count=F.count("*"), uses=F.sum("facility_facts"))
 
 
-def latest_hotel_years(star: Star) -> DataFrame:
-    """The :func:`hotel_years` of the latest year with a facility fact.
+def rank_among_peers(rated: DataFrame, most_rows: int, overall: bool = False) -> DataFrame:
+    """Rank the :func:`rated_hotel_years` that sold nights by falling ``spend_per_night``, within year and rating.
 
-    That is nearly always the calendar's last year, so the other years are read only if it has none.
+    ``overall`` adds ``sort_rank``, the rank among all of them by rising spend.
     """
-    totals, found = checkpointed_with(hotel_years(star.in_year(star.span.last.year)), uses=F.sum("facility_facts"))
-    if found["uses"]:
-        return totals
-    (year,) = star.facility_facts.agg(F.max("year")).first()
-    return totals.limit(0) if year is None else hotel_years(star.in_year(year))
+    sold, value, peers = rated.where("room_nights > 0"), "spend_per_night", ("year", "rating")
+    ranked = with_standings(sold, standings(sold, most_rows, value, peers), value, peers)
+    ranked = ranked.selectExpr(*sold.columns, "int(rank) AS peer_rank", "group_size AS peer_count")
+    if overall:
+        rising = standings(sold, most_rows, value, descending=False)
+        ranked = with_standings(ranked, rising, value).withColumnRenamed("rank", "sort_rank")
+    return ranked
 
 
-def peer_ranking(star: Star, year: int | None = None) -> DataFrame:
-    """One year's peer ranking, with each hotel's place as ``peer_rank_text``: '4.0 Star: 2 of 13'.
+def peer_ranking(star: Star, year: int | None = None, overall: bool = False) -> DataFrame:
+    """One year's :func:`rank_among_peers`, with each hotel's place as ``peer_rank_text``: '4.0 Star: 2 of 13'.
 
-    The year defaults to the latest with a facility fact.
+    The year defaults to the latest with a facility fact. That is nearly always the calendar's last year, so the
+    other years are read only if it has none.
     """
-    totals = latest_hotel_years(star) if year is None else hotel_years(star.in_year(year))
-    hotels = star.hotels.select("hotel_id", "city", "country", "rating")
+    rated, found = rated_hotel_years(star.in_year(year or star.span.last.year))
+    if year is None and not found["uses"]:
+        (year,) = star.facility_facts.agg(F.max("year")).first()
+        rated, found = (rated.limit(0), found) if year is None else rated_hotel_years(star.in_year(year))
     rating = or_label(F.col("rating").cast("string"), "")
     place = F.format_string("%s Star: %s of %s", rating, "peer_rank", "peer_count")
-    return rank_among_peers(totals, hotels).withColumn("peer_rank_text", place)
+    return rank_among_peers(rated, found["count"], overall).withColumn("peer_rank_text", place)
 
 
-@job
-def report_ancillary(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """Hotels ranked by facility spend per room night among their rating peers, by default for the latest year."""
-    return peer_ranking(open_star(spark, folder), year).select(
+def ancillary_ranking(star: Star, year: int | None = None) -> DataFrame:
+    """The figures of one year's :func:`peer_ranking`."""
+    return peer_ranking(star, year).select(
         "hotel_id",
         "year",
         "city",
@@ -91,6 +94,12 @@ def report_ancillary(spark: SparkSession, folder: str, year: int | None = None)
     )
 
 
+@job
+def report_ancillary(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Hotels ranked by facility spend per room night among their rating peers, by default for the latest year."""
+    return ancillary_ranking(open_star(spark, folder), year)
+
+
 @job
 def report_ancillary_display(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """The peer ranking for print: unrated hotels first, then by falling rating and spend per night."""
@@ -116,9 +125,9 @@ def report_ancillary_display(spark: SparkSession, folder: str, year: int | None
 @job
 def ancillary_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's peer rank in every year, and the places that it gained on the calendar year before."""
-    star = open_star(spark, folder)
+    rated, found = rated_hotel_years(open_star(spark, folder))
     last_rank = year_before("peer_rank", Window.partitionBy("hotel_id").orderBy("year"))
-    return rank_among_peers(hotel_years(star), star.hotels.select("hotel_id", "rating")).select(
+    return rank_among_peers(rated, found["count"]).select(
         "hotel_id",
         "year",
         "rating",
