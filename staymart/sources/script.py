@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.fields import Field
+from staymart.operators.joins import lookup
+from staymart.operators.keys import with_dense_keys
 from staymart.operators.sets import union_all
 from staymart.session import apply_runtime_defaults
 from staymart.sources.extract import Extract
@@ -158,23 +160,49 @@ def insert_statement(table: SourceTable) -> Column:
 
 
 def insert_statements(extract: Extract, tables: Sequence[SourceTable]) -> DataFrame:
-    """Every row of ``tables`` as a statement: ``table_name`` and ``line_text``."""
-    return union_all(
-        extract[table.name].select(F.lit(table.name).alias("table_name"), insert_statement(table).alias("line_text"))
-        for table in tables
-    )
+    """Every row of ``tables`` as a numbered statement: ``line_id``, ``table_name``, ``line_text`` and ``loss``.
+
+    ``loss`` says what the format cannot carry: a row's 'time_of_day', or a 'same_day_row' altogether, whose key differs
+    from an earlier row's only by the time. The earliest comes first, so it is the one that a load keeps, just as the
+    warehouse does. Text with a line break is refused.
+    """
+    parts, first_line = [], 1
+    for table in tables:
+        rows = extract[table.name]
+        moments = [name for name, kind in table.columns.items() if kind == "timestamp_ntz"]
+        timed_key = [name for name in table.key if name in moments]
+        rows = rows.withColumn("key", F.struct(*(F.to_date(name) if name in moments else name for name in table.key)))
+        losses = [F.when(F.col(name) > F.to_date(name).cast("timestamp_ntz"), "time_of_day") for name in moments]
+        for name in timed_key:
+            rows = lookup(rows, rows.groupBy("key").agg(F.min(name).alias(f"first_{name}")), ["key"])
+            losses.insert(0, F.when(F.col(name) > F.col(f"first_{name}"), "same_day_row"))
+        lines = rows.select(
+            "key",
+            *timed_key,
+            F.lit(table.name).alias("table_name"),
+            _single_line(insert_statement(table)).alias("line_text"),
+            F.coalesce(*losses, F.lit(None).cast("string")).alias("loss"),
+        )
+        count = extract[table.name].count()
+        numbered = with_dense_keys(lines, "line_id", "key", most_rows=count, first_key=first_line, then_by=timed_key)
+        parts.append(numbered.drop("key", *timed_key))
+        first_line += count
+    return union_all(parts)
+
+
+def _single_line(text: Column) -> Column:
+    refusal = F.raise_error(F.concat(F.lit("a script line cannot hold a line break: "), text))
+    return F.when(text.rlike(r"[\r\n]"), refusal).otherwise(text)
 
 
 def write_script(extract: Extract, tables: Sequence[SourceTable], folder: str) -> None:
-    """Write ``tables`` as a script to a new folder of text files. Text with a line break is refused."""
-    text = F.col("line_text")
-    refusal = F.raise_error(F.concat(F.lit("a script line cannot hold a line break: "), text))
-    insert_statements(extract, tables).select(F.when(text.rlike(r"[\r\n]"), refusal).otherwise(text)).write.text(folder)
+    """Write the :func:`insert_statements` of ``tables``, in their order, to a new folder of text files."""
+    insert_statements(extract, tables).orderBy("line_id").select("line_text").write.text(folder)
 
 
 @job
 def insert_script_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current source tables as INSERT statements, for seeding another copy of the booking database."""
+    """The current source tables as an INSERT script, for seeding another copy of the booking database."""
     return insert_statements(Extract.current(spark, source_dir), EXTRACTED_TABLES)
 
 
