@@ -41,11 +41,11 @@ def approx_distinct_guests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
     """The median and tail of the days from payment to check-in, per quarter, over prepaid stays."""
     quantiles = F.percentile_approx("lead_days", list(LEAD_TIME_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        stays_with_lead_time(open_star(spark, folder))
+        stays_with_lead_time(open_star(spark, folder, source_dir))
         .where(is_prepaid())
         .groupBy("year", "quarter")
         .agg(F.count("*").alias("stays"), *(quantiles[i].alias(name) for i, name in enumerate(LEAD_TIME_QUANTILES)))

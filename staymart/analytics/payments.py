@@ -16,7 +16,7 @@ from staymart.reports.quarterly import is_prepaid, stays_with_lead_time
 
 
 @job
-def prepayment_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def prepayment_revenue_bridge(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
     """Room revenue per year and payment method, split into prepaid and other, with the median lead time.
 
     The whole adds up to the annual report and the prepaid part to the quarterly one.
@@ -24,7 +24,7 @@ def prepayment_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     group = ("year", "payment_method")
     # One pass gives a row per booking, to be counted, and a histogram of lead times for an exact median.
     parts = (
-        stays_with_lead_time(open_star(spark, folder))
+        stays_with_lead_time(open_star(spark, folder, source_dir))
         .withColumn("payment_method", or_label("payment_method", UNKNOWN))
         .groupingSets([(*group, "booking_id"), (*group, "lead_days")], *group, "booking_id", "lead_days")
         .agg(F.count("*").alias("stays"), money_sum("amount").alias("amount"))
@@ -40,7 +40,9 @@ def prepayment_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def booking_pace(spark: SparkSession, folder: str, days_before: Sequence[int] = (0, 7, 30, 90, 180)) -> DataFrame:
+def booking_pace(
+    spark: SparkSession, folder: str, days_before: Sequence[int] = (0, 7, 30, 90, 180), source_dir: str | None = None
+) -> DataFrame:
     """How much of each quarter's room revenue was already paid at set points before it began, against last year."""
     days_ahead = F.col("days_ahead")
     readings = [
@@ -53,7 +55,7 @@ def booking_pace(spark: SparkSession, folder: str, days_before: Sequence[int] =
     ]
     same_reading = Window.partitionBy("quarter", "days_before").orderBy("year")
     return (
-        stays_with_lead_time(open_star(spark, folder))
+        stays_with_lead_time(open_star(spark, folder, source_dir))
         .withColumn("days_ahead", F.datediff(quarter_start("year", "quarter"), "payment_date"))
         .groupBy("year", "quarter")
         .agg(F.array(*readings).alias("readings"), money_sum("amount").alias("final_revenue"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.storage.scratch import checkpointed_with
@@ -13,18 +13,14 @@ BROADCAST_ROWS = 500_000
 """So many rows of a few short columns take some tens of megabytes on every executor."""
 
 
-def can_broadcast(spark: SparkSession, most_rows: int) -> bool:
-    """Whether so many short rows are few enough to broadcast, and the session has not turned broadcasts off."""
-    return most_rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
 def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
     """Mark ``table``, which has short rows and at most ``most_rows`` of them, for broadcast if that bound allows.
 
     Spark overestimates derived tables, and learns their size only once the other side is already being shuffled.
-    Beyond the bound, the choice of join stays with Spark.
+    Beyond the bound, or if the session has turned broadcasts off, the choice of join stays with Spark.
     """
-    return F.broadcast(table) if can_broadcast(table.sparkSession, most_rows) else table
+    is_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table if is_off or most_rows > BROADCAST_ROWS else F.broadcast(table)
 
 
 def counted(table: DataFrame) -> DataFrame:

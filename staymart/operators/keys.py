@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 class DuplicateKeyError(ValueError):
     """A table holds a key more than once where it must identify a row."""
 
+    def __init__(self, table_name: str, key: str, repeated: int, example: object) -> None:
+        super().__init__(f"{table_name} repeats {repeated} value(s) of {key}, such as {example}")
+
 
 def with_dense_keys(
     rows: DataFrame, name: str, natural_key: str, *, most_rows: int, first_key: int = 1, then_by: Sequence[str] = ()
@@ -42,5 +45,5 @@ def count_unique(rows: DataFrame, key: str, table_name: str) -> int:
     measures = (F.count("*"), F.count_if(is_repeated), F.min(F.when(is_repeated, F.col(key))))
     keys, repeated, example = rows.groupBy(key).count().agg(*measures).first()
     if repeated:
-        raise DuplicateKeyError(f"{table_name} repeats {repeated} value(s) of {key}, such as {example}")
+        raise DuplicateKeyError(table_name, key, repeated, example)
     return keys

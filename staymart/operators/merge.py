@@ -2,7 +2,7 @@
 
 Each merge returns the known rows with an ``action`` each, and the rows to insert. None deletes:
 members that have left the source stay, because loaded facts still point at them. Both sides hold
-a natural key at most once, so the joins cannot be skewed.
+a natural key at most once, so the join cannot be skewed.
 """
 
 from __future__ import annotations
@@ -63,44 +63,47 @@ def open_versions(members: DataFrame, effective: date) -> DataFrame:
     )
 
 
-def overwrite_changed(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target's members; those that changed take all tracked attributes from the source, even nulls."""
-    updated = F.col("action") == UPDATE
-    values = {name: F.when(updated, F.col(f"_source.{name}")).otherwise(F.col(name)) for name in rule.tracked}
-    return (
-        _beside_source(target, source, rule)
-        .withColumn("action", F.when(rule.has_changed(), UPDATE).otherwise(KEEP))
-        .withColumns(values)
-        .select(*target.columns, "action")
-    )
+def pair_with_source(members: DataFrame, source: DataFrame, rule: MergeRule, on_change: str) -> DataFrame:
+    """The one join of a merge: a row per natural key of either side, with the ``action`` that it calls for.
+
+    That is ``on_change`` for a changed member. ``copies`` counts the key's source rows, and is null without any.
+    """
+    attributes = F.struct(*(name for name in source.columns if name != rule.natural_key))
+    incoming = source.groupBy(rule.natural_key).agg(F.first(attributes).alias("_source"), F.count("*").alias("copies"))
+    paired = members.withColumn("_is_known", F.lit(True)).join(incoming, rule.natural_key, "full")
+    action = F.when(F.isnull("_is_known"), INSERT).when(rule.has_changed(), on_change).otherwise(KEEP)
+    return paired.withColumn("action", action).drop("_is_known")
 
 
-def merge_overwriting(target: DataFrame, source: DataFrame, rule: MergeRule) -> Merged:
-    """Type 1 merge: overwrite changed members in place and insert new ones."""
-    return Merged(overwrite_changed(target, source, rule), source.join(target, rule.natural_key, "left_anti"))
+def merge_overwriting(paired: DataFrame, rule: MergeRule) -> Merged:
+    """Type 1 merge: members to ``UPDATE`` take all tracked attributes from the source, even nulls."""
+    updated = F.col("action") == UPDATE
+    values = {name: F.when(updated, F.col(f"_source.{name}")).otherwise(F.col(name)) for name in rule.tracked}
+    return Merged(_known(paired.withColumns(values)), _from_source(paired, rule, INSERT))
 
 
-def merge_versioning(target: DataFrame, source: DataFrame, rule: MergeRule, run_date: date) -> Merged:
-    """Type 2 merge: close changed members' versions the day before ``run_date`` and open new ones on it.
+def merge_versioning(paired: DataFrame, rule: MergeRule, run_date: date) -> Merged:
+    """Type 2 merge of open versions: close those to ``EXPIRE`` the day before ``run_date`` and open new ones on it.
 
     A version that is replaced on its own first day covers no day at all, but stays for the facts that point at it.
     """
     expired = F.col("action") == EXPIRE
-    known = (
-        _beside_source(target, source, rule)
-        .withColumn("action", F.when(is_current() & rule.has_changed(), EXPIRE).otherwise(KEEP))
-        .withColumns(
-            {
-                "expiry_date": F.when(expired, run_date - timedelta(days=1)).otherwise(F.col("expiry_date")),
-                "current_flag": F.when(expired, "N").otherwise(F.col("current_flag")),
-            }
-        )
-        .select(*target.columns, "action")
-    )
-    without_version = source.join(known.where(is_current()), rule.natural_key, "left_anti")
-    return Merged(known, open_versions(without_version, run_date))
+    closing = {
+        "expiry_date": F.when(expired, run_date - timedelta(days=1)).otherwise(F.col("expiry_date")),
+        "current_flag": F.when(expired, "N").otherwise(F.col("current_flag")),
+    }
+    new = open_versions(_from_source(paired, rule, INSERT, EXPIRE), run_date)
+    return Merged(_known(paired.withColumns(closing)), new)
+
+
+def overwrite_changed(members: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The ``members`` as a type 1 merge of ``source`` leaves them."""
+    return merge_overwriting(pair_with_source(members, source, rule, UPDATE), rule).known
+
+
+def _known(paired: DataFrame) -> DataFrame:
+    return paired.where(F.col("action") != INSERT).drop("_source", "copies")
 
 
-def _beside_source(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    incoming = source.select(rule.natural_key, F.struct(*rule.tracked).alias("_source"))
-    return target.join(incoming, rule.natural_key, "left")
+def _from_source(paired: DataFrame, rule: MergeRule, *actions: str) -> DataFrame:
+    return paired.where(F.col("action").isin(*actions)).select(rule.natural_key, "_source.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.dates import date_key, day_in, day_literal
 from staymart.periods import DateRange
-from staymart.plans.schema import DIM_DATE
+from staymart.plans.schema import DIM_DATE, NotLoadedError
 from staymart.storage.store import Draft, Snapshot, Written
 
 # The festivals of every year as month and day, name, and whether the day counts as a holiday.
@@ -39,10 +39,6 @@ SUNDAY, SATURDAY = 1, 7
 NAME_WIDTH = 9
 
 
-class NotLoadedError(RuntimeError):
-    """The job needs a warehouse that an initial load has filled."""
-
-
 def calendar_days(spark: SparkSession, span: DateRange) -> DataFrame:
     """One row per day of ``span`` with the attributes that reports group by.
 

@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.text import NOT_AVAILABLE, full_name, or_label, unicode_upper
-from staymart.operators.keys import count_unique, with_dense_keys
+from staymart.operators.keys import DuplicateKeyError, count_unique, with_dense_keys
 from staymart.operators.merge import (
     EXPIRE,
     INSERT,
+    KEEP,
     UPDATE,
     MergeRule,
     is_current,
     merge_overwriting,
     merge_versioning,
     open_versions,
+    pair_with_source,
 )
 from staymart.periods import BASELINE_DATE, RUN_DATE
 from staymart.plans.schema import DIM_FACILITY, DIM_GUEST, DIM_HOTEL, DIM_ROOM, FACT_TABLES
+from staymart.plans.steps import LogEntry, load_stage
 from staymart.sources.extract import Extract
+from staymart.storage.scratch import checkpointed_with
 from staymart.storage.store import Draft, Snapshot, TableStore, Written
 from staymart.storage.table import Table
 
@@ -161,24 +165,45 @@ def load_dimension(draft: Draft, dimension: Dimension, extract: Extract) -> Writ
     return replace_dimension(draft, dimension, members, member_count)
 
 
-def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_date: date) -> Written:
-    """Merge the cleansed source into a stored dimension.
+@dataclass(frozen=True)
+class MergeOutcome:
+    """A merged dimension's ``rows`` with the ``action`` taken on each, and how many there are of each kind."""
+
+    dimension: Dimension
+    rows: DataFrame
+    inserted: int
+    updated: int
+    expired: int
+
+    @property
+    def log_entries(self) -> list[LogEntry]:
+        counts = {"expire": self.expired, "insert": self.inserted}
+        if not self.dimension.keeps_history:
+            counts = {"merge": self.inserted + self.updated}
+        return [LogEntry(f"{self.dimension.name}_{step}", self.dimension.table.name, counts[step]) for step in counts]
+
+
+def merge_dimension(draft: Draft, dimension: Dimension, extract: Extract, run_date: date) -> MergeOutcome:
+    """Merge the cleansed source into a stored dimension, whose files are written again only if a row in them changes.
 
-    The result has the dimension's rows with the ``action`` taken on each, and measures how many
-    were inserted, updated and expired. A source that holds a natural key twice is refused.
+    A source that holds a natural key twice is refused, and so is a run date before an open version began.
     """
     table, rule = dimension.table, dimension.rule
-    source = dimension.cleanse(dimension.members(extract))
-    member_count = count_unique(source, rule.natural_key, dimension.source)
+    paired, counts = _compare_with_source(draft, dimension, extract, run_date)
     if dimension.keeps_history:
-        known, new = merge_versioning(draft.read(table), source, rule, run_date)
+        known, new = merge_versioning(paired, rule, run_date)
+        known = known.unionByName(draft.read(table).where(~is_current()).withColumn("action", F.lit(KEEP)))
     else:
-        known, new = merge_overwriting(draft.read(table), source, rule)
-    merged = known.unionByName(_with_next_keys(draft, dimension, new, member_count).withColumn("action", F.lit(INSERT)))
-    counts = {action: F.count_if(F.col("action") == action) for action in (INSERT, UPDATE, EXPIRE)}
-    written = draft.replace(table.with_columns(action="string"), merged, **counts)
-    spend_keys(draft, table, written.measured[INSERT])
-    return written
+        known, new = merge_overwriting(paired, rule)
+    inserted = counts[INSERT] + counts[EXPIRE]
+    new = _with_next_keys(draft, dimension, new, inserted).withColumn("action", F.lit(INSERT))
+    rows = known.unionByName(new).select(*table.columns, "action")
+    if counts[UPDATE] or counts[EXPIRE]:
+        draft.replace(table, rows)
+    elif inserted:
+        draft.append(table, new)
+    spend_keys(draft, table, inserted)
+    return MergeOutcome(dimension, rows, inserted, counts[UPDATE], counts[EXPIRE])
 
 
 @job
@@ -251,15 +276,40 @@ def _with_next_keys(warehouse: Snapshot, dimension: Dimension, rows: DataFrame,
     )
 
 
+def _compare_with_source(
+    warehouse: Snapshot, dimension: Dimension, extract: Extract, run_date: date
+) -> tuple[DataFrame, dict[str, int]]:
+    """Pair members and source once, counting the actions and looking for reasons to refuse in the same pass."""
+    rule, source = dimension.rule, dimension.cleanse(dimension.members(extract))
+    on_change = EXPIRE if dimension.keeps_history else UPDATE
+    is_repeated = F.col("copies") > 1
+    paired, found = checkpointed_with(
+        pair_with_source(dimension.current_members(warehouse), source, rule, on_change),
+        repeated=F.count_if(is_repeated),
+        example=F.min(F.when(is_repeated, F.col(rule.natural_key))),
+        newest=F.max("effective_date" if dimension.keeps_history else F.lit(run_date)),
+        **{action: F.count_if(F.col("action") == action) for action in (INSERT, UPDATE, EXPIRE)},
+    )
+    if found["repeated"]:
+        raise DuplicateKeyError(dimension.source, rule.natural_key, found["repeated"], found["example"])
+    if found["newest"] and run_date < found["newest"]:
+        raise ValueError(f"run date {run_date} lies before a {dimension.name} version that began on {found['newest']}")
+    return paired, found
+
+
 def _load_alone(dimension: Dimension, extract: Extract, store: TableStore) -> DataFrame:
-    with store.publishing() as draft:
-        return load_dimension(draft, dimension, extract).read()
+    step = f"{dimension.name}_load"
+    with load_stage(store, step) as (draft, log):
+        written = load_dimension(draft, dimension, extract)
+        log.append(LogEntry.of(step, written))
+    return written.read()
 
 
 def _merge_alone(dimension: Dimension, source_dir: str, store: TableStore, run_date: date = RUN_DATE) -> DataFrame:
     """Merge the current source into one dimension, which starts from the baseline if it was never loaded."""
     if not store.latest().was_written(dimension.table):
-        with store.publishing() as draft:
-            load_dimension(draft, dimension, Extract.as_of(store.spark, source_dir, BASELINE_DATE))
-    with store.publishing() as draft:
-        return merge_dimension(draft, dimension, Extract.current(store.spark, source_dir), run_date).read()
+        _load_alone(dimension, Extract.as_of(store.spark, source_dir, BASELINE_DATE), store)
+    with load_stage(store, f"{dimension.name}_merge", run_date) as (draft, log):
+        outcome = merge_dimension(draft, dimension, Extract.current(store.spark, source_dir), run_date)
+        log += outcome.log_entries
+    return outcome.rows

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
-from staymart.periods import BASELINE_DATE, RUN_DATE
+from staymart.periods import RUN_DATE
 from staymart.plans.facts import FACILITY_FACT, ROOM_FACT, Fact
-from staymart.plans.loads import run_fact_load, run_subsequent_load
+from staymart.plans.loads import fill_from_baseline, run_fact_load, run_subsequent_load
 from staymart.plans.schema import DIM_ROOM
 from staymart.sources.extract import Extract
 from staymart.storage.store import Snapshot, TableStore
@@ -67,7 +67,6 @@ def _reloaded(fact: Fact, source_dir: str, store: TableStore) -> DataFrame:
 
 def _appended(fact: Fact, source_dir: str, store: TableStore, run_date: date) -> Snapshot:
     """Refresh one fact and its dimensions. A fact that was never loaded starts from the baseline."""
-    if not store.latest().was_written(fact.table):
-        run_fact_load(Extract.as_of(store.spark, source_dir, BASELINE_DATE), store, fact, BASELINE_DATE)
+    fill_from_baseline(source_dir, store, [*fact.dimension_tables, fact.table])
     run_subsequent_load(Extract.current(store.spark, source_dir), store, run_date, facts=[fact])
     return store.latest()

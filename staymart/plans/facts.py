@@ -76,28 +76,49 @@ def price_uses(uses: DataFrame, guests: DataFrame, services: DataFrame) -> DataF
     return facts.withColumnRenamed("service_price", "unit_price")
 
 
-def _new_room_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
-    """Loaded lines are dropped first, in the partitions that removed their copies; only new ones are looked up."""
+def _unloaded_lines(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    """Loaded lines are dropped in the partitions that removed their copies, so only new ones are looked up."""
     lines = dated_lines(extract["booking_detail"], stored_span(warehouse))
-    new = lines.join(warehouse.read(FACT_BOOKING_ROOM), list(BOOKING_DETAIL.key), "left_anti")
-    return price_lines(new, extract["booking"], _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, ROOMS))
+    return lines.join(warehouse.read(FACT_BOOKING_ROOM), list(BOOKING_DETAIL.key), "left_anti")
 
 
-def _new_facility_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
+def _unloaded_uses(warehouse: Snapshot, extract: Extract) -> DataFrame:
     uses = dated_uses(extract["guest_service"], stored_span(warehouse))
     loaded = warehouse.read(FACT_FACILITY_BOOKING).withColumn("day", day_of_key("date_key"))
-    new = uses.join(loaded, ["guest_id", "service_id", "day"], "left_anti")
-    return price_uses(new, _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, FACILITIES))
+    return uses.join(loaded, ["guest_id", "service_id", "day"], "left_anti")
+
+
+def _new_room_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    guests, rooms = _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, ROOMS)
+    return price_lines(_unloaded_lines(warehouse, extract), extract["booking"], guests, rooms)
+
+
+def _new_facility_facts(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    guests, services = _keys(warehouse, GUESTS), _keyed_with_hotel(warehouse, extract, FACILITIES)
+    return price_uses(_unloaded_uses(warehouse, extract), guests, services)
+
+
+def _room_candidates(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    lines = _unloaded_lines(warehouse, extract).join(extract["booking"], "booking_id", "left_semi")
+    return lines.join(extract["room"], "room_id").withColumn("amount", money(F.col("duration_days") * F.col("price")))
+
+
+def _facility_candidates(warehouse: Snapshot, extract: Extract) -> DataFrame:
+    return _unloaded_uses(warehouse, extract).join(extract["service"], "service_id", "left_semi")
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table, the dimensions and source table that it points at, and how its missing rows are found."""
+    """A fact table, the dimensions and source table that it points at, and how its missing rows are found.
+
+    ``find_candidates`` gives all source rows that the table lacks, ``find_new`` those whose dimensions are loaded.
+    """
 
     name: str
     table: Table
     dimensions: tuple[Dimension, ...]
     origin: SourceTable
+    find_candidates: Callable[[Snapshot, Extract], DataFrame]
     find_new: Callable[[Snapshot, Extract], DataFrame]
 
     @property
@@ -119,8 +140,10 @@ class Fact:
         return ForeignKey(rows, parent_rows, parent.key, labels, is_coarse=follows_room_or_service)
 
 
-ROOM_FACT = Fact("room", FACT_BOOKING_ROOM, (GUESTS, HOTELS, ROOMS), BOOKING_DETAIL, _new_room_facts)
-FACILITY_FACT = Fact("facility", FACT_FACILITY_BOOKING, (GUESTS, HOTELS, FACILITIES), SERVICE, _new_facility_facts)
+ROOM_FACT = Fact("room", FACT_BOOKING_ROOM, (GUESTS, HOTELS, ROOMS), BOOKING_DETAIL, _room_candidates, _new_room_facts)
+FACILITY_FACT = Fact(
+    "facility", FACT_FACILITY_BOOKING, (GUESTS, HOTELS, FACILITIES), SERVICE, _facility_candidates, _new_facility_facts
+)
 FACTS = (ROOM_FACT, FACILITY_FACT)
 
 

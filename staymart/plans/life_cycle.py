@@ -1,17 +1,49 @@
-"""The whole life cycle in one job: INSERT script, source tables, star, verification and annual report."""
+"""Whole cycles in one job: from a source, through the warehouse and its verification, to the reports."""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalog import job
-from staymart.plans.loads import run_initial_load
+from staymart.functions.measures import MONEY
+from staymart.operators.sets import union_all
+from staymart.periods import RUN_DATE
+from staymart.plans.loads import baseline_warehouse, run_initial_load, run_subsequent_load
 from staymart.plans.script_load import loaded_extract, run_script_load
 from staymart.plans.star import StoredStar
+from staymart.plans.steps import LogEntry, load_stage, run_steps
 from staymart.quality.verification import VERIFICATION, verification_checks
+from staymart.reports.ancillary import CATEGORY_COLUMNS, ancillary_ranking
 from staymart.reports.annual import annual_revenue
+from staymart.reports.quarterly import quarterly_revenue
+from staymart.sources.extract import Extract
 from staymart.sources.script import read_script
 from staymart.storage.store import TableStore
+from staymart.storage.table import Table
+
+_REPORT_KEYS = {"annual": ("year",), "quarterly": ("year", "quarter"), "ancillary": ("hotel_id",)}
+
+# Which of each report's columns stand in the common summary.
+_HEADLINES = {
+    "annual": ("total_revenue AS revenue", "growth_pct"),
+    "quarterly": (
+        "quarter",
+        "room_revenue AS revenue",
+        "revenue_yoy_pct AS growth_pct",
+        "avg_lead_days",
+        "quarter_rank AS place",
+    ),
+    "ancillary": (
+        "hotel_id",
+        "rating",
+        f"CAST({' + '.join(CATEGORY_COLUMNS)} AS {MONEY}) AS revenue",
+        "spend_per_night",
+        "peer_rank AS place",
+    ),
+}
 
 
 def run_life_cycle(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -19,12 +51,55 @@ def run_life_cycle(lines: DataFrame, store: TableStore) -> DataFrame:
     run_script_load(lines, store)
     source = loaded_extract(store.latest())
     run_initial_load(source, store)
-    with store.publishing() as draft:
-        draft.replace(VERIFICATION, verification_checks(source, draft).repartition(1))
+    publish_verification(source, store, RUN_DATE)
     return annual_revenue(StoredStar(store.latest()))
 
 
+def publish_verification(source: Extract, store: TableStore, run_date: date) -> None:
+    """Store the warehouse's verification beside it. A failed check is a result, not an error."""
+    with load_stage(store, "verification", run_date) as (draft, log):
+        checks = verification_checks(source, draft).repartition(1)
+        log.append(LogEntry.of("verification", draft.replace(VERIFICATION, checks)))
+
+
+def publish_reports(source: Extract, store: TableStore, run_date: date, year: int | None) -> dict[str, DataFrame]:
+    """Replace the three stored management reports, as ``report_NAME``, and return them by name."""
+    with load_stage(store, "reports", run_date) as (draft, log):
+        star, with_live_payments = StoredStar(draft), StoredStar(draft, source["booking"])
+        reports = {
+            "annual": annual_revenue(star),
+            "quarterly": quarterly_revenue(with_live_payments),
+            "ancillary": ancillary_ranking(star, year),
+        }
+        tables = {name: Table(f"report_{name}", dict(reports[name].dtypes), key) for name, key in _REPORT_KEYS.items()}
+        steps = {f"{name}_report": partial(draft.replace, tables[name], rows) for name, rows in reports.items()}
+        written = run_steps(store.spark, steps)
+        log += [LogEntry.of(*step) for step in written.items()]
+    return {name: report.read() for name, report in zip(reports, written.values())}
+
+
 @job
 def script_to_annual_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Facts, revenue and growth per year of the booking database that the source's INSERT script fills."""
     return run_life_cycle(read_script(spark, source_dir), TableStore(spark, warehouse_dir))
+
+
+@job
+def refresh_to_reports(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    year: int | None = None,
+) -> DataFrame:
+    """The recurring cycle: refresh the warehouse, verify it, publish the three reports and list their headline figures.
+
+    ``year`` is that of the ancillary report, by default the latest with a facility fact.
+    """
+    store, source = baseline_warehouse(spark, source_dir, warehouse_dir), Extract.current(spark, source_dir)
+    run_subsequent_load(source, store, run_date)
+    publish_verification(source, store, run_date)
+    reports = publish_reports(source, store, run_date, year)
+    summary = union_all(reports[name].selectExpr(f"'{name}' AS report", "year", *_HEADLINES[name]) for name in reports)
+    figures = ("revenue", "growth_pct", "avg_lead_days", "spend_per_night", "place")
+    return summary.select("report", "year", "quarter", "hotel_id", "rating", *figures)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 from functools import partial
@@ -12,46 +12,68 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.measures import money, money_sum
-from staymart.operators.merge import EXPIRE, INSERT, UPDATE
 from staymart.operators.sets import union_all
 from staymart.periods import BASELINE_DATE, CALENDAR, RUN_DATE, DateRange
-from staymart.plans.calendar import load_calendar, stored_span
-from staymart.plans.dimensions import DIMENSIONS, Dimension, load_dimension, merge_dimension
+from staymart.plans.calendar import load_calendar
+from staymart.plans.dimensions import DIMENSIONS, Dimension, MergeOutcome, load_dimension, merge_dimension
 from staymart.plans.facts import FACTS, Fact, append_facts, require_foreign_keys
-from staymart.plans.schema import DIM_DATE, FACT_TABLES, REFRESHED_TABLES, STAR_TABLES
-from staymart.plans.steps import LogEntry, StepHook, record, recorded_log, run_steps
+from staymart.plans.schema import DIM_DATE, FACT_TABLES, REFRESHED_TABLES, STAR_TABLES, require_loaded
+from staymart.plans.steps import LogEntry, StepHook, load_stage, read_log, run_steps
 from staymart.session import literal_frame
 from staymart.sources.extract import Extract
-from staymart.storage.store import Draft, Snapshot, TableStore, Written
+from staymart.sources.schema import TABLES
+from staymart.storage.store import Draft, Snapshot, TableStore
 from staymart.storage.table import Table
 
 _LOG_COLUMNS = {"step_no": "int", "step_name": "string", "table_name": "string", "rows_affected": "bigint"}
 
 
+class StaleDimensionError(ValueError):
+    """A stored dimension lacks members of the source, whose facts a full load would lose."""
+
+
 def run_initial_load(
     extract: Extract,
     store: TableStore,
     span: DateRange = CALENDAR,
     run_date: date = RUN_DATE,
     hook: StepHook | None = None,
+    tables: Sequence[Table] = STAR_TABLES,
 ) -> list[LogEntry]:
-    """Replace all seven star tables from ``extract``. They are published together, or not at all."""
-    with store.publishing() as draft:
-        for table in FACT_TABLES:
-            draft.clear(table)
-        entries = load_dimensions(draft, extract, DIMENSIONS, span, hook)
-        entries += append_validated_facts(draft, extract, FACTS, run_date, hook)
-        draft.state["completed_runs"] = {run_date.isoformat(): draft.version}
-        return record(draft, entries)
+    """Replace star ``tables``, by default all seven, from ``extract``. They are published together, or not at all."""
+    facts = [fact for fact in FACTS if fact.table in tables]
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables]
+    with load_stage(store, "initial_load", run_date) as (draft, log):
+        for fact in facts:
+            draft.clear(fact.table)
+        log += load_dimensions(draft, extract, dimensions, span if DIM_DATE in tables else None, hook)
+        log += append_validated_facts(draft, extract, facts, run_date, hook)
+        if len(facts) == len(FACTS):
+            draft.state["completed_runs"] = {run_date.isoformat(): draft.version}
+    return log
 
 
 def run_fact_load(extract: Extract, store: TableStore, fact: Fact, run_date: date = RUN_DATE) -> list[LogEntry]:
-    """Replace one fact table. Those of its dimensions that were never loaded are loaded first."""
-    with store.publishing() as draft:
-        missing = [dimension for dimension in fact.dimensions if not draft.was_written(dimension.table)]
-        entries = load_dimensions(draft, extract, missing, None if draft.was_written(DIM_DATE) else CALENDAR)
-        draft.clear(fact.table)
-        return record(draft, entries + append_validated_facts(draft, extract, [fact], run_date))
+    """Replace one fact table by the rows that a fresh warehouse would have. Missing dimensions are loaded first.
+
+    Stored dimensions stay as they are, so one that lacks members of the source is refused.
+    """
+    warehouse = store.latest()
+    stored = [dimension for dimension in fact.dimensions if warehouse.was_written(dimension.table)]
+    for each in stored:
+        if count := each.members(extract).join(each.current_members(warehouse), each.rule.natural_key, "anti").count():
+            raise StaleDimensionError(f"{each.table.name} lacks {count} source row(s); refresh the dimensions first")
+
+    def without_departed(name: str) -> DataFrame:
+        """Stored dimensions keep members that have left the source, but these make no new facts."""
+        rows = extract[name]
+        for field in TABLES[name].foreign_keys:
+            if field.parent in (dimension.source for dimension in stored):
+                rows = rows.join(extract[field.parent], field.name, "left_semi")
+        return rows
+
+    tables = [fact.table, *(table for table in fact.dimension_tables if not warehouse.was_written(table))]
+    return run_initial_load(Extract(extract.spark, without_departed), store, run_date=run_date, tables=tables)
 
 
 def run_subsequent_load(
@@ -66,16 +88,42 @@ def run_subsequent_load(
     Each stage is published whole or not at all, and finds its work by comparing the source with what
     is stored. A run that stopped anywhere is therefore recovered by running it again.
     """
-    _require_loaded_before(store.latest(), run_date)
+    require_loaded(store.latest(), *(fact.table for fact in facts))
     dimensions = [dimension for dimension in DIMENSIONS if any(dimension in fact.dimensions for fact in facts)]
-    with store.publishing() as draft:
-        merges = {f"{each.name}_merge": partial(merge_dimension, draft, each, extract, run_date) for each in dimensions}
-        results = zip(dimensions, run_steps(store.spark, merges, hook).values())
-        entries = record(draft, (entry for result in results for entry in _merge_entries(*result)))
-    with store.publishing() as draft:
-        entries += record(draft, append_validated_facts(draft, extract, facts, run_date, hook))
+    merges = run_dimension_stage(extract, store, run_date, dimensions, hook)
+    entries = [entry for merge in merges for entry in merge.log_entries]
+    return entries + run_fact_stage(extract, store, run_date, facts, hook)
+
+
+def run_dimension_stage(
+    extract: Extract,
+    store: TableStore,
+    run_date: date = RUN_DATE,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    hook: StepHook | None = None,
+) -> list[MergeOutcome]:
+    """Merge ``extract`` into stored ``dimensions`` and publish them together."""
+    _require_loaded_before(store.latest(), [dimension.table for dimension in dimensions], run_date)
+    with load_stage(store, "dimension_refresh", run_date) as (draft, log):
+        steps = {f"{each.name}_merge": partial(merge_dimension, draft, each, extract, run_date) for each in dimensions}
+        merges = list(run_steps(store.spark, steps, hook).values())
+        log += [entry for merge in merges for entry in merge.log_entries]
+    return merges
+
+
+def run_fact_stage(
+    extract: Extract,
+    store: TableStore,
+    run_date: date = RUN_DATE,
+    facts: Sequence[Fact] = FACTS,
+    hook: StepHook | None = None,
+) -> list[LogEntry]:
+    """Append to stored ``facts`` what the dimensions as they stand allow, and publish the appends together."""
+    _require_loaded_before(store.latest(), [fact.table for fact in facts], run_date)
+    with load_stage(store, "fact_refresh", run_date) as (draft, log):
+        log += append_validated_facts(draft, extract, facts, run_date, hook)
         draft.state.setdefault("completed_runs", {})[run_date.isoformat()] = draft.version
-    return entries
+    return log
 
 
 def load_dimensions(
@@ -88,7 +136,7 @@ def load_dimensions(
     """Replace ``dimensions`` in a draft, side by side, and the calendar too if its ``span`` is given."""
     steps = {"calendar_load": partial(load_calendar, draft, span)} if span else {}
     steps |= {f"{each.name}_load": partial(load_dimension, draft, each, extract) for each in dimensions}
-    return _insert_entries(run_steps(extract.spark, steps, hook))
+    return [LogEntry.of(*step) for step in run_steps(extract.spark, steps, hook).items()]
 
 
 def append_validated_facts(
@@ -99,7 +147,7 @@ def append_validated_facts(
     written = run_steps(extract.spark, appends, hook)
     added = [(fact, rows) for fact, rows in zip(facts, written.values()) if rows.row_count]
     run_steps(extract.spark, {"fact_validation": partial(require_foreign_keys, draft, extract, added)}, hook)
-    return _insert_entries(written)
+    return [LogEntry.of(*step) for step in written.items()]
 
 
 def completed_runs(warehouse: Snapshot) -> dict[date, int]:
@@ -108,28 +156,35 @@ def completed_runs(warehouse: Snapshot) -> dict[date, int]:
     return {date.fromisoformat(day): version for day, version in sorted(runs.items())}
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
-    """The warehouse in ``warehouse_dir``. If there is none yet, it is built from the current source."""
-    store = TableStore(spark, warehouse_dir)
-    if not store.latest().was_written(DIM_DATE):
-        run_initial_load(Extract.current(spark, source_dir), store)
+def fill_from_baseline(source_dir: str, store: TableStore, tables: Sequence[Table]) -> TableStore:
+    """Load those of ``tables`` that were never written from the source as of the baseline. The others stay."""
+    warehouse = store.latest()
+    if missing := [table for table in tables if not warehouse.was_written(table)]:
+        baseline = Extract.as_of(store.spark, source_dir, BASELINE_DATE)
+        run_initial_load(baseline, store, run_date=BASELINE_DATE, tables=missing)
     return store
 
 
 def baseline_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
-    """The warehouse in ``warehouse_dir``. If there is none yet, it is built from the source as of the baseline."""
+    """The warehouse that a refresh starts from: that in ``warehouse_dir``, completed from the baseline if need be."""
+    return fill_from_baseline(source_dir, TableStore(spark, warehouse_dir), STAR_TABLES)
+
+
+def loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
+    """The warehouse in ``warehouse_dir``, which must be whole. Without one, a scratch load of the current source."""
     store = TableStore(spark, warehouse_dir)
-    if not store.latest().was_written(DIM_DATE):
-        run_initial_load(Extract.as_of(spark, source_dir, BASELINE_DATE), store, run_date=BASELINE_DATE)
+    if store.is_scratch:
+        run_initial_load(Extract.current(spark, source_dir), store)
+    require_loaded(store.latest(), *STAR_TABLES)
     return store
 
 
 def refreshed_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> TableStore:
-    """The warehouse in ``warehouse_dir``. If there is none yet, the baseline is built and refreshed once."""
+    """The warehouse in ``warehouse_dir``, which must be whole. Without one, a scratch baseline, refreshed once."""
     store = TableStore(spark, warehouse_dir)
-    if not store.latest().was_written(DIM_DATE):
-        store = baseline_warehouse(spark, source_dir, store.folder.location)
-        run_subsequent_load(Extract.current(spark, source_dir), store)
+    if store.is_scratch:
+        run_subsequent_load(Extract.current(spark, source_dir), fill_from_baseline(source_dir, store, STAR_TABLES))
+    require_loaded(store.latest(), *STAR_TABLES)
     return store
 
 
@@ -168,43 +223,27 @@ def subsequent_load(
     before = store.latest()
     entries = run_subsequent_load(Extract.current(spark, source_dir), store, run_date)
     steps = literal_frame(spark, _LOG_COLUMNS, ((number, *astuple(entry)) for number, entry in enumerate(entries, 1)))
-    # Both sides of these joins have one row per step or table.
-    for name, warehouse in (("rows_before", before), ("rows_after", store.latest())):
-        sizes = table_totals(warehouse, REFRESHED_TABLES).select("table_name", F.col("row_count").alias(name))
-        steps = steps.join(F.broadcast(sizes), "table_name")
-    return steps.drop("table_name")
+    versions = {"rows_before": before, "rows_after": store.latest()}
+    rows = union_all(
+        version.read(table).selectExpr(f"'{table.name}' AS table_name", f"'{name}' AS counted_in")
+        for name, version in versions.items()
+        for table in REFRESHED_TABLES
+    )
+    sizes = rows.groupBy("table_name").agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in versions))
+    # There is at most one size per table.
+    return steps.join(F.broadcast(sizes), "table_name", "left").fillna(0).drop("table_name")
 
 
 @job
 def load_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The rows that each step of each published load affected, from the warehouse's own records.
+    """The log of a warehouse or any other store: each step with its run date, rows affected and status.
 
-    Without a warehouse, the baseline is loaded and refreshed from the current source first.
+    Without a folder, it shows the log of a scratch warehouse that is loaded from the baseline and refreshed.
     """
-    store = refreshed_warehouse(spark, source_dir, warehouse_dir)
-    rows = [
-        (version, number, *astuple(entry))
-        for version in range(1, store.latest().version + 1)
-        for number, entry in enumerate(recorded_log(store.at(version)), 1)
-    ]
-    return literal_frame(spark, {"version": "bigint", **_LOG_COLUMNS}, rows)
-
-
-def _require_loaded_before(warehouse: Snapshot, run_date: date) -> None:
-    stored_span(warehouse)
-    last_run = max(completed_runs(warehouse), default=run_date)
-    if run_date < last_run:
-        raise ValueError(f"run date {run_date} lies before the last completed run, {last_run}")
+    return read_log(TableStore(spark, warehouse_dir) if warehouse_dir else refreshed_warehouse(spark, source_dir))
 
 
-def _insert_entries(written: dict[str, Written]) -> list[LogEntry]:
-    return [LogEntry(step, rows.table.name, rows.row_count) for step, rows in written.items()]
-
-
-def _merge_entries(dimension: Dimension, written: Written) -> Iterator[LogEntry]:
-    counts = written.measured
-    if dimension.keeps_history:
-        yield LogEntry(f"{dimension.name}_expire", dimension.table.name, counts[EXPIRE])
-        yield LogEntry(f"{dimension.name}_insert", dimension.table.name, counts[INSERT])
-    else:
-        yield LogEntry(f"{dimension.name}_merge", dimension.table.name, counts[INSERT] + counts[UPDATE])
+def _require_loaded_before(warehouse: Snapshot, tables: Sequence[Table], run_date: date) -> None:
+    last_run = max(completed_runs(require_loaded(warehouse, *tables)), default=run_date)
+    if run_date < last_run:
+        raise ValueError(f"run date {run_date} lies before the last completed run, {last_run}")

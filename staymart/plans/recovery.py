@@ -27,7 +27,7 @@ from staymart.plans.loads import (
     table_totals,
 )
 from staymart.plans.schema import DIM_DATE, REFRESHED_TABLES
-from staymart.plans.steps import LoadError, LogEntry, StepHook, record
+from staymart.plans.steps import LoadError, LogEntry, StepHook, load_stage
 from staymart.sources.extract import Extract, snapshot_dates
 from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE
 from staymart.storage.store import TableStore
@@ -116,9 +116,9 @@ def extend_calendar(extract: Extract, store: TableStore, run_date: date = RUN_DA
     if needed is None or (covered.first <= needed.first and needed.last <= covered.last):
         return
     skipped = extract.where_dated(lambda moment: ~during(moment, covered))
-    with store.publishing() as draft:
-        days = LogEntry("calendar_extension", DIM_DATE.name, widen_calendar(draft, needed).row_count)
-        record(draft, [days, *append_validated_facts(draft, skipped, FACTS, run_date)])
+    with load_stage(store, "calendar_extension", run_date) as (draft, log):
+        log.append(LogEntry.of("calendar_extension", widen_calendar(draft, needed)))
+        log += append_validated_facts(draft, skipped, FACTS, run_date)
 
 
 @job
@@ -150,8 +150,8 @@ def reload_key_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = (Extract.as_of(spark, source_dir, BASELINE_DATE), Extract.current(spark, source_dir))
     for load_no, extract in enumerate(extracts, 1):
         before = store.latest()
-        with store.publishing() as draft:
-            record(draft, load_dimensions(draft, extract, DIMENSIONS))
+        with load_stage(store, "dimension_load") as (draft, log):
+            log += load_dimensions(draft, extract, DIMENSIONS)
         after = store.latest()
         keys += [
             after.read(dimension.table).select(

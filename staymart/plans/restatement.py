@@ -14,6 +14,7 @@ from staymart.operators.sets import union_all
 from staymart.periods import RUN_DATE
 from staymart.plans.facts import FACTS
 from staymart.plans.loads import baseline_warehouse, completed_runs, run_subsequent_load
+from staymart.plans.steps import LogEntry, load_stage
 from staymart.sources.extract import Extract
 from staymart.storage.store import TableStore
 from staymart.storage.table import Table
@@ -40,7 +41,7 @@ def refresh_quarterly_revenue(store: TableStore) -> DataFrame:
     A quarter is restated if it gains facts although it had ended by the last load that the old totals
     covered. After a full reload of the facts the totals start again from nothing.
     """
-    with store.publishing() as draft:
+    with load_stage(store, "quarterly_totals") as (draft, log):
         summed = store.at(draft.state.get("quarterly_revenue_version", 0))
         if not all(draft.extends(summed, fact.table) for fact in FACTS):
             summed = store.at(0)
@@ -68,7 +69,8 @@ def refresh_quarterly_revenue(store: TableStore) -> DataFrame:
             .withColumn("is_restated", was_closed & (F.col("facts_added") > 0))
         )
         draft.state["quarterly_revenue_version"] = draft.version
-        return draft.replace(QUARTERLY_REVENUE, totals).read()
+        log.append(LogEntry.of("quarterly_totals", draft.replace(QUARTERLY_REVENUE, totals)))
+    return draft.read(QUARTERLY_REVENUE)
 
 
 @job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staymart.catalog import job
 from staymart.operators.merge import OPEN_ENDED
 from staymart.plans.dimensions import HISTORY_START, ROOM_VERSION_COLUMNS, ROOMS, replace_dimension
+from staymart.plans.steps import LogEntry, load_stage
 from staymart.sources.extract import Extract
 from staymart.storage.store import TableStore
 
@@ -58,6 +59,7 @@ def dim_room_history(spark: SparkSession, source_dir: str, warehouse_dir: str |
     All versions get new keys, so this has to happen before room facts are loaded.
     """
     snapshots = Extract.current(spark, source_dir)["room_snapshot"]
-    with TableStore(spark, warehouse_dir).publishing() as draft:
+    with load_stage(TableStore(spark, warehouse_dir), "room_backfill") as (draft, log):
         written = replace_dimension(draft, ROOMS, backdated_room_versions(snapshots), most_rows=snapshots.count())
+        log.append(LogEntry.of("room_backfill", written))
     return written.read().select("room_key", *ROOM_VERSION_COLUMNS)

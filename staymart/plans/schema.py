@@ -1,12 +1,13 @@
 """The star: a calendar, four dimensions and two facts.
 
-Facts carry the source ids beside the surrogate keys, and room facts carry their booking's payment,
-so most reports need no join at all. Facts are stored by year; a report on one year reads one folder.
+Facts carry the source ids beside the surrogate keys, and room facts carry their booking's payment as it was
+loaded, so most reports need no join at all. Facts are stored by year; a report on one year reads one folder.
 """
 
 from __future__ import annotations
 
 from staymart.fields import Field, flag, identifier, price, text
+from staymart.storage.store import Snapshot
 from staymart.storage.table import Partition, Table
 
 BY_FACT_YEAR = Partition("year", "int(date_key div 10000)")
@@ -16,7 +17,7 @@ DIM_DATE = Table.declared(
     key=("date_key",),
     fields=(
         identifier("date_key"),
-        Field("full_date", "date"),
+        Field("full_date", "date", unique=True),
         Field("year", "int", 4),
         Field("quarter", "int", 1),
         Field("month", "int", 2),
@@ -137,3 +138,14 @@ REFRESHED_TABLES = (DIM_GUEST, DIM_HOTEL, DIM_ROOM, DIM_FACILITY, *FACT_TABLES)
 """The tables that a subsequent load changes: all but the calendar."""
 
 STAR_TABLES = (DIM_DATE, *REFRESHED_TABLES)
+
+
+class NotLoadedError(RuntimeError):
+    """The job needs a table of the warehouse that no load has filled."""
+
+
+def require_loaded(warehouse: Snapshot, *tables: Table) -> Snapshot:
+    """``warehouse``, if all ``tables`` have been loaded. A table that was never written must not pass for empty."""
+    if missing := [table.name for table in tables if not warehouse.was_written(table)]:
+        raise NotLoadedError(f"{warehouse.store.folder.location} lacks {', '.join(missing)}; load the warehouse first")
+    return warehouse

@@ -16,7 +16,6 @@ Tables are judged parents first, so a rejected row takes its descendants with it
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.fields import Field
-from staymart.operators.joins import counted, lookup
+from staymart.operators.joins import lookup
 from staymart.operators.sets import union_all
-from staymart.plans.steps import LogEntry, StepHook, record, run_steps
+from staymart.plans.steps import LogEntry, StepHook, load_stage, run_steps
 from staymart.sources.extract import Extract
 from staymart.sources.schema import LOAD_ORDER, TABLES, SourceTable
 from staymart.sources.script import (
@@ -40,14 +39,17 @@ from staymart.sources.script import (
     split_statements,
     target_table,
 )
-from staymart.storage.scratch import checkpointed, staged
+from staymart.storage.scratch import staged
 from staymart.storage.store import Draft, Snapshot, TableStore, Written
 from staymart.storage.table import Table
 
 LOADED = "loaded"
 
-LOADED_TABLES = {name: Table(name, {**table.columns, "line_id": "bigint"}, table.key) for name, table in TABLES.items()}
-"""The stored source tables. ``line_id`` traces each row to the statement that made it."""
+JUDGED_TABLES = {
+    name: Table(name, {**table.columns, "line_id": "bigint", "outcome": "string"}, table.key)
+    for name, table in TABLES.items()
+}
+"""Each source table as it is written, once: its loaded rows and, told by their ``outcome``, most rejected ones."""
 
 REJECTED_LINES = Table(
     "rejected_lines",
@@ -58,28 +60,28 @@ REJECTED_LINES = Table(
 
 def run_script_load(lines: DataFrame, store: TableStore, hook: StepHook | None = None) -> None:
     """Replace the ten source tables and the quarantine from a script. They are published together."""
-    statements = staged(_routed_statements(lines), partition_by="target")
-    rejected = [statements.where(F.col("target").isNull()).select("line_id", "outcome")]
-    with store.publishing() as draft:
-        entries = []
+    with load_stage(store, "script_load") as (draft, log), staged(_routed_statements(lines), "target") as statements:
         for tier in LOAD_ORDER:
             steps = {f"{table.name}_insert": partial(_load_table, draft, table, statements) for table in tier}
-            for step, (written, rejects) in run_steps(store.spark, steps, hook).items():
-                entries.append(LogEntry(step, written.table.name, written.row_count))
-                rejected.append(rejects)
-        quarantined = draft.replace(REJECTED_LINES, _with_text(union_all(rejected), lines))
-        record(draft, [*entries, LogEntry("quarantine", REJECTED_LINES.name, quarantined.row_count)])
+            for step, written in run_steps(store.spark, steps, hook).items():
+                log.append(LogEntry(step, written.table.name, written.measured[LOADED]))
+        log.append(LogEntry.of("quarantine", draft.replace(REJECTED_LINES, _rejected_lines(draft, statements, lines))))
+
+
+def loaded_rows(source: Snapshot, name: str) -> DataFrame:
+    """The rows of a source table that a script load published. ``line_id`` traces each to its statement."""
+    return source.read(JUDGED_TABLES[name]).where(F.col("outcome") == LOADED).drop("outcome")
 
 
 def loaded_extract(source: Snapshot) -> Extract:
     """The tables that a script load published, as the source of a warehouse load."""
-    return Extract(source.store.spark, lambda name: source.read(LOADED_TABLES[name]).drop("line_id"))
+    return Extract(source.store.spark, lambda name: loaded_rows(source, name).drop("line_id"))
 
 
 def line_outcomes(source: Snapshot) -> DataFrame:
     """What became of each INSERT line, read back from the stored tables and the quarantine."""
     loaded = (
-        source.read(LOADED_TABLES[name]).selectExpr(
+        loaded_rows(source, name).selectExpr(
             "line_id", f"'{table.script_name}' AS table_name", f"'{LOADED}' AS outcome"
         )
         for name, table in TABLES.items()
@@ -109,24 +111,32 @@ def _routed_statements(lines: DataFrame) -> DataFrame:
     return statements.select("line_id", "names", "literals", "outcome", target)
 
 
-def _with_text(rejected: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the rejected lines from the script again, so that no text has to travel through the checks."""
+def _rejected_lines(source: Snapshot, statements: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that were not loaded, fetched from the script again so that no text has to travel through the checks.
+
+    A statement that has no outcome anywhere has given way to an earlier one with its key.
+    """
+    verdicts = [statements, *(source.read(table) for table in JUDGED_TABLES.values())]
+    outcome = F.coalesce(F.max("outcome"), F.lit("duplicate_key")).alias("outcome")
+    outcomes = union_all(rows.select("line_id", "outcome") for rows in verdicts).groupBy("line_id").agg(outcome)
     table_name = F.when(F.col("outcome") != "malformed", target_table("line_text"))
-    return lines.join(counted(rejected), "line_id").withColumn("table_name", table_name)
+    return lines.join(outcomes.where(F.col("outcome") != LOADED), "line_id").withColumn("table_name", table_name)
 
 
-def _load_table(draft: Draft, table: SourceTable, statements: DataFrame) -> tuple[Written, DataFrame]:
-    """Write the rows of one table that keep every rule. Also return its rejected lines."""
+def _load_table(draft: Draft, table: SourceTable, statements: DataFrame) -> Written:
+    """Judge and write the statements of one table, without those that repeat a key."""
     rows = _typed_rows(statements.where(F.col("target") == table.script_name), table)
     for field in table.foreign_keys:
-        parents = draft.read(LOADED_TABLES[field.parent]).select(field.name, F.lit(True).alias("has_parent"))
+        parents = loaded_rows(draft, field.parent).select(field.name, F.lit(True).alias("has_parent"))
         rows = _reject(rows.join(parents, field.name, "left"), "has_parent IS NULL", "orphan").drop("has_parent")
-    rows = _reject_repeats(checkpointed(rows), table.key, "duplicate_key")
+    # By aggregation, a statement that is repeated a billion times leaves each task once. Rejected lines stand alone.
+    rivals = rows.groupBy(*table.key, F.when(F.isnotnull("outcome"), F.col("line_id")))
+    rows = rivals.agg(F.min_by(F.struct(*rows.columns), "line_id").alias("first")).select("first.*")
     for field in table.fields:
         if field.unique:
-            rows = _reject_repeats(rows, [field.name], "duplicate_unique")
-    written = draft.replace(LOADED_TABLES[table.name], rows.where("outcome IS NULL"))
-    return written, rows.where("outcome IS NOT NULL").select("line_id", "outcome")
+            rows = _reject_repeats(rows, field.name)
+    judged = rows.fillna({"outcome": LOADED})
+    return draft.replace(JUDGED_TABLES[table.name], judged, **{LOADED: F.count_if(F.col("outcome") == LOADED)})
 
 
 def _typed_rows(statements: DataFrame, table: SourceTable) -> DataFrame:
@@ -160,19 +170,15 @@ def _is_bad_value(field: Field) -> Column:
     return (must_have_value & F.col(field.name).isNull()) | field.is_oversize() | field.is_outside_domain()
 
 
-def _reject_repeats(rows: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
-    """Of the lines still standing, reject those that repeat an earlier one in ``columns``.
-
-    The first line of each value is found by aggregation rather than by a window, so a statement that
-    is repeated a billion times does not end up in one task.
-    """
+def _reject_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """Of the lines still standing, reject those that repeat an earlier one's value in a unique ``column``."""
     repeated = (
         rows.where("outcome IS NULL")
-        .groupBy(*columns)
+        .groupBy(column)
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
-    marked = _reject(lookup(rows, counted(repeated), columns, "left"), "line_id > first_line", outcome)
+    marked = _reject(lookup(rows, repeated, [column], "left"), "line_id > first_line", "duplicate_unique")
     return marked.drop("first_line", "lines")
 
 

@@ -16,7 +16,7 @@ from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import calendar_days, stored_span
 from staymart.plans.dimensions import FACILITIES, GUESTS, HOTELS, ROOMS, Dimension
 from staymart.plans.facts import dated_lines, dated_uses, price_lines, price_uses
-from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING, STAR_TABLES
+from staymart.plans.schema import DIM_DATE, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING, STAR_TABLES, require_loaded
 from staymart.sources.extract import Extract
 from staymart.storage.store import Snapshot, TableStore
 from staymart.storage.table import Table
@@ -162,17 +162,27 @@ class SourceStar(Star):
 
 
 class StoredStar(Star):
-    """One published version of a warehouse."""
+    """One published version of a warehouse. Reading a table that was never loaded is an error."""
 
-    def __init__(self, warehouse: Snapshot, periods: Sequence[DateRange] = ()) -> None:
-        """Only the facts that lie in all of ``periods`` are read."""
+    def __init__(
+        self, warehouse: Snapshot, bookings: DataFrame | None = None, periods: Sequence[DateRange] = ()
+    ) -> None:
+        """Only the facts that lie in all of ``periods`` are read.
+
+        Given the live table of ``bookings``, room facts take their payment from it instead of keeping the one
+        that they were loaded with, and those whose booking is gone are left out.
+        """
         self.warehouse = warehouse
         self.span = stored_span(warehouse)
+        self._bookings = bookings
         self._periods = periods
 
     @cached_property
     def room_facts(self) -> DataFrame:
-        return self._read(FACT_BOOKING_ROOM)
+        facts, payment = self._read(FACT_BOOKING_ROOM), ("payment_date", "payment_method")
+        if self._bookings is None:
+            return facts
+        return facts.drop(*payment).join(self._bookings.select("booking_id", *payment), "booking_id")
 
     @cached_property
     def facility_facts(self) -> DataFrame:
@@ -191,28 +201,33 @@ class StoredStar(Star):
         return self.warehouse.read(DIM_DATE)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return dimension.current_members(self.warehouse)
+        return dimension.current_members(require_loaded(self.warehouse, dimension.table))
 
     def within(self, period: DateRange) -> StoredStar:
-        return StoredStar(self.warehouse, [*self._periods, period])
+        return StoredStar(self.warehouse, self._bookings, [*self._periods, period])
 
     def _read(self, fact_table: Table) -> DataFrame:
-        facts = self.warehouse.read(fact_table).withColumn("day", day_of_key("date_key"))
+        facts = require_loaded(self.warehouse, fact_table).read(fact_table).withColumn("day", day_of_key("date_key"))
         for period in self._periods:
             in_folders = F.col("year").between(period.first.year, period.last.year)
             facts = facts.where(in_folders & day_in("day", period))
         return facts
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The star in ``folder``: its latest version if it is a warehouse, else the one its extracts imply."""
+def open_star(spark: SparkSession, folder: str, source_dir: str | None = None) -> Star:
+    """The star in ``folder``: its latest version if it is a warehouse, else the one its extracts imply.
+
+    With ``source_dir``, a warehouse's room facts follow the payments in that source's booking table.
+    """
     warehouse = TableStore(spark, folder).latest()
-    return StoredStar(warehouse) if warehouse.version else SourceStar(Extract.current(spark, folder))
+    if not any(map(warehouse.was_written, STAR_TABLES)) and not source_dir:
+        return SourceStar(Extract.current(spark, folder))
+    return StoredStar(warehouse, Extract.current(spark, source_dir)["booking"] if source_dir else None)
 
 
 def register_views(spark: SparkSession, warehouse_dir: str, version: int | None = None) -> None:
     """Offer the seven star tables to ``spark.sql`` under their names, all as of one version: by default the latest."""
     store = TableStore(spark, warehouse_dir)
-    star = StoredStar(store.latest() if version is None else store.at(version))
+    warehouse = require_loaded(store.latest() if version is None else store.at(version), *STAR_TABLES)
     for table in STAR_TABLES:
-        star.warehouse.read(table).createOrReplaceTempView(table.name)
+        warehouse.read(table).createOrReplaceTempView(table.name)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import TypeVar
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staymart.plans.schema import NotLoadedError
 from staymart.session import run_together
-from staymart.storage.store import Draft, Snapshot
+from staymart.storage.store import Draft, TableStore, Written
 
 T = TypeVar("T")
 
@@ -20,6 +26,10 @@ StepHook = Callable[[str], None]
 
 logger = logging.getLogger("staymart.load")
 
+_LOG_FILE = """state struct<log: struct<
+    version: bigint, stage: string, run_date: date, ended_at: timestamp, status: string, error: string,
+    steps: array<struct<step_name: string, table_name: string, rows_affected: bigint>>>>"""
+
 
 class LoadError(RuntimeError):
     """A step failed, so the stage that it belongs to has published nothing."""
@@ -37,6 +47,10 @@ class LogEntry:
     table_name: str
     rows_affected: int
 
+    @classmethod
+    def of(cls, step_name: str, written: Written) -> LogEntry:
+        return cls(step_name, written.table.name, written.row_count)
+
 
 def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], T]], hook: StepHook | None = None) -> dict[str, T]:
     """Run steps that do not depend on each other side by side, and return their results by name."""
@@ -53,16 +67,36 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], T]], hook: S
     return dict(zip(steps, run_together(spark, [partial(run, name) for name in steps])))
 
 
-def record(draft: Draft, entries: Iterable[LogEntry]) -> list[LogEntry]:
-    """Log ``entries`` and keep them with the version that they describe."""
-    entries = list(entries)
+@contextmanager
+def load_stage(store: TableStore, name: str, run_date: date | None = None) -> Iterator[tuple[Draft, list[LogEntry]]]:
+    """Yield a draft and a list for the entries of its steps, and publish the two together.
+
+    If the block fails, nothing is published and the error is put on record, under ``name`` unless a step raised it.
+    """
+
+    def report(status: str, steps: list[dict], **more: object) -> dict:
+        dates = {"run_date": run_date and run_date.isoformat(), "ended_at": datetime.now(UTC).isoformat()}
+        return {"stage": name, "status": status, "steps": steps, **dates, **more}
+
+    entries: list[LogEntry] = []
+    try:
+        with store.publishing() as draft:
+            yield draft, entries
+            draft.state["log"] = report("OK", [asdict(entry) for entry in entries], version=draft.version)
+    except Exception as error:
+        failure = report("FAIL", [{"step_name": getattr(error, "step", name)}], error=str(error))
+        store.folder.create(f"_failures/{uuid4().hex}.json", json.dumps({"state": {"log": failure}}).encode())
+        raise
     for entry in entries:
         logger.info("%s: %d row(s) of %s", entry.step_name, entry.rows_affected, entry.table_name)
-    draft.state["log"] = {"version": draft.version, "entries": [astuple(entry) for entry in entries]}
-    return entries
 
 
-def recorded_log(version: Snapshot) -> list[LogEntry]:
-    """The entries that were recorded with this very version."""
-    log = version.state.get("log", {})
-    return [LogEntry(*entry) for entry in log["entries"]] if log.get("version") == version.version else []
+def read_log(store: TableStore) -> DataFrame:
+    """One row per step of every stage that was published, and one per stage that failed."""
+    if not (store.latest().version or store.folder.exists("_failures")):
+        raise NotLoadedError(f"no load has run in {store.folder.location}")
+    files = f"{store.folder.location}/{{_versions,_failures}}/*.json"
+    stages = store.spark.read.schema(_LOG_FILE).json(files, multiLine=True).select("state.log.*").distinct()
+    return stages.select("*", F.posexplode("steps").alias("place", "step")).selectExpr(
+        "version", "stage", "run_date", "ended_at", "place + 1 AS step_no", "step.*", "status", "error"
+    )

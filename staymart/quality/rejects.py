@@ -11,6 +11,7 @@ from staymart.operators.joins import counted, lookup
 from staymart.periods import CALENDAR, DateRange
 from staymart.plans.calendar import stored_span
 from staymart.plans.schema import DIM_DATE
+from staymart.plans.steps import LogEntry, load_stage
 from staymart.sources.extract import Extract, extract_columns
 from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE, SourceTable
 from staymart.storage.store import TableStore
@@ -56,9 +57,10 @@ def rejected_rows(extract: Extract, span: DateRange = CALENDAR) -> DataFrame:
 @job
 def fact_load_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that a full load skips, to explain the counts that fail verification."""
-    with TableStore(spark, warehouse_dir).publishing() as draft:
+    with load_stage(TableStore(spark, warehouse_dir), "fact_quarantine") as (draft, log):
         span = stored_span(draft) if draft.was_written(DIM_DATE) else CALENDAR
         quarantined = draft.replace(FACT_REJECTS, rejected_rows(Extract.current(spark, source_dir), span))
+        log.append(LogEntry.of("fact_quarantine", quarantined))
     return quarantined.read().drop("source_row")
 
 

@@ -63,12 +63,23 @@ def check_star_constraints(spark: SparkSession, source_dir: str, warehouse_dir:
 
 @job
 def check_star_columns(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Missing and oversize values of every star column; by default in a freshly loaded warehouse.
+    """Missing, oversize and wrongly repeated values of every star column; by default in a freshly loaded warehouse.
 
     Loads keep such values rather than lose their rows, so this shows what a stricter database would refuse.
     """
     warehouse = loaded_warehouse(spark, source_dir, warehouse_dir).latest()
-    return union_all(column_checks(warehouse.read(table), table.name, table.fields) for table in STAR_TABLES)
+    checks = union_all(column_checks(warehouse.read(table), table.name, table.fields) for table in STAR_TABLES)
+    repeats = union_all(
+        key_profile(warehouse.read(table).dropna(subset=field.name), [field.name]).selectExpr(
+            f"'{table.name}' AS table_name", f"'{field.name}' AS column_name", "offending_rows AS repeated_rows"
+        )
+        for table in STAR_TABLES
+        for field in table.fields
+        if field.unique
+    )
+    verdict = F.when(F.col("repeated_rows") > 0, "FAIL").otherwise(F.col("status")).alias("status")
+    joined = checks.join(repeats, ["table_name", "column_name"], "left")
+    return joined.select(*checks.drop("status").columns, "repeated_rows", verdict)
 
 
 def _violations(rows: DataFrame, table: Table, rule: str, count: Column) -> DataFrame:

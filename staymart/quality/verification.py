@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.formats import number_text
-from staymart.functions.measures import money, money_sum, status
+from staymart.functions.measures import money, money_sum, or_zero, status
 from staymart.operators.integrity import any_null
 from staymart.operators.sets import union_all
-from staymart.plans.dimensions import DIMENSIONS
+from staymart.plans.dimensions import DIMENSIONS, Dimension
 from staymart.plans.facts import FACTS, distinct_lines
-from staymart.plans.loads import loaded_warehouse
+from staymart.plans.loads import loaded_warehouse, refreshed_warehouse
 from staymart.plans.schema import DIM_GUEST, DIM_ROOM, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
-from staymart.plans.star import open_star
+from staymart.plans.star import StoredStar, open_star
 from staymart.sources.extract import Extract
 from staymart.sources.schema import GUEST_SERVICE
 from staymart.storage.store import Snapshot
@@ -69,7 +69,7 @@ def verification_checks(extract: Extract, warehouse: Snapshot) -> DataFrame:
 
 @job
 def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Verify a warehouse, by default a freshly loaded one, against the current source."""
+    """Verify a warehouse, by default a scratch one, against the current source. A given one is only read."""
     warehouse = loaded_warehouse(spark, source_dir, warehouse_dir).latest()
     return verification_checks(Extract.current(spark, source_dir), warehouse)
 
@@ -112,6 +112,43 @@ def verify_samples(spark: SparkSession, folder: str, size: int = 5) -> DataFrame
     )
 
 
+@job
+def verify_stored_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every stored dimension row with its key, its validity window and the facts that carry it.
+
+    ``facts_outside_window`` counts the stays that point at a room version which did not hold on their check-in day,
+    as late ones do. By default it looks at a scratch warehouse after one subsequent load.
+    """
+    star = StoredStar(refreshed_warehouse(spark, source_dir, warehouse_dir).latest())
+    window = ("effective_date", "expiry_date", "current_flag")
+    measures = ("room_facts", "facility_facts", "amount", "facts_outside_window")
+    rows = union_all(_key_usage(star, dimension) for dimension in DIMENSIONS)
+    return rows.select("table_name", "natural_id", "version_no", "surrogate_key", *window, *measures)
+
+
+def _key_usage(star: StoredStar, dimension: Dimension) -> DataFrame:
+    key, members = dimension.rule.surrogate_key, star.warehouse.read(dimension.table)
+    facts = union_all(
+        rows.select(key, "day", "amount", F.lit(rows is star.room_facts).alias("is_room"))
+        for rows in (star.room_facts, star.facility_facts)
+        if key in rows.columns
+    )
+    measures = {
+        "room_facts": F.count_if("is_room"),
+        "facility_facts": F.count_if(~F.col("is_room")),
+        "amount": money_sum("amount"),
+    }
+    version_no = F.lit(1)
+    if dimension.keeps_history:
+        facts = facts.join(members, key)
+        measures["facts_outside_window"] = F.count_if(F.expr("day NOT BETWEEN effective_date AND expiry_date"))
+        version_no = F.row_number().over(Window.partitionBy("natural_id").orderBy("effective_date", key))
+    usage = facts.groupBy(key).agg(*(value.alias(name) for name, value in measures.items()))
+    labels = {"table_name": F.lit(dimension.table.name), "version_no": version_no, "surrogate_key": F.col(key)}
+    members = members.withColumnRenamed(dimension.rule.natural_key, "natural_id").withColumns(labels)
+    return members.join(usage, key, "left").withColumns({name: or_zero(name) for name in measures})
+
+
 def _measure(rows: DataFrame, side: str, checks: dict[str, Column]) -> DataFrame:
     """One row per check, with its aggregate over ``rows`` in the column ``side``."""
     values = F.create_map(*(part for name, value in checks.items() for part in (F.lit(name), money(value))))

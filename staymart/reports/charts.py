@@ -12,7 +12,6 @@ from staymart.functions.dates import date_key, quarter_end
 from staymart.functions.formats import growth_text
 from staymart.functions.measures import growth_percent, money_sum, or_zero, percent, ratio, year_before
 from staymart.functions.text import NOT_AVAILABLE, or_label
-from staymart.operators.ranking import with_ranks
 from staymart.periods import LAST_FULL_YEAR, RUN_DATE
 from staymart.plans.star import FACILITY, ROOM, open_star
 from staymart.reports.ancillary import CATEGORIES, CATEGORY_COLUMNS, peer_ranking
@@ -66,9 +65,11 @@ def chart_ytd_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def chart_quarter_heatmap(spark: SparkSession, folder: str, cut_off: date = RUN_DATE) -> DataFrame:
+def chart_quarter_heatmap(
+    spark: SparkSession, folder: str, cut_off: date = RUN_DATE, source_dir: str | None = None
+) -> DataFrame:
     """A year by quarter grid of prepaid revenue growth with cell labels, without quarters unfinished at ``cut_off``."""
-    finished = quarterly_metrics(open_star(spark, folder)).where(quarter_end("year", "quarter") <= cut_off)
+    finished = quarterly_metrics(open_star(spark, folder, source_dir)).where(quarter_end("year", "quarter") <= cut_off)
     cells = compare_quarters(finished).withColumn(
         "label", growth_text("room_revenue", "previous_room_revenue", 1, signed=True)
     )
@@ -90,9 +91,7 @@ def chart_spend_mix(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR
     ``sort_rank`` orders the bars by rising spend per night.
     """
     label = F.format_string("%s (%s)", or_label("city", ""), "peer_rank_text")
-    bars = peer_ranking(open_star(spark, folder), year).select(
-        "hotel_id", label.alias("label"), "spend", "spend_per_night", *CATEGORY_COLUMNS
-    )
+    bars = peer_ranking(open_star(spark, folder), year, overall=True).withColumn("label", label)
     segments = [
         F.struct(
             F.lit(category).alias("category"),
@@ -101,17 +100,13 @@ def chart_spend_mix(spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR
         )
         for place, category in enumerate(CATEGORIES)
     ]
-    return (
-        with_ranks(bars, "spend_per_night", descending=False)
-        .select("*", F.inline(F.array(*segments)))
-        .select(
-            "hotel_id",
-            "category",
-            "label",
-            "amount",
-            percent("amount", "spend").alias("share_pct"),
-            "left_pct",
-            "spend_per_night",
-            F.col("rank").alias("sort_rank"),
-        )
+    return bars.select("*", F.inline(F.array(*segments))).select(
+        "hotel_id",
+        "category",
+        "label",
+        "amount",
+        percent("amount", "spend").alias("share_pct"),
+        "left_pct",
+        "spend_per_night",
+        "sort_rank",
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from staymart.catalog import job
 from staymart.functions.formats import dollar_text, growth_text, number_text, rounded_ratio
 from staymart.functions.measures import growth_percent, money_sum, or_zero, ratio
-from staymart.plans.star import Star, open_star
+from staymart.plans.star import Star, StoredStar, open_star
+from staymart.storage.scratch import checkpointed
+from staymart.storage.store import Snapshot
 
 _REPORTED = (
     "quarter_rank",
@@ -67,25 +69,71 @@ def compare_quarters(metrics: DataFrame, *by: str) -> DataFrame:
     )
 
 
-@job
-def report_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+def quarterly_revenue(star: Star) -> DataFrame:
     """Prepaid room revenue, volume and lead time per quarter, against a year before and ranked in the year."""
-    return compare_quarters(quarterly_metrics(open_star(spark, folder))).select("year", "quarter", *_REPORTED)
+    return compare_quarters(quarterly_metrics(star)).select("year", "quarter", *_REPORTED)
+
+
+def payment_restatement(warehouse: Snapshot, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How correcting the booking table from ``before`` to ``after`` restates each quarter of a warehouse's report.
+
+    ``facts_gained`` and ``facts_lost`` count the stays that become prepaid and that cease to be. No fact is reloaded.
+    """
+    versions = {"before": before, "after": after}
+    stays = stays_with_lead_time(StoredStar(warehouse))
+    for name, bookings in versions.items():
+        paid = bookings.select("booking_id", F.col("payment_date").alias(name))
+        stays = stays.join(paid, "booking_id", "left").withColumn(name, or_zero(F.datediff("day", name)))
+    # At most four rows per quarter, which serve both reports.
+    groups = checkpointed(
+        stays.groupBy("year", "quarter", *((F.col(name) > 0).alias(f"in_{name}") for name in versions)).agg(
+            money_sum("amount").alias("amount"),
+            F.count("*").alias("stays"),
+            *(F.sum(name).alias(name) for name in versions),
+        )
+    )
+    restated = (
+        groups.where("in_before OR in_after")
+        .groupBy("year", "quarter")
+        .agg(
+            F.expr("sum(if(in_before, 0, stays))").alias("facts_gained"),
+            F.expr("sum(if(in_after, 0, stays))").alias("facts_lost"),
+            *(money_sum("amount", F.col(f"in_{name}")).alias(f"revenue_{name}") for name in versions),
+        )
+    )
+    shown = {"lead_days": "avg_lead_days", "rank": "quarter_rank", "yoy_pct": "revenue_yoy_pct"}
+    columns = [*restated.columns, *(f"{label}_{name}" for label in shown for name in versions)]
+    for name in versions:
+        prepaid = groups.where(f"in_{name}").groupBy("year", "quarter")
+        metrics = prepaid.agg(money_sum("amount"), F.sum("stays"), F.sum(name))
+        report = compare_quarters(metrics.toDF("year", "quarter", "room_revenue", "bookings", "lead_days"))
+        figures = (F.col(column).alias(f"{label}_{name}") for label, column in shown.items())
+        restated = restated.join(report.select("year", "quarter", *figures), ["year", "quarter"], "left")
+    return restated.select(columns)
+
+
+@job
+def report_quarterly(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
+    """Prepaid room revenue, volume and lead time per quarter, against a year before and ranked in the year.
+
+    For a warehouse, name its ``source_dir`` to see payment dates that were corrected after the load.
+    """
+    return quarterly_revenue(open_star(spark, folder, source_dir))
 
 
 @job
-def hotel_quarterly_report(spark: SparkSession, folder: str) -> DataFrame:
+def hotel_quarterly_report(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
     """The quarterly deep dive for every hotel at once, naming the year that each quarter is compared with."""
-    quarters = compare_quarters(quarterly_metrics(open_star(spark, folder), "hotel_id"), "hotel_id")
+    quarters = compare_quarters(quarterly_metrics(open_star(spark, folder, source_dir), "hotel_id"), "hotel_id")
     return quarters.select("hotel_id", "year", "quarter", "previous_year", *_REPORTED)
 
 
 @job
-def report_quarterly_display(spark: SparkSession, folder: str) -> DataFrame:
+def report_quarterly_display(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
     """The quarterly deep dive for print, by ascending year and quarter."""
     lead_change = number_text(rounded_ratio(*_lead_change_fraction(), 1), 1, signed=True)
     return (
-        compare_quarters(quarterly_metrics(open_star(spark, folder)))
+        compare_quarters(quarterly_metrics(open_star(spark, folder, source_dir)))
         .select(
             "year",
             F.format_string("Q%s", "quarter").alias("qtr"),

@@ -2,7 +2,8 @@
 
 The folder holds ``NAME.parquet``, a file or a folder of files, for each current table, and
 ``NAME_snapshot.parquet`` with dated earlier copies of each master table. Like the booking
-database itself, all readers here take empty text as null.
+database itself, all readers here take empty text as null. A store to which the scrub has published
+the current tables serves as such a folder too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from staymart.functions.dates import by_end_of
 from staymart.operators.sets import union_all
 from staymart.session import apply_runtime_defaults
 from staymart.sources.schema import MASTER_TABLES, TABLES
-from staymart.storage.table import schema_text
+from staymart.storage.store import TableStore
+from staymart.storage.table import Table, schema_text
 
 _SNAPSHOT = "_snapshot"
 
@@ -37,7 +39,13 @@ class Extract:
     @classmethod
     def current(cls, spark: SparkSession, source_dir: str) -> Extract:
         """The source as it is now. Its snapshot tables can be read too: ``extract["room_snapshot"]``."""
-        return cls(spark, lambda name: _read_table(spark, source_dir, name))
+        published = TableStore(spark, source_dir).latest()
+
+        def open_table(name: str) -> DataFrame:
+            table = published_table(name)
+            return published.read(table) if published.was_written(table) else _read_table(spark, source_dir, name)
+
+        return cls(spark, open_table)
 
     @classmethod
     def as_of(cls, spark: SparkSession, source_dir: str, day: date) -> Extract:
@@ -86,6 +94,11 @@ def extract_columns(name: str) -> dict[str, str]:
     return {**table.columns, "entered_at": "timestamp_ntz"} if table.is_transactional else table.columns
 
 
+def published_table(name: str) -> Table:
+    """How a store keeps the extract of a source table."""
+    return Table(f"source_{name}", extract_columns(name), TABLES[name.removesuffix(_SNAPSHOT)].key)
+
+
 def _read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     columns = extract_columns(name)
     rows = spark.read.schema(schema_text(columns)).parquet(f"{source_dir}/{name}.parquet")

@@ -38,7 +38,10 @@ class Folder:
             stream.close()
 
     def create(self, path: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
+        """Create a file that appears whole or not at all. Raises FileExistsError if it is there.
+
+        Of two simultaneous calls, only one succeeds on HDFS. On a local disk or an object store both may.
+        """
         pending, target = self._resolve(f"{path}.{uuid4().hex}.pending"), self._resolve(path)
         stream = self._files.create(pending, False)
         try:

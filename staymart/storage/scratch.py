@@ -6,6 +6,8 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -46,11 +48,17 @@ def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return checkpointed(observed), observation.get
 
 
-def staged(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that a filter on one column skips the rest."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """Yield a copy of ``rows`` on which a filter on one column skips the rest. It is removed after the block."""
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, "stage")
+    rows.write.parquet(own_folder, partitionBy=partition_by)
+    try:
+        yield spark.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @cache

@@ -9,7 +9,7 @@ data file is ever overwritten or removed, so earlier versions stay readable.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,12 +19,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import can_broadcast
+from staymart.operators.joins import broadcast_if_few
 from staymart.session import apply_runtime_defaults, literal_frame
 from staymart.storage.files import Folder
 from staymart.storage.scratch import scratch_folder
 from staymart.storage.table import Table, schema_text
 
+DAYS_PER_FOLDER = "days_per_folder"
+"""The entry of a store's state that says how many days share a folder in tables that are kept by day."""
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a version while this one was preparing its own."""
@@ -37,9 +40,11 @@ class TableStore:
         """Open the store at ``location``, or a new one in the shared scratch folder."""
         apply_runtime_defaults(spark)
         self.spark = spark
+        self.is_scratch = location is None
         self.folder = Folder(spark, location or scratch_folder(spark, "store"))
         # A written folder never changes, so its files need to be listed only once.
         self._open = lru_cache(maxsize=64)(self._open_folders)
+        self.names_in = lru_cache(maxsize=1024)(self.folder.names_in)
 
     def latest(self) -> Snapshot:
         """What a reader sees now. Version 0 has nothing but empty tables."""
@@ -64,13 +69,11 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has published {error}") from error
 
-    def scan(self, table: Table, folders: Sequence[str], partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows in some folders of ``table``, optionally only those of some partitions."""
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of ``table``."""
         if not folders:
             return literal_frame(self.spark, table.columns)
         rows = self._open(table.name, schema_text({**table.columns, "write": "string"}), tuple(folders))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
         return rows.selectExpr(*table.columns)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -123,21 +126,27 @@ class Snapshot:
     def has_rows(self, table: Table) -> bool:
         return bool(self._folders_of(table))
 
-    def read_matching(self, table: Table, rows: DataFrame, on: Sequence[str] = (), *, only: bool = True) -> DataFrame:
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The partitions of ``table`` that ``rows`` fall in."""
+        return rows.agg(F.collect_set(self._partition_value(table))).first()[0]
+
+    def read_partitions(self, table: Table, partitions: Container[int]) -> DataFrame:
+        """All stored rows of some partitions. The files of the others are not even listed."""
+        layout = self._folders_by_partition(table)
+        return self.store.scan(table, [folder for value in layout if value in partitions for folder in layout[value]])
+
+    def read_matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows of a partitioned table that match any of ``rows`` ``on`` some columns.
 
         By default these are the table's key; they must determine the partition. Other partitions are not read,
-        and for few ``rows`` nothing that is stored gets shuffled. A caller that joins the result anyway can pass
-        ``only=False`` to accept further rows wherever removing them would take a shuffle.
+        and for few ``rows`` nothing that is stored gets shuffled.
         """
         if not self.has_rows(table):
             return self.read(table)
         keys = rows.select(*(on or table.key))
-        key_count, partitions = keys.agg(F.count("*"), F.collect_set(table.partition.value)).first()
-        stored = self.store.scan(table, self._folders_of(table), partitions)
-        if can_broadcast(self.store.spark, key_count):
-            return stored.join(F.broadcast(keys), keys.columns, "left_semi")
-        return stored.join(keys.distinct(), keys.columns, "left_semi") if only else stored
+        key_count, partitions = keys.agg(F.count("*"), F.collect_set(self._partition_value(table))).first()
+        wanted = broadcast_if_few(keys.distinct(), key_count)
+        return self.read_partitions(table, set(partitions)).join(wanted, keys.columns, "left_semi")
 
     def extends(self, earlier: Snapshot, table: Table) -> bool:
         """Whether ``table`` has only been appended to since ``earlier``."""
@@ -152,6 +161,19 @@ class Snapshot:
     def _folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.name, [])
 
+    def _partition_value(self, table: Table) -> Column:
+        return table.partition.value(self.state.get(DAYS_PER_FOLDER, 1))
+
+    def _folders_by_partition(self, table: Table) -> dict[int, list[str]]:
+        level = f"/{table.partition.name}="
+        layout: dict[int, list[str]] = {}
+        for folder in self._folders_of(table):
+            inside = [] if level in folder else self.store.names_in(f"{table.name}/{folder}")
+            for path in (folder, *(f"{folder}/{name}" for name in inside)):
+                if level in path:
+                    layout.setdefault(int(path.partition(level)[2]), []).append(path)
+        return layout
+
 
 @dataclass(frozen=True)
 class Written:
@@ -191,22 +213,20 @@ class Draft(Snapshot):
 
     def append_new(self, table: Table, rows: DataFrame) -> Written:
         """Add one row for each key of ``rows`` that a partitioned table does not hold yet."""
-        key, stored = list(table.key), self.read_matching(table, rows, only=False)
+        key, stored = list(table.key), self.read_matching(table, rows)
         return self.append(table, rows.dropDuplicates(key).join(stored, key, "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> Written:
-        """Add ``rows`` to a partitioned table in place of the stored rows that :meth:`read_matching` finds for them.
+    def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> Written:
+        """Add ``rows`` to a partitioned table in place of the stored rows ``replaced``.
 
-        Only the partitions that hold a replaced row are written again.
+        By default these are the rows with the same keys. Only the partitions that hold one are written again.
         """
         written = self._write(table, rows)
-        if written.row_count and self.has_rows(table):
-            new = written.read()
-            replaced = self.read_matching(table, new, on)
-            affected = [row[0] for row in replaced.select(table.partition.value).distinct().collect()]
-            if affected:
-                stored = self.store.scan(table, self._folders_of(table), affected)
-                self._replace_partitions(table, affected, stored.join(new, list(on or table.key), "left_anti"))
+        if self.has_rows(table):
+            replaced = self.read_matching(table, written.read()) if replaced is None else replaced
+            if affected := set(self.partitions_of(table, replaced)):
+                kept = self.read_partitions(table, affected).join(replaced, list(table.key), "left_anti")
+                self._replace_partitions(table, affected, kept)
         self.folders[table.name] = self._folders_of(table) + written.folders
         return written
 
@@ -215,32 +235,21 @@ class Draft(Snapshot):
         if len(self._folders_of(table)) <= max_folders:
             return
         layout = self._folders_by_partition(table)
-        scattered = [value for value, folders in layout.items() if len(folders) > max_folders]
-        if scattered:
-            self._replace_partitions(table, scattered, self.store.scan(table, self._folders_of(table), scattered))
+        if scattered := {value for value, folders in layout.items() if len(folders) > max_folders}:
+            self._replace_partitions(table, scattered, self.read_partitions(table, scattered))
 
-    def _replace_partitions(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
+    def _replace_partitions(self, table: Table, partitions: Container[int], rows: DataFrame) -> None:
         layout = self._folders_by_partition(table)
         kept = [folder for value, folders in layout.items() if value not in partitions for folder in folders]
         self.folders[table.name] = kept + self._write(table, rows).folders
 
-    def _folders_by_partition(self, table: Table) -> dict[int, list[str]]:
-        level = f"/{table.partition.name}="
-        layout: dict[int, list[str]] = {}
-        for folder in self._folders_of(table):
-            inside = [] if level in folder else self.store.folder.names_in(f"{table.name}/{folder}")
-            for path in (folder, *(f"{folder}/{name}" for name in inside)):
-                if level in path:
-                    layout.setdefault(int(path.partition(level)[2]), []).append(path)
-        return layout
-
     def _write(self, table: Table, rows: DataFrame, **aggregates: Column) -> Written:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         levels = []
         if table.partition:
             levels.append(table.partition.name)
             # Rebalancing merges small partitions and splits large ones, so files come out evenly sized.
-            rows = rows.withColumn(table.partition.name, table.partition.value).hint("rebalance", *levels)
+            rows = rows.withColumn(table.partition.name, self._partition_value(table)).hint("rebalance", *levels)
         observation = Observation()
         named = (value.alias(name) for name, value in aggregates.items())
         observed = rows.observe(observation, F.count("*").alias("row_count"), *named)

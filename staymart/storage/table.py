@@ -27,17 +27,17 @@ class Partition:
     expression: str
 
     @classmethod
-    def by_year(cls, day: str) -> Partition:
-        return cls("year", f"year({day})")
+    def by_day(cls, moment: str) -> Partition:
+        """Days since 1970, of which a store may choose to keep several in a folder."""
+        return cls("days", f"int(unix_date(date({moment})) div {{days_per_folder}})")
 
     @classmethod
     def by_id(cls, identifier: str) -> Partition:
         """Runs of neighbouring ids, dealt over a fixed number of shards: recent ids touch few of them."""
         return cls("shard", f"int(pmod({identifier} div {IDS_PER_RUN}, {SHARDS}))")
 
-    @property
-    def value(self) -> Column:
-        return F.expr(self.expression)
+    def value(self, days_per_folder: int) -> Column:
+        return F.expr(self.expression.format(days_per_folder=days_per_folder))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from staymart.plans.room_history import room_versions
 from staymart.plans.schema import DIM_GUEST, DIM_ROOM
 from staymart.sources.extract import Extract
 from staymart.storage.scratch import checkpointed_with
-from staymart.storage.store import Draft, TableStore
+from staymart.storage.store import Draft, TableStore, Written
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
 
@@ -39,7 +39,7 @@ LIVE_ROOM_VERSIONS = Table(
 )
 
 
-def _upsert_guests(draft: Draft, arrived: Extract) -> None:
+def _upsert_guests(draft: Draft, arrived: Extract) -> Written:
     guests = GUESTS.cleanse(GUESTS.describe(arrived["guest_snapshot"]))
     guests = guests.withColumns({"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")})
     known = draft.read_matching(LIVE_GUESTS, guests)
@@ -58,15 +58,16 @@ def _upsert_guests(draft: Draft, arrived: Extract) -> None:
     latest, counted = checkpointed_with(latest, new=F.count_if(is_new))
     new, first_key = latest.where(is_new).drop("guest_key"), next_key(draft, LIVE_GUESTS)
     new = with_dense_keys(new, "guest_key", "guest_id", most_rows=counted["new"], first_key=first_key)
-    draft.upsert(LIVE_GUESTS, latest.where(~is_new).unionByName(new))
     spend_keys(draft, LIVE_GUESTS, counted["new"])
+    return draft.upsert(LIVE_GUESTS, latest.where(~is_new).unionByName(new), replaced=known)
 
 
-def _revise_room_versions(draft: Draft, arrived: Extract) -> None:
+def _revise_room_versions(draft: Draft, arrived: Extract) -> Written:
     """A late snapshot can split or merge versions, so the rooms that gained one get their history anew."""
     new = draft.append_new(SEEN_ROOM_SNAPSHOTS, arrived["room_snapshot"]).read()
     snapshots = draft.read_matching(SEEN_ROOM_SNAPSHOTS, new, on=["room_id"])
-    draft.upsert(LIVE_ROOM_VERSIONS, room_versions(snapshots), on=["room_id"])
+    outdated = draft.read_matching(LIVE_ROOM_VERSIONS, new, on=["room_id"])
+    return draft.upsert(LIVE_ROOM_VERSIONS, room_versions(snapshots), replaced=outdated)
 
 
 GUEST_UPSERT = StreamJob(

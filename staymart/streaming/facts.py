@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalog import job
 from staymart.functions.dates import date_key
-from staymart.plans.schema import BY_FACT_YEAR, FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
+from staymart.plans.schema import FACT_BOOKING_ROOM, FACT_FACILITY_BOOKING
 from staymart.plans.star import SourceStar
 from staymart.sources.extract import Extract
-from staymart.storage.store import Draft, TableStore
+from staymart.storage.store import Draft, TableStore, Written
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
 
@@ -28,21 +28,22 @@ LIVE_FACILITY_FACTS = Table(
     "live_facility_facts",
     FACT_FACILITY_BOOKING.types_of(*FACT_FACILITY_BOOKING.key, "hotel_id", "quantity", "unit_price", "amount"),
     key=FACT_FACILITY_BOOKING.key,
-    partition=BY_FACT_YEAR,
+    partition=Partition.by_day("make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)"),
 ).with_columns(usage_date="timestamp_ntz")
 
 
-def _append_room_facts(draft: Draft, arrived: Extract) -> None:
-    stored = draft.read_matching(LIVE_ROOM_FACTS, arrived["booking_detail"], only=False)
-    draft.append(LIVE_ROOM_FACTS, SourceStar(arrived).room_facts.join(stored, list(LIVE_ROOM_FACTS.key), "left_anti"))
+def _append_room_facts(draft: Draft, arrived: Extract) -> Written:
+    stored = draft.read_matching(LIVE_ROOM_FACTS, arrived["booking_detail"])
+    new = SourceStar(arrived).room_facts.join(stored, list(LIVE_ROOM_FACTS.key), "left_anti")
+    return draft.append(LIVE_ROOM_FACTS, new)
 
 
-def _upsert_facility_facts(draft: Draft, arrived: Extract) -> None:
+def _upsert_facility_facts(draft: Draft, arrived: Extract) -> Written:
     key = list(LIVE_FACILITY_FACTS.key)
     uses = arrived["guest_service"].withColumn("date_key", date_key("usage_date"))
-    stored = draft.read_matching(LIVE_FACILITY_FACTS, uses, only=False).selectExpr(*key, "usage_date AS stored_use")
+    stored = draft.read_matching(LIVE_FACILITY_FACTS, uses).selectExpr(*key, "usage_date AS stored_use")
     facts = SourceStar(arrived).facility_facts.join(stored, key, "left")
-    draft.upsert(LIVE_FACILITY_FACTS, facts.where("stored_use IS NULL OR usage_date < stored_use"))
+    return draft.upsert(LIVE_FACILITY_FACTS, facts.where("stored_use IS NULL OR usage_date < stored_use"))
 
 
 ROOM_FACTS = StreamJob(
@@ -67,7 +68,9 @@ def stream_room_facts(spark: SparkSession, source_dir: str, store_dir: str | Non
 
 
 @job
-def stream_facility_facts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_facility_facts(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, days_per_folder: int | None = None
+) -> DataFrame:
     """Keep one facility fact per guest, service and day; an earlier use replaces a later one that came first."""
-    facts = FACILITY_FACTS.catch_up(source_dir, TableStore(spark, store_dir)).read(LIVE_FACILITY_FACTS)
-    return facts.drop("usage_date")
+    loaded = FACILITY_FACTS.catch_up(source_dir, TableStore(spark, store_dir), days_per_folder=days_per_folder)
+    return loaded.read(LIVE_FACILITY_FACTS).drop("usage_date")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.operators.sets import union_all
+from staymart.plans.steps import LogEntry, load_stage
 from staymart.sources.extract import Extract, read_feed
-from staymart.storage.store import Draft, Snapshot, TableStore
+from staymart.storage.store import DAYS_PER_FOLDER, Draft, Snapshot, TableStore, Written
 from staymart.storage.table import Table
 
 BATCH_BYTES = 1 << 40
@@ -32,37 +33,48 @@ class StreamJob:
     """A continuous load.
 
     ``feeds`` names the source tables that are read as streams, with the columns to take. ``merge`` applies
-    one micro-batch to ``tables``; in the extract that it gets, the feeds hold only the rows of that batch,
-    and all other tables are read afresh.
+    one micro-batch to ``tables`` and returns the result rows that it added or changed. In the extract that it gets,
+    the feeds hold only the rows of that batch, and all other tables are read afresh.
     """
 
     name: str
     feeds: Mapping[str, Sequence[str]]
     tables: Sequence[Table]
-    merge: Callable[[Draft, Extract], None]
+    merge: Callable[[Draft, Extract], Written]
 
     def start(
-        self, source_dir: str, store: TableStore, *, every: str | None = None, batch_bytes: int = BATCH_BYTES
+        self,
+        source_dir: str,
+        store: TableStore,
+        *,
+        every: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
+        days_per_folder: int | None = None,
     ) -> StreamingQuery:
-        """Resume from the store's progress. Poll at the interval ``every``, or stop once the feeds are drained."""
+        """Resume from the store's progress. Poll at the interval ``every``, or stop once the feeds are drained.
+
+        A store's first batch fixes its ``days_per_folder``. The default is 1, so that a batch reads and rewrites only
+        its own days. A scratch store, which no later run can revise, saves the files and takes a year per folder.
+        """
+        days = days_per_folder or (366 if store.is_scratch else 1)
         stream = union_all(
             read_feed(store.spark, source_dir, feed, batch_bytes).select(F.lit(feed).alias("feed"), *columns)
             for feed, columns in self.feeds.items()
         )
         location = store.folder.location
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self.publish_batch(batch, source_dir, location))
+            stream.writeStream.foreachBatch(lambda batch, _: self.publish_batch(batch, source_dir, location, days))
             .option("checkpointLocation", f"{location}/_progress/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def catch_up(self, source_dir: str, store: TableStore, batch_bytes: int = BATCH_BYTES) -> Snapshot:
-        """Load everything that has arrived and return the version that holds it."""
-        self.start(source_dir, store, batch_bytes=batch_bytes).awaitTermination()
+    def catch_up(self, source_dir: str, store: TableStore, **options: int | None) -> Snapshot:
+        """Load all that has arrived, with the ``options`` of :meth:`start`, and return the version that holds it."""
+        self.start(source_dir, store, **options).awaitTermination()
         return store.latest()
 
-    def publish_batch(self, batch: DataFrame, source_dir: str, location: str) -> None:
+    def publish_batch(self, batch: DataFrame, source_dir: str, location: str, days_per_folder: int) -> None:
         """Merge one micro-batch into the store at ``location``."""
         spark = batch.sparkSession
         static = Extract.current(spark, source_dir)
@@ -70,7 +82,8 @@ class StreamJob:
         def open_table(name: str) -> DataFrame:
             return batch.where(F.col("feed") == name).select(*self.feeds[name]) if name in self.feeds else static[name]
 
-        with TableStore(spark, location).publishing() as draft:
-            self.merge(draft, Extract(spark, open_table))
+        with load_stage(TableStore(spark, location), self.name) as (draft, log):
+            draft.state.setdefault(DAYS_PER_FOLDER, days_per_folder)
+            log.append(LogEntry.of(self.name, self.merge(draft, Extract(spark, open_table))))
             for table in self.tables:
                 draft.compact(table, MAX_FOLDERS_PER_PARTITION)

@@ -10,7 +10,7 @@ from staymart.sources.schema import SourceTable
 from staymart.storage.table import Partition, Table
 
 BY_BOOKING = Partition.by_id("booking_id")
-BY_USAGE_YEAR = Partition.by_year("usage_date")
+BY_USAGE_DAY = Partition.by_day("usage_date")
 
 
 def ledger(name: str, feed: SourceTable, partition: Partition, *columns: str) -> Table:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.operators.joins import lookup
+from staymart.operators.sets import union_all
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING, BOOKING_DETAIL
-from staymart.storage.store import Draft, TableStore
+from staymart.storage.scratch import checkpointed
+from staymart.storage.store import Draft, TableStore, Written
 from staymart.streaming.jobs import StreamJob
 from staymart.streaming.ledgers import BY_BOOKING, ledger
 
@@ -18,21 +20,25 @@ TOLERANCE = "INTERVAL 24 HOURS"
 
 SEEN_HEADERS = ledger("seen_headers", BOOKING, BY_BOOKING, "guest_id", "payment_date", "entered_at")
 
-_LINES = ledger("line_matches", BOOKING_DETAIL, BY_BOOKING, "checkin_date", "entered_at")
-LINE_MATCHES = _LINES.with_columns(is_matched="boolean", guest_id="bigint", lead_days="int")
+WAITING_LINES = ledger("waiting_lines", BOOKING_DETAIL, BY_BOOKING, "checkin_date", "entered_at")
+"""The lines whose header has not arrived. They are few, and theirs is the only table that is ever rewritten."""
+
+LINE_MATCHES = ledger("line_matches", BOOKING_DETAIL, BY_BOOKING).with_columns(
+    is_matched="boolean", guest_id="bigint", lead_days="int"
+)
 
 
-def _match_lines(draft: Draft, arrived: Extract) -> None:
-    """A line is stored at once, unmatched if need be, and looked at again when its header arrives."""
+def _match_lines(draft: Draft, arrived: Extract) -> Written:
+    """A line is settled for good once its header is there, in time or not. Until then it waits."""
     key = list(LINE_MATCHES.key)
     new_headers = draft.append_new(SEEN_HEADERS, arrived["booking"]).read()
     lines = arrived["booking_detail"]
-    new_lines = lines.dropDuplicates(key).join(draft.read_matching(LINE_MATCHES, lines, only=False), key, "left_anti")
-    waiting = draft.read_matching(LINE_MATCHES, new_headers, on=["booking_id"])
-    pending = new_lines.unionByName(waiting.select(*_LINES.columns))
+    seen = union_all(draft.read_matching(table, lines).select(key) for table in (LINE_MATCHES, WAITING_LINES))
+    released = draft.read_matching(WAITING_LINES, new_headers, on=["booking_id"])
+    pending = lines.dropDuplicates(key).join(seen, key, "left_anti").unionByName(released)
 
     bookings = lines.select("booking_id").union(new_headers.select("booking_id"))
-    headers = draft.read_matching(SEEN_HEADERS, bookings, only=False).withColumnRenamed("entered_at", "header_at")
+    headers = draft.read_matching(SEEN_HEADERS, bookings).withColumnRenamed("entered_at", "header_at")
     in_time = F.expr(f"header_at BETWEEN entered_at - {TOLERANCE} AND entered_at + {TOLERANCE}")
     matches = lookup(pending, headers, ["booking_id"], "left").withColumns(
         {
@@ -41,13 +47,15 @@ def _match_lines(draft: Draft, arrived: Extract) -> None:
             "lead_days": F.when(in_time, F.datediff(F.to_date("checkin_date"), "payment_date")),
         }
     )
-    draft.upsert(LINE_MATCHES, matches)
+    matches = checkpointed(matches)
+    draft.upsert(WAITING_LINES, matches.where("header_at IS NULL"), replaced=released)
+    return draft.append(LINE_MATCHES, matches.where("header_at IS NOT NULL"))
 
 
 BOOKING_LINE_MATCH = StreamJob(
     "booking_line_match",
-    feeds={"booking_detail": tuple(_LINES.columns), "booking": tuple(SEEN_HEADERS.columns)},
-    tables=[SEEN_HEADERS, LINE_MATCHES],
+    feeds={"booking_detail": tuple(WAITING_LINES.columns), "booking": tuple(SEEN_HEADERS.columns)},
+    tables=[SEEN_HEADERS, WAITING_LINES, LINE_MATCHES],
     merge=_match_lines,
 )
 
@@ -55,5 +63,6 @@ BOOKING_LINE_MATCH = StreamJob(
 @job
 def stream_booking_line_match(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every booking line, with its guest and lead time if its header was entered within 24 hours of it."""
-    matches = BOOKING_LINE_MATCH.catch_up(source_dir, TableStore(spark, store_dir)).read(LINE_MATCHES)
-    return matches.drop("checkin_date", "entered_at")
+    loaded = BOOKING_LINE_MATCH.catch_up(source_dir, TableStore(spark, store_dir))
+    waiting = loaded.read(WAITING_LINES).select(*WAITING_LINES.key, F.lit(False).alias("is_matched"))
+    return union_all([loaded.read(LINE_MATCHES), waiting])

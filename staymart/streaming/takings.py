@@ -13,25 +13,25 @@ from staymart.operators.sets import union_all
 from staymart.session import run_together
 from staymart.sources.extract import Extract
 from staymart.sources.schema import BOOKING_DETAIL, GUEST_SERVICE
-from staymart.storage.store import Draft, TableStore
+from staymart.storage.store import Draft, TableStore, Written
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
-from staymart.streaming.ledgers import BY_BOOKING, BY_USAGE_YEAR, ledger
+from staymart.streaming.ledgers import BY_BOOKING, BY_USAGE_DAY, ledger
 
 _MEASURES = {"checkins": "bigint", "room_revenue": MONEY, "uses": "bigint", "facility_revenue": MONEY}
 
 COUNTED_LINES = ledger("counted_lines", BOOKING_DETAIL, BY_BOOKING, "checkin_date", "duration_days")
-COUNTED_USES = ledger("counted_uses", GUEST_SERVICE, BY_USAGE_YEAR, "total_amount")
+COUNTED_USES = ledger("counted_uses", GUEST_SERVICE, BY_USAGE_DAY, "total_amount")
 
 DAILY_TAKINGS = Table(
     "daily_takings",
     {"hotel_id": "bigint", "business_day": "date", **_MEASURES},
     key=("hotel_id", "business_day"),
-    partition=Partition.by_year("business_day"),
+    partition=Partition.by_day("business_day"),
 )
 
 
-def _add_takings(draft: Draft, arrived: Extract) -> None:
+def _add_takings(draft: Draft, arrived: Extract) -> Written:
     """Record the rows that were not counted before, and add just those to their days' stored totals."""
     key = list(DAILY_TAKINGS.key)
     recordings = [
@@ -48,7 +48,7 @@ def _add_takings(draft: Draft, arrived: Extract) -> None:
     additions = union_all([from_rooms, from_facilities])
     stored = draft.read_matching(DAILY_TAKINGS, additions)
     totals = union_all([stored, additions]).groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in _MEASURES))
-    draft.upsert(DAILY_TAKINGS, totals)
+    return draft.upsert(DAILY_TAKINGS, totals, replaced=stored)
 
 
 DAILY_HOTEL_REVENUE = StreamJob(
@@ -60,6 +60,9 @@ DAILY_HOTEL_REVENUE = StreamJob(
 
 
 @job
-def stream_daily_hotel_revenue(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_daily_hotel_revenue(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, days_per_folder: int | None = None
+) -> DataFrame:
     """Check-ins, uses and their revenue per hotel and day. Late rows correct past days; repeats count once."""
-    return DAILY_HOTEL_REVENUE.catch_up(source_dir, TableStore(spark, store_dir)).read(DAILY_TAKINGS)
+    loaded = DAILY_HOTEL_REVENUE.catch_up(source_dir, TableStore(spark, store_dir), days_per_folder=days_per_folder)
+    return loaded.read(DAILY_TAKINGS)

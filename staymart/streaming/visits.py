@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.functions.measures import MONEY, money_sum
 from staymart.operators.intervals import merge_nearby
+from staymart.operators.joins import counted
 from staymart.sources.extract import Extract
 from staymart.sources.schema import GUEST_SERVICE
-from staymart.storage.store import Draft, TableStore
+from staymart.storage.scratch import checkpointed
+from staymart.storage.store import Draft, TableStore, Written
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
-from staymart.streaming.ledgers import BY_USAGE_YEAR, ledger
+from staymart.streaming.ledgers import BY_USAGE_DAY, ledger
 
 LONGEST_PAUSE = "INTERVAL 48 HOURS"
 """A longer time between two uses ends a visit. It must be a day or more: uses of one day are merged first."""
 
 _VISITOR = ["guest_id", "hotel_id"]
+_TOTALS = ["uses", "amount"]
 
-VISIT_USES = ledger("visit_uses", GUEST_SERVICE, BY_USAGE_YEAR, "total_amount")
+VISIT_USES = ledger("visit_uses", GUEST_SERVICE, BY_USAGE_DAY, "total_amount")
 
 VISITS = Table(
     "visits",
@@ -33,11 +38,11 @@ VISITS = Table(
         "amount": MONEY,
     },
     key=(*_VISITOR, "first_use"),
-    partition=Partition.by_id("guest_id"),
+    partition=Partition.by_day("last_use"),
 )
 
 
-def _extend_visits(draft: Draft, arrived: Extract) -> None:
+def _extend_visits(draft: Draft, arrived: Extract) -> Written:
     """Merge new uses with their guests' stored visits, which a late use can lengthen or join."""
     new = draft.append_new(VISIT_USES, arrived["guest_service"]).read().join(arrived["service"], "service_id")
     days = (
@@ -50,10 +55,21 @@ def _extend_visits(draft: Draft, arrived: Extract) -> None:
         )
         .drop("day")
     )
-    stored = draft.read_matching(VISITS, new, on=_VISITOR)
-    spans = days.unionByName(stored)
-    visits = merge_nearby(spans, _VISITOR, "first_use", "last_use", F.expr(LONGEST_PAUSE), totals=["uses", "amount"])
-    draft.upsert(VISITS, visits, on=_VISITOR)
+    pause = F.expr(LONGEST_PAUSE)
+    stored = _visits_within_reach(draft, days, pause)
+    visits = checkpointed(merge_nearby(days.unionByName(stored), _VISITOR, "first_use", "last_use", pause, _TOTALS))
+    # A visit that has gained no use is the same visit.
+    same = [*VISITS.key, "uses"]
+    return draft.upsert(VISITS, visits.join(stored, same, "left_anti"), replaced=stored.join(visits, same, "left_anti"))
+
+
+def _visits_within_reach(draft: Draft, days: DataFrame, pause: Column) -> DataFrame:
+    """The stored visits of these visitors, without the folders of days that ended over a pause before all new uses."""
+    if not draft.has_rows(VISITS):
+        return draft.read(VISITS)
+    reached = draft.partitions_of(VISITS, days.select((F.col("first_use") - pause).alias("last_use")))
+    recent = draft.read_partitions(VISITS, range(min(reached, default=sys.maxsize), sys.maxsize))
+    return recent.join(counted(days.select(_VISITOR).distinct()), _VISITOR, "left_semi")
 
 
 GUEST_VISITS = StreamJob(
@@ -65,6 +81,8 @@ GUEST_VISITS = StreamJob(
 
 
 @job
-def stream_guest_visits(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_guest_visits(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, days_per_folder: int | None = None
+) -> DataFrame:
     """One row per visit: a run of a guest's uses at one hotel with no pause longer than 48 hours."""
-    return GUEST_VISITS.catch_up(source_dir, TableStore(spark, store_dir)).read(VISITS)
+    return GUEST_VISITS.catch_up(source_dir, TableStore(spark, store_dir), days_per_folder=days_per_folder).read(VISITS)

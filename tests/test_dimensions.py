@@ -23,21 +23,22 @@ pytestmark = pytest.mark.usefixtures("uncompiled")
 def test_a_merge_keeps_keys_continues_them_and_can_be_repeated(spark, odd_dir, dimension):
     rule, store = dimension.rule, TableStore(spark)
 
-    def keys(written):
-        return dict(written.read().select(rule.surrogate_key, rule.natural_key).collect())
+    def keys(version):
+        return dict(store.at(version).read(dimension.table).select(rule.surrogate_key, rule.natural_key).collect())
 
     with store.publishing() as draft:
         loaded = load_dimension(draft, dimension, Extract.as_of(spark, odd_dir, BASELINE_DATE))
     with store.publishing() as draft:
         merged = merge_dimension(draft, dimension, Extract.current(spark, odd_dir), RUN_DATE)
-    assert sorted(keys(loaded)) == list(range(1, loaded.row_count + 1))
-    assert sorted(keys(merged)) == list(range(1, merged.row_count + 1))
-    assert keys(loaded).items() < keys(merged).items()
+    assert sorted(keys(1)) == list(range(1, loaded.row_count + 1))
+    assert sorted(keys(2)) == list(range(1, loaded.row_count + merged.inserted + 1))
+    assert keys(1).items() < keys(2).items()
+    assert_same_rows(rows_of(merged.rows.drop("action")), rows_of(draft.read(dimension.table)))
 
     before = store.latest()
     with store.publishing() as draft:
         again = merge_dimension(draft, dimension, Extract.current(spark, odd_dir), date(2025, 9, 1))
-    assert not any(again.measured.values())
+    assert (again.inserted, again.updated, again.expired) == (0, 0, 0)
     assert_same_rows(rows_of(store.latest().read(dimension.table)), rows_of(before.read(dimension.table)))
 
 
@@ -70,6 +71,24 @@ def test_room_versions_meet_at_the_run_date(spark, tmp_path):
     assert (new.bed_count, new.effective_date, new.current_flag) == (2, date(2025, 3, 1), "Y")
 
 
+def test_a_run_date_before_an_open_version_began_is_refused(spark, tmp_path, store_dir):
+    first = write_source(tmp_path / "first", room_snapshot=[{"bed_count": 1}], room=[{"bed_count": 2}])
+    dimensions.dim_room_scd2(spark, first, store_dir)
+    before = TableStore(spark, store_dir).latest().version
+    second = write_source(tmp_path / "second", room=[{"bed_count": 3}])
+    with pytest.raises(ValueError, match=f"version that began on {RUN_DATE}"):
+        dimensions.dim_room_scd2(spark, second, store_dir, run_date=date(2025, 3, 1))
+    assert TableStore(spark, store_dir).latest().version == before
+
+
+def test_a_merge_that_only_inserts_leaves_the_stored_files_alone(spark, tmp_path, store_dir):
+    source_dir = write_source(tmp_path / "source", hotel_snapshot=[{}], hotel=[{}, {"hotel_id": 2}])
+    dimensions.dim_hotel_merge(spark, source_dir, store_dir)
+    store = TableStore(spark, store_dir)
+    assert store.latest().extends(store.at(1), HOTELS.table)
+    assert dict(store.latest().read(HOTELS.table).select("hotel_id", "hotel_key").collect()) == {1: 1, 2: 2}
+
+
 @pytest.mark.parametrize("job", [dimensions.dim_hotel_initial, dimensions.dim_hotel_merge])
 def test_a_repeated_natural_key_is_refused(spark, tmp_path, store_dir, job):
     source_dir = write_source(tmp_path / "source", hotel=[{"hotel_id": 5}, {"hotel_id": 5}, {"hotel_id": 6}])

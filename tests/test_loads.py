@@ -3,13 +3,14 @@
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staymart.periods import BASELINE_DATE, CALENDAR, RUN_DATE, DateRange
-from staymart.plans.calendar import NotLoadedError, stored_span
+from staymart.plans.calendar import stored_span
 from staymart.plans.dimensions import DIMENSIONS, next_key
 from staymart.plans.facts import FACTS, ROOM_FACT, BrokenForeignKeyError
 from staymart.plans.loads import (
@@ -23,7 +24,7 @@ from staymart.plans.loads import (
 )
 from staymart.plans.recovery import calendar_extension_backfill, load_history_replay, replay_history
 from staymart.plans.restatement import refresh_quarterly_revenue
-from staymart.plans.schema import DIM_DATE, DIM_GUEST, FACT_TABLES, REFRESHED_TABLES, STAR_TABLES
+from staymart.plans.schema import DIM_DATE, DIM_GUEST, FACT_TABLES, REFRESHED_TABLES, STAR_TABLES, NotLoadedError
 from staymart.plans.steps import LoadError
 from staymart.quality.drift import incremental_revenue_drift, stale_dimension_attributes
 from staymart.quality.star_rules import constraint_violations
@@ -139,8 +140,9 @@ def test_facts_with_a_broken_foreign_key_are_not_published(current, baseline):
 
 def test_a_repeated_subsequent_load_changes_nothing_and_both_are_on_record(spark, odd_dir, baseline, store_dir):
     first = subsequent_load(spark, odd_dir, store_dir).collect()
-    before = baseline.latest()
+    before, dimension_files = baseline.latest(), set(Path(store_dir).glob("dim_*/**/*.parquet"))
     assert {row.rows_affected for row in subsequent_load(spark, odd_dir, store_dir).collect()} == {0}
+    assert set(Path(store_dir).glob("dim_*/**/*.parquet")) == dimension_files
     for table in REFRESHED_TABLES:
         assert_same_rows(rows_of(baseline.latest().read(table)), rows_of(before.read(table)))
 

@@ -39,7 +39,7 @@ def test_required_and_size_counts_match_a_row_by_row_count(spark, source_dir):
 def test_star_column_counts_match_a_row_by_row_count(spark, odd_dir, odd_warehouse):
     warehouse = TableStore(spark, odd_warehouse).latest()
     tables = [(table, rows_of(warehouse.read(table))) for table in STAR_TABLES]
-    checks = check_star_columns(spark, odd_dir, odd_warehouse).collect()
+    checks = check_star_columns(spark, odd_dir, odd_warehouse).drop("repeated_rows").collect()
     assert sorted(map(tuple, checks)) == sorted(check for table in tables for check in column_checks_by_hand(*table))
     failed = {row[:2] for row in checks if row.status == "FAIL"}
     assert {("dim_facility", "facility_name"), ("dim_hotel", "city"), ("dim_room", "bed_count")} < failed
@@ -85,6 +85,8 @@ def test_damage_to_stored_tables_is_found(spark, odd_dir, odd_warehouse, store_d
     assert (checks["hotel_rows"].difference, checks["hotel_rows"].status) == (-1, "FAIL")
     assert (checks["room_fact_null_keys"].warehouse_value, checks["room_fact_null_keys"].status) == (1, "FAIL")
     assert checks["guest_rows"].status == "OK"
+    dates = check_star_columns(spark, odd_dir, store_dir).where("column_name = 'full_date'").first()
+    assert (dates.repeated_rows, dates.status) == (2, "FAIL")
 
 
 def test_rejects_and_facts_add_up_to_the_distinct_source_rows(spark, odd_dir):

@@ -1,5 +1,6 @@
 from datetime import datetime, time
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from staymart.sources.extract import Extract
 from staymart.sources.schema import EXTRACTED_TABLES, HOTEL, TABLES
 from staymart.sources.script import insert_script_export, read_script, script_parse_values, write_script
 from staymart.sources.synthetic import Volumes, synthetic_extract
+from staymart.storage.scratch import shared_folder
 from staymart.storage.store import TableStore
 from tests.support import script_by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -101,10 +103,29 @@ def test_exported_statements_parse_back_to_the_source_values(spark, odd_dir):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_exported_script_reloads_with_each_days_first_use(spark, tmp_path, step):
+    amounts = {8: Decimal(10), 20: Decimal(999)}
+    uses = [{"usage_date": datetime(2020, 6, 1, hour), "total_amount": amount} for hour, amount in amounts.items()]
+    parents = {"hotel": [{}], "guest": [{}], "service": [{"service_type": "Dining"}]}
+    source_dir = write_source(tmp_path / "source", **parents, guest_service=uses[::step])
+    lines, store = insert_script_export(spark, source_dir), TableStore(spark)
+    ordered = lines.orderBy("line_id").collect()
+    assert {row.line_id: row.loss for row in ordered if row.loss} == {4: "time_of_day", 5: "same_day_row"}
+    write_script(Extract.current(spark, source_dir), EXTRACTED_TABLES, str(tmp_path / "script"))
+    written = read_script(spark, str(tmp_path / "script"))
+    assert sorted(map(tuple, written.collect())) == [(row.line_id, row.line_text) for row in ordered]
+    run_script_load(written, store)
+    assert [use.total_amount for use in loaded_extract(store.latest())["guest_service"].collect()] == [10]
+    assert not list(Path(shared_folder(spark)).glob("stage-*"))
+
+
 def test_a_script_file_refuses_text_with_a_line_break(spark, tmp_path):
     source = Extract.current(spark, write_source(tmp_path / "source", hotel=[{"city": "two\nlines"}]))
     with pytest.raises(Exception, match="cannot hold a line break"):
         write_script(source, [HOTEL], str(tmp_path / "script"))
+    with pytest.raises(Exception, match="cannot hold a line break"):
+        insert_script_export(spark, str(tmp_path / "source")).collect()
 
 
 def test_synthetic_source_keeps_every_rule_and_survives_a_round_trip(spark, tmp_path, store_dir):

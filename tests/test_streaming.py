@@ -55,7 +55,7 @@ def test_shuffled_batches_with_a_replay_give_the_defined_result(
     source_dir, store = str(tmp_path / "source"), TableStore(spark, store_dir)
     arrivals = deliveries(source_dir, stream.feeds, parts=3)
     next(arrivals)
-    stream.catch_up(source_dir, store)
+    stream.catch_up(source_dir, store, days_per_folder=7)
     next(arrivals)
     as_a_large_batch = settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with as_a_large_batch, pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -68,7 +68,7 @@ def test_shuffled_batches_with_a_replay_give_the_defined_result(
 def test_a_backlog_larger_than_a_batch_is_loaded_whole(spark, odd_dir, tmp_path, store_dir):
     stream, source_dir = takings.DAILY_HOTEL_REVENUE, str(tmp_path / "source")
     parts = list(deliveries(source_dir, stream.feeds, parts=3))
-    loaded = stream.catch_up(source_dir, TableStore(spark, store_dir), batch_bytes=1)
+    loaded = stream.catch_up(source_dir, TableStore(spark, store_dir), batch_bytes=1, days_per_folder=366)
     assert loaded.version == len(parts)
     assert_matches_definition(loaded.read(takings.DAILY_TAKINGS), "stream_daily_hotel_revenue", odd_dir)
 
@@ -83,7 +83,7 @@ def test_a_batch_that_fails_half_way_publishes_nothing_and_is_not_lost(spark, od
     with pytest.raises(StreamingQueryException):
         replace(stream, merge=merge_and_fail).catch_up(odd_dir, store)
     assert store.latest().version == 0
-    result = takings.stream_daily_hotel_revenue(spark, odd_dir, store_dir)
+    result = takings.stream_daily_hotel_revenue(spark, odd_dir, store_dir, days_per_folder=366)
     assert_matches_definition(result, "stream_daily_hotel_revenue", odd_dir)
 
 
@@ -98,6 +98,40 @@ def test_guests_keep_their_keys_through_batches_and_compaction(spark, tmp_path,
         known = keys
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (facts.FACILITY_FACTS, facts.LIVE_FACILITY_FACTS),
+        (takings.DAILY_HOTEL_REVENUE, takings.DAILY_TAKINGS),
+        (visits.GUEST_VISITS, visits.VISITS),
+    ],
+    ids=["facility_facts", "takings", "visits"],
+)
+def test_a_batch_rewrites_only_the_days_that_it_changes(spark, tmp_path, store_dir, stream, table):
+    def use(days, hour=12):
+        return {"usage_date": datetime(2020, 1, 1, hour) + timedelta(days=days)}
+
+    history = [use(days) for days in range(0, 120, 4)]
+    source_dir = write_source(tmp_path / "source", hotel=[{}], guest=[{}], service=[{}], guest_service=history)
+    store = TableStore(spark, store_dir)
+    before = set(stream.catch_up(source_dir, store).read(table).inputFiles())
+    add_file(source_dir, "guest_service", [use(40, hour=8), use(200)])
+    stored = stream.catch_up(source_dir, store).read(table)
+    after = set(stored.inputFiles())
+    assert (len(before), len(before - after), len(after - before), stored.count()) == (30, 1, 2, 31)
+
+
+def test_a_late_header_rewrites_no_settled_line(spark, tmp_path, store_dir):
+    lines = [{"booking_id": key} for key in (1, 2, 3)]
+    source_dir = write_source(tmp_path / "source", booking=lines[:1], booking_detail=lines)
+    store = TableStore(spark, store_dir)
+    before = line_matching.BOOKING_LINE_MATCH.catch_up(source_dir, store)
+    add_file(source_dir, "booking", lines[1:2])
+    matches = line_matching.stream_booking_line_match(spark, source_dir, store_dir)
+    assert sorted(matches.select("booking_id", "is_matched").collect()) == [(1, True), (2, True), (3, False)]
+    assert store.latest().extends(before, line_matching.LINE_MATCHES)
+
+
 def test_a_late_use_joins_two_visits_of_a_running_stream(spark, tmp_path, store_dir):
     start, store = datetime(2020, 1, 1), TableStore(spark, store_dir)
 
