@@ -5,13 +5,19 @@ from decimal import Decimal
 
 import pytest
 
+from staymart.analytics.days import festival_uplift
 from staymart.analytics.facilities import stay_facility_attribution
-from staymart.analytics.hotels import hotel_monthly_occupancy
+from staymart.analytics.guests import guest_cohort_retention
+from staymart.analytics.hotels import hotel_growth_drivers, hotel_monthly_occupancy, hotel_rolling_revenue
+from staymart.analytics.payments import booking_pace, prepayment_revenue_bridge
+from staymart.analytics.revenue import revenue_change_contributors, revenue_cube
 from staymart.periods import CALENDAR
 from staymart.plans.calendar import calendar_days
 from staymart.quality.bookings import room_double_bookings
+from staymart.quality.drift import source_change_audit
 from staymart.reports.ancillary import report_ancillary_display
 from staymart.reports.annual import report_annual_display
+from staymart.reports.charts import chart_ytd_growth
 from staymart.reports.quarterly import report_quarterly_display
 from tests.support.source import write_source
 
@@ -42,13 +48,37 @@ def small_chain(tmp_path_factory):
         room=[{"room_id": key, "hotel_id": key} for key in range(1, 5)],
         guest=[{}],
         service=[{"service_type": "Dining"}],
-        booking=[{"booking_id": key, "payment_date": paid} for key, _, paid, _, _ in stays],
-        booking_detail=[
+        **bookings_of(stays),
+        guest_service=[{"usage_date": moment, "total_amount": Decimal(amount)} for moment, amount in meals],
+    )
+
+
+@pytest.fixture(scope="module")
+def two_seasons(tmp_path_factory):
+    """One hotel with a room at 100 and one at 150, and stays in two Februaries."""
+    stays = [
+        # booking, room, paid, check-in, nights
+        (1, 1, date(2019, 12, 20), datetime(2020, 2, 14), 2),
+        (2, 2, date(2020, 11, 1), datetime(2021, 2, 14), 4),
+        (3, 1, date(2020, 12, 25), datetime(2021, 2, 20), 1),
+    ]
+    return write_source(
+        tmp_path_factory.mktemp("seasons"),
+        hotel=[{}],
+        room=[{}, {"room_id": 2, "price": Decimal(150)}],
+        guest=[{}],
+        **bookings_of(stays),
+    )
+
+
+def bookings_of(stays):
+    return {
+        "booking": [{"booking_id": key, "payment_date": paid} for key, _, paid, _, _ in stays],
+        "booking_detail": [
             {"booking_id": key, "room_id": room, "checkin_date": checkin, "duration_days": nights}
             for key, room, _, checkin, nights in stays
         ],
-        guest_service=[{"usage_date": moment, "total_amount": Decimal(amount)} for moment, amount in meals],
-    )
+    }
 
 
 def values(frame):
@@ -101,3 +131,88 @@ def test_a_night_that_is_sold_twice_is_a_clash_and_occupied_once(spark, small_ch
 def test_a_use_during_two_stays_goes_to_the_later_one(spark, small_chain):
     stays = stay_facility_attribution(spark, small_chain).where("facility_uses > 0")
     assert dict(values(stays.select("booking_id", "facility_amount"))) == {2: Decimal("10.25"), 3: Decimal("20.25")}
+
+
+def test_the_cube_counts_a_guest_once_in_every_total(spark, small_chain):
+    cube = revenue_cube(spark, small_chain).where("total_level IN (6, 7) OR total_level = 3 AND year = 2021")
+    assert sorted(values(cube.select("facts", "revenue", "guests", "revenue_kind"))) == [
+        (3, Decimal("80.50"), 1, "facility"),
+        (6, 1200, 1, "room"),
+        (7, Decimal("830.50"), 1, None),
+        (9, Decimal("1280.50"), 1, None),
+    ]
+
+
+def test_contributors_are_ranked_by_the_size_of_their_change(spark, small_chain):
+    hotels = revenue_change_contributors(spark, small_chain).where("dimension = 'hotel' AND year IN (2019, 2021)")
+    assert sorted(values(hotels.select("year", "member", "revenue_change", "change_rank"))) == [
+        (2019, "1", -350, 1),
+        (2021, "1", Decimal("530.50"), 1),
+        *((2021, hotel, 100, 2) for hotel in "234"),
+    ]
+
+
+def test_a_stay_paid_on_its_check_in_day_is_not_prepaid(spark, small_chain):
+    assert sorted(values(prepayment_revenue_bridge(spark, small_chain))) == [
+        (2018, "x", 1, 400, 400, 0, 10),
+        (2021, "x", 5, 800, 300, 500, 20),
+    ]
+
+
+def test_a_cohort_is_followed_through_years_in_which_nobody_returns(spark, small_chain):
+    returns = {0: (1, 400, 100), 3: (1, 800, 100)}
+    assert sorted(values(guest_cohort_retention(spark, small_chain))) == [
+        (2018, years, 1, *returns.get(years, (0, 0, 0))) for years in range(8)
+    ]
+
+
+def test_a_payment_on_the_reading_day_is_not_yet_on_the_books(spark, two_seasons):
+    pace = booking_pace(spark, two_seasons).where("year = 2021").orderBy("days_before")
+    assert values(pace.select("days_before", "paid_revenue", "paid_pct", "last_year_paid_revenue")) == [
+        (0, 700, 100, 200),
+        (7, 600, pytest.approx(600 / 7), 200),
+        (30, 600, pytest.approx(600 / 7), 0),
+        (90, 0, 0, 0),
+        (180, 0, 0, 0),
+    ]
+
+
+def test_a_festival_is_set_against_all_other_days_of_its_month(spark, two_seasons):
+    days = festival_uplift(spark, two_seasons).where("checkins > 0").orderBy("full_date")
+    assert values(days.select("full_date", "revenue", "ordinary_revenue", "uplift_pct")) == [
+        (date(2020, 2, 14), 200, 0, None),
+        (date(2021, 2, 14), 600, pytest.approx(100 / 27), pytest.approx(16100)),
+    ]
+
+
+def test_growth_splits_into_more_nights_and_a_higher_rate(spark, two_seasons):
+    assert sorted(values(hotel_growth_drivers(spark, two_seasons))) == [
+        (1, 2020, 2, 200, 100, None, None, None),
+        (1, 2021, 5, 700, 140, 500, 300, 200),
+    ]
+
+
+def test_a_month_leaves_the_trailing_year_after_twelve_months(spark, two_seasons):
+    months = sorted(values(hotel_rolling_revenue(spark, two_seasons).drop("hotel_id")))
+    assert len(months) == 13
+    assert months[-2:] == [(date(2021, 1, 1), 0, 200, 0, None), (date(2021, 2, 1), 700, 700, 200, 250)]
+
+
+def test_year_to_date_growth_compares_the_same_months(spark, two_seasons):
+    assert sorted(values(chart_ytd_growth(spark, two_seasons).where("through_month <= 2"))) == [
+        (2020, 1, 0, 0, None),
+        (2020, 2, 200, 0, None),
+        (2021, 1, 0, 0, None),
+        (2021, 2, 700, 200, 250),
+    ]
+
+
+def test_a_room_that_misses_a_snapshot_is_removed_and_added_again(spark, tmp_path):
+    first, second = date(2023, 12, 31), date(2024, 12, 31)
+    snapshots = [{"room_id": key, "room_type": "", "snapshot_date": first} for key in (1, 2, 3)]
+    snapshots += [{"room_id": 1, "room_type": None}, {"room_id": 2}]
+    source_dir = write_source(tmp_path, room_snapshot=snapshots, room=[{"room_id": key} for key in (2, 3, 4)])
+    assert sorted(values(source_change_audit(spark, source_dir))) == [
+        ("room", first, second, 0, 1, 1, 1),
+        ("room", second, None, 2, 1, 0, 1),
+    ]
