@@ -152,7 +152,7 @@ def _packed(hashes: np.ndarray) -> bytes:
 
 
 def _split_items(items: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each distinct ``item`` with its packed ``words``, their ``hashes``, and those of the ``grams`` that they start."""
+    """Each distinct ``item`` with its packed ``words``, their ``hashes``, and those of the ``grams`` they start."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _word_batches(batches):
@@ -166,9 +166,9 @@ def _split_items(items: DataFrame, evidence: Evidence) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    distinct = items.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("bigint"), "text").distinct()
+    named = items.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("bigint"), "text")
     schema = "item bigint, item_id bigint, words binary, hashes array<bigint>, grams array<bigint>"
-    return distinct.mapInArrow(split, schema).where(F.size("hashes") >= evidence.seed_words)
+    return named.distinct().mapInArrow(split, schema).where(F.size("hashes") >= evidence.seed_words)
 
 
 def _word_counts(docs: DataFrame, vocabulary: Broadcast[_Sieve]) -> DataFrame:
@@ -198,7 +198,8 @@ def _seeds(items: DataFrame, counts: DataFrame, evidence: Evidence) -> DataFrame
     is_rare = ~is_template & (F.col("log_chance") <= math.log(evidence.chance))
     rank = F.row_number().over(Window.partitionBy("item").orderBy(is_template, "log_chance", "item_place"))
     ranked = lookup(grams.where(is_whole), spread, ["gram"]).withColumn("rank", rank)
-    return ranked.where(is_rare | (F.col("rank") <= evidence.least_seeds)).select("gram", "item", "length", "item_place")
+    seeds = ranked.where(is_rare | (F.col("rank") <= evidence.least_seeds))
+    return seeds.select("gram", "item", "length", "item_place")
 
 
 def _passages(docs: DataFrame, seeds: Broadcast[_Sieve], seed_words: int, reach: int) -> DataFrame:

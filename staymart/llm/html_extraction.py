@@ -36,7 +36,7 @@ _ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.str
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host`` of ``pages`` (``url``, ``html``): its number of ``pages`` and the ``wrapper`` of them all, as JSON."""
+    """Per ``host`` of ``pages`` (``url``, ``html``): the number of its ``pages`` and their ``wrapper``, as JSON."""
     ship_library(pages.sparkSession)
     schema = from_arrow_schema(_WRAPPERS)
     hosted = pages.select(_host(), "html").where("host != '' AND html IS NOT NULL")
@@ -65,7 +65,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     wrappers, size = checkpointed_with(wrappers, short_rows=short_rows)
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", _host(), or_empty("html").alias("html"))
     paired = lookup(hosted, broadcast_if_few(wrappers, size["short_rows"] or 0), ["host"], "left")
-    articles = paired.mapInArrow(lambda rows: batches_of(_extract(rows), _ARTICLES, "text"), from_arrow_schema(_ARTICLES))
+    schema = from_arrow_schema(_ARTICLES)
+    articles = paired.mapInArrow(lambda batches: batches_of(_extract(batches), _ARTICLES, "text"), schema)
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -16,8 +16,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog button select svg object video audio".split())
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo sidebar
-    aside complementary widget related notice cookie cookies consent alert dialog modal popup ad ads advert advertisement
-    sponsor sponsored promo newsletter subscribe signup login search share social comment comments replies""".split()
+    aside complementary widget related notice cookie cookies consent alert dialog modal popup ad ads advert
+    advertisement sponsor sponsored promo newsletter subscribe signup login search share social comment comments
+    replies""".split()
 )
 _BLOCK_TAGS = HEADINGS | _FURNITURE_TAGS | frozenset(
     """main article section div center p pre blockquote address figure figcaption details summary hgroup fieldset

@@ -64,7 +64,7 @@ class Mix:
     """One row per use of a document: ``key``, ``twin``, ``shard``, and ``lot``, its random rank in the shard."""
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and where it is first."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and its first place."""
         first = F.min(F.struct("shard", "position")).alias("first")
         uses = _shuffled(self.placements).groupBy("key", "twin").agg(F.count("*").alias("uses"), first)
         return self.documents.join(uses, ["key", "twin"], "left").select(
@@ -78,7 +78,7 @@ class Mix:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mix itself, in training order: ``shard``, ``position`` and ``doc``, a struct of the columns of ``docs``."""
+        """The mix itself, in training order: ``shard``, ``position`` and ``doc``, a struct of all columns."""
         distinct = keyed(docs, "source").dropDuplicates(["key"])
         return _shuffled(distinct.join(self.placements, "key")).select("shard", "position", "doc")
 

@@ -167,7 +167,8 @@ class Wrapper:
             pages, pattern, children, chars, link_chars, constants, articles = values
             pattern = None if pattern is None else tuple(tuple(map(Term._make, group)) for group in pattern)
             children = {kind: build(child) for kind, child in children.items()}
-            return cls(pages, pattern, children, chars, link_chars, frozenset(map(tuple, constants)), frozenset(articles))
+            texts = chars, link_chars, frozenset(map(tuple, constants)), frozenset(articles)
+            return cls(pages, pattern, children, *texts)
 
         return build(json.loads(text))
 

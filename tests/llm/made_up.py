@@ -11,12 +11,12 @@ from staymart.sql_definitions import sql_definition
 _VOCABULARY = ["".join(parts) for parts in product(["ba", "de", "ki", "lo", "mu", "ren", "sto", "vé", "wi"], repeat=4)]
 _FUNCTION_WORDS = "the of and to a in".split()
 
-_TYPES = {"doc_id": pa.int64(), "page_id": pa.int64(), "item_id": pa.int64(), "n_chars": pa.int64(), "quality": pa.int32()}
+_TYPES = dict.fromkeys(["doc_id", "page_id", "item_id", "n_chars"], pa.int64()) | {"quality": pa.int32()}
 
 CLASHING = ("key", "doc", "block", "count", "size", "node", "runs", "score", "statistics", "host", "data", "shard")
 """Names that operators use internally."""
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "no break here \x00 \x1c \x85 😀😀 naïve", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "no\u00a0break\u2003here \x00 \x1c \x85 😀😀 naïve", "x" * 70_000]
 
 
 def words(text):

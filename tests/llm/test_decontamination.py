@@ -25,7 +25,8 @@ def test_alignment_matches_the_full_matrix(rng):
 
 
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadcasts, rng):
-    items = {1: prose(rng, 40), 2: prose(rng, 14), 3: prose(rng, 400), None: prose(rng, 30), 4: "the of", 5: None, 6: ""}
+    items = {1: prose(rng, 40), 2: prose(rng, 14), 3: prose(rng, 400), None: prose(rng, 30)}
+    items |= {4: "the of", 5: None, 6: ""}
     first = words(items[1])
 
     def amid(passage, before=25):

@@ -30,7 +30,7 @@ LAYOUTS = {
 def page(rng, layout):
     """A page's html and its article."""
     title, paragraphs = prose(rng, 5), [prose(rng, rng.randrange(1, 60)) for _ in range(rng.randrange(1, 7))]
-    forms = ["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    forms = ["<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(rng.choice(forms).format(text) for text in paragraphs),
@@ -80,7 +80,7 @@ def test_wrappers_learned_apart_merge_and_stay_bounded():
     ("html", "text"),
     [
         ("plain \t text, 1 < 2", "plain text, 1 < 2"),
-        ("<P title='a>b'>un<B>bro</b>ken<br/>a&amp;lt;b &#233;&#x41;&nbsp;&copy;</P>", "unbroken a&lt;b éA ©"),
+        ("<P title='a>b'>un<B>bro</b>ken<br/>a&amp;lt;b &#233;&#x41;&nbsp;&copy;</P>", "unbroken a&lt;b éA\u00a0©"),
         ("<p>a<!-- <p>no --><style>p{}</style><span class=ad>no <span>no</span> no</span> b<p hidden>no", "a b"),
         ("<article><header><h1>Title</h1><p>by nobody</header><p>see <a href=x>this</a></article>", "Title see this"),
         ("<article><p>open<script>never closed", "open"),
@@ -97,7 +97,7 @@ def test_a_single_page_is_its_own_wrapper(html, text):
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_articles_are_found_in_every_layout(spark, settings, rng, broadcast_limit):
     cases = [(f"https://{layout}.example/{number}", *page(rng, layout)) for layout in LAYOUTS for number in range(40)]
-    cases += [("http://me@MIXED.example:80/", *page(rng, layout)) for layout in ("marked", "unmarked") for _ in range(20)]
+    cases += [("//me@MIXED.example:80/", *page(rng, layout)) for layout in ("marked", "unmarked") for _ in range(20)]
     cases += [("http://copies.example/", *page(rng, "marked"))] * 9
     long_text = prose(rng, 100_000)
     cases += [(None, *page(rng, "marked")), ("no url", f"<p>{long_text}", long_text), ("//marked.example", None, "")]

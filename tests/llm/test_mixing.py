@@ -56,7 +56,7 @@ def test_the_tree_splits_every_quota_exactly(spark, quotas, shards):
 
 
 def test_sources_meet_their_targets_and_reruns_agree(spark, settings, rng):
-    names = ["big"] * 10 + ["B", "a", "é", "￿", "😀", "", None]
+    names = ["big"] * 10 + ["B", "a", "é", "\uffff", "😀", "", None]
     rows = [(doc_id, prose(rng, rng.randrange(1, 60)), rng.choice(names)) for doc_id in range(900)]
     rows += [*((None, text, "a") for text in ODD_TEXTS), *[(5, "same row", "twins")] * 40, (6, None, "wordless")]
     docs, sizes = sourced(spark, rows), Counter()

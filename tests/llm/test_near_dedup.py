@@ -15,7 +15,7 @@ def classes_by_brute_force(texts):
     splits = [re.findall(r"[^\W_]+", (text or "").lower()) for text in texts]
     shingles = [Counter(zip(*(split[step:] for step in range(5)))) for split in splits]
     holders, smoothing = Counter(shingle for own in shingles for shingle in own), 0.05 * len(texts)
-    rarity = {shingle: 1 + math.log((len(texts) + smoothing) / (count + smoothing)) for shingle, count in holders.items()}
+    rarity = {key: 1 + math.log((len(texts) + smoothing) / (count + smoothing)) for key, count in holders.items()}
     vectors = [{shingle: (1 + math.log(count)) * rarity[shingle] for shingle, count in own.items()} for own in shingles]
     totals, roots = [sum(vector.values()) for vector in vectors], list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
@@ -51,11 +51,12 @@ def test_classes_match_brute_force(spark, no_broadcasts, rng, sizes):
 
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark, rng):
     first, second, third = (prose(rng, 200) for _ in range(3))
-    rows = [(7, first), (7, first), (7, second), (9, edited(rng, first, 1)), (None, second), (None, third), (None, third)]
+    rows = [(7, first), (7, first), (7, second), (9, edited(rng, first, 1)), (None, second), *[(None, third)] * 2]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([(7, first), (7, second), (None, third)])
+    survivors = [(7, first), (7, second), (None, third)]
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(survivors)
     classes = [(7, 7, 3), (7, 7, 3), (7, 7, 2), (9, 7, 3), (None, 7, 2), (None, None, 2), (None, None, 2)]
     assert in_any_order(near_duplicate_classes(docs).collect()) == in_any_order(classes)
 

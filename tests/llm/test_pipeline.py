@@ -10,7 +10,7 @@ pytestmark = pytest.mark.usefixtures("uncompiled")
 
 
 def write_corpus(spark, folder, texts, labels=(), items=()):
-    rows = [(doc_id, text, None, ("a", "b", None)[(doc_id or 0) % 3], text and len(text) or 0) for doc_id, text in texts]
+    rows = [(doc_id, text, None, ("a", "b", None)[(doc_id or 0) % 3], len(text or "")) for doc_id, text in texts]
     table(spark, " ".join(COLUMNS), rows, CLASHING).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id quality", labels).write.parquet(f"{folder}/labels.parquet")
     table(spark, "item_id text", enumerate(items)).write.parquet(f"{folder}/benchmark.parquet")
@@ -20,9 +20,8 @@ def write_corpus(spark, folder, texts, labels=(), items=()):
 def stage_results(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs.selectExpr(*COLUMNS, *(f"0 AS {extra}" for extra in CLASHING)), folder).write.parquet(
-            f"{folder}/{name}"
-        )
+        with_extras = docs.selectExpr(*COLUMNS, *(f"0 AS {extra}" for extra in CLASHING))
+        stage(spark, with_extras, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.columns == COLUMNS + ["shard", "position"] * (name == "mixing")
         yield docs.collect()
@@ -53,8 +52,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
 
 def test_odd_rows_pass_through_every_stage(spark, tmp_path, rng):
     twice, long_text = prose(rng, 50), prose(rng, 50_000)
-    folder = write_corpus(spark, tmp_path, [*enumerate(ODD_TEXTS), (7, twice), (7, twice), (7, long_text), (None, "no id")])
-    good, trimmed, distinct, clean, mixed = stage_results(spark, folder)
+    rows = [*enumerate(ODD_TEXTS), (7, twice), (7, twice), (7, long_text), (None, "no id")]
+    good, trimmed, distinct, clean, mixed = stage_results(spark, write_corpus(spark, tmp_path, rows))
     assert len(good) == 10 and Counter(trimmed) == Counter(good)
     assert Counter(row.text for row in (Counter(trimmed) - Counter(distinct)).elements()) == {"": 1, twice: 1}
     assert Counter(clean) == Counter(distinct)

@@ -45,7 +45,8 @@ def test_each_kind_of_junk_breaks_its_rule(spark, rng):
         "line_length": "\n".join([prose(rng, 20), *map(str, range(40))]),
     }
     verdicts = with_rule_verdicts(documents(spark, enumerate([prose(rng, 50), *junk.values()]))).orderBy("doc_id")
-    assert [(row.kept, row.broken_rules) for row in verdicts.collect()] == [(True, []), *((False, [name]) for name in junk)]
+    expected = [(True, []), *((False, [name]) for name in junk)]
+    assert [(row.kept, row.broken_rules) for row in verdicts.collect()] == expected
 
 
 def test_bounds_are_exact_and_inclusive(spark):

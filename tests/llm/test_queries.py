@@ -49,7 +49,8 @@ def test_leaked_items_are_those_that_stand_in_documents(spark, sample_dir):
 
 
 def test_quality_scores_predict_held_out_labels(spark, large_dir):
-    labels, scores = column(large_dir, "labels", "doc_id", "quality"), queries.quality_scores(spark, large_dir).collect()
+    labels = column(large_dir, "labels", "doc_id", "quality")
+    scores = queries.quality_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     held_out = [row for row in scores if row.held_out and row.doc_id in labels]

@@ -41,8 +41,8 @@ def rows(rng):
 def test_removal_matches_brute_force(spark, rows, window):
     found = remove_repeated_passages(documents(spark, rows), window, block_bytes=50_000).collect()
     results = [
-        (row.doc_id, words(row.text), row.n_words, row.n_removed, [place for span in row.removed for place in range(*span)])
-        for row in found
+        (doc_id, words(text), n_words, n_removed, [place for span in removed for place in range(*span)])
+        for doc_id, text, n_words, n_removed, removed in found
     ]
     assert in_any_order(results) == in_any_order(by_brute_force(rows, window))
 

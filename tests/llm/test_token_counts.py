@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from staymart.llm.token_counts import with_token_counts
 from tests.llm.made_up import ODD_TEXTS, documents, in_any_order, prose
 
-PIECES = [*"aZ9é中.,' ▁\n\r\t  　́", " ", " ", "  ", "'s", "word", "<s>", "<|endoftext|>", "😀"]
+PIECES = [*"aZ9é中.,' ▁\n\r\t\u00a0\u2003\u3000\u0301", " ", " ", "  ", "'s", "word", "<s>", "<|endoftext|>", "😀"]
 
 
 def length_by_the_library(name):

@@ -8,7 +8,7 @@ from staymart.llm.words import Words
 from staymart.llm.workers import balanced_slices
 from tests.llm.made_up import words
 
-PIECES = ["a", "b", "\x00", "é", "😀", " ", "\n", "\t\r", " ", "abcdefgh", "z" * 60]
+PIECES = ["a", "b", "\x00", "é", "😀", " ", "\n", "\t\r", "\u00a0", "abcdefgh", "z" * 60]
 TEXTS = some.lists(some.none() | some.lists(some.sampled_from(PIECES)).map("".join), max_size=5)
 
 
@@ -29,7 +29,7 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, lengt
 
 
 def test_normalized_words_ignore_case_and_punctuation():
-    found = Words.normalized(pa.array(["“Él—DIJO”: it's 4.5 km…", None, "?!"]))
+    found = Words.normalized(pa.array(["“Él—DIJO”: it's 4.5\u00a0km…", None, "?!"]))
     assert spelled(found) == ["él", "dijo", "it", "s", "4", "5", "km"]
     assert found.counts.tolist() == [7, 0, 0]
 
