@@ -13,7 +13,7 @@ bucket once per block. On very large corpora the packed rows get shorter, down t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.words import run_starts
-from staymart.llm.workers import byte_lengths, ship_library
+from staymart.llm.workers import ship_library
 
 BLOCK_BYTES = 4 << 20
 
 _ROW_OVERHEAD = 64
-_COUNT_BYTES = 5
-_PACKETS = "block bigint, bucket bigint, keys binary, counts binary, first_ids binary"
+_PACKETS = "block bigint, bucket bigint, size bigint, keys binary, counts binary, first_ids binary"
 
 
 @dataclass(frozen=True)
@@ -93,10 +92,14 @@ class Census:
     A *key* is the leading bits of a fingerprint: those that choose the bucket, and ``key_bytes`` bytes that
     are sent. A bucket holds under a million keys at any corpus size, so the share of keys that are mistaken
     for another is about 1e-4 with four bytes and 1e-6 with five. Eight bytes send the whole fingerprint.
+
+    Documents are counted up to ``most_count``. ``with_first_ids`` also finds the first document of each key, and
+    then leaves out of a block's answers the keys that it holds only in that first document.
     """
 
     blocks: int
     key_bytes: int
+    most_count: int = 2
     with_first_ids: bool = False
 
     def take(
@@ -137,30 +140,65 @@ class Census:
         total_of = np.empty(len(order), np.int64)
         total_of[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
         is_shared = totals.counts[total_of] > 1
+        if self.with_first_ids:
+            is_shared &= (reported.counts > 1) | (reported.first_ids > totals.first_ids[total_of])
         return self._pack(senders[is_shared], totals.take(total_of[is_shared]))
 
     def _pack(self, blocks: np.ndarray, tally: Tally) -> pa.Table:
         buckets = (tally.keys >> np.uint64(self._sent_bits)).astype(np.int64)
         starts = run_starts(blocks, buckets)
-        bounds = np.append(starts, len(blocks))
+        planes = _BytePlanes(np.diff(starts, append=len(blocks)))
         no_ids = pa.nulls(len(starts), pa.binary())
         return pa.table(
             {
                 "block": blocks[starts],
                 "bucket": buckets[starts],
-                "keys": _to_bytes(tally.keys, self.key_bytes, bounds),
-                "counts": _to_bytes(tally.counts, _COUNT_BYTES, bounds),
-                "first_ids": _to_bytes(tally.first_ids, 8, bounds) if self.with_first_ids else no_ids,
+                "size": planes.sizes,
+                "keys": planes.pack(tally.keys, self._sent_bits),
+                "counts": planes.pack(np.minimum(tally.counts, self.most_count), self.most_count.bit_length()),
+                "first_ids": planes.pack(tally.first_ids, 64) if self.with_first_ids else no_ids,
             }
         )
 
     def _unpack(self, packets: pa.Table) -> tuple[np.ndarray, Tally]:
-        sizes = byte_lengths(packets["keys"]) // self.key_bytes
-        buckets = np.repeat(packets["bucket"].to_numpy().astype(np.uint64), sizes)
-        keys = _from_bytes(packets["keys"], self.key_bytes).view(np.uint64) | buckets << np.uint64(self._sent_bits)
-        first_ids = _from_bytes(packets["first_ids"], 8) if self.with_first_ids else None
-        tally = Tally(keys, _from_bytes(packets["counts"], _COUNT_BYTES), first_ids)
-        return np.repeat(packets["block"].to_numpy(), sizes), tally
+        planes = _BytePlanes(packets["size"].to_numpy())
+        buckets = np.repeat(packets["bucket"].to_numpy().astype(np.uint64), planes.sizes)
+        keys = planes.unpack(packets["keys"], self._sent_bits).view(np.uint64) | buckets << np.uint64(self._sent_bits)
+        counts = planes.unpack(packets["counts"], self.most_count.bit_length())
+        first_ids = planes.unpack(packets["first_ids"], 64) if self.with_first_ids else None
+        return np.repeat(packets["block"].to_numpy(), planes.sizes), Tally(keys, counts, first_ids)
+
+
+class _BytePlanes:
+    """Packs runs of 64-bit numbers into one binary value each: all their lowest bytes, then the next, and so on.
+
+    The high bytes of sorted keys, counts and ids hardly vary, and side by side the shuffle compresses them away.
+    """
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        self.sizes = sizes
+        self._bounds = np.append(0, np.cumsum(sizes))
+        self._run_starts, self._run_sizes = np.repeat(self._bounds[:-1], sizes), np.repeat(sizes, sizes)
+
+    def pack(self, numbers: np.ndarray, bits: int) -> pa.Array:
+        width = math.ceil(bits / 8)
+        packed = np.empty(len(numbers) * width, np.uint8)
+        for byte, places in enumerate(self._places(width)):
+            packed[places] = numbers.view(np.uint8)[byte::8]
+        buffers = [None, pa.py_buffer((self._bounds * width).astype(np.int32)), pa.py_buffer(packed)]
+        return pa.Array.from_buffers(pa.binary(), len(self.sizes), buffers)
+
+    def unpack(self, column: pa.ChunkedArray, bits: int) -> np.ndarray:
+        packed, numbers = np.frombuffer(b"".join(column.to_numpy()), np.uint8), np.zeros(self._bounds[-1], np.int64)
+        for byte, places in enumerate(self._places(math.ceil(bits / 8))):
+            numbers.view(np.uint8)[byte::8] = packed[places]
+        return numbers
+
+    def _places(self, width: int) -> Iterator[np.ndarray]:
+        places = np.arange(self._bounds[-1]) + self._run_starts * (width - 1)
+        for _ in range(width):
+            yield places
+            places += self._run_sizes
 
 
 def occurrences(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,17 +207,3 @@ def occurrences(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     keys, owners = keys[order], owners[order]
     starts = run_starts(keys, owners)
     return keys[starts], owners[starts], np.diff(starts, append=len(keys))
-
-
-def _to_bytes(numbers: np.ndarray, width: int, bounds: np.ndarray) -> pa.Array:
-    """One binary value for each range of ``bounds``, with the low ``width`` bytes of its 64-bit numbers."""
-    low_bytes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
-    buffers = [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(low_bytes)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _from_bytes(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    low_bytes = np.frombuffer(b"".join(column.to_numpy()), np.uint8).reshape(-1, width)
-    numbers = np.zeros(len(low_bytes), np.int64)
-    numbers.view(np.uint8).reshape(-1, 8)[:, :width] = low_bytes
-    return numbers

@@ -106,7 +106,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     text = or_empty("text")
     hashes = (F.xxhash64(text).alias("node"), F.xxhash64(F.lit(1), text).alias("tie_break"))
     blocks = Blocks.of(docs.select("doc_id", "text", document_key().alias("key"), *hashes), similarity.block_bytes)
-    census = Census(blocks.count, key_bytes=5)
+    census = Census(blocks.count, key_bytes=5, most_count=blocks.documents)
 
     def shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words.normalized(block["text"])
