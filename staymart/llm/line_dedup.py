@@ -16,12 +16,13 @@ from staymart.operators.joins import lookup
 from staymart.storage.scratch import checkpointed
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line_words: int = 50) -> DataFrame:
     """Delete every line in a run of ``min_lines`` or more lines that also starts at an earlier place.
 
-    Earlier is in a document with a smaller ``doc_id``, or higher up in the same one. Lines are compared
-    without the white space around them, by a 64-bit hash. Blank lines neither count nor interrupt a run; those
-    inside a deleted run go with it. The first occurrence of every line is kept.
+    A line of ``long_line_words`` or more words, such as a whole paragraph, is a run by itself. Earlier is in a document
+    with a smaller ``doc_id``, or higher up in the same one. Lines are compared without the white space around them,
+    by a 64-bit hash. Blank lines neither count nor interrupt a run; those inside a deleted run go with it. The first
+    occurrence of every line is kept.
 
     Returns all rows and columns of ``docs`` with the remaining ``text``, ``n_removed_lines`` and ``removed_runs``
     (``first_line`` and ``last_line``, from 0), which replace columns of these names.
@@ -30,9 +31,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     Different texts under one id are ordered by their hash, while repeated rows are one document and get the
     same result. An empty table gives no rows. The work is linear in the lines, however many copies there are.
     """
-    if min_lines < 1:
-        raise ValueError("a run has at least one line")
-    marks = checkpointed(_marks(docs, min_lines))
+    if min(min_lines, long_line_words) < 1:
+        raise ValueError("a run has at least one line and one word")
+    marks = checkpointed(_marks(docs, min_lines, long_line_words))
     runs = _repeated_runs(marks, min_lines).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     text = F.col("doc.text")
     deleted = F.when(F.isnull("runs"), F.array()).otherwise(_lines_in(text, F.col("runs")))
@@ -45,25 +46,31 @@ def _trimmed_lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _marks(docs: DataFrame, window: int) -> DataFrame:
-    """The winnowed lines: ``fingerprint``, ``place`` and ``around``, the hashes as far as a window reaches each way."""
+def _marks(docs: DataFrame, window: int, long_line_words: int) -> DataFrame:
+    """The winnowed and the long lines: ``fingerprint``, ``place``, ``is_long``, and the hashes ``around`` each."""
 
-    def winnow(hashes: Column) -> Column:
+    def marks(lines: Column, hashes: Column) -> Column:
         def smallest(start: Column) -> Column:
-            lines = F.slice(hashes, start + 1, window)
-            return start + F.array_position(lines, F.array_min(lines)).cast("int") - 1
+            in_window = F.slice(hashes, start + 1, window)
+            return start + F.array_position(in_window, F.array_min(in_window)).cast("int") - 1
 
         def mark(line: Column) -> Column:
             around = F.array(*(F.get(hashes, line + step) for step in range(1 - window, window)))
-            return F.struct(hashes[line].alias("fingerprint"), line.alias("line"), around.alias("around"))
+            return F.struct(line.alias("line"), lines[line].is_long.alias("is_long"), around.alias("around"))
 
-        chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(hashes) - window), smallest))
-        return F.when(F.size(hashes) >= window, F.transform(chosen, mark))
+        numbers = F.transform(lines, lambda _, line: line)
+        minima = F.transform(F.filter(numbers, lambda start: start + window <= F.size(lines)), smallest)
+        return F.transform(F.array_union(minima, F.filter(numbers, lambda line: lines[line].is_long)), mark)
 
-    filled = F.filter(_trimmed_lines(F.col("text")), lambda line: line != "")
-    found = let(F.transform(filled, lambda line: F.xxhash64(line)), winnow)
-    marks = docs.select(document_key().alias("key"), "text").select("key", F.inline_outer(found))
-    return marks.where("line IS NOT NULL").select("fingerprint", F.struct("key", "line").alias("place"), "around")
+    def describe(line: Column) -> Column:
+        is_long = line.rlike(rf"^(?:\S++\s++){{{long_line_words - 1}}}+")
+        return F.struct(F.xxhash64(line).alias("hash"), is_long.alias("is_long"))
+
+    filled = F.transform(F.filter(_trimmed_lines(F.col("text")), lambda line: line != ""), describe)
+    found = let(filled, lambda lines: let(lines["hash"], lambda hashes: marks(lines, hashes)))
+    marked = docs.select(document_key().alias("key"), "text").select("key", F.inline_outer(found)).dropna(subset="line")
+    fingerprint = F.col("around")[window - 1].alias("fingerprint")
+    return marked.select(fingerprint, F.struct("key", "line").alias("place"), "is_long", "around")
 
 
 def _repeated_runs(marks: DataFrame, window: int) -> DataFrame:
@@ -73,6 +80,7 @@ def _repeated_runs(marks: DataFrame, window: int) -> DataFrame:
     matches = lookup(marks, shared, ["fingerprint"]).select(
         "place",
         "around",
+        "is_long",
         (F.col("place") > F.col("origin.place")).alias("is_later"),
         _extension(window, direction=-1).alias("before"),
         _extension(window, direction=1).alias("after"),
@@ -80,7 +88,8 @@ def _repeated_runs(marks: DataFrame, window: int) -> DataFrame:
     matches = checkpointed(matches)
     long_enough = matches.where(F.col("is_later") & (F.col("before") + F.col("after") >= window - 1))
     runs = long_enough.selectExpr("place.key", "place.line - before AS first", "place.line + after AS last")
-    return runs.unionByName(_runs_among_later_marks(matches, window))
+    long_lines = matches.where("is_later AND is_long").select("place.key", "place.line", "place.line")
+    return runs.union(long_lines).union(_runs_among_later_marks(matches, window))
 
 
 def _extension(window: int, direction: int) -> Column:

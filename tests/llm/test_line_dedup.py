@@ -3,7 +3,7 @@ import math
 import pytest
 
 from staymart.llm.line_dedup import remove_repeated_lines
-from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, in_any_order
+from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, in_any_order, words
 
 
 def by_brute_force(rows, min_lines):
@@ -12,8 +12,9 @@ def by_brute_force(rows, min_lines):
         lines = (text or "").split("\n")
         filled = [(number, trimmed) for number, line in enumerate(lines) if (trimmed := line.strip(" \t\r\v\f"))]
         deleted = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
+        windows = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
+        long_lines = [[line] for line in filled if len(words(line[1])) >= 50 and min_lines > 1]
+        for numbers, run in (zip(*window) for window in windows + long_lines):
             deleted.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
             seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -25,6 +26,7 @@ def by_brute_force(rows, min_lines):
 def test_removal_matches_brute_force(spark, no_broadcasts, rng, min_lines):
     few_lines = ["a", "b", "c", "d", " a\r", "", " \t"]
     texts = ["\n".join(rng.choices(few_lines, k=rng.randrange(14))) for _ in range(150)]
+    texts += [f"{number}\n{'word  ' * length}\n{number}" for number, length in enumerate([49, 49, 50, 50, 9000, 9000])]
     long_text = "\n".join(map(str, range(20_000)))
     texts += [*ODD_TEXTS, long_text, long_text.replace("77\n", "changed\n"), *["p\nq\nr\ns"] * 200]
     rows = [*enumerate(texts, -3), (900, "t\nu\nv\nw"), (900, "t\nu\nv\nw"), (None, "t\nu\nv\nw\nlast")]
