@@ -95,8 +95,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = connected_components(_links(sketches, similarity))
     # Texts without a sketch are equal only if two independent hashes agree.
     group = F.struct(F.coalesce("root", "node"), F.when(F.isnull("sketch"), F.col("tie_break")).otherwise(0))
-    groups = lookup(sketched, roots, ["node"], "left").select("key", group.alias("group"))
-    groups = checkpointed(groups)
+    groups = checkpointed(lookup(sketched, roots, ["node"], "left").select("key", group.alias("group")))
     classes = groups.groupBy("group").agg(F.min("key").alias("first"), F.count("*").alias("class_size"))
     return lookup(groups, classes, ["group"])
 
@@ -122,7 +121,8 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
         in_documents = census.shared(answers).counts_of(census.keys(fingerprints))
         weights = similarity.weights(in_text, in_documents, documents)
         sketches = _sketch_texts(len(block), fingerprints, owners, weights, in_documents > 1, similarity)
-        return pa.table([block["key"], block["node"], block["tie_break"], pa.array(sketches, _SKETCH)], schema=_SKETCHED)
+        columns = [block["key"], block["node"], block["tie_break"], pa.array(sketches, _SKETCH)]
+        return pa.table(columns, schema=_SKETCHED)
 
     return blocks.apply(partial(sketch, blocks.documents), from_arrow_schema(_SKETCHED), census.take(blocks, report))
 
@@ -170,9 +170,11 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(sketches: DataFrame) -> DataFrame:
     """The texts that share a bucket: ``node``, these ``buckets``, its ``home`` and the ``bytes`` of its sketch."""
     size = F.octet_length("sketch.keys") + F.octet_length("sketch.weights") + _SKETCH_OVERHEAD
-    entries = sketches.select("node", "sketch.own_share", size.alias("bytes"), F.explode("sketch.bands").alias("bucket"))
-    centres = entries.groupBy("bucket").agg(F.min(F.struct("own_share", "node")).alias("centre"), F.count("*").alias("n"))
-    shared = lookup(entries, centres.where("n > 1"), ["bucket"]).groupBy("node", "bytes")
+    bucket = F.explode("sketch.bands").alias("bucket")
+    entries = sketches.select("node", "sketch.own_share", size.alias("bytes"), bucket)
+    centre = F.min(F.struct("own_share", "node")).alias("centre")
+    centres = entries.groupBy("bucket").agg(centre, F.count("*").alias("texts")).where("texts > 1")
+    shared = lookup(entries, centres, ["bucket"]).groupBy("node", "bytes")
     return shared.agg(F.collect_list("bucket").alias("buckets"), F.min("centre").node.alias("home"))
 
 
@@ -199,7 +201,7 @@ def _remaining_seats(undecided: DataFrame, tile_bytes: int) -> DataFrame:
 
 
 def _compare(seats: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Link the texts of each ``tile`` that share a band and are similar. Texts with one ``label`` are linked already."""
+    """Link the texts of each ``tile`` that share a band and are similar. Those with one ``label`` already are."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("own_share", "ascending"), ("node", "ascending")])
