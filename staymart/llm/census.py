@@ -6,8 +6,10 @@ packed into one row per *bucket* of the fingerprint range. A bucket adds up the
 fingerprints that several documents hold. Neither ids nor positions travel with a fingerprint: the block
 finds them again in its own texts.
 
-Blocks and buckets both grow in number, not in size. A fingerprint that is in every document reaches its
-bucket once per block. On very large corpora the packed rows get shorter, down to one fingerprint each.
+Blocks and buckets both grow in number, not in size. So that packed rows do not shrink to a single fingerprint,
+reports travel in as many *hops* as a bounded fan-out needs: a relay adds up a team of blocks' reports on a wide
+range and reports on as if it were one block. A fingerprint that is in every document thus reaches a bucket once
+per sender.
 """
 
 from __future__ import annotations
@@ -26,12 +28,18 @@ from pyspark.sql import functions as F
 from staymart.llm.words import run_starts
 from staymart.llm.workers import ship_library
 
-BLOCK_BYTES = 4 << 20
-
 _ROW_OVERHEAD = 64
 _PACKETS = "block bigint, bucket bigint, size bigint, keys binary, counts binary, first_ids binary"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The text in a block, and the most rows that its report is cut into."""
+
+    block_bytes: int = 4 << 20
+    fan_out: int = 1 << 16
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt at random into blocks. All passes of one query share one shuffle of the texts."""
@@ -39,17 +47,24 @@ class Blocks:
     rows: DataFrame
     count: int
     documents: int
+    layout: Layout
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, docs: DataFrame, layout: Layout) -> Blocks:
         """Deal out ``docs``, which has ``doc_id`` and ``text``. Measures the texts first."""
         spark = docs.sparkSession
         ship_library(spark)
         documents, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        needed = math.ceil(((text_bytes or 0) + documents * _ROW_OVERHEAD) / block_bytes)
+        needed = math.ceil(((text_bytes or 0) + documents * _ROW_OVERHEAD) / layout.block_bytes)
         count = max(needed, spark.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(docs.withColumn("block", block).repartition("block"), count, documents)
+        return cls(docs.withColumn("block", block).repartition("block"), count, documents, layout)
+
+    def census(self, key_bytes: int, most_count: int = 2, with_first_ids: bool = False) -> Census:
+        """A census with at least as many buckets as there are blocks."""
+        bucket_bits = max(1, (self.count - 1).bit_length())
+        hops = math.ceil(bucket_bits / math.log2(self.layout.fan_out))
+        return Census(hops, math.ceil(bucket_bits / hops), key_bytes, most_count, with_first_ids)
 
     def apply(
         self, function: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str, answers: DataFrame | None = None
@@ -79,73 +94,84 @@ class Tally(NamedTuple):
     def take(self, places: np.ndarray) -> Tally:
         return Tally(*(None if column is None else column[places] for column in self))
 
-    def reduce(self, starts: np.ndarray) -> Tally:
-        """Add up the runs of equal keys that begin at ``starts``."""
+    def summed(self) -> Tally:
+        """A tally that is sorted by key, with each key once."""
+        starts = run_starts(self.keys)
         first_ids = None if self.first_ids is None else np.minimum.reduceat(self.first_ids, starts)
         return Tally(self.keys[starts], np.add.reduceat(self.counts, starts), first_ids)
 
 
 @dataclass(frozen=True)
 class Census:
-    """One exchange of fingerprints among ``blocks`` blocks.
+    """One exchange of fingerprints, in ``hops`` hops that each settle ``hop_bits`` more bits of the bucket.
 
-    A *key* is the leading bits of a fingerprint: those that choose the bucket, and ``key_bytes`` bytes that
-    are sent. A bucket holds under a million keys at any corpus size, so the share of keys that are mistaken
-    for another is about 1e-4 with four bytes and 1e-6 with five. Eight bytes send the whole fingerprint.
+    A *key* is the leading bits of a fingerprint: those that choose the bucket, and ``key_bytes`` bytes more.
+    A bucket holds under a million keys at any corpus size, so the share of keys that are mistaken for
+    another is about 1e-4 with four bytes and 1e-6 with five. Eight bytes keep the whole fingerprint.
 
     Documents are counted up to ``most_count``. ``with_first_ids`` also finds the first document of each key, and
     then leaves out of a block's answers the keys that it holds only in that first document.
     """
 
-    blocks: int
+    hops: int
+    hop_bits: int
     key_bytes: int
-    most_count: int = 2
-    with_first_ids: bool = False
+    most_count: int
+    with_first_ids: bool
 
     def take(
         self, blocks: Blocks, report: Callable[[pa.Table, pa.Table | None], pa.Table], earlier: DataFrame | None = None
     ) -> DataFrame:
         """The answers to what ``report`` makes of each block and its ``earlier`` answers."""
-        reports = blocks.apply(report, _PACKETS, earlier)
-        return reports.groupBy("bucket").applyInArrow(lambda packets: self._answer(packets), _PACKETS)
+        return self._answers(blocks.apply(report, _PACKETS, earlier), hop=1)
 
     def keys(self, fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints >> np.uint64(64 - self._bucket_bits - self._sent_bits)
+        return fingerprints >> np.uint64(64 - self._key_bits)
 
     def report(self, docs: pa.Table, keys: np.ndarray, owners: np.ndarray, ids: np.ndarray | None = None) -> pa.Table:
         """The packed report of a block in which the documents numbered ``owners`` hold ``keys``."""
         keys, owners, _ = occurrences(keys, owners)
-        tally = Tally(keys, np.ones(len(keys), np.int64), ids[owners] if self.with_first_ids else None)
-        tally = tally.reduce(run_starts(keys))
-        return self._pack(np.full(len(tally.keys), docs["block"][0].as_py()), tally)
+        tally = Tally(keys, np.ones(len(keys), np.int64), ids[owners] if self.with_first_ids else None).summed()
+        return self._pack(np.full(len(tally.keys), docs["block"][0].as_py()), tally, hop=1)
 
     def shared(self, answers: pa.Table) -> Tally:
         """The keys of a block that two or more documents of the corpus hold."""
-        return self._unpack(answers)[1]
-
-    @property
-    def _bucket_bits(self) -> int:
-        return max(1, (self.blocks - 1).bit_length())
+        return self._unpack(answers, hop=1)[1]
 
     @property
-    def _sent_bits(self) -> int:
-        return min(8 * self.key_bytes, 64 - self._bucket_bits)
-
-    def _answer(self, packets: pa.Table) -> pa.Table:
-        senders, reported = self._unpack(packets)
-        order = np.argsort(reported.keys)
-        ordered = reported.take(order)
-        starts = run_starts(ordered.keys)
-        totals = ordered.reduce(starts)
-        total_of = np.empty(len(order), np.int64)
-        total_of[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-        is_shared = totals.counts[total_of] > 1
+    def _key_bits(self) -> int:
+        return min(self.hops * self.hop_bits + 8 * self.key_bytes, 64)
+
+    def _answers(self, reports: DataFrame, hop: int) -> DataFrame:
+        received = reports.withColumn("team", F.shiftright("block", self.hop_bits)).groupBy("team", "bucket")
+        if hop == self.hops:
+            return received.applyInArrow(lambda packets: self._answer(packets, None, hop), _PACKETS)
+        replies = self._answers(received.applyInArrow(lambda packets: self._relay(packets, hop), _PACKETS), hop + 1)
+        by_relay = replies.withColumn("relay", F.shiftright("bucket", self.hop_bits)).groupBy("block", "relay")
+        return received.cogroup(by_relay).applyInArrow(lambda packets, told: self._answer(packets, told, hop), _PACKETS)
+
+    def _relay(self, packets: pa.Table, hop: int) -> pa.Table:
+        _, reported = self._unpack(packets, hop)
+        totals = reported.take(np.argsort(reported.keys)).summed()
+        return self._pack(np.full(len(totals.keys), packets["team"][0].as_py()), totals, hop + 1)
+
+    def _answer(self, packets: pa.Table, replies: pa.Table | None, hop: int) -> pa.Table:
+        """Tell each sender the totals of its shared keys. The last hop finds them; a relay has them in ``replies``."""
+        senders, reported = self._unpack(packets, hop)
+        if replies is None:
+            totals = reported.take(np.argsort(reported.keys)).summed()
+            totals = totals.take(totals.counts > 1)
+        else:
+            _, totals = self._unpack(replies, hop + 1)
+        places = totals.places_of(reported.keys)
+        told = np.flatnonzero(places >= 0)
         if self.with_first_ids:
-            is_shared &= (reported.counts > 1) | (reported.first_ids > totals.first_ids[total_of])
-        return self._pack(senders[is_shared], totals.take(total_of[is_shared]))
+            told = told[(reported.counts[told] > 1) | (reported.first_ids[told] > totals.first_ids[places[told]])]
+        return self._pack(senders[told], totals.take(places[told]), hop)
 
-    def _pack(self, blocks: np.ndarray, tally: Tally) -> pa.Table:
-        buckets = (tally.keys >> np.uint64(self._sent_bits)).astype(np.int64)
+    def _pack(self, blocks: np.ndarray, tally: Tally, hop: int) -> pa.Table:
+        sent_bits = self._key_bits - hop * self.hop_bits
+        buckets = (tally.keys >> np.uint64(sent_bits)).astype(np.int64)
         starts = run_starts(blocks, buckets)
         planes = _BytePlanes(np.diff(starts, append=len(blocks)))
         no_ids = pa.nulls(len(starts), pa.binary())
@@ -154,16 +180,17 @@ class Census:
                 "block": blocks[starts],
                 "bucket": buckets[starts],
                 "size": planes.sizes,
-                "keys": planes.pack(tally.keys, self._sent_bits),
+                "keys": planes.pack(tally.keys, sent_bits),
                 "counts": planes.pack(np.minimum(tally.counts, self.most_count), self.most_count.bit_length()),
                 "first_ids": planes.pack(tally.first_ids, 64) if self.with_first_ids else no_ids,
             }
         )
 
-    def _unpack(self, packets: pa.Table) -> tuple[np.ndarray, Tally]:
+    def _unpack(self, packets: pa.Table, hop: int) -> tuple[np.ndarray, Tally]:
+        sent_bits = self._key_bits - hop * self.hop_bits
         planes = _BytePlanes(packets["size"].to_numpy())
         buckets = np.repeat(packets["bucket"].to_numpy().astype(np.uint64), planes.sizes)
-        keys = planes.unpack(packets["keys"], self._sent_bits).view(np.uint64) | buckets << np.uint64(self._sent_bits)
+        keys = planes.unpack(packets["keys"], sent_bits).view(np.uint64) | buckets << np.uint64(sent_bits)
         counts = planes.unpack(packets["counts"], self.most_count.bit_length())
         first_ids = planes.unpack(packets["first_ids"], 64) if self.with_first_ids else None
         return np.repeat(packets["block"].to_numpy(), planes.sizes), Tally(keys, counts, first_ids)

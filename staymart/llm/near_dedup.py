@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staymart.llm.census import BLOCK_BYTES, Blocks, Census, occurrences
+from staymart.llm.census import Blocks, Layout, occurrences
 from staymart.llm.corpus import LAST_ID, document_key, keyed, or_empty
 from staymart.llm.weighted_minhash import SparseVectors, band_hashes, weighted_samples
 from staymart.llm.words import Words, run_starts
@@ -58,7 +58,7 @@ class Similarity:
     idf_smoothing: float = 0.05
     bands: int = 25
     band_rows: int = 5
-    block_bytes: int = BLOCK_BYTES
+    layout: Layout = Layout()
     tile_bytes: int = 4 << 20
 
     def weights(self, in_text: np.ndarray, in_documents: np.ndarray, documents: int) -> np.ndarray:
@@ -104,8 +104,8 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, the ``node`` that stands for its text, and a ``sketch`` if that text can have a partner."""
     text = or_empty("text")
     hashes = (F.xxhash64(text).alias("node"), F.xxhash64(F.lit(1), text).alias("tie_break"))
-    blocks = Blocks.of(docs.select("doc_id", "text", document_key().alias("key"), *hashes), similarity.block_bytes)
-    census = Census(blocks.count, key_bytes=5, most_count=blocks.documents)
+    blocks = Blocks.of(docs.select("doc_id", "text", document_key().alias("key"), *hashes), similarity.layout)
+    census = blocks.census(key_bytes=5, most_count=blocks.documents)
 
     def shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words.normalized(block["text"])

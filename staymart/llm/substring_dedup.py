@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.census import BLOCK_BYTES, Blocks, Census
+from staymart.llm.census import Blocks, Census, Layout
 from staymart.llm.corpus import LAST_ID
 from staymart.llm.words import Words, shifted
 from staymart.operators.sets import union_all
@@ -47,7 +47,7 @@ class _Level:
         return starts, shared.take(places[starts]).first_ids
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, layout: Layout = Layout()) -> DataFrame:
     """Cut out every word in a run of ``window`` words that also stands in a document with a smaller ``doc_id``.
 
     Words are what stands between ASCII white space, unchanged, and all windows are judged on the input.
@@ -60,25 +60,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    blocks = _blocks(docs, block_bytes)
+    blocks = _blocks(docs, layout)
     level, answers = None, None
     for length in _doubling_lengths(window):
         is_judged = length == window
-        longer = _Level(length, Census(blocks.count, key_bytes=8 if is_judged else 4, with_first_ids=is_judged))
+        longer = _Level(length, blocks.census(key_bytes=8 if is_judged else 4, with_first_ids=is_judged))
         level, answers = longer, longer.census.take(blocks, partial(_extend, level, longer), answers)
     return blocks.apply(partial(_trim, level), _TRIMMED, answers)
 
 
-def shared_window_profile(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shared_window_profile(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """How long the passages are that documents share, as a guide to choosing a window.
 
     Doubles without a limit until no window survives. Returns ``doc_id``, ``length`` and ``n_shared``, the
     number of the row's windows of that length that another row holds too, wherever that is not 0.
     """
-    blocks = _blocks(docs, block_bytes)
+    blocks = _blocks(docs, layout)
     level, answers, found = None, None, []
     for length in _doubling_lengths():
-        longer = _Level(length, Census(blocks.count, key_bytes=8))
+        longer = _Level(length, blocks.census(key_bytes=8))
         level, answers = longer, checkpointed(longer.census.take(blocks, partial(_extend, level, longer), answers))
         counts = blocks.apply(partial(_count_shared, level), "doc_id bigint, n_shared bigint", answers)
         found.append(counts.where("n_shared > 0").select("doc_id", F.lit(length).alias("length"), "n_shared"))
@@ -87,8 +87,8 @@ def shared_window_profile(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     return union_all(found)
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> Blocks:
-    return Blocks.of(docs.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
+def _blocks(docs: DataFrame, layout: Layout) -> Blocks:
+    return Blocks.of(docs.select(F.col("doc_id").cast("bigint"), "text"), layout)
 
 
 def _doubling_lengths(last: int | None = None) -> Iterator[int]:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from staymart.llm.census import Layout
 from staymart.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from staymart.llm.weighted_minhash import weighted_samples
 from tests.llm.made_up import ODD_TEXTS, documents, edited, in_any_order, prose
@@ -35,7 +36,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.025)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"tile_bytes": 20_000, "block_bytes": 30_000}], ids=["whole", "split"])
+@pytest.mark.parametrize("sizes", [{}, {"tile_bytes": 20_000, "layout": Layout(30_000, 8)}], ids=["whole", "split"])
 def test_classes_match_brute_force(spark, no_broadcasts, rng, sizes):
     centre, absent_centre, long_text, chain = prose(rng, 150), prose(rng, 150), prose(rng, 20_000), [prose(rng, 200)]
     for _ in range(40):

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from staymart.llm.census import Layout
 from staymart.llm.substring_dedup import remove_repeated_passages, shared_window_profile
 from tests.llm.made_up import ODD_TEXTS, documents, edited, in_any_order, prose, words
 
@@ -37,9 +38,9 @@ def rows(rng):
     return [*enumerate(texts, -5), *odd_ids, (901, " ".join([prose(rng, 20)] * 3))]
 
 
-@pytest.mark.parametrize("window", [3, 13, 50])
-def test_removal_matches_brute_force(spark, rows, window):
-    found = remove_repeated_passages(documents(spark, rows), window, block_bytes=50_000).collect()
+@pytest.mark.parametrize(("window", "fan_out"), [(3, 2), (13, 4), (13, 64), (50, 64)])
+def test_removal_matches_brute_force(spark, rows, window, fan_out):
+    found = remove_repeated_passages(documents(spark, rows), window, Layout(50_000, fan_out)).collect()
     results = [
         (doc_id, words(text), n_words, n_removed, [place for span in removed for place in range(*span)])
         for doc_id, text, n_words, n_removed, removed in found
