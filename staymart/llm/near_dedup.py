@@ -6,7 +6,8 @@
 3. Candidates are verified by their exact weighted Jaccard similarity, in *tiles* of bounded size. Each text first
    goes to its *home*, the most typical text in any of its buckets. That settles a group of any size in linear
    time if it has a centre. Only buckets that are still divided are compared further, tile by tile, so no link is
-   lost. Tiles return spanning links, not pairs.
+   lost; that work is quadratic in the near misses which their weights alone do not rule out. Tiles return
+   spanning links, not pairs.
 4. The connected components of the links are the classes.
 """
 
@@ -41,6 +42,7 @@ _SKETCH = pa.struct(
 _KEY = pa.struct({"id": pa.int64(), "content": pa.int64()})
 _SKETCHED = pa.schema({"key": _KEY, "node": pa.int64(), "tie_break": pa.int64(), "sketch": _SKETCH})
 _SKETCH_OVERHEAD = 1024
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ def _sketch_texts(
 ) -> list[dict | None]:
     """The bands and the vector of each text that has enough of its weight on shingles that others hold too."""
     totals, sharable = np.bincount(owners, weights, count), np.bincount(owners, weights * is_shared, count)
-    entries = np.flatnonzero((sharable >= (similarity.threshold - 1e-9) * totals)[owners])
+    entries = np.flatnonzero((sharable >= (similarity.threshold - _ROUNDING) * totals)[owners])
     entries = entries[np.argsort(owners[entries], kind="stable")]
     sketches: list[dict | None] = [None] * count
     for own in np.split(entries, run_starts(owners[entries]))[1:]:
@@ -151,30 +153,40 @@ def _sketch_texts(
 
 def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links (``node``, ``root``) that connect every two similar texts that share a bucket."""
-    candidates = checkpointed(_with_parts(_candidates(sketches), "home", similarity.tile_bytes))
-    tile = F.struct("home", "part").alias("tile")
+    candidates = checkpointed(_with_parts(_candidates(sketches, similarity.threshold), "home", similarity.tile_bytes))
+    tile = F.xxhash64("home", "part").alias("tile")
     seats = candidates.select(tile, F.explode(F.array("node", "home")).alias("node")).distinct()
     links = checkpointed(_compare(seats.withColumn("label", F.col("node")), sketches, similarity.threshold))
 
+    text = ["node", "label", "home", "bytes", "total", "reach"]
     labelled = candidates.join(links, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    entries = labelled.select("node", "label", "home", "bytes", tile, F.explode("buckets").alias("bucket"))
-    is_divided = (F.min("label") != F.max("label")) & (F.min(F.xxhash64("tile")) != F.max(F.xxhash64("tile")))
+    entries = labelled.select(*text, tile, F.explode("buckets").alias("bucket"))
+    is_divided = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
     divided = entries.groupBy("bucket").agg(is_divided.alias("is_divided")).where("is_divided")
-    undecided = lookup(entries, divided, ["bucket"]).groupBy("node", "label", "home", "bytes")
-    undecided, found = checkpointed_with(undecided.agg(F.collect_list("bucket").alias("buckets")), texts=F.count("*"))
+    undecided = lookup(entries, divided, ["bucket"]).groupBy(text).agg(F.collect_list("bucket").alias("buckets"))
+    undecided, found = checkpointed_with(undecided, texts=F.count("*"))
     if not found["texts"]:
         return links
     return links.union(_compare(_remaining_seats(undecided, similarity.tile_bytes), sketches, similarity.threshold))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """The texts that share a bucket: ``node``, these ``buckets``, its ``home`` and the ``bytes`` of its sketch."""
-    size = F.octet_length("sketch.keys") + F.octet_length("sketch.weights") + _SKETCH_OVERHEAD
-    bucket = F.explode("sketch.bands").alias("bucket")
-    entries = sketches.select("node", "sketch.own_share", size.alias("bytes"), bucket)
+def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
+    """The texts that share a bucket: ``node``, these ``buckets``, its ``home`` and the ``bytes`` of its sketch.
+
+    ``total`` is a text's weight. ``reach`` is the most that a similar text can weigh, even if it holds every
+    shingle that this one shares with any.
+    """
+    total, own_share = F.col("sketch.total"), F.col("sketch.own_share")
+    measures = {
+        "bytes": F.octet_length("sketch.keys") + F.octet_length("sketch.weights") + _SKETCH_OVERHEAD,
+        "total": total,
+        "reach": total * ((1 - own_share) * (1 + threshold) / threshold - 1 + _ROUNDING),
+    }
+    measured = sketches.select("node", own_share, "sketch.bands", *(measures[name].alias(name) for name in measures))
+    entries = measured.withColumn("bucket", F.explode("bands"))
     centre = F.min(F.struct("own_share", "node")).alias("centre")
     centres = entries.groupBy("bucket").agg(centre, F.count("*").alias("texts")).where("texts > 1")
-    shared = lookup(entries, centres, ["bucket"]).groupBy("node", "bytes")
+    shared = lookup(entries, centres, ["bucket"]).groupBy("node", *measures)
     return shared.agg(F.collect_list("bucket").alias("buckets"), F.min("centre").node.alias("home"))
 
 
@@ -185,19 +197,22 @@ def _with_parts(texts: DataFrame, cell: str, tile_bytes: int) -> DataFrame:
 
 
 def _remaining_seats(undecided: DataFrame, tile_bytes: int) -> DataFrame:
-    """Seat each text in a tile with every part of the cells that its buckets reach.
+    """Seat each text in a tile with every part of the cells that may have a partner for it in one of its buckets.
 
     A cell is the texts of one home that are linked to it, or those that are not. The former need not meet again.
     """
     cell = F.struct("home", (F.col("label") == F.col("home")).alias("is_settled"))
     texts = _with_parts(undecided.withColumn("cell", cell), "cell", tile_bytes)
-    entries = texts.select("node", "label", "cell", "part", "parts", F.explode("buckets").alias("bucket"))
-    reached = entries.select("bucket", F.col("cell").alias("other"), F.col("parts").alias("other_parts")).distinct()
-    meetings = lookup(entries, reached, ["bucket"]).where("cell != other OR NOT cell.is_settled")
+    entries = texts.withColumn("bucket", F.explode("buckets"))
+    present = entries.groupBy("bucket", F.col("cell").alias("other"), F.col("parts").alias("other_parts")).agg(
+        F.min("total").alias("lightest"), F.max("reach").alias("furthest")
+    )
+    may_match = F.expr("(cell != other OR NOT cell.is_settled) AND lightest <= reach AND total <= furthest")
+    meetings = lookup(entries, present, ["bucket"]).where(may_match)
     meetings = meetings.select("node", "label", "cell", "part", "other", "other_parts").distinct()
     meetings = meetings.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
     ends = F.xxhash64("cell", "part"), F.xxhash64("other", "other_part")
-    return meetings.select(F.struct(F.least(*ends), F.greatest(*ends)).alias("tile"), "node", "label")
+    return meetings.select(F.xxhash64(F.least(*ends), F.greatest(*ends)).alias("tile"), "node", "label")
 
 
 def _compare(seats: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -224,5 +239,5 @@ def _compare(seats: DataFrame, sketches: DataFrame, threshold: float) -> DataFra
         joined = firsts[roots[firsts] != firsts]
         return pa.table({"node": nodes[joined], "root": nodes[roots[joined]]})
 
-    seated = lookup(seats, sketches, ["node"]).select(F.xxhash64("tile").alias("tile"), "node", "label", "sketch.*")
+    seated = lookup(seats, sketches, ["node"]).select("tile", "node", "label", "sketch.*")
     return seated.groupBy("tile").applyInArrow(link, "node bigint, root bigint")
