@@ -5,7 +5,7 @@ joined to the item and aligned with it. An n-gram is rare if the corpus frequenc
 unlikely to arise by chance. Its own count would not do: that rises with every leaked copy, so the items that
 leaked most would lose their seeds.
 
-Whole texts are never shuffled and the benchmark is never broadcast. Tasks get only a bit table of bounded size
+Whole texts are never shuffled and the benchmark is never broadcast. Tasks get only a Bloom filter of bounded size
 that rules out most words and n-grams; what passes it is joined exactly.
 """
 
@@ -57,22 +57,28 @@ class Evidence:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """A set of 64-bit keys that may hold further ones: a bit for each value of their low bits, 32 MB at most."""
+    """A Bloom filter of at most 32 MB over 64-bit keys, with one bit for each half of a key."""
 
     bits: np.ndarray
 
     @classmethod
     def broadcast(cls, keys: DataFrame, most_keys: int) -> Broadcast[_Sieve]:
         size = min(_MOST_SIEVE_BITS, 1024 << most_keys.bit_length())
-        place = F.pmod(keys.columns[0], F.lit(size)) + 1
-        pieces = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+        halves = keys.toDF("key").select(F.explode(F.array("key", F.shiftright("key", 32))).alias("half"))
+        place = F.pmod("half", F.lit(size)) + 1
+        pieces = halves.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
         bits = np.zeros(size // 8, np.uint8)
         for number, piece in pieces.collect():
             bits[(number - 1) * len(piece) :][: len(piece)] = np.frombuffer(piece, np.uint8)[: len(bits)]
         return keys.sparkSession.sparkContext.broadcast(cls(bits))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        places = keys.view(np.int64) & (8 * len(self.bits) - 1)
+        passes = self._is_set(keys)
+        passes[passes] = self._is_set(keys[passes] >> np.uint64(32))
+        return passes
+
+    def _is_set(self, halves: np.ndarray) -> np.ndarray:
+        places = halves.view(np.int64) & (8 * len(self.bits) - 1)
         return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).view(bool)
 
 
