@@ -32,6 +32,10 @@ _WORD_BYTES = 4
 _MOST_SIEVE_BITS = 1 << 28
 _ALIGNMENT = pa.struct({"points": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 
+# Leaked copies inflate their own words, above all in a small corpus. A word's share of the corpus is therefore
+# believed only up to a few times its share of the benchmark, which is padded with other words in case it is small.
+_MOST_EXCESS, _UNSEEN_ITEM_WORDS = 4, 10_000
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -112,7 +116,7 @@ def _copies(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     items, measured = checkpointed_with(_split_items(items, evidence), words=F.sum(length), longest=F.max(length))
     item_words, longest = measured["words"] or 0, measured["longest"] or 0
     vocabulary = _Sieve.broadcast(items.select(F.explode("hashes")), item_words)
-    seeds = checkpointed(_seeds(items, _word_counts(docs, vocabulary), evidence))
+    seeds = checkpointed(_seeds(items, item_words, _word_counts(docs, vocabulary), evidence))
     sieve = _Sieve.broadcast(seeds.select("gram"), item_words)
     passages = checkpointed(_passages(docs, sieve, evidence.seed_words, reach=2 * longest))
 
@@ -189,14 +193,17 @@ def _word_counts(docs: DataFrame, vocabulary: Broadcast[_Sieve]) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _seeds(items: DataFrame, counts: DataFrame, evidence: Evidence) -> DataFrame:
+def _seeds(items: DataFrame, item_words: int, counts: DataFrame, evidence: Evidence) -> DataFrame:
     """The rare n-grams: ``gram``, its ``item``, that item's ``length``, and the ``item_place`` where it starts."""
     counts, corpus = checkpointed_with(counts, words=F.sum("count"))
     places = items.select("item", F.size("hashes").alias("length"), F.posexplode(F.arrays_zip("hashes", "grams")))
     places = places.selectExpr("item", "length", "pos AS item_place", "col.hashes AS word", "col.grams AS gram")
-    log_share = F.log((F.coalesce("count", F.lit(0)) + 1) / ((corpus["words"] or 0) + 1))
+    in_items = places.groupBy("word").agg(F.count("*").alias("in_items")).join(counts, "word", "left")
+    corpus_share = (F.coalesce("count", F.lit(0)) + 1) / ((corpus["words"] or 0) + 1)
+    believable_share = _MOST_EXCESS * F.col("in_items") / (item_words + _UNSEEN_ITEM_WORDS)
+    shares = in_items.select("word", F.log(F.least(corpus_share, believable_share)).alias("log_share"))
     gram_words = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, evidence.seed_words - 1)
-    grams = lookup(places, counts, ["word"], "left").withColumn("log_chance", F.sum(log_share).over(gram_words))
+    grams = lookup(places, shares, ["word"]).withColumn("log_chance", F.sum("log_share").over(gram_words))
     is_whole = F.col("item_place") + evidence.seed_words <= F.col("length")
 
     spread = places.where(is_whole).groupBy("gram").agg(F.count_distinct("item").alias("items"))

@@ -25,7 +25,7 @@ from staymart.llm.wrappers import WITNESSES, Wrapper
 from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.storage.scratch import checkpointed_with
 
-_PAGES_PER_ROUND = 2000
+_PAGES_AT_ONCE = 2000
 _BYTES_PER_SHORT_ROW = 64
 _MENU_LINK_SHARE = 0.8
 _LANDMARK_FACTOR = 5
@@ -82,7 +82,7 @@ def _host() -> Column:
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Wrappers of a task's pages. They are handed on after every few pages, which bounds their memory."""
-    for _, rows in groupby(enumerate(rows_in(batches, "html")), lambda numbered: numbered[0] // _PAGES_PER_ROUND):
+    for _, rows in groupby(enumerate(rows_in(batches, "html")), lambda numbered: numbered[0] // _PAGES_AT_ONCE):
         wrappers: dict[str, Wrapper] = {}
         for _, row in rows:
             wrappers.setdefault(row["host"], Wrapper()).learn(parse_page(row["html"]))

@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _DESCRIBES_CONTENT = re.compile(r"(?:has|with|no|tag|category)[-_]")
 
 
@@ -81,7 +82,7 @@ def parse_page(html: str, most_depth: int = 100) -> Block:
         open_tags[tag] -= 1
         return tag
 
-    parts = [*_MARKUP.split(html), None, "/", "body", ""]
+    parts = [*_MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html)), None, "/", "body", ""]
     for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             pieces.append(unescape(text))

@@ -68,7 +68,7 @@ def generalize(one: Pattern, other: Pattern) -> Pattern:
 def _spelled_out(pattern: Pattern, other: Pattern) -> list[Term]:
     """The terms of ``pattern`` with each group twice, so that folding finds it again.
 
-    Single terms that ``other`` has in a group count as one round of that group.
+    Single terms that ``other`` has in a group count as one turn of that group.
     """
     their_groups = {term.kind: group for group in other if group[1:] for term in group}
     terms: list[Term] = []
@@ -78,14 +78,14 @@ def _spelled_out(pattern: Pattern, other: Pattern) -> list[Term]:
 
 
 def _repeated_group(terms: Sequence[Term]) -> tuple[Term, ...]:
-    """One round of the group that ``terms`` go through. A kind that some round lacks is optional."""
+    """One turn of the group that ``terms`` go through. A kind that some turn lacks is optional."""
     by_kind: dict[str, list[Term]] = {}
     for term in terms:
         by_kind.setdefault(term.kind, []).append(term)
     order = {kind: place for place, kind in enumerate(by_kind)}
-    rounds = 1 + sum(order[after.kind] <= order[before.kind] for before, after in pairwise(terms))
+    turns = 1 + sum(order[after.kind] <= order[before.kind] for before, after in pairwise(terms))
     return tuple(
-        Term(kind, sum(not term.is_optional for term in found) < rounds, any(term.is_repeated for term in found))
+        Term(kind, sum(not term.is_optional for term in found) < turns, any(term.is_repeated for term in found))
         for kind, found in by_kind.items()
     )
 

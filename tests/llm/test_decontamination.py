@@ -57,6 +57,13 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadca
     assert in_any_order(kept.select("text").collect()) == in_any_order((text,) for text in [*clean, "same id"])
 
 
+def test_an_edited_copy_is_found_even_if_it_is_the_whole_corpus(spark, rng):
+    item = prose(rng, 40)
+    copy = " ".join("other" if place % 4 == 3 else word for place, word in enumerate(words(item)))
+    found = benchmark_copies(documents(spark, enumerate([copy] * 200)), table(spark, "item_id text", [(1, item)]))
+    assert found.count() == 200
+
+
 def test_an_empty_table_on_either_side_gives_no_copies(spark, rng):
     rows = [(1, prose(rng, 30))]
     assert benchmark_copies(documents(spark, []), table(spark, "item_id text", rows)).collect() == []

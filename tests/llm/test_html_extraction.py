@@ -87,8 +87,9 @@ def test_wrappers_learned_apart_merge_and_stay_bounded():
         ("<nav><a href=x>only a menu</a></nav>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>end" + "<a <a b='" * 20_000, "end"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_single_page_is_its_own_wrapper(html, text):
     assert article_text(parse_page(html), Wrapper.of(parse_page(html))) == text
