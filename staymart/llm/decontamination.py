@@ -29,6 +29,7 @@ from staymart.operators.joins import lookup
 from staymart.storage.scratch import checkpointed, checkpointed_with
 
 _WORD_BYTES = 4
+_SECTION_WORDS = 4096
 _MOST_SIEVE_BITS = 1 << 28
 _ALIGNMENT = pa.struct({"points": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 
@@ -216,14 +217,18 @@ def _seeds(items: DataFrame, item_words: int, counts: DataFrame, evidence: Evide
 
 
 def _passages(docs: DataFrame, seeds: Broadcast[_Sieve], seed_words: int, reach: int) -> DataFrame:
-    """The stretches within ``reach`` words of a seed: ``key``, ``offset`` in the document, ``words`` and ``hits``."""
+    """The stretches within ``reach`` words of a seed: ``key``, ``offset`` in the document, ``words`` and ``hits``.
+
+    A stretch has the hits of one section of its document only, so that it is short however dense they are.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _word_batches(batches):
             grams = words.window_hashes(seed_words)
             places = np.flatnonzero(seeds.value.passes(grams) & words.window_fits(seed_words))
             gaps_so_far = np.cumsum(np.diff(places, prepend=0) > 2 * reach)
-            bounds = np.append(run_starts(words.owners[places], gaps_so_far), len(places))
+            sections = (places - words.offsets[words.owners[places]]) // max(_SECTION_WORDS, reach)
+            bounds = np.append(run_starts(words.owners[places], gaps_so_far, sections), len(places))
             firsts, lasts = places[bounds[:-1]], places[bounds[1:] - 1]
             owners = words.owners[firsts]
             lows = np.maximum(firsts - reach, words.offsets[owners])

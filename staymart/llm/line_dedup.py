@@ -51,7 +51,8 @@ def _marks(docs: DataFrame, window: int, long_line_words: int) -> DataFrame:
 
     def marks(lines: Column, hashes: Column) -> Column:
         def smallest(start: Column) -> Column:
-            in_window = F.slice(hashes, start + 1, window)
+            # Inside a lambda, slice would copy all hashes for every window.
+            in_window = F.array(*(hashes[start + step] for step in range(window)))
             return start + F.array_position(in_window, F.array_min(in_window)).cast("int") - 1
 
         def mark(line: Column) -> Column:

@@ -27,7 +27,7 @@ def test_removal_matches_brute_force(spark, no_broadcasts, rng, min_lines):
     few_lines = ["a", "b", "c", "d", " a\r", "", " \t"]
     texts = ["\n".join(rng.choices(few_lines, k=rng.randrange(14))) for _ in range(150)]
     texts += [f"{number}\n{'word  ' * length}\n{number}" for number, length in enumerate([49, 49, 50, 50, 9000, 9000])]
-    long_text = "\n".join(map(str, range(20_000)))
+    long_text = "\n".join(map(str, range(100_000)))
     texts += [*ODD_TEXTS, long_text, long_text.replace("77\n", "changed\n"), *["p\nq\nr\ns"] * 200]
     rows = [*enumerate(texts, -3), (900, "t\nu\nv\nw"), (900, "t\nu\nv\nw"), (None, "t\nu\nv\nw\nlast")]
     found = remove_repeated_lines(documents(spark, rows), min_lines).select("doc_id", "text", "n_removed_lines")
