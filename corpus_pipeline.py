@@ -1,7 +1,10 @@
 """Turn raw documents into a training mix: filter, deduplicate, decontaminate and mix.
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's shared folder, so a
-lost executor costs no more than a part of one stage. The operators' docstrings say what becomes of odd rows.
+lost executor costs no more than a part of one stage.
+
+Every stage drops columns other than :data:`COLUMNS`, works on whole texts of any length, passes null ids and
+attributes on, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,14 +25,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the classifier rejects."""
+    """Learn quality from the labelled documents, and drop those that the classifier rejects.
+
+    A null text is scored like an empty one, and repeated rows share their fate. Without labels, all documents stay.
+    """
     docs = docs.select(COLUMNS)
     model = fit_quality_model(with_statistics(docs), training_labels(spark, corpus_dir))
     return keep_good_documents(docs, model, QUALITY_THRESHOLD)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Delete repeated runs of lines. An edited document gets its new ``n_chars``, and goes if no word is left."""
+    """Delete repeated runs of lines. An edited document gets its new ``n_chars``, and goes if no word is left.
+
+    The smallest id keeps a run. Null and empty texts stay, and repeated rows are edited alike.
+    """
     was_edited = F.col("n_removed_lines") > 0
     edited = remove_repeated_lines(docs.select(COLUMNS)).where(~was_edited | F.col("text").rlike(WORD))
     n_chars = F.when(was_edited, F.length("text")).otherwise(F.col("n_chars"))
@@ -37,17 +46,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    One of several repeated rows stays, and one of all null and empty texts.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs.select(COLUMNS), read_table(spark, corpus_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One row for each use of a document in the mix, with its ``shard`` and its ``position`` there."""
+    """One row for each use of a document in the mix, with its ``shard`` and its ``position`` there.
+
+    Texts without words are never used. A null source is a source, and repeated rows are separate documents.
+    """
     docs = docs.select(COLUMNS)
     return plan_mix(docs, RECIPE).rows(docs).select("doc.*", "shard", "position")
 
