@@ -8,6 +8,7 @@ which text is template, which slots hold menus, and which block holds the host's
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +30,7 @@ _PAGES_AT_ONCE = 2000
 _BYTES_PER_SHORT_ROW = 64
 _MENU_LINK_SHARE = 0.8
 _LANDMARK_FACTOR = 5
+_ARTICLE_NAME = re.compile(r"(?<![a-z>])(?:article|main|content|post|entry|story)(?![a-z])")
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 
 _WRAPPERS = pa.schema({"host": pa.string(), "pages": pa.int64(), "wrapper": pa.string()})
@@ -118,8 +120,8 @@ class _Part:
     block: Block
     wrapper: Wrapper
     parts: list[_Part]
-    tags: set[str]
-    """The tags of this block and those inside it; a headline's text does not count as :data:`TEXT`."""
+    marks: set[str]
+    """Whether it is or holds a block named as the 'article', a 'headline', and other 'text'."""
 
     def texts(self) -> list[str]:
         return [text for part in self.parts for text in part.texts()] if self.parts else [self.block.text]
@@ -127,7 +129,7 @@ class _Part:
     @property
     def landmarks(self) -> int:
         """One if it is marked up as the article, and one more if it has a headline together with other text."""
-        return (not self.tags.isdisjoint(("article", "main"))) + (self.tags >= {"h1", TEXT})
+        return ("article" in self.marks) + (self.marks >= {"headline", "text"})
 
     @property
     def weight(self) -> float:
@@ -141,17 +143,19 @@ def _content(block: Block, wrapper: Wrapper) -> _Part | None:
     may_be_menu = block.tag not in HEADINGS and (block.tag != "p" or wrapper.pages >= WITNESSES)
     for child in block.children:
         if child.is_furniture:
-            heads_article = (block.tag, child.tag) == ("article", "header")
+            heads_article = "header" in child.kind and _ARTICLE_NAME.search(f"{block.kind} {child.kind}")
             parts += [_content(each, Wrapper.of(each)) for each in child.children if heads_article and each.tag == "h1"]
             continue
         slot = wrapper.children.get(child.kind) or Wrapper.of(child)
         if child.tag != TEXT:
             parts.append(_content(child, slot))
         elif not slot.is_template(child.text) and not (may_be_menu and slot.link_chars > _MENU_LINK_SHARE * slot.chars):
-            parts.append(_Part(child, slot, [], {TEXT}))
+            parts.append(_Part(child, slot, [], {"text"}))
     parts = [part for part in parts if part]
-    tags = {"h1"} if block.tag == "h1" else {block.tag}.union(*(part.tags for part in parts))
-    return _Part(block, wrapper, parts, tags) if parts else None
+    marks = {"headline"} if block.tag == "h1" else set().union(*(part.marks for part in parts))
+    if _ARTICLE_NAME.search(block.kind) and block.tag not in _PROSE_TAGS:
+        marks.add("article")
+    return _Part(block, wrapper, parts, marks) if parts else None
 
 
 def _article_parts(region: _Part) -> list[_Part]:
@@ -161,14 +165,15 @@ def _article_parts(region: _Part) -> list[_Part]:
     parts = region.parts
     place, best = max(enumerate(parts), key=lambda numbered: numbered[1].weight)
     is_repeated = region.wrapper.repeats(best.block.kind)
+    is_whole = best.block.tag in ("article", "main") or best.marks >= {"headline", "text"}
 
     def continues(part: _Part) -> bool:
-        if is_repeated and part.block.kind == best.block.kind:
+        if (is_repeated and part.block.kind == best.block.kind) or part.block.is_namesake(best.block):
             return part.landmarks >= best.landmarks
         is_section = part.block.tag == "section" or (part.block.tag == "table" and best.block.tag in _PROSE_TAGS)
-        return part is best or (not best.landmarks and (part.block.tag in _PROSE_TAGS or is_section))
+        return part is best or (not is_whole and (part.block.tag in _PROSE_TAGS or is_section))
 
     body = [number for number, part in enumerate(parts) if continues(part)]
-    headlines = [number for number in range(place) if "h1" in parts[number].tags and "h1" not in best.tags]
+    headlines = [number for number in range(place) if "headline" in parts[number].marks - best.marks]
     start = headlines[-1] if headlines else body[0]
     return parts[start:place] + _article_parts(best) if body == [place] else parts[start : body[-1] + 1]

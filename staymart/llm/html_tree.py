@@ -54,6 +54,10 @@ class Block:
     text: str = ""
     link_chars: int = 0
 
+    def is_namesake(self, other: Block) -> bool:
+        """Whether both have names and the same ones, whatever their first child."""
+        return "." in self.kind and self.kind.partition(">")[0] == other.kind.partition(">")[0]
+
     def walk(self) -> Iterator[Block]:
         """This block and all inside it, in page order."""
         pending = [self]
@@ -128,18 +132,21 @@ def _named(tag: str, all_names: str) -> tuple[str, bool]:
 
 
 def _refine(root: Block) -> None:
-    """Correct what a tag alone cannot tell.
-
-    Furniture that holds the main element, or the headline and most of the text, is a mere frame. Layout blocks
-    take the tag of their first child into their kind, which tells nameless ones apart.
-    """
+    """Correct what a tag alone cannot tell. Layout blocks, often nameless, are also told by their first child."""
     blocks = list(root.walk())
-    half = sum(len(block.text) for block in blocks) / 2
+    page_chars = sum(len(block.text) for block in blocks)
     for block in blocks:
-        if block.is_furniture:
-            inside = list(block.walk())
-            tags = {each.tag for each in inside}
-            frames_text = "h1" in tags and sum(len(each.text) - each.link_chars for each in inside) > half
-            block.is_furniture = not ("main" in tags or (frames_text and (block.tag != "header" or "article" in tags)))
+        block.is_furniture = block.is_furniture and not _is_frame(block, page_chars)
         if block.tag in ("div", "td") and block.children:
             block.kind = f"{block.kind}>{block.children[0].tag}"
+
+
+def _is_frame(furniture: Block, page_chars: int) -> bool:
+    """Whether a block with the name of furniture surrounds the article, as a page-wide form does."""
+    _, *inside = furniture.walk()
+    tags, share = {block.tag for block in inside}, sum(len(block.text) for block in inside) / max(page_chars, 1)
+    if "main" in tags or tags >= {"article", "h1"}:
+        return True
+    if furniture.tag in _FURNITURE_TAGS and furniture.tag != "form":
+        return False
+    return share > 0.5 if "h1" in tags else share > 0.9 and any(block.is_furniture for block in inside)

@@ -25,6 +25,8 @@ WITNESSES = 4
 MOST_NODES = 2000
 """A wrapper stops at the depth where it would grow beyond this. Deeper blocks are judged on their own page."""
 
+_RECORD_TAGS, _RECORD_WEIGHT = ("div", "li", "article"), 0.1
+
 
 class Term(NamedTuple):
     kind: str
@@ -139,10 +141,14 @@ class Wrapper:
         return any(term.is_repeated or group[1:] for group in self.pattern or () for term in group if term.kind == kind)
 
     @cached_property
-    def prose(self) -> int:
-        """The characters of all pages, here and below, that are neither links nor template. Ask after learning."""
+    def prose(self) -> float:
+        """The characters of all pages, here and below, that are neither links nor template. Ask after learning.
+
+        Lists of records, such as comments and teasers, count for little.
+        """
         template = self.pages * sum(size for _, size in self.constants) if len(self.articles) >= WITNESSES else 0
-        return max(self.chars - self.link_chars - template, 0) + sum(child.prose for child in self.children.values())
+        below = (child.prose * (_RECORD_WEIGHT if self._lists(kind) else 1) for kind, child in self.children.items())
+        return max(self.chars - self.link_chars - template, 0) + sum(below)
 
     def expression(self) -> str:
         """The wrapper for reading, such as ``nav article(h1(#text) p(#text)+) footer?``."""
@@ -189,6 +195,12 @@ class Wrapper:
                 self.children.setdefault(kind, Wrapper())._learn(children, article)
         self.pages += 1
 
+    def _lists(self, kind: str) -> bool:
+        """Whether children of this kind are records: repeated, with several fields, and no sections of a text."""
+        fields = self.children[kind].children
+        is_section = any(name.startswith("h2") for name in fields)
+        return len(fields) > 1 and kind.startswith(_RECORD_TAGS) and not is_section and self.repeats(kind)
+
     def _widen(self, pattern: Pattern | None) -> None:
         if pattern is not None and pattern != self.pattern:
             self.pattern = pattern if self.pattern is None else generalize(self.pattern, pattern)

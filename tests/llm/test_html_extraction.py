@@ -22,6 +22,10 @@ LAYOUTS = {
     "nameless": "<div>{menu}</div><div><h1>{title}</h1><div>{body}</div></div><div>{remarks}</div><div>{noise}</div>",
     "table": """<form><table><tr><td>Welcome to the site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
         </table></form>""",
+    "untitled": """<form><nav>{menu}</nav><div class="qa">{noise}</div><div class="qb"><h2>{title}</h2>{body}</div>
+        <div class="qc">{remarks}{remarks}{remarks}</div></form>""",
+    "named": """<div class="content-sidebar-wrap"><article><div class="entry-header"><h1>{title}</h1>{noise}</div>
+        <div class="entry-content">{body}</div></article><div class="qa">{noise} {noise} {noise}</div></div>""",
     "split": """<div class="page with-sidebar"><div class="top"><h1>{title}</h1></div><div class="text">{body}</div>
         <div class="sideBar widget">{noise}</div></div>""",
 }
@@ -83,13 +87,14 @@ def test_wrappers_learned_apart_merge_and_stay_bounded():
         ("<P title='a>b'>un<B>bro</b>ken<br/>a&amp;lt;b &#233;&#x41;&nbsp;&copy;</P>", "unbroken a&lt;b éA\u00a0©"),
         ("<p>a<!-- <p>no --><style>p{}</style><span class=ad>no <span>no</span> no</span> b<p hidden>no", "a b"),
         ("<article><header><h1>Title</h1><p>by nobody</header><p>see <a href=x>this</a></article>", "Title see this"),
+        ("<h1>a</h1><div class=part><p>the longest</div><div class=part><h2>b</h2></div><div>no", "a the longest b"),
         ("<article><p>open<script>never closed", "open"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>end" + "<a <a b='" * 20_000, "end"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_single_page_is_its_own_wrapper(html, text):
     assert article_text(parse_page(html), Wrapper.of(parse_page(html))) == text
@@ -109,7 +114,7 @@ def test_articles_are_found_in_every_layout(spark, settings, rng, broadcast_limi
         wrappers = infer_wrappers(pages)
         found = extract_articles(pages, wrappers).collect()
     assert in_any_order(found) == in_any_order((page_id, url, text, len(text)) for page_id, url, _, text in rows)
-    assert sorted(row.pages for row in wrappers.collect()) == [9, *[40] * 6]
+    assert sorted(row.pages for row in wrappers.collect()) == [9, *[40] * (len(LAYOUTS) + 1)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
