@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from staymart.operators.intervals import merge_nearby
 from staymart.operators.joins import counted
 from staymart.sources.extract import Extract
 from staymart.sources.schema import GUEST_SERVICE
-from staymart.storage.scratch import checkpointed
+from staymart.storage.scratch import checkpointed_with
 from staymart.storage.store import Draft, TableStore, Written
 from staymart.storage.table import Partition, Table
 from staymart.streaming.jobs import StreamJob
@@ -23,7 +21,7 @@ LONGEST_PAUSE = "INTERVAL 48 HOURS"
 """A longer time between two uses ends a visit. It must be a day or more: uses of one day are merged first."""
 
 _VISITOR = ["guest_id", "hotel_id"]
-_TOTALS = ["uses", "amount"]
+_LONGEST_VISIT = "longest_visit_days"
 
 VISIT_USES = ledger("visit_uses", GUEST_SERVICE, BY_USAGE_DAY, "total_amount")
 
@@ -57,19 +55,23 @@ def _extend_visits(draft: Draft, arrived: Extract) -> Written:
     )
     pause = F.expr(LONGEST_PAUSE)
     stored = _visits_within_reach(draft, days, pause)
-    visits = checkpointed(merge_nearby(days.unionByName(stored), _VISITOR, "first_use", "last_use", pause, _TOTALS))
+    visits = merge_nearby(days.unionByName(stored), _VISITOR, "first_use", "last_use", pause, ["uses", "amount"])
+    visits, found = checkpointed_with(visits, longest=F.max(F.expr("datediff(date(last_use), date(first_use))")))
+    draft.state[_LONGEST_VISIT] = max(draft.state.get(_LONGEST_VISIT, 0), found["longest"] or 0)
     # A visit that has gained no use is the same visit.
     same = [*VISITS.key, "uses"]
     return draft.upsert(VISITS, visits.join(stored, same, "left_anti"), replaced=stored.join(visits, same, "left_anti"))
 
 
 def _visits_within_reach(draft: Draft, days: DataFrame, pause: Column) -> DataFrame:
-    """The stored visits of these visitors, without the folders of days that ended over a pause before all new uses."""
+    """The stored visits of these visitors, from only those days on which a visit near a new use can have ended."""
     if not draft.has_rows(VISITS):
         return draft.read(VISITS)
-    reached = draft.partitions_of(VISITS, days.select((F.col("first_use") - pause).alias("last_use")))
-    recent = draft.read_partitions(VISITS, range(min(reached, default=sys.maxsize), sys.maxsize))
-    return recent.join(counted(days.select(_VISITOR).distinct()), _VISITOR, "left_semi")
+    earliest = F.to_date(F.col("first_use") - pause).alias("earliest")
+    latest = F.date_add(F.to_date(F.col("last_use") + pause), draft.state[_LONGEST_VISIT]).alias("latest")
+    ends = days.select(earliest, latest).distinct().select(F.explode(F.sequence("earliest", "latest")))
+    near = draft.read_partitions(VISITS, set(draft.partitions_of(VISITS, ends.toDF("last_use"))))
+    return near.join(counted(days.select(_VISITOR).distinct()), _VISITOR, "left_semi")
 
 
 GUEST_VISITS = StreamJob(
