@@ -9,6 +9,8 @@ attributes on, and turns an empty table into an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from staymart.llm.mixing import plan_mix
 from staymart.llm.near_dedup import drop_near_duplicates
 from staymart.llm.quality_classifier import fit_quality_model, keep_good_documents, with_statistics
 from staymart.llm.queries import QUALITY_THRESHOLD, RECIPE, training_labels
+from staymart.session import build_session
 from staymart.storage.scratch import scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into a training mix.")
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir).write.parquet(options.output_dir)
