@@ -160,7 +160,9 @@ def record_index(chunks: DataFrame) -> DataFrame:
     records = checkpointed(chunks.where("is_last").drop("data"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     measured = F.struct(F.col("bytes_so_far"), F.col("digest_so_far"), "page_id")
-    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("stored_in")).agg(F.min(measured).alias("own"))
+    by_id = records.where(~is_revisit).groupBy(F.col("record_id").alias("stored_in"))
+    # Spark estimates the records by the list of their archives, and would take them for small enough to broadcast.
+    originals = by_id.agg(F.min(measured).alias("own")).hint("merge")
     stored_in = F.when(is_revisit, F.col("refers_to_id")).otherwise(F.col("record_id"))
     return lookup(records.withColumn("stored_in", stored_in), originals, ["stored_in"], "left").select(
         "page_id",
