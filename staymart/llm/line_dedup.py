@@ -1,13 +1,15 @@
 """Delete runs of lines that already stand earlier in the corpus, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) marks the line with the smallest hash in every window of
-consecutive lines. Two equal runs that are at least a window long are thus sure to have a mark at the same
-place, and only marks need to be shuffled. Each mark is joined to the earliest mark of the same line, never
-to all of them, and the match is extended over the lines before and after.
+consecutive lines. A window ends as soon as it has enough lines or enough words to be a run. Two equal runs are
+thus sure to have a mark at the same place, and only marks need to be shuffled. Each mark is joined to the earliest
+mark of the same line, never to all of them, and the match is extended over the lines before and after.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,26 @@ from staymart.operators.joins import lookup
 from staymart.storage.scratch import checkpointed
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line_words: int = 50) -> DataFrame:
-    """Delete every line in a run of ``min_lines`` or more lines that also starts at an earlier place.
+@dataclass(frozen=True)
+class _ShortestRun:
+    """Consecutive lines are a run once they number ``lines`` or hold ``words``."""
+
+    lines: int
+    words: int
+
+    def is_reached(self, sizes: Column) -> Column:
+        """Whether lines with these numbers of words are a run. Null if one lies outside its text."""
+        words = F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+        return words >= F.when(F.size(sizes) < self.lines, self.words).otherwise(0)
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every line in a run of lines that also starts at an earlier place.
 
-    A line of ``long_line_words`` or more words, such as a whole paragraph, is a run by itself. Earlier is in a document
-    with a smaller ``doc_id``, or higher up in the same one. Lines are compared without the white space around them,
-    by a 64-bit hash. Blank lines neither count nor interrupt a run; those inside a deleted run go with it. The first
-    occurrence of every line is kept.
+    A run has at least ``min_lines`` lines or at least ``min_words`` words, so one or two paragraphs can be one.
+    Earlier is in a document with a smaller ``doc_id``, or higher up in the same one. Lines are compared without the
+    white space around them, by a 64-bit hash. Blank lines neither count nor interrupt a run; those inside a deleted
+    run go with it. The first occurrence of every line is kept.
 
     Returns all rows and columns of ``docs`` with the remaining ``text``, ``n_removed_lines`` and ``removed_runs``
     (``first_line`` and ``last_line``, from 0), which replace columns of these names.
@@ -31,10 +46,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line_words:
     Different texts under one id are ordered by their hash, while repeated rows are one document and get the
     same result. An empty table gives no rows. The work is linear in the lines, however many copies there are.
     """
-    if min(min_lines, long_line_words) < 1:
+    if min(min_lines, min_words) < 1:
         raise ValueError("a run has at least one line and one word")
-    marks = checkpointed(_marks(docs, min_lines, long_line_words))
-    runs = _repeated_runs(marks, min_lines).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    shortest = _ShortestRun(min_lines, min_words)
+    marks = checkpointed(_marks(docs, shortest))
+    runs = _repeated_runs(marks, shortest).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     text = F.col("doc.text")
     deleted = F.when(F.isnull("runs"), F.array()).otherwise(_lines_in(text, F.col("runs")))
     edit = let(deleted, lambda lines: _without_lines(text, lines))
@@ -46,51 +62,62 @@ def _trimmed_lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _marks(docs: DataFrame, window: int, long_line_words: int) -> DataFrame:
-    """The winnowed and the long lines: ``fingerprint``, ``place``, ``is_long``, and the hashes ``around`` each."""
+def _marks(docs: DataFrame, shortest: _ShortestRun) -> DataFrame:
+    """The winnowed lines: ``fingerprint``, ``place``, the hashes ``around`` each, and the ``sizes`` of those lines."""
+    reach = shortest.lines - 1
 
-    def marks(lines: Column, hashes: Column) -> Column:
-        def smallest(start: Column) -> Column:
-            # Inside a lambda, slice would copy all hashes for every window.
-            in_window = F.array(*(hashes[start + step] for step in range(window)))
-            return start + F.array_position(in_window, F.array_min(in_window)).cast("int") - 1
+    def near(values: Column, line: Column, steps: range) -> Column:
+        # Inside a lambda, slice would copy all values for every line.
+        return F.array(*(F.get(values, line + step) for step in steps))
+
+    def marks(hashes: Column, sizes: Column) -> Column:
+        def smallest(start: Column, steps: range) -> Column:
+            in_window = near(hashes, start, steps)
+            line = start + F.array_position(in_window, F.array_min(in_window)).cast("int") - 1
+            return F.when(shortest.is_reached(near(sizes, start, steps)), line)
+
+        def window_minimum(_: Column, start: Column) -> Column:
+            return F.coalesce(*(smallest(start, range(last + 1)) for last in range(shortest.lines)))
 
         def mark(line: Column) -> Column:
-            around = F.array(*(F.get(hashes, line + step) for step in range(1 - window, window)))
-            return F.struct(line.alias("line"), lines[line].is_long.alias("is_long"), around.alias("around"))
+            around, sizes_around = (near(values, line, range(-reach, reach + 1)) for values in (hashes, sizes))
+            return F.struct(line.alias("line"), around.alias("around"), sizes_around.alias("sizes"))
 
-        numbers = F.transform(lines, lambda _, line: line)
-        minima = F.transform(F.filter(numbers, lambda start: start + window <= F.size(lines)), smallest)
-        return F.transform(F.array_union(minima, F.filter(numbers, lambda line: lines[line].is_long)), mark)
+        return F.transform(F.array_distinct(F.array_compact(F.transform(hashes, window_minimum))), mark)
 
-    def describe(line: Column) -> Column:
-        is_long = line.rlike(rf"^(?:\S++\s++){{{long_line_words - 1}}}+")
-        return F.struct(F.xxhash64(line).alias("hash"), is_long.alias("is_long"))
+    def winnow(lines: Column) -> Column:
+        # Words are counted only as far as they can matter.
+        counted = F.transform(lines, lambda line: F.size(F.split(line, r"\s+", shortest.words)))
+        hashed = F.transform(lines, lambda line: F.xxhash64(line))
+        return let(hashed, lambda hashes: let(counted, lambda sizes: marks(hashes, sizes)))
 
-    filled = F.transform(F.filter(_trimmed_lines(F.col("text")), lambda line: line != ""), describe)
-    found = let(filled, lambda lines: let(lines["hash"], lambda hashes: marks(lines, hashes)))
+    found = let(F.filter(_trimmed_lines(F.col("text")), lambda line: line != ""), winnow)
     marked = docs.select(document_key().alias("key"), "text").select("key", F.inline_outer(found)).dropna(subset="line")
-    fingerprint = F.col("around")[window - 1].alias("fingerprint")
-    return marked.select(fingerprint, F.struct("key", "line").alias("place"), "is_long", "around")
+    fingerprint = F.col("around")[reach].alias("fingerprint")
+    return marked.select(fingerprint, F.struct("key", "line").alias("place"), "around", "sizes")
 
 
-def _repeated_runs(marks: DataFrame, window: int) -> DataFrame:
+def _repeated_runs(marks: DataFrame, shortest: _ShortestRun) -> DataFrame:
     """Overlapping pieces of all later runs: ``key``, and ``first`` and ``last`` among its lines that are not blank."""
     origin = F.min(F.struct("place", "around")).alias("origin")
     shared = marks.groupBy("fingerprint").agg(origin, F.count("*").alias("places")).where("places > 1")
     matches = lookup(marks, shared, ["fingerprint"]).select(
         "place",
         "around",
-        "is_long",
+        "sizes",
         (F.col("place") > F.col("origin.place")).alias("is_later"),
-        _extension(window, direction=-1).alias("before"),
-        _extension(window, direction=1).alias("after"),
+        _extension(shortest.lines, direction=-1).alias("before"),
+        _extension(shortest.lines, direction=1).alias("after"),
     )
     matches = checkpointed(matches)
-    long_enough = matches.where(F.col("is_later") & (F.col("before") + F.col("after") >= window - 1))
+    long_enough = matches.where(F.col("is_later") & shortest.is_reached(_stretch("sizes", "before", "after", shortest)))
     runs = long_enough.selectExpr("place.key", "place.line - before AS first", "place.line + after AS last")
-    long_lines = matches.where("is_later AND is_long").select("place.key", "place.line", "place.line")
-    return runs.union(long_lines).union(_runs_among_later_marks(matches, window))
+    return runs.union(_runs_among_later_marks(matches, shortest))
+
+
+def _stretch(values: str, before: str, after: str, shortest: _ShortestRun) -> Column:
+    """Of the ``values`` around a mark, its own with so many ``before`` and ``after`` it."""
+    return F.slice(values, shortest.lines - F.col(before), F.col(before) + 1 + F.col(after))
 
 
 def _extension(window: int, direction: int) -> Column:
@@ -102,21 +129,23 @@ def _extension(window: int, direction: int) -> Column:
     return reach
 
 
-def _runs_among_later_marks(matches: DataFrame, window: int) -> DataFrame:
+def _runs_among_later_marks(matches: DataFrame, shortest: _ShortestRun) -> DataFrame:
     """Runs that the earliest mark of a line is no part of, as when a common line opens many different runs.
 
-    Each window around a mark that its match did not cover is joined to the earliest such window with the same lines.
+    Each short run around a mark that its match did not cover is joined to the earliest such run with the same lines.
     """
-    windows = (
-        matches.withColumn("lead", F.explode(F.lit(list(range(window)))))
-        .where((F.col("lead") > F.col("before")) | (window - 1 - F.col("lead") > F.col("after")))
-        .withColumn("lines", F.slice("around", window - F.col("lead"), window))
-        .where(F.forall("lines", lambda line: line.isNotNull()))
-        .select(F.xxhash64("lines").alias("run"), F.expr("struct(place.key, place.line - lead AS line) AS place"))
+    runs = (
+        matches.withColumn("lead", F.explode(F.lit(list(range(shortest.lines)))))
+        .withColumn("tail", F.explode(F.sequence(F.lit(0), shortest.lines - 1 - F.col("lead"))))
+        .where("lead > before OR tail > after")
+        .where(shortest.is_reached(_stretch("sizes", "lead", "tail", shortest)))
+        .select(
+            F.xxhash64(_stretch("around", "lead", "tail", shortest)).alias("run"),
+            F.expr("struct(place.key, place.line - lead AS first, place.line + tail AS last) AS place"),
+        )
     )
-    earliest = windows.groupBy("run").agg(F.min("place").alias("origin"), F.count("*").alias("places"))
-    later = lookup(windows, earliest.where("places > 1"), ["run"]).where("place > origin")
-    return later.selectExpr("place.key", "place.line AS first", f"place.line + {window - 1} AS last")
+    earliest = runs.groupBy("run").agg(F.min("place").alias("origin"), F.count("*").alias("places"))
+    return lookup(runs, earliest.where("places > 1"), ["run"]).where("place > origin").select("place.*")
 
 
 def _lines_in(text: Column, runs: Column) -> Column:

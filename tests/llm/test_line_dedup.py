@@ -3,7 +3,7 @@ import math
 import pytest
 
 from staymart.llm.line_dedup import remove_repeated_lines
-from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, in_any_order, words
+from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, in_any_order, prose, words
 
 
 def by_brute_force(rows, min_lines):
@@ -13,8 +13,9 @@ def by_brute_force(rows, min_lines):
         filled = [(number, trimmed) for number, line in enumerate(lines) if (trimmed := line.strip(" \t\r\v\f"))]
         deleted = set()
         windows = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
-        long_lines = [[line] for line in filled if len(words(line[1])) >= 50 and min_lines > 1]
-        for numbers, run in (zip(*window) for window in windows + long_lines):
+        shorter = [filled[end - size : end] for size in range(1, min_lines) for end in range(size, len(filled) + 1)]
+        wordy = [window for window in shorter if sum(len(words(line)) for _, line in window) >= 50]
+        for numbers, run in (zip(*window) for window in windows + wordy):
             deleted.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
             seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -27,6 +28,8 @@ def test_removal_matches_brute_force(spark, no_broadcasts, rng, min_lines):
     few_lines = ["a", "b", "c", "d", " a\r", "", " \t"]
     texts = ["\n".join(rng.choices(few_lines, k=rng.randrange(14))) for _ in range(150)]
     texts += [f"{number}\n{'word  ' * length}\n{number}" for number, length in enumerate([49, 49, 50, 50, 9000, 9000])]
+    paragraphs = ["a", "", *(prose(rng, length) for length in (17, 24, 25, 26, 49, 50))]
+    texts += ["\n".join(rng.choices(paragraphs, k=rng.randrange(7))) for _ in range(150)]
     long_text = "\n".join(map(str, range(100_000)))
     texts += [*ODD_TEXTS, long_text, long_text.replace("77\n", "changed\n"), *["p\nq\nr\ns"] * 200]
     rows = [*enumerate(texts, -3), (900, "t\nu\nv\nw"), (900, "t\nu\nv\nw"), (None, "t\nu\nv\nw\nlast")]
@@ -42,6 +45,15 @@ def test_runs_are_extended_both_ways_and_other_columns_are_kept(spark):
     assert all(found[name] == "extra" for name in CLASHING)
 
 
+@pytest.mark.parametrize("last_words", [19, 20])
+def test_two_lines_are_a_run_once_they_hold_fifty_words(spark, rng, last_words):
+    opening = prose(rng, 30)
+    passage = f"{opening}\n{prose(rng, last_words)}"
+    rows = [(1, f"{opening}\nalone"), (2, f"a\n{passage}\nb"), (3, f"c\n{passage}\nd")]
+    found = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert in_any_order(found.collect()) == [*rows[:2], (3, "c\nd") if last_words == 20 else rows[2]]
+
+
 def test_of_two_texts_under_one_id_exactly_one_keeps_their_common_run(spark):
     found = remove_repeated_lines(documents(spark, [(1, "x\na\nb\nc"), (1, "y\na\nb\nc")])).collect()
     assert sorted(row.n_removed_lines for row in found) == [0, 3]
