@@ -22,13 +22,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.words import run_starts
 from staymart.llm.workers import ship_library
+from staymart.operators.joins import broadcast_if_few
+from staymart.storage.scratch import checkpointed_with
 
 _ROW_OVERHEAD = 64
+_BUNDLES_PER_BLOCK = 4
 _PACKETS = "block bigint, bucket bigint, size bigint, keys binary, counts binary, first_ids binary"
 
 
@@ -51,14 +54,23 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, layout: Layout) -> Blocks:
-        """Deal out ``docs``, which has ``doc_id`` and ``text``. Measures the texts first."""
+        """Deal out ``docs``, which has ``doc_id`` and ``text``, by a hash of both. Measures the texts first.
+
+        A row that is repeated often enough to swell its block is spread over many.
+        """
         spark = docs.sparkSession
         ship_library(spark)
-        documents, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        needed = math.ceil(((text_bytes or 0) + documents * _ROW_OVERHEAD) / layout.block_bytes)
-        count = max(needed, spark.sparkContext.defaultParallelism)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(docs.withColumn("block", block).repartition("block"), count, documents, layout)
+        bundle_bytes = layout.block_bytes / _BUNDLES_PER_BLOCK
+        is_hot = (F.col("rows") > 1) & (F.col("bytes") > bundle_bytes)
+        lots = docs.groupBy(_lot().alias("lot")).agg(F.count("*").alias("rows"), F.sum(_row_bytes()).alias("bytes"))
+        lots, found = checkpointed_with(lots, documents=F.sum("rows"), bytes=F.sum("bytes"), hot=F.count_if(is_hot))
+        count = max(math.ceil((found["bytes"] or 0) / layout.block_bytes), spark.sparkContext.defaultParallelism)
+        if found["hot"]:
+            hot = broadcast_if_few(lots.where(is_hot).select("lot"), found["hot"])
+            rows = _dealt_in_bundles(docs, hot, bundle_bytes, count)
+        else:
+            rows = docs.withColumn("block", F.pmod(_lot(), F.lit(count))).repartition("block")
+        return cls(rows, count, found["documents"] or 0, layout)
 
     def census(self, key_bytes: int, most_count: int = 2, with_first_ids: bool = False) -> Census:
         """A census with at least as many buckets as there are blocks."""
@@ -76,6 +88,36 @@ class Blocks:
         return by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda docs, told: function(docs, told), schema)
 
 
+def _lot() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0)) + _ROW_OVERHEAD
+
+
+def _dealt_in_bundles(docs: DataFrame, hot: DataFrame, bundle_bytes: float, count: int) -> DataFrame:
+    """All rows of ``docs``, partitioned by ``block``. Those of a ``hot`` lot go to one block after another.
+
+    Equal rows have nothing to tell them apart that a retried task would see again. So they are counted where they
+    are read, travel as one row per bundle, and are multiplied again in their blocks.
+    """
+    drawn = docs.withColumn("lot", _lot())
+    single = drawn.join(hot, "lot", "left_anti").withColumns({"bundle": F.lit(0), "copies": F.lit(1)})
+    most_copies = F.ceil(bundle_bytes / _row_bytes())
+    bundles = (
+        drawn.join(hot, "lot", "left_semi")
+        .groupBy(drawn.columns)
+        .count()
+        .withColumn("bundle", F.explode_outer(F.sequence(F.lit(0), F.ceil(F.col("count") / most_copies) - 1)))
+        .withColumn("copies", F.least(most_copies, F.col("count") - F.col("bundle") * most_copies))
+    )
+    block = (F.pmod("lot", F.lit(count)) + F.col("bundle")) % count
+    dealt = single.unionByName(bundles.drop("count")).select(*docs.columns, block.alias("block"), "copies")
+    copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
+    return dealt.repartition("block").withColumn("copy", copy).drop("copies", "copy")
+
+
 class Tally(NamedTuple):
     """Keys, the number of documents that hold each and, if asked for, the smallest id among these."""
 
