@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 
 from staymart.catalog import job
 from staymart.operators.pagerank import page_rank
+from staymart.operators.sets import union_all
 from staymart.plans.star import open_star
 from staymart.storage.scratch import checkpointed
 
+BAND_BITS = 16
+"""Hotel ids that differ only in so many last bits are one band."""
+
 
 def hotel_moves(room_facts: DataFrame) -> DataFrame:
     """How often (``weight``) a guest's stay at hotel ``source`` is followed by one at another, ``target``.
 
-    A guest's stops are ordered by check-in day, then hotel. So that no task has to sort all stops of one
-    account, moves are found in two parts: within each of a guest's days, and from the last stop of one day
-    to the first of the next, which takes one row per day.
+    A guest's stops are ordered by check-in day, then hotel. So that no task has to sort all stops of one account,
+    or even of one of its days, moves are found on three levels: within a band of hotel ids, between the bands of
+    a day, and between days. Each level hands only the first and last stop of its groups to the next.
     """
-    stops = room_facts.select("guest_id", "day", "hotel_id").distinct().repartition("guest_id", "day")
-    same_day = Window.partitionBy("guest_id", "day").orderBy("hotel_id")
-    within_days = stops.select(F.lag("hotel_id").over(same_day).alias("source"), F.col("hotel_id").alias("target"))
-    days = stops.groupBy("guest_id", "day").agg(F.min("hotel_id").alias("first"), F.max("hotel_id").alias("last"))
-    between_days = days.select(F.lag("last").over(Window.partitionBy("guest_id").orderBy("day")), "first")
-    moves = within_days.union(between_days).where("source != target")
+    levels = ["guest_id", "day", "band", "first"]
+    band = F.shiftright("hotel_id", BAND_BITS).alias("band")
+    stops = room_facts.select("guest_id", "day", band, F.col("hotel_id").alias("first")).distinct()
+    spans, steps = stops.withColumn("last", F.col("first")), []
+    for depth in reversed(range(1, len(levels))):
+        group = levels[:depth]
+        spans = spans.repartition(*group)
+        source = F.lag("last").over(Window.partitionBy(group).orderBy(levels[depth]))
+        steps.append(spans.select(source.alias("source"), F.col("first").alias("target")))
+        spans = spans.groupBy(group).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    moves = union_all(steps).where("source != target")
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 

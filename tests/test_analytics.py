@@ -1,6 +1,7 @@
 """The analyses that SQL cannot pin down: estimates within their error bounds, and the flow rank."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from staymart.analytics.estimates import (
     approx_heavy_guests,
     approx_lead_time_quantiles,
 )
-from staymart.analytics.flows import hotel_flow_rank
+from staymart.analytics.flows import BAND_BITS, hotel_flow_rank, hotel_moves
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
 from tests.support.source import read_table, write_source
 
@@ -41,6 +42,15 @@ def test_flow_rank_equals_a_plain_power_iteration(spark, source_dir):
     assert_same_rows(rows_of(hotel_flow_rank(spark, source_dir)), expected)
 
 
+def test_moves_are_followed_across_bands_of_hotels_and_across_days(spark):
+    rng = random.Random(0)
+    hotels = [(band << BAND_BITS) + offset for band in (-1, 0, 1, 2, 1 << 30) for offset in (-1, 0, 1)]
+    stays = [(rng.randrange(9), rng.randrange(12), rng.choice(hotels)) for _ in range(500)]
+    moves = [(one[2], other[2]) for one, other in pairwise(sorted(set(stays))) if one[0] == other[0]]
+    found = hotel_moves(spark.createDataFrame(stays, "guest_id bigint, day int, hotel_id bigint")).collect()
+    assert {row[:2]: row.weight for row in found} == Counter(move for move in moves if move[0] != move[1])
+
+
 def test_distinct_guest_estimates_are_close(spark, folder):
     groups = defaultdict(list)
     for fact in defined_rows("all_facts", folder):
