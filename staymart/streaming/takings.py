@@ -32,11 +32,16 @@ DAILY_TAKINGS = Table(
 
 
 def _add_takings(draft: Draft, arrived: Extract) -> Written:
-    """Record the rows that were not counted before, and add just those to their days' stored totals."""
+    """Record the rows that were not counted before, and add just those to their days' stored totals.
+
+    A row whose room or service is unknown is not recorded, so it counts if it is delivered again once they exist.
+    """
     key = list(DAILY_TAKINGS.key)
+    known_lines = arrived["booking_detail"].join(arrived["room"], "room_id", "left_semi")
+    known_uses = arrived["guest_service"].join(arrived["service"], "service_id", "left_semi")
     recordings = [
-        partial(draft.append_new, COUNTED_LINES, arrived["booking_detail"]),
-        partial(draft.append_new, COUNTED_USES, arrived["guest_service"]),
+        partial(draft.append_new, COUNTED_LINES, known_lines),
+        partial(draft.append_new, COUNTED_USES, known_uses),
     ]
     lines, uses = (written.read() for written in run_together(arrived.spark, recordings))
     from_rooms = lines.join(arrived["room"], "room_id").selectExpr(

@@ -41,8 +41,12 @@ VISITS = Table(
 
 
 def _extend_visits(draft: Draft, arrived: Extract) -> Written:
-    """Merge new uses with their guests' stored visits, which a late use can lengthen or join."""
-    new = draft.append_new(VISIT_USES, arrived["guest_service"]).read().join(arrived["service"], "service_id")
+    """Merge new uses with their guests' stored visits, which a late use can lengthen or join.
+
+    A use of an unknown service is not recorded, so it counts if it is delivered again once the service exists.
+    """
+    known_uses = arrived["guest_service"].join(arrived["service"], "service_id", "left_semi")
+    new = draft.append_new(VISIT_USES, known_uses).read().join(arrived["service"], "service_id")
     days = (
         new.groupBy(*_VISITOR, F.to_date("usage_date").alias("day"))
         .agg(

@@ -121,6 +121,20 @@ def test_a_batch_rewrites_only_the_days_that_it_changes(spark, tmp_path, store_d
     assert (len(before), len(before - after), len(after - before), stored.count()) == (30, 1, 2, 31)
 
 
+@pytest.mark.parametrize(
+    ("run", "counted"),
+    [(takings.stream_daily_hotel_revenue, ["checkins", "uses"]), (visits.stream_guest_visits, ["uses"])],
+    ids=["takings", "visits"],
+)
+def test_a_row_that_came_before_its_parent_counts_when_delivered_again(spark, tmp_path, store_dir, run, counted):
+    feeds = {"booking_detail": [{}, {"room_id": 2}], "guest_service": [{}, {"service_id": 2}]}
+    source_dir = write_source(tmp_path / "source", room=[{}], service=[{}], **feeds)
+    assert run(spark, source_dir, store_dir).select(counted).collect() == [(1,) * len(counted)]
+    for name, rows in {"room": [{"room_id": 2}], "service": [{"service_id": 2}], **feeds}.items():
+        add_file(source_dir, name, rows)
+    assert run(spark, source_dir, store_dir).select(counted).collect() == [(2,) * len(counted)]
+
+
 def test_a_late_header_rewrites_no_settled_line(spark, tmp_path, store_dir):
     lines = [{"booking_id": key} for key in (1, 2, 3)]
     source_dir = write_source(tmp_path / "source", booking=lines[:1], booking_detail=lines)
