@@ -3,15 +3,19 @@
 Every task learns wrappers from the pages that it reads. These are merged per host in two steps, so a host with a
 third of all pages is learned by all tasks and no html is shuffled for it. A wrapper then tells, for each page,
 which text is template, which slots hold menus, and which block holds the host's prose.
+
+Names that differ from page to page would make a wrapper grow with its host. Where it grows large, the places of the
+host's pages are counted, and it is learned again with nodes for just those that several pages have.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache, reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -22,32 +26,35 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from staymart.llm.corpus import or_empty
 from staymart.llm.html_tree import HEADINGS, TEXT, Block, parse_page
 from staymart.llm.workers import batches_of, rows_in, ship_library
-from staymart.llm.wrappers import WITNESSES, Wrapper
+from staymart.llm.wrappers import MOST_NODES, WITNESSES, Wrapper, places_in
 from staymart.operators.joins import broadcast_if_few, lookup
 from staymart.storage.scratch import checkpointed_with
 
 _PAGES_AT_ONCE = 2000
 _BYTES_PER_SHORT_ROW = 64
+_OVERGROWN = ""
 _MENU_LINK_SHARE = 0.8
 _LANDMARK_FACTOR = 5
 _ARTICLE_NAME = re.compile(r"(?<![a-z>])(?:article|main|content|post|entry|story)(?![a-z])")
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 
 _WRAPPERS = pa.schema({"host": pa.string(), "pages": pa.int64(), "wrapper": pa.string()})
+_PLACES = pa.schema({"host": pa.string(), "place": pa.int64()})
 _ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host`` of ``pages`` (``url``, ``html``): the number of its ``pages`` and their ``wrapper``, as JSON."""
     ship_library(pages.sparkSession)
-    schema = from_arrow_schema(_WRAPPERS)
     hosted = pages.select(_host(), "html").where("host != '' AND html IS NOT NULL")
-    fan_in = math.isqrt(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
-    partial = hosted.mapInArrow(lambda batches: batches_of(_learn(batches), _WRAPPERS, "wrapper"), schema)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(fan_in))], ["host"]):
-        together = partial.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        partial = together.mapInArrow(lambda batches: batches_of(_merge(batches), _WRAPPERS, "wrapper"), schema)
-    return partial
+    is_overgrown = F.col("wrapper") == _OVERGROWN
+    wrappers, found = checkpointed_with(_wrappers(hosted, MOST_NODES), overgrown=F.count_if(is_overgrown))
+    if not found["overgrown"]:
+        return wrappers
+    overgrown = broadcast_if_few(wrappers.where(is_overgrown).select("host"), found["overgrown"])
+    hosted = lookup(hosted, overgrown, ["host"])
+    with_places = _with_host_column(hosted, _shared_places(hosted)).fillna({"shared": "[]"})
+    return wrappers.where(~is_overgrown).union(_wrappers(with_places))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -63,10 +70,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     """
     ship_library(pages.sparkSession)
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).where("pages > 1").select("host", "wrapper")
-    short_rows = F.sum(F.ceil(F.octet_length(F.concat("host", "wrapper")) / _BYTES_PER_SHORT_ROW))
-    wrappers, size = checkpointed_with(wrappers, short_rows=short_rows)
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", _host(), or_empty("html").alias("html"))
-    paired = lookup(hosted, broadcast_if_few(wrappers, size["short_rows"] or 0), ["host"], "left")
+    paired = _with_host_column(hosted, wrappers)
     schema = from_arrow_schema(_ARTICLES)
     articles = paired.mapInArrow(lambda batches: batches_of(_extract(batches), _ARTICLES, "text"), schema)
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -74,7 +79,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
 def article_text(page: Block, wrapper: Wrapper) -> str:
     """The article of one page."""
-    content = _content(page, wrapper)
+    own = cache(lambda: Wrapper.of(page))
+    content = _content(page, wrapper, lambda path: reduce(lambda node, kind: node.children[kind], path, own()))
     return " ".join(text for part in (_article_parts(content) if content else ()) for text in part.texts())
 
 
@@ -82,27 +88,69 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"^[^/?#]*//(?:[^/?#]*@)?([^/?#:]*)", 1)).alias("host")
 
 
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _with_host_column(hosted: DataFrame, by_host: DataFrame) -> DataFrame:
+    """``hosted`` with the one string that ``by_host`` has for its ``host``, or null."""
+    short_rows = F.sum(F.ceil(F.octet_length(F.concat(*by_host.columns)) / _BYTES_PER_SHORT_ROW))
+    by_host, size = checkpointed_with(by_host, short_rows=short_rows)
+    return lookup(hosted, broadcast_if_few(by_host, size["short_rows"] or 0), ["host"], "left")
+
+
+def _wrappers(hosted: DataFrame, most_nodes: int | None = None) -> DataFrame:
+    """A wrapper for each host, or the mark that it has grown beyond ``most_nodes``."""
+
+    def step(rows: DataFrame, work: Callable) -> DataFrame:
+        schema = from_arrow_schema(_WRAPPERS)
+        return rows.mapInArrow(lambda batches: batches_of(work(batches, most_nodes), _WRAPPERS, "wrapper"), schema)
+
+    fan_in = math.isqrt(int(hosted.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    partial = step(hosted, _learn)
+    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(fan_in))], ["host"]):
+        partial = step(partial.repartition(*keys).sortWithinPartitions("host", "wrapper"), _merge)
+    return partial
+
+
+def _shared_places(hosted: DataFrame) -> DataFrame:
+    """Per ``host``, the places that are ``shared`` by several of its pages, as JSON."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in rows_in(batches, "html"):
+            yield from ({"host": row["host"], "place": place} for place in set(places_in(parse_page(row["html"]))))
+
+    places = hosted.mapInArrow(lambda batches: batches_of(find(batches), _PLACES, "host"), from_arrow_schema(_PLACES))
+    shared = places.groupBy("host", "place").count().where("count > 1")
+    return shared.groupBy("host").agg(F.to_json(F.collect_list("place")).alias("shared"))
+
+
+def _learn(batches: Iterator[pa.RecordBatch], most_nodes: int | None = None) -> Iterator[dict]:
     """Wrappers of a task's pages. They are handed on after every few pages, which bounds their memory."""
+    load = lru_cache(maxsize=128)(lambda shared: shared and frozenset(json.loads(shared)))
     for _, rows in groupby(enumerate(rows_in(batches, "html")), lambda numbered: numbered[0] // _PAGES_AT_ONCE):
-        wrappers: dict[str, Wrapper] = {}
+        wrappers: dict[str, Wrapper | None] = {}
         for _, row in rows:
-            wrappers.setdefault(row["host"], Wrapper()).learn(parse_page(row["html"]))
+            if wrapper := wrappers.setdefault(row["host"], Wrapper()):
+                wrapper.learn(parse_page(row["html"]), load(row.get("shared")))
+                wrappers[row["host"]] = _unless_overgrown(wrapper, most_nodes)
         yield from (_wrapper_row(host, wrapper) for host, wrapper in wrappers.items())
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _merge(batches: Iterator[pa.RecordBatch], most_nodes: int | None = None) -> Iterator[dict]:
     for host, rows in groupby(rows_in(batches, "wrapper"), lambda row: row["host"]):
         merged = Wrapper()
         for row in rows:
-            merged.merge(Wrapper.from_json(row["wrapper"]))
-            merged.limit_size()
+            if merged and row["wrapper"] != _OVERGROWN:
+                merged.merge(Wrapper.from_json(row["wrapper"]))
+                merged = _unless_overgrown(merged, most_nodes)
+            else:
+                merged = None
         yield _wrapper_row(host, merged)
 
 
-def _wrapper_row(host: str, wrapper: Wrapper) -> dict:
-    wrapper.limit_size()
-    return {"host": host, "pages": wrapper.pages, "wrapper": wrapper.to_json()}
+def _unless_overgrown(wrapper: Wrapper, most_nodes: int | None) -> Wrapper | None:
+    return wrapper if most_nodes is None or wrapper.size() <= most_nodes else None
+
+
+def _wrapper_row(host: str, wrapper: Wrapper | None) -> dict:
+    return {"host": host, "pages": wrapper and wrapper.pages, "wrapper": wrapper.to_json() if wrapper else _OVERGROWN}
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -137,18 +185,22 @@ class _Part:
         return self.wrapper.prose / self.wrapper.pages * _LANDMARK_FACTOR**self.landmarks
 
 
-def _content(block: Block, wrapper: Wrapper) -> _Part | None:
-    """``block`` without furniture, template text and menu slots; None if that leaves nothing."""
+def _content(block: Block, wrapper: Wrapper, own_slot: Callable[[tuple], Wrapper], path: tuple = ()) -> _Part | None:
+    """``block`` without furniture, template text and menu slots; None if that leaves nothing.
+
+    Where ``wrapper`` has no node, ``own_slot`` gives that of the page's own wrapper for the ``path`` of kinds.
+    """
     parts = []
     may_be_menu = block.tag not in HEADINGS and (block.tag != "p" or wrapper.pages >= WITNESSES)
     for child in block.children:
         if child.is_furniture:
             heads_article = "header" in child.kind and _ARTICLE_NAME.search(f"{block.kind} {child.kind}")
-            parts += [_content(each, Wrapper.of(each)) for each in child.children if heads_article and each.tag == "h1"]
+            headlines = [each for each in child.children if heads_article and each.tag == "h1"]
+            parts += [_content(each, Wrapper.of(each), own_slot) for each in headlines]
             continue
-        slot = wrapper.children.get(child.kind) or Wrapper.of(child)
+        slot = wrapper.children.get(child.kind) or own_slot((*path, child.kind))
         if child.tag != TEXT:
-            parts.append(_content(child, slot))
+            parts.append(_content(child, slot, own_slot, (*path, child.kind)))
         elif not slot.is_template(child.text) and not (may_be_menu and slot.link_chars > _MENU_LINK_SHARE * slot.chars):
             parts.append(_Part(child, slot, [], {"text"}))
     parts = [part for part in parts if part]
@@ -164,7 +216,7 @@ def _article_parts(region: _Part) -> list[_Part]:
         return [region]
     parts = region.parts
     place, best = max(enumerate(parts), key=lambda numbered: numbered[1].weight)
-    is_repeated = region.wrapper.repeats(best.block.kind)
+    is_repeated = region.wrapper.repeats(best.block.kind) or best.block.kind not in region.wrapper.children
     is_whole = best.block.tag in ("article", "main") or best.marks >= {"headline", "text"}
 
     def continues(part: _Part) -> bool:

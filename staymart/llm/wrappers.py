@@ -9,7 +9,7 @@ own. Two wrappers align in the same way, so a site can be learned in parts.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
@@ -17,13 +17,15 @@ from itertools import groupby, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
+from xxhash import xxh3_64_intdigest
+
 from staymart.llm.html_tree import TEXT, Block
 
 WITNESSES = 4
 """Text is the template's own once pages with so many different articles agree on it."""
 
 MOST_NODES = 2000
-"""A wrapper stops at the depth where it would grow beyond this. Deeper blocks are judged on their own page."""
+"""A site whose wrapper grows beyond this is learned again, without nodes for the places that only one page has."""
 
 _RECORD_TAGS, _RECORD_WEIGHT = ("div", "li", "article"), 0.1
 
@@ -92,6 +94,27 @@ def _repeated_group(terms: Sequence[Term]) -> tuple[Term, ...]:
     )
 
 
+def _without(pattern: Pattern, kinds: Container[str]) -> Pattern:
+    """``pattern`` without these kinds. The last term that is left of a group still repeats."""
+    groups = []
+    for group in pattern:
+        left = tuple(term for term in group if term.kind not in kinds)
+        groups.append((left[0]._replace(is_repeated=True),) if len(left) == 1 < len(group) else left)
+    return tuple(filter(None, groups))
+
+
+def places_in(block: Block, place: int = 0) -> Iterator[int]:
+    """For each block of a page that a wrapper learns, a hash of the kinds that lead to it."""
+    for child in block.children:
+        yield (below := _place_below(place, child.kind))
+        if not child.is_furniture:
+            yield from places_in(child, below)
+
+
+def _place_below(place: int, kind: str) -> int:
+    return xxh3_64_intdigest(f"{place} {kind}".encode()) >> 1
+
+
 @dataclass
 class Wrapper:
     """What the pages of a site have in one place: the ``pattern`` of its children, or the figures of a text slot."""
@@ -105,6 +128,8 @@ class Wrapper:
     """The checksum and length of the texts that every page had here."""
     articles: frozenset[int] = frozenset()
     """Checksums of the longest text of a few of these pages. Copies of one article are a single witness."""
+    one_off_prose: float = 0
+    """The prose of the children that have no node, because only one page has them."""
 
     @classmethod
     def of(cls, block: Block) -> Wrapper:
@@ -113,25 +138,26 @@ class Wrapper:
         wrapper.learn(block)
         return wrapper
 
-    def learn(self, page: Block) -> None:
-        """Generalize this wrapper so that it matches ``page`` too."""
-        self._learn([page], crc32(max((block.text for block in page.walk()), key=len).encode()))
+    def learn(self, page: Block, shared: Container[int] | None = None) -> None:
+        """Generalize this wrapper so that it matches ``page`` too.
+
+        Given the places that are ``shared`` by several pages of the site (see :func:`places_in`), any other leaves
+        only its prose behind. It can hold no template, and its own page tells all that its node would.
+        """
+        self._learn([page], crc32(max((block.text for block in page.walk()), key=len).encode()), shared, 0)
 
     def merge(self, other: Wrapper) -> None:
         """Generalize this wrapper so that it matches all pages of ``other`` too."""
         self._add_texts(other.chars, other.link_chars, other.constants, other.articles)
         self._widen(other.pattern)
         self.pages += other.pages
+        self.one_off_prose += other.one_off_prose
         for kind, child in other.children.items():
             self.children.setdefault(kind, Wrapper()).merge(child)
 
-    def limit_size(self) -> None:
-        """Forget the deepest levels until at most :data:`MOST_NODES` remain."""
-        level, nodes = [self], 1
-        while level and (nodes := nodes + sum(len(node.children) for node in level)) <= MOST_NODES:
-            level = [child for node in level for child in node.children.values()]
-        for node in level:
-            node.pattern, node.children = None, {}
+    def size(self) -> int:
+        """The number of nodes below this one, with those of furniture, which are only terms."""
+        return sum(map(len, self.pattern or ())) + sum(child.size() for child in self.children.values())
 
     def is_template(self, text: str) -> bool:
         return len(self.articles) >= WITNESSES and bool(self.constants) and _signature(text) in self.constants
@@ -147,8 +173,8 @@ class Wrapper:
         Lists of records, such as comments and teasers, count for little.
         """
         template = self.pages * sum(size for _, size in self.constants) if len(self.articles) >= WITNESSES else 0
-        below = (child.prose * (_RECORD_WEIGHT if self._lists(kind) else 1) for kind, child in self.children.items())
-        return max(self.chars - self.link_chars - template, 0) + sum(below)
+        below = self.one_off_prose + sum(map(self._prose_of, self.children))
+        return max(self.chars - self.link_chars - template, 0) + below
 
     def expression(self) -> str:
         """The wrapper for reading, such as ``nav article(h1(#text) p(#text)+) footer?``."""
@@ -163,22 +189,22 @@ class Wrapper:
     def to_json(self) -> str:
         def plain(node: Wrapper) -> list:
             texts = node.chars, node.link_chars, sorted(node.constants), sorted(node.articles)
-            return [node.pages, node.pattern, node.children, *texts]
+            return [node.pages, node.pattern, node.children, *texts, node.one_off_prose]
 
         return json.dumps(self, default=plain, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Wrapper:
         def build(values: list) -> Wrapper:
-            pages, pattern, children, chars, link_chars, constants, articles = values
+            pages, pattern, children, chars, link_chars, constants, articles, *one_off_prose = values
             pattern = None if pattern is None else tuple(tuple(map(Term._make, group)) for group in pattern)
             children = {kind: build(child) for kind, child in children.items()}
             texts = chars, link_chars, frozenset(map(tuple, constants)), frozenset(articles)
-            return cls(pages, pattern, children, *texts)
+            return cls(pages, pattern, children, *texts, *one_off_prose)
 
         return build(json.loads(text))
 
-    def _learn(self, blocks: Sequence[Block], article: int) -> None:
+    def _learn(self, blocks: Sequence[Block], article: int, shared: Container[int] | None, place: int) -> None:
         """Take in all ``blocks`` that one page has in this place. Furniture is a single token."""
         if blocks[0].tag == TEXT:
             texts, link_chars = [block.text for block in blocks], sum(block.link_chars for block in blocks)
@@ -192,9 +218,26 @@ class Wrapper:
             for child in (child for block in blocks for child in block.children if not child.is_furniture):
                 by_kind.setdefault(child.kind, []).append(child)
             for kind, children in by_kind.items():
-                self.children.setdefault(kind, Wrapper())._learn(children, article)
+                below = 0 if shared is None else _place_below(place, kind)
+                # Below a one-off place all nodes are learned, so that its prose is weighed like any other.
+                shared_below = shared if shared and below in shared else None
+                self.children.setdefault(kind, Wrapper())._learn(children, article, shared_below, below)
+            if shared is not None:
+                kinds = {child.kind for block in blocks for child in block.children}
+                self._absorb({kind for kind in kinds if _place_below(place, kind) not in shared})
         self.pages += 1
 
+    def _absorb(self, kinds: set[str]) -> None:
+        """Keep only the prose of the children of these kinds."""
+        for kind in sorted(kinds & self.children.keys()):
+            self.one_off_prose += self._prose_of(kind)
+            del self.children[kind]
+        if kinds:
+            self.pattern = _without(self.pattern, kinds)
+
+    def _prose_of(self, kind: str) -> float:
+        return self.children[kind].prose * (_RECORD_WEIGHT if self._lists(kind) else 1)
+
     def _lists(self, kind: str) -> bool:
         """Whether children of this kind are records: repeated, with several fields, and no sections of a text."""
         fields = self.children[kind].children

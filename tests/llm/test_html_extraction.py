@@ -1,13 +1,14 @@
 """All pages, adverts and reader comments here are made up."""
 
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
 
 from staymart.llm.html_extraction import article_text, extract_articles, infer_wrappers
 from staymart.llm.html_tree import parse_page
-from staymart.llm.wrappers import MOST_NODES, Term, Wrapper, fold, generalize
+from staymart.llm.wrappers import MOST_NODES, Term, Wrapper, fold, generalize, places_in
 from tests.llm.made_up import CLASHING, in_any_order, prose, table
 
 LAYOUTS = {
@@ -45,6 +46,15 @@ def page(rng, layout):
     return html, " ".join([title, *paragraphs])
 
 
+def page_with_own_names(rng):
+    """The html and article of a page whose headings and advert have ids that no other page has."""
+    title, sections = prose(rng, 5), [(prose(rng, 4), prose(rng, 30)) for _ in range(3)]
+    body = "".join(f'<h2 id="{heading.replace(" ", "-")}">{heading}</h2><p>{text}</p>' for heading, text in sections)
+    html = f"""<div class="qb">{prose(rng, 8)}</div><div class="qc"><h1>{title}</h1>{body}
+        <p>Tell a friend about us.</p><div class="ad {title.replace(" ", "-")}">Buy this</div></div>"""
+    return html, " ".join([title, *(text for section in sections for text in section)])
+
+
 def as_regex(pattern):
     def spell(term):
         return term.kind + ("", "?", "+", "*")[term.is_optional + 2 * term.is_repeated]
@@ -75,8 +85,8 @@ def test_wrappers_learned_apart_merge_and_stay_bounded():
     assert (one.pages, one.expression()) == (2, "nav? p(#text)+ footer?")
     names = [str(number).translate(str.maketrans("0123456789", "qwzxyjkvbf")) for number in range(MOST_NODES)]
     wide = parse_page("<main>" + "".join(f"<p class={name}>w" for name in names))
-    wrapper = Wrapper.of(wide)
-    wrapper.limit_size()
+    wrapper = Wrapper()
+    wrapper.learn(wide, shared=set(places_in(parse_page("<main>"))))
     assert wrapper.expression() == "main" and article_text(wide, wrapper) == " ".join("w" * MOST_NODES)
 
 
@@ -117,5 +127,38 @@ def test_articles_are_found_in_every_layout(spark, settings, rng, broadcast_limi
     assert sorted(row.pages for row in wrappers.collect()) == [9, *[40] * (len(LAYOUTS) + 1)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_host_above_the_bound_gives_the_same_texts_as_one_below_it(spark, settings, rng, broadcast_limit):
+    cases = [page_with_own_names(rng) for _ in range(700)]
+    # The template of a rare layout shows only when the pages of all tasks are taken together.
+    rare = [(f"<div class=qr><p>{text}<p>Printed on paper.</div>", text) for text in (prose(rng, 20) for _ in range(4))]
+    large = [rare[0], *cases[:350], rare[1], *cases[350:], *rare[2:]]
+    hosted = [("//large.example", *case) for case in large] + [("//small.example", *case) for case in cases[:20] + rare]
+    rows = [(page_id, *case) for page_id, case in enumerate(hosted)]
+    pages = table(spark, "page_id url html", rows)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        wrappers = infer_wrappers(pages)
+        found = dict(extract_articles(pages, wrappers).select("page_id", "text").collect())
+    assert sum(found[page_id] == text for page_id, _, _, text in rows) == len(rows)
+    learned = {row.host: Wrapper.from_json(row.wrapper) for row in wrappers.collect()}
+    assert learned["large.example"].pages == len(large) and learned["large.example"].size() < 20
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_places_that_only_one_page_has_need_no_nodes(rng, layout):
+    def named(tag):
+        return f"{tag[0]} id={''.join(rng.choices('qwzxyjk', k=12))}" if rng.random() < 0.2 else tag[0]
+
+    pages = [parse_page(re.sub(r"<(?:div|h2|p|ul|td)\b", named, page(rng, layout)[0])) for _ in range(60)]
+    counts = Counter(place for each in pages for place in set(places_in(each)))
+    shared, whole, small = {place for place, count in counts.items() if count > 1}, Wrapper(), Wrapper()
+    for each in pages:
+        whole.learn(each)
+        small.learn(each, shared)
+    small = Wrapper.from_json(small.to_json())
+    assert small.size() == len(shared) < whole.size()
+    assert [article_text(each, small) for each in pages] == [article_text(each, whole) for each in pages]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_articles(table(spark, "page_id url html", [])).collect() == []
