@@ -19,6 +19,8 @@ class Alignment(NamedTuple):
 
 def best_alignment(item: np.ndarray, passage: np.ndarray, least_points: float = 1) -> Alignment | None:
     """The best alignment of any part of ``item`` with any part of ``passage``, if it has ``least_points``."""
+    if _most_points(item, passage) < least_points:
+        return None
     points, item_end, end = _best_cell(item, passage)
     if points < least_points:
         return None
@@ -27,6 +29,12 @@ def best_alignment(item: np.ndarray, passage: np.ndarray, least_points: float =
     return Alignment(points, end - length, end)
 
 
+def _most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """What no alignment exceeds: the points of the best part of ``item`` if ``passage`` could be read in any order."""
+    so_far = np.cumsum(np.append(0, np.where(np.isin(item, passage), MATCH, max(MISMATCH, GAP))))
+    return int((so_far - np.minimum.accumulate(so_far)).max())
+
+
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The points, row and column of the first best cell of the score matrix, which is held one row at a time."""
     gaps = GAP * np.arange(len(passage) + 1)

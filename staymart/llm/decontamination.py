@@ -5,6 +5,9 @@ joined to the item and aligned with it. An n-gram is rare if the corpus frequenc
 unlikely to arise by chance. Its own count would not do: that rises with every leaked copy, so the items that
 leaked most would lose their seeds.
 
+A rare n-gram is a seed however many items have it. A text under several ids is searched and aligned once. The seeds
+of a *phrase* that several texts share are joined once, and only the place where it begins is handed to each text.
+
 Whole texts are never shuffled and the benchmark is never broadcast. Tasks get only a Bloom filter of bounded size
 that rules out most words and n-grams; what passes it is joined exactly.
 """
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.llm.alignment import MATCH, best_alignment
@@ -42,15 +45,15 @@ _MOST_EXCESS, _UNSEEN_ITEM_WORDS = 4, 10_000
 class Evidence:
     """What makes an n-gram a seed, and an alignment a copy.
 
-    A seed has at most ``chance`` of standing at any one place by accident, and is in at most ``template_items``
-    items; but each item keeps its ``least_seeds`` rarest n-grams regardless. A matching word earns 2 points, and a
+    A seed has at most ``chance`` of standing at any one place by accident; but each item keeps its ``least_seeds``
+    rarest n-grams regardless, and as many of those it shares least with others. A matching word earns 2 points, and a
     changed, added or missing one costs 1. A copy earns the points of ``share`` of its item's words, which a third of
     the words replaced still does. ``enough_words`` suffice for any item, and ``least_words`` are needed if it has them.
+    These points alone tell a copy from a prompt template.
     """
 
     seed_words: int = 3
     chance: float = 1e-8
-    template_items: int = 10
     least_seeds: int = 8
     share: float = 0.5
     enough_words: int = 13
@@ -97,7 +100,8 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, evidence: Evidence = Evi
     reported as such. Repeated rows count once, and of equally good alignments the first is reported. If either
     table is empty there are no rows. Other columns are ignored.
     """
-    best = _copies(docs, items, evidence).groupBy("key", "item_id").agg(
+    ids = items.select(_item_key(), F.col("item_id").cast("bigint")).distinct()
+    best = lookup(_copies(docs, items, evidence), ids, ["item"]).groupBy("key", "item_id").agg(
         F.min(F.struct(-F.col("similarity"), "first_word", "end_word", "similarity")).alias("best")
     )
     doc_id = F.nullif(F.col("key.id"), F.lit(LAST_ID)).alias("doc_id")
@@ -110,20 +114,28 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, evidence: Evidence = Ev
     return keyed(docs).join(contaminated, "key", "left_anti").select("doc.*")
 
 
+def _item_key() -> Column:
+    return F.xxhash64("text").alias("item")
+
+
 def _copies(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    """All alignments that count as copies: ``key``, ``item_id``, ``similarity``, ``first_word``, ``end_word``."""
+    """All alignments that count as copies: ``key``, ``item``, ``similarity``, ``first_word``, ``end_word``."""
     ship_library(docs.sparkSession)
     length = F.size("hashes")
     items, measured = checkpointed_with(_split_items(items, evidence), words=F.sum(length), longest=F.max(length))
     item_words, longest = measured["words"] or 0, measured["longest"] or 0
     vocabulary = _Sieve.broadcast(items.select(F.explode("hashes")), item_words)
-    seeds = checkpointed(_seeds(items, item_words, _word_counts(docs, vocabulary), evidence))
+    seeds = checkpointed(_in_phrases(checkpointed(_seeds(items, _word_counts(docs, vocabulary), evidence))))
     sieve = _Sieve.broadcast(seeds.select("gram"), item_words)
     passages = checkpointed(_passages(docs, sieve, evidence.seed_words, reach=2 * longest))
 
     # A seed tells where a verbatim copy would begin. Seeds that roughly agree on that make one candidate.
-    hits = lookup(passages.select("key", "offset", F.inline("hits")), seeds, ["gram"])
-    begins = F.col("place") - F.col("item_place")
+    grams = seeds.select("gram", "phrase", "phrase_place").distinct()
+    holders = seeds.select("phrase", "item", "length", "shift").distinct()
+    phrases = lookup(passages.select("key", "offset", F.inline("hits")), grams, ["gram"])
+    phrases = phrases.selectExpr("key", "offset", "phrase", "place - phrase_place AS place").distinct()
+    hits = lookup(phrases, holders, ["phrase"])
+    begins = F.col("place") - F.col("shift")
     candidates = hits.groupBy("key", "offset", "item", "length", F.floor(begins / F.col("length"))).agg(
         F.greatest(F.min(begins) - F.col("length"), F.lit(0)).alias("low"),
         (F.max(begins) + 2 * F.col("length")).alias("high"),
@@ -145,7 +157,7 @@ def _copies(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     copies = lookup(windows, items, ["item"]).withColumn("best", aligned).where("best.points > 0")
     return copies.select(
         "key",
-        "item_id",
+        "item",
         (F.col("best.points") / (MATCH * F.col("length"))).alias("similarity"),
         (F.col("offset") + F.col("best.start")).alias("first_word"),
         (F.col("offset") + F.col("best.end")).alias("end_word"),
@@ -163,22 +175,21 @@ def _packed(hashes: np.ndarray) -> bytes:
 
 
 def _split_items(items: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each distinct ``item`` with its packed ``words``, their ``hashes``, and those of the ``grams`` they start."""
+    """Per distinct text: ``item``, its packed ``words``, their ``hashes``, and those of the ``grams`` they start."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _word_batches(batches):
             offsets = words.offsets.astype(np.int32)
             columns = {
                 "item": batch["item"],
-                "item_id": batch["item_id"],
                 "words": pa.array(map(_packed, np.split(words.hashes, offsets[1:-1])), pa.binary()),
                 "hashes": pa.ListArray.from_arrays(offsets, words.hashes.view(np.int64)),
                 "grams": pa.ListArray.from_arrays(offsets, words.window_hashes(evidence.seed_words).view(np.int64)),
             }
             yield pa.record_batch(columns)
 
-    named = items.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("bigint"), "text")
-    schema = "item bigint, item_id bigint, words binary, hashes array<bigint>, grams array<bigint>"
+    named = items.select(_item_key(), "text")
+    schema = "item bigint, words binary, hashes array<bigint>, grams array<bigint>"
     return named.distinct().mapInArrow(split, schema).where(F.size("hashes") >= evidence.seed_words)
 
 
@@ -194,28 +205,45 @@ def _word_counts(docs: DataFrame, vocabulary: Broadcast[_Sieve]) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _seeds(items: DataFrame, item_words: int, counts: DataFrame, evidence: Evidence) -> DataFrame:
+def _seeds(items: DataFrame, counts: DataFrame, evidence: Evidence) -> DataFrame:
     """The rare n-grams: ``gram``, its ``item``, that item's ``length``, and the ``item_place`` where it starts."""
     counts, corpus = checkpointed_with(counts, words=F.sum("count"))
     places = items.select("item", F.size("hashes").alias("length"), F.posexplode(F.arrays_zip("hashes", "grams")))
     places = places.selectExpr("item", "length", "pos AS item_place", "col.hashes AS word", "col.grams AS gram")
-    in_items = places.groupBy("word").agg(F.count("*").alias("in_items")).join(counts, "word", "left")
+    is_whole = F.col("item_place") + evidence.seed_words <= F.col("length")
+
+    # A word counts once for each n-gram that it starts, so a passage is no less rare for being in many items.
+    uses = F.count_distinct(F.when(is_whole, F.col("gram")).otherwise(0)).alias("in_items")
+    in_items, benchmark = checkpointed_with(places.groupBy("word").agg(uses), words=F.sum("in_items"))
+    in_items = in_items.join(counts, "word", "left")
     corpus_share = (F.coalesce("count", F.lit(0)) + 1) / ((corpus["words"] or 0) + 1)
-    believable_share = _MOST_EXCESS * F.col("in_items") / (item_words + _UNSEEN_ITEM_WORDS)
+    believable_share = _MOST_EXCESS * F.col("in_items") / ((benchmark["words"] or 0) + _UNSEEN_ITEM_WORDS)
     shares = in_items.select("word", F.log(F.least(corpus_share, believable_share)).alias("log_share"))
     gram_words = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, evidence.seed_words - 1)
     grams = lookup(places, shares, ["word"]).withColumn("log_chance", F.sum("log_share").over(gram_words))
-    is_whole = F.col("item_place") + evidence.seed_words <= F.col("length")
+
+    def is_among_first(*order: str) -> Column:
+        return F.row_number().over(Window.partitionBy("item").orderBy(*order, "item_place")) <= evidence.least_seeds
 
     spread = places.where(is_whole).groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    is_template = F.col("items") > evidence.template_items
-    is_rare = ~is_template & (F.col("log_chance") <= math.log(evidence.chance))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(is_template, "log_chance", "item_place"))
-    ranked = lookup(grams.where(is_whole), spread, ["gram"]).withColumn("rank", rank)
-    seeds = ranked.where(is_rare | (F.col("rank") <= evidence.least_seeds))
+    is_rare = F.col("log_chance") <= math.log(evidence.chance)
+    is_seed = is_rare | is_among_first("log_chance") | is_among_first("items", "log_chance")
+    seeds = lookup(grams.where(is_whole), spread, ["gram"]).withColumn("is_seed", is_seed).where("is_seed")
     return seeds.select("gram", "item", "length", "item_place")
 
 
+def _in_phrases(seeds: DataFrame) -> DataFrame:
+    """``seeds`` with one ``phrase`` for all n-grams that stand in the same items, equally far apart in each.
+
+    An ``item_place`` becomes the n-gram's ``phrase_place`` plus the ``shift`` of the phrase in that item.
+    """
+    first = F.min(F.struct("item", "item_place"))["item_place"].alias("phrase_place")
+    shifted = lookup(seeds, seeds.groupBy("gram").agg(first), ["gram"])
+    shifted = shifted.selectExpr("gram", "item", "length", "phrase_place", "item_place - phrase_place AS shift")
+    phrases = shifted.groupBy("gram").agg(F.bit_xor(F.xxhash64("item", "shift")).alias("phrase"))
+    return lookup(shifted, phrases, ["gram"])
+
+
 def _passages(docs: DataFrame, seeds: Broadcast[_Sieve], seed_words: int, reach: int) -> DataFrame:
     """The stretches within ``reach`` words of a seed: ``key``, ``offset`` in the document, ``words`` and ``hits``.
 

@@ -64,6 +64,36 @@ def test_an_edited_copy_is_found_even_if_it_is_the_whole_corpus(spark, rng):
     assert found.count() == 200
 
 
+def test_a_passage_is_found_however_many_items_share_it(spark, no_broadcasts, rng):
+    passage = prose(rng, 200)
+    items = [(number, f"{prose(rng, number % 4)} {passage} {prose(rng, 15)}") for number in range(40)]
+    docs = documents(spark, [(1, passage), (2, " ".join(words(passage)[90:103])), (3, prose(rng, 50))])
+    benchmark = table(spark, "item_id text", items)
+    expected = [
+        (doc_id, item_id, copied / len(words(text)), 0, copied)
+        for doc_id, copied in [(1, 200), (2, 13)]
+        for item_id, text in items
+    ]
+    assert in_any_order(benchmark_copies(docs, benchmark).collect()) == in_any_order(expected)
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [3]
+
+
+def test_every_excerpt_of_a_text_with_many_ids_is_found_under_each(spark, rng):
+    text = prose(rng, 60)
+    docs = documents(spark, [(start, " ".join(words(text)[start : start + 13])) for start in range(48)])
+    found = benchmark_copies(docs, table(spark, "item_id text", enumerate([text] * 11))).collect()
+    assert len(found) == 48 * 11
+    assert {row[:2] for row in found} == {(doc_id, item_id) for doc_id in range(48) for item_id in range(11)}
+
+
+def test_a_prompt_template_is_no_copy_but_leads_to_an_edited_question(spark, rng):
+    template, questions = prose(rng, 9), [prose(rng, 30) for _ in range(30)]
+    reworded = " ".join("other" if place % 3 == 2 else word for place, word in enumerate(words(questions[7])))
+    docs = documents(spark, [(1, f"{template} {'other ' * 30}"), (2, f"{template} other {reworded}")])
+    items = table(spark, "item_id text", enumerate(f"{template} {question}" for question in questions))
+    assert [row[:2] for row in benchmark_copies(docs, items).collect()] == [(2, 7)]
+
+
 def test_an_empty_table_on_either_side_gives_no_copies(spark, rng):
     rows = [(1, prose(rng, 30))]
     assert benchmark_copies(documents(spark, []), table(spark, "item_id text", rows)).collect() == []
