@@ -20,7 +20,7 @@ from staymart.llm.line_dedup import remove_repeated_lines
 from staymart.llm.mixing import plan_mix
 from staymart.llm.near_dedup import drop_near_duplicates
 from staymart.llm.quality_classifier import fit_quality_model, keep_good_documents, with_statistics
-from staymart.llm.queries import QUALITY_THRESHOLD, RECIPE, training_labels
+from staymart.llm.queries import BOILERPLATE_DOCS, QUALITY_THRESHOLD, RECIPE, training_labels
 from staymart.session import build_session
 from staymart.storage.scratch import scratch_folder
 
@@ -38,12 +38,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Delete repeated runs of lines. An edited document gets its new ``n_chars``, and goes if no word is left.
+    """Delete repeated runs and boilerplate. An edited document gets its new ``n_chars``, and goes if no word is left.
 
     The smallest id keeps a run. Null and empty texts stay, and repeated rows are edited alike.
     """
     was_edited = F.col("n_removed_lines") > 0
-    edited = remove_repeated_lines(docs.select(COLUMNS)).where(~was_edited | F.col("text").rlike(WORD))
+    edited = remove_repeated_lines(docs.select(COLUMNS), boilerplate_docs=BOILERPLATE_DOCS)
+    edited = edited.where(~was_edited | F.col("text").rlike(WORD))
     n_chars = F.when(was_edited, F.length("text")).otherwise(F.col("n_chars"))
     return edited.withColumn("n_chars", n_chars).select(COLUMNS)
 

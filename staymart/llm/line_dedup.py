@@ -4,6 +4,8 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) marks the line with the smalles
 consecutive lines. A window ends as soon as it has enough lines or enough words to be a run. Two equal runs are
 thus sure to have a mark at the same place, and only marks need to be shuffled. Each mark is joined to the earliest
 mark of the same line, never to all of them, and the match is extended over the lines before and after.
+
+Boilerplate is often a single short line, which no window holds alone. It is found by an exact count of all lines.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.corpus import WHITE_SPACE, doc_columns, document_key, keyed, let
-from staymart.operators.joins import lookup
+from staymart.operators.joins import counted, lookup
 from staymart.storage.scratch import checkpointed
 
 
@@ -31,10 +33,13 @@ class _ShortestRun:
         return words >= F.when(F.size(sizes) < self.lines, self.words).otherwise(0)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, boilerplate_docs: int | None = None
+) -> DataFrame:
     """Delete every line in a run of lines that also starts at an earlier place.
 
     A run has at least ``min_lines`` lines or at least ``min_words`` words, so one or two paragraphs can be one.
+    Given ``boilerplate_docs``, a line that stands in at least so many documents is a run by itself, however short.
     Earlier is in a document with a smaller ``doc_id``, or higher up in the same one. Lines are compared without the
     white space around them, by a 64-bit hash. Blank lines neither count nor interrupt a run; those inside a deleted
     run go with it. The first occurrence of every line is kept.
@@ -50,7 +55,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
         raise ValueError("a run has at least one line and one word")
     shortest = _ShortestRun(min_lines, min_words)
     marks = checkpointed(_marks(docs, shortest))
-    runs = _repeated_runs(marks, shortest).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = _repeated_runs(marks, shortest)
+    if boilerplate_docs is not None:
+        runs = runs.union(_boilerplate_runs(docs, boilerplate_docs))
+    runs = runs.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     text = F.col("doc.text")
     deleted = F.when(F.isnull("runs"), F.array()).otherwise(_lines_in(text, F.col("runs")))
     edit = let(deleted, lambda lines: _without_lines(text, lines))
@@ -148,6 +156,22 @@ def _runs_among_later_marks(matches: DataFrame, shortest: _ShortestRun) -> DataF
     return lookup(runs, earliest.where("places > 1"), ["run"]).where("place > origin").select("place.*")
 
 
+def _boilerplate_runs(docs: DataFrame, least_docs: int) -> DataFrame:
+    """A run of one line for each later copy of a line that stands in ``least_docs`` documents or more."""
+    filled = F.filter(_trimmed_lines(F.col("text")), lambda line: line != "")
+    numbered = F.posexplode_outer(F.transform(filled, lambda line: F.xxhash64(line))).alias("line", "fingerprint")
+    lines = docs.select(document_key().alias("key"), "text").select("key", numbered).dropna(subset="line")
+
+    # Only a line with so many copies can be in so many documents, and counting copies shuffles no places.
+    frequent = counted(lines.groupBy("fingerprint").count().where(F.col("count") >= least_docs).select("fingerprint"))
+    copies = checkpointed(lookup(lines, frequent, ["fingerprint"]))
+    place = F.struct("key", "line")
+    in_docs = copies.groupBy("fingerprint", "key").agg(F.min("line").alias("line"))
+    origins = in_docs.groupBy("fingerprint").agg(F.min(place).alias("origin"), F.count("*").alias("docs"))
+    later = lookup(copies, origins.where(F.col("docs") >= least_docs), ["fingerprint"]).where(place > F.col("origin"))
+    return later.selectExpr("key", "line AS first", "line AS last")
+
+
 def _lines_in(text: Column, runs: Column) -> Column:
     """The sorted numbers of all lines, blank ones included, that ``runs`` cover."""
 

@@ -18,6 +18,7 @@ from staymart.llm.token_counts import with_token_counts
 from staymart.llm.warc import page_chunks, read_archives, record_index, write_archives
 from staymart.storage.scratch import checkpointed, scratch_folder
 
+BOILERPLATE_DOCS = 100
 QUALITY_THRESHOLD = 0.3
 FOLDS = 5
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -26,8 +27,8 @@ RECIPE = Recipe(weights_in_turn([5, 2, 1]), scale=1.5, max_epochs=2)
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that already stand earlier in the corpus."""
-    edited = remove_repeated_lines(_texts(spark, corpus_dir))
+    """Every document without the runs of lines and the boilerplate lines that already stand earlier in the corpus."""
+    edited = remove_repeated_lines(_texts(spark, corpus_dir), boilerplate_docs=BOILERPLATE_DOCS)
     return edited.select("doc_id", "text", "n_removed_lines", F.size("removed_runs").alias("n_removed_runs"))
 
 

@@ -2,7 +2,9 @@ import math
 
 import pytest
 
+from corpus_pipeline import deduplicate_lines
 from staymart.llm.line_dedup import remove_repeated_lines
+from staymart.llm.queries import deduplicated_lines
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, in_any_order, prose, words
 
 
@@ -59,5 +61,16 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_their_common_run(spark):
     assert sorted(row.n_removed_lines for row in found) == [0, 3]
 
 
+def test_a_lone_line_in_a_hundred_documents_stays_only_in_the_first(spark, no_broadcasts, tmp_path):
+    rows = [(0, "notice\nfirst\nnotice"), *((n, f"own {n}\n\n notice\nrarer\nmore {n}\nrarer") for n in range(1, 100))]
+    # Neither a repeated row nor a second copy in one text lifts the other line from 99 documents to 100.
+    rows.append(rows[-1])
+    expected = in_any_order((doc_id, text.replace(" notice\n", "").removesuffix("\nnotice")) for doc_id, text in rows)
+    docs = documents(spark, rows, [*CLASHING, "lang", "source"]).selectExpr("*", "length(text) AS n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for found in (deduplicated_lines(spark, str(tmp_path)), deduplicate_lines(spark, docs, str(tmp_path))):
+        assert in_any_order(found.select("doc_id", "text").collect()) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
