@@ -56,13 +56,15 @@ def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every guest's lifetime profile and revenue rank, with the share of revenue from guests worth as much or more."""
     star = open_star(spark, folder)
     shared = ("guest_id", "hotel_id", "day", "amount")
+    # The joins scatter a guest's facts, so summing them there would hold more than an entry per fact on top of the
+    # joins' own memory. A rebalance gathers them into tasks of bounded size, and splits a guest who exceeds one.
     activity = union_all(
         [
             star.room_facts.select(*shared, "booking_id", "duration_days"),
             star.facility_facts.select(*shared),
             star.guests.select("guest_id"),
         ]
-    )
+    ).hint("rebalance", "guest_id")
     # One pass gives a row per guest and hotel and one per guest and booking, so that both can simply be counted.
     parts = activity.groupingSets(
         [("guest_id", "hotel_id"), ("guest_id", "booking_id")], "guest_id", "hotel_id", "booking_id"

@@ -13,9 +13,11 @@ from staymart.plans.star import SourceStar, StoredStar, open_star
 from staymart.reports.annual import report_annual
 from staymart.reports.quarterly import report_quarterly
 from staymart.sources.extract import Extract
+from staymart.sources.schema import EXTRACTED_TABLES
 from staymart.sources.synthetic import Volumes, synthetic_extract
 from staymart.storage.store import TableStore
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.source import write_source
 
 JOBS = all_jobs()
 
@@ -70,6 +72,28 @@ def test_the_facts_of_a_hot_room_or_service_are_spread_over_tasks(spark, setting
         assert largest_task_share(star.described_facility_facts) < 0.1
 
 
+def test_lifetime_value_sums_a_guest_in_one_task_and_spreads_the_hot_one(spark, settings, monkeypatch, tmp_path):
+    even = synthetic_extract(spark, Volumes())
+    tables = {table.name: even[table.name] for table in EXTRACTED_TABLES}
+    tables["booking"] = with_hot_key(tables["booking"], "guest_id")
+    folder = write_source(tmp_path, **{name: rows_of(rows) for name, rows in tables.items()})
+    summed, frame_type = [], type(tables["booking"])
+    grouping_sets = frame_type.groupingSets
+
+    def recorded(rows, *groups):
+        summed.append(rows)
+        return grouping_sets(rows, *groups)
+
+    monkeypatch.setattr(frame_type, "groupingSets", recorded)
+    with settings({**SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k"}):
+        assert_matches_definition(JOBS["guest_lifetime_value"](spark, folder), "guest_lifetime_value", folder)
+        (activity,) = summed
+        assert largest_task_share(activity) < 0.1
+        placed = activity.withColumn("task", F.spark_partition_id()).toArrow()
+    tasks_per_guest = placed.group_by("guest_id").aggregate([("task", "count_distinct")])["task_count_distinct"]
+    assert tasks_per_guest.to_pylist().count(1) > 0.9 * len(tasks_per_guest)
+
+
 def test_equal_intervals_are_spread_over_tasks(spark, settings):
     with settings(SMALL_TASKS):
         rows = spark.range(90_000).selectExpr("id % 5000 AS key", "xxhash64(id) AS payload")
